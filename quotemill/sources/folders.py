@@ -1,0 +1,106 @@
+"""Folders on the cluster's file systems, and scratch tables in its shared folder."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quotemill.errors import LakeError
+
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
+
+class Folder:
+    """Small metadata operations on a folder, through the same Hadoop file system that Spark reads it with."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._new_path(path)
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = self._files.makeQualified(location)
+
+    @property
+    def uri(self) -> str:
+        return self._location.toString()
+
+    def exists(self, name: str = ".") -> bool:
+        return self._files.exists(self._child(name))
+
+    def create(self) -> None:
+        self._files.mkdirs(self._location)
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._files.create(self._child(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, name: str, new_name: str) -> bool:
+        return self._files.rename(self._child(name), self._child(new_name))
+
+    def _child(self, name: str):
+        return self._new_path(self._location, name)
+
+
+class WorkFolder(Folder):
+    """A new, uniquely named folder inside the shared folder. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_folder(spark)}/quotemill-{uuid4().hex}")
+        self.create()
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._location)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as named by `spark.checkpoint.dir`."""
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named
+    if context.master.partition("[")[0] != "local":
+        raise LakeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="quotemill-"))
+    return context.getCheckpointDir()
+
+
+def session_folder(spark: SparkSession) -> str:
+    """A new folder that lasts until the application ends."""
+    folder = WorkFolder(spark)
+    folder.remove_on_exit()
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """A folder for what `materialize` writes within the block, removed at its end. Jobs and micro-batches use one."""
+    folder = WorkFolder(spark)
+    outer = _scratch_folder.set(folder.uri)
+    try:
+        yield folder.uri
+    finally:
+        _scratch_folder.reset(outer)
+        folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows that are needed more than once into a scratch table, which outlives the loss of any executor."""
+    spark = rows.sparkSession
+    path = f"{_scratch_folder.get() or session_folder(spark)}/{uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
