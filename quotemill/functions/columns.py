@@ -1,6 +1,7 @@
 """Adding computed columns to a DataFrame."""
 
 from collections.abc import Iterable
+from math import isfinite
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,15 @@ def derive_once(frame: DataFrame, name: str, sql: str) -> DataFrame:
     return frame.selectExpr("*", f"explode(array({sql})) AS {name}")
 
 
+def fresh_code_stage(frame: DataFrame) -> DataFrame:
+    """The same rows, with the steps that follow generated as a method of their own.
+
+    Spark fuses consecutive steps into one Java method, and the JVM never compiles one of over 8000 bytes. A generator
+    with a lambda can't be fused, and this one yields every row once.
+    """
+    return frame.selectExpr("*", "explode(filter(array(true), keep -> keep)) AS _stage").drop("_stage")
+
+
 def all_present(names: Iterable[str]) -> str:
     return "(" + " AND ".join(f"{name} IS NOT NULL" for name in names) + ")"
 
@@ -30,4 +40,6 @@ def struct(*fields: str) -> str:
 
 def double(value: float | None) -> str:
     """A literal that Spark reads back as exactly this double."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
+    if value is None:
+        return "CAST(NULL AS DOUBLE)"
+    return f"({float(value)!r}D)" if isfinite(value) else f"CAST('{value}' AS DOUBLE)"

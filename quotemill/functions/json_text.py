@@ -12,6 +12,21 @@ def parse_json(text: str, schema: str, non_finite: bool = False) -> str:
     return f"from_json({text}, '{schema}', {options})"
 
 
+def object_array(text: str, schema: str, path: str, element: str, non_finite: bool = False) -> str:
+    """The array at `path` with elements of the struct type `element`, which `schema` leaves open as `{element}`.
+
+    An element that is no object would void the whole array. Only then are the elements parsed one by one, and it
+    comes out with all fields null.
+    """
+
+    def parsed_as(data_type: str) -> str:
+        return f"{parse_json(text, schema.format(element=data_type), non_finite)}.{path}"
+
+    # Variants keep the quotes of a text element, but refuse an object that repeats a name.
+    texts = f"coalesce(transform({parsed_as('VARIANT')}, item -> to_json(item)), {parsed_as('STRING')})"
+    return f"coalesce({parsed_as(element)}, transform({texts}, item -> {parse_json('item', element, non_finite)}))"
+
+
 def is_json_object(text: str, non_finite: bool = False) -> str:
     """Whether the text is one complete JSON object and nothing else.
 

@@ -63,9 +63,10 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: str, lead_in: i
 
     stride = max(1, block_rows // max(_SAMPLES_PER_BLOCK, _BLOCK_TO_LEAD_IN * lead_in))
     samples_per_block = -(-block_rows // stride)
+    most_cuts = 2 * longest // block_rows
     ordered = derive(rows, _order=order)
-    cuts = _cut_points(ordered, keys, stride, samples_per_block, lead_in)
-    placed = _find_block(ordered.join(F.broadcast(cuts), list(keys), "left"), longest // samples_per_block)
+    cuts = _cut_points(ordered, keys, stride, samples_per_block, lead_in, most_cuts)
+    placed = _find_block(ordered.join(F.broadcast(cuts), list(keys), "left"), most_cuts)
     leads_in = f"get(_lead_ins, {BLOCK}) <= _order" if lead_in else "false"
     copied = placed.selectExpr(
         *rows.columns,
@@ -76,7 +77,9 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: str, lead_in: i
     return Blocks(derive(copied, **{OWN: f"{BLOCK} = _home"}).drop("_home"), keys, any_cut=True)
 
 
-def _cut_points(rows: DataFrame, keys: tuple[str, ...], stride: int, samples_per_block: int, lead_in: int) -> DataFrame:
+def _cut_points(
+    rows: DataFrame, keys: tuple[str, ...], stride: int, samples_per_block: int, lead_in: int, most_cuts: int
+) -> DataFrame:
     """Per long group, where its blocks and their lead-ins start. Going back n sampled rows passes at least n rows."""
     group = ", ".join(keys)
     window = f"OVER (PARTITION BY {group} ORDER BY _order)"
@@ -86,7 +89,7 @@ def _cut_points(rows: DataFrame, keys: tuple[str, ...], stride: int, samples_per
         f"row_number() {window} - 1 AS passed",
         f"struct(_order AS start, lag(_order, {lead_in}) {window} AS lead_in) AS cut",
     )
-    cuts = numbered.where(f"passed > 0 AND passed % {samples_per_block} = 0")
+    cuts = numbered.where(f"passed BETWEEN 1 AND {most_cuts * samples_per_block} AND passed % {samples_per_block} = 0")
     listed = cuts.groupBy(*keys).agg(F.expr("sort_array(collect_list(cut)) AS cuts"))
     return listed.selectExpr(*keys, "cuts.start AS _cuts", "cuts.lead_in AS _lead_ins")
 

@@ -13,7 +13,8 @@ from quotemill.functions.times import epoch_micros, iso_text
 from quotemill.operators.anomaly_reports import WORST_FIRST
 from quotemill.operators.joins import join_lookup
 from quotemill.operators.ranking import number_rows, top_per_key
-from quotemill.schemas import API, DATASET, INDICATORS, OHLCV, PRICES
+from quotemill.schemas import API, DATASET, INDICATORS, KEY, OHLCV, PRICES
+from quotemill.sources.folders import materialize
 
 DEFAULT_LIMIT = 50
 MAX_LIMITS = {"raw": 500, "staging": 1000, "curated": 500}
@@ -85,13 +86,28 @@ def staging_pages(requests: DataFrame, quotes: DataFrame) -> DataFrame:
         )
     )
     depths = asked.groupBy(*filters).agg(F.expr("max(page_offset + page_limit) AS depth"))
-    filed = derive(derive(quotes, for_ticker=_filters_of("ticker")), for_source=_filters_of("source"))
-    matches = join_lookup(filed, depths, filters, spread_by=["ticker", "quote_date"])
+    horizons = _horizons(quotes, depths, filters)
+    filed = join_lookup(_filed_quotes(quotes.select(*KEY, *OHLCV)), horizons, filters, ["ticker", "quote_date"])
+    matches = materialize(filed.where("quote_date >= horizon"))
     ranked = number_rows(matches, filters, (f"-{epoch_micros('quote_date')}", "ticker", "source"), up_to="depth")
     wanted = derive(_places(asked), row_no="page_offset + place")
     return wanted.join(ranked, [*filters, "row_no"]).selectExpr("read_id", "place", *_QUOTE_SHOWN)
 
 
+def _filed_quotes(quotes: DataFrame) -> DataFrame:
+    return derive(derive(quotes, for_ticker=_filters_of("ticker")), for_source=_filters_of("source"))
+
+
+def _horizons(quotes: DataFrame, depths: DataFrame, filters: list[str]) -> DataFrame:
+    """Per filter, the month that its deepest page reaches back to, from monthly counts. No older quote is ranked."""
+    month = "CAST(trunc(CAST(quote_date AS DATE), 'MONTH') AS TIMESTAMP_NTZ) AS month"
+    counts = _filed_quotes(quotes.groupBy("ticker", "source", F.expr(month)).count())
+    months = counts.groupBy(*filters, "month").agg(F.expr("sum(count) AS count")).join(depths, filters)
+    newer = f"sum(count) OVER (PARTITION BY {', '.join(filters)} ORDER BY month DESC) - count"
+    reached = derive(months, newer=newer).where("newer < depth")
+    return reached.groupBy(*filters, "depth").agg(F.expr("min(month) AS horizon"))
+
+
 def curated_pages(requests: DataFrame, documents: DataFrame) -> DataFrame:
     """Answer all requests for `curated_page`."""
     filters = ["for_ticker", "for_anomalies"]

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.columns import all_present, derive, derive_once, double, struct
+from quotemill.functions.columns import all_present, derive, derive_once, double, fresh_code_stage, struct
 from quotemill.functions.times import timestamp, utc_now
 from quotemill.model import Model, Scaler
 from quotemill.schemas import FEATURES, KEY
@@ -66,22 +66,23 @@ def with_reconstruction(features: DataFrame, model: Model) -> DataFrame:
     """Add the network's inputs and outputs, named as in STANDARDIZED and RECONSTRUCTED, and `score`."""
     # Inputs that can't be null keep null checks out of the generated code; the score is voided at the end instead.
     inputs = (f"coalesce({value}, 0D)" for value in standardized(model.scaler).values())
-    rows, names, hidden = derive(features, **dict(zip(STANDARDIZED, inputs, strict=True))), STANDARDIZED, []
-    for layer, (weights, biases) in enumerate(zip(model.weights, model.biases, strict=True), start=1):
-        sums = [
-            " + ".join([double(bias), *(f"{name} * {double(row[unit])}" for name, row in zip(names, weights, strict=True))])
-            for unit, bias in enumerate(biases)
-        ]
-        if layer < len(model.weights):
-            names = [f"_h{layer}_{unit}" for unit in range(len(sums))]
-            sums = [f"greatest({total}, 0D)" for total in sums]
-            hidden += names
-        else:
-            names = RECONSTRUCTED
-        rows = derive(rows, **dict(zip(names, sums, strict=True)))
+    rows = fresh_code_stage(derive(features.drop("score"), **dict(zip(STANDARDIZED, inputs, strict=True))))
+    *hidden_layers, last_layer = zip(model.weights, model.biases, strict=True)
+    names, hidden = STANDARDIZED, []
+    for number, layer in enumerate(hidden_layers):
+        units = {f"_h{number}_{unit}": f"greatest({total}, 0D)" for unit, total in enumerate(_sums(names, *layer))}
+        rows, names = derive(rows, **units), tuple(units)
+        hidden += names
+    rows = derive(rows, **dict(zip(RECONSTRUCTED, _sums(names, *last_layer), strict=True)))
     squares = " + ".join(f"({z} - {y}) * ({z} - {y})" for z, y in zip(STANDARDIZED, RECONSTRUCTED, strict=True))
     score = f"IF({all_present(FEATURES)}, ({squares}) / {len(FEATURES)}, NULL)"
-    return derive_once(rows.drop("score", *hidden), "score", score)
+    return derive_once(rows.drop(*hidden), "score", score)
+
+
+def _sums(inputs: tuple[str, ...], weights: list[list[float]], biases: list[float]) -> list[str]:
+    """A layer's outputs before any rectifying."""
+    terms = [[f"{name} * {double(weight)}" for weight in row] for name, row in zip(inputs, weights, strict=True)]
+    return [" + ".join(unit) for unit in zip(map(double, biases), *terms, strict=True)]
 
 
 def with_score(features: DataFrame, model: Model, scored_at: datetime | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ RAW_COLUMNS = {
     "volume": "raw_volume",
     "Name": "raw_ticker",
 }
+RAW_VALUES = tuple(RAW_COLUMNS.values())
 
 DATASET, API, INGEST = "dataset", "api", "ingest"
 PREFIXES = {DATASET: "source_dataset", API: "source_api"}

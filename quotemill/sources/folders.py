@@ -29,6 +29,9 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._files.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._location)] if self.exists() else []
+
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
@@ -87,12 +90,12 @@ def session_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[str]:
-    """A folder for what `materialize` writes within the block, removed at its end. Jobs and micro-batches use one."""
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` writes within the block when it ends. Jobs and micro-batches run in one."""
     folder = WorkFolder(spark)
     outer = _scratch_folder.set(folder.uri)
     try:
-        yield folder.uri
+        yield
     finally:
         _scratch_folder.reset(outer)
         folder.remove()

@@ -146,6 +146,12 @@ class KeyedTable:
         if len(self.manifest().parts) > 1:
             self.rewrite(lambda rows: rows.repartitionByRange(*self._order))
 
+    def unlisted_parts(self) -> list[str]:
+        """The folders that the current version doesn't use. They can be expired while no job runs on the table."""
+        listed = {part.name for part in self.manifest().parts}
+        folder = Folder(self.spark, f"{self.path}/parts")
+        return [f"{folder.uri}/{name}" for name in sorted(folder.names()) if name not in listed]
+
     def _write(
         self,
         kind: str,

@@ -24,6 +24,9 @@ class ModelStore:
     def current(self) -> Model:
         return current_model(self.table.read())
 
+    def current_if_any(self) -> Model | None:
+        return None if self.is_empty() else self.current()
+
     def add(self, model: Model) -> Model:
         """Store a model as the current one and return the stored copy. Until that succeeds the previous one serves."""
         artifact = F.from_json(F.lit(json.dumps(asdict(replace(model, trained_at=None)))), MODELS)

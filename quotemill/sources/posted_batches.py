@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.columns import all_present, derive, derive_once, struct
-from quotemill.functions.json_text import is_json_object, parse_json
+from quotemill.functions.json_text import is_json_object, object_array
 from quotemill.functions.numbers import is_finite, is_whole, parse_number, truncate_to_bigint
 from quotemill.functions.times import key_stamp, parse_time
-from quotemill.schemas import API, MAX_TICKER_LENGTH, OHLCV, PREFIXES, PRICES
+from quotemill.schemas import API, MAX_TICKER_LENGTH, OHLCV, PREFIXES, PRICES, typed
 
 QUOTE_BY_QUOTE, WHOLE_BATCH = "ingest", "ingest_fast"
 FIELDS = ("ticker", "date", *OHLCV)
 ARCHIVE_PREFIX = f"{PREFIXES[API]}/ingest_"
 
-# Elements are declared as variants, which keep the difference between the text "7" and the number 7.
-ARCHIVE = "quotes ARRAY<VARIANT>"
+# Numbers may be quoted, so they are declared as text. A variant tells the ticker "7" from the number 7.
+QUOTE = f"STRUCT<ticker VARIANT, date STRING, {typed(OHLCV, 'STRING')}>"
+ARCHIVE = "quotes ARRAY<{element}>"
 REQUEST = f"data STRUCT<{ARCHIVE}>"
 
 
@@ -35,7 +36,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     kind = f"IF(endpoint = '{WHOLE_BATCH}', 'fast', 'baseline')"
     name = f"concat_ws('_', {kind}, {key_stamp('received_at', micros=True)}, request_id)"
     keyed = derive(requests, object_key=f"concat('{ARCHIVE_PREFIX}', {name}, '.json')")
-    return _validate(keyed, f"{parse_json('body', REQUEST)}.data.quotes")
+    return _validate(keyed, REQUEST, "data.quotes")
 
 
 def read_archives(objects: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def read_archives(objects: DataFrame) -> DataFrame:
         "body",
         "object_key",
     )
-    return _validate(archives, f"{parse_json('body', ARCHIVE)}.quotes")
+    return _validate(archives, ARCHIVE, "quotes")
 
 
 def accepted_quotes(batches: DataFrame) -> DataFrame:
@@ -84,10 +85,12 @@ def field_errors(batches: DataFrame) -> DataFrame:
     return fields.where("problem IS NOT NULL")
 
 
-def _validate(batches: DataFrame, elements: str) -> DataFrame:
+def _validate(batches: DataFrame, schema: str, path: str) -> DataFrame:
+    elements = object_array("body", schema, path, QUOTE)
     as_text = struct(
-        *(f"try_variant_get(element, '$.{name}', 'STRING') AS {name}" for name in FIELDS),
-        "schema_of_variant(try_variant_get(element, '$.ticker')) = 'STRING' AS ticker_is_text",
+        "CAST(element.ticker AS STRING) AS ticker",
+        "schema_of_variant(element.ticker) = 'STRING' AS ticker_is_text",
+        *(f"element.{name} AS {name}" for name in FIELDS[1:]),
     )
     sent = f"transform(IF({is_json_object('body')}, {elements}, NULL), element -> {as_text})"
     numbers = struct(*(f"{parse_number(f'text.{name}')} AS {name}" for name in OHLCV))

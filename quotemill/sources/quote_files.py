@@ -1,7 +1,7 @@
 """Reading the Raw zone's CSV files and JSON payloads into raw quote rows.
 
 Each object is parsed within its own row, so judging a whole file by its worst line takes no shuffle. Both readers
-give one row per object with:
+replace each object's `body` by:
 
 * `source` and `status`: `read`, `malformed`, `archive` or `no_rows`;
 * `columns`: the field names that the object uses;
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions import csv_text
 from quotemill.functions.columns import derive, derive_once, struct
-from quotemill.functions.json_text import is_json_object, nan_as_null, parse_json
+from quotemill.functions.json_text import is_json_object, nan_as_null, object_array, parse_json
 from quotemill.functions.numbers import is_whole, parse_number, truncate_to_bigint
 from quotemill.functions.times import parse_offset_time
 from quotemill.schemas import API, DATASET, RAW_COLUMNS, typed
@@ -25,12 +25,11 @@ MISSING_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "
 
 # Values are declared as text so that a bad one costs no other; cleaning types them.
 RECORD = f"STRUCT<{typed(tuple(RAW_COLUMNS), 'STRING')}>"
-PAYLOAD = f"records ARRAY<{RECORD}>"
+PAYLOAD = "records ARRAY<{element}>"
 ENVELOPE = """
     ingested_at STRING, params STRUCT<tickers ARRAY<STRING>, period STRING, interval STRING>,
     record_count STRING, records ARRAY<STRING>, quotes ARRAY<STRING>"""
 
-_PARSED = ("object_key", "modified_at", "size_bytes", "source", "status", "columns", "records")
 _REQUIRED = f"array{tuple(RAW_COLUMNS)}"
 
 
@@ -48,26 +47,25 @@ def read_csv_files(objects: DataFrame) -> DataFrame:
     values = {column: f"get(line, places[{number}])" for number, column in enumerate(RAW_COLUMNS.values())}
     record = struct(*(f"IF({value} IN {MISSING_WORDS}, NULL, {value}) AS {column}" for column, value in values.items()))
     records = f"transform(slice(lines, 2, IF(status = 'read', size(lines), 0)), line -> {record})"
-    return derive(files, source=f"'{DATASET}'", records=records).selectExpr(*_PARSED)
+    return derive(files, source=f"'{DATASET}'", records=records).drop("body", "lines", "places")
 
 
 def read_json_payloads(objects: DataFrame) -> DataFrame:
     """Take each payload's `records`. Broken documents and archives of posted batches have none."""
-    # An element that is no object voids the typed array; only then are the elements parsed one by one.
-    elements = f"{parse_json('document', ENVELOPE, non_finite=True)}.records"
-    one_by_one = f"transform({elements}, element -> {parse_json('element', RECORD, non_finite=True)})"
-    found = f"coalesce({parse_json('document', PAYLOAD, non_finite=True)}.records, {one_by_one}, array())"
+    envelope = parse_json("document", ENVELOPE, non_finite=True)
+    found = f"coalesce({object_array('document', PAYLOAD, 'records', RECORD, non_finite=True)}, array())"
+    names = f"transform({envelope}.records, record -> coalesce(json_object_keys(record), array()))"
     record = struct(*(f"record.{name} AS {column}" for name, column in RAW_COLUMNS.items()))
     return derive(
         derive_once(_with_document(objects), "records", f"transform({found}, record -> {record})"),
         source=f"'{API}'",
-        columns=f"array_distinct(flatten(transform({elements}, e -> coalesce(json_object_keys(e), array()))))",
+        columns=f"array_distinct(flatten({names}))",
         status=f"""CASE
             WHEN size(records) > 0 THEN 'read'
             WHEN document IS NULL THEN 'malformed'
-            WHEN {parse_json("document", ENVELOPE, non_finite=True)}.quotes IS NOT NULL THEN 'archive'
+            WHEN {envelope}.quotes IS NOT NULL THEN 'archive'
             ELSE 'no_rows' END""",
-    ).selectExpr(*_PARSED)
+    ).drop("body", "document")
 
 
 def read_sources(objects_by_source: Mapping[str, DataFrame]) -> DataFrame:
@@ -79,9 +77,10 @@ def read_sources(objects_by_source: Mapping[str, DataFrame]) -> DataFrame:
 def raw_rows(parsed: DataFrame, with_skipped: bool = False) -> DataFrame:
     """One row per record, with its place `pos` from 1. `with_skipped` adds a row without `pos` per unread object."""
     origin = ("object_key", "modified_at", "source", "status")
-    explode = "posexplode_outer" if with_skipped else "posexplode"
-    rows = parsed.selectExpr(*origin, f"{explode}(records) AS (place, record)")
-    return rows.selectExpr(*origin, "place + 1L AS pos", "record.*")
+    # With a plain posexplode, Catalyst adds a filter for empty arrays that computes the records twice more.
+    rows = parsed.selectExpr(*origin, "posexplode_outer(records) AS (place, record)")
+    numbered = rows.selectExpr(*origin, "place + 1L AS pos", "record.*")
+    return numbered if with_skipped else numbered.where("pos IS NOT NULL")
 
 
 def header_check(objects: DataFrame) -> DataFrame:

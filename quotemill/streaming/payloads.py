@@ -18,7 +18,7 @@ from quotemill.operators.load_history import first_computable_documents
 from quotemill.operators.scoring import score_documents
 from quotemill.plans.reporting import warn_with_examples
 from quotemill.plans.staging import as_staged
-from quotemill.schemas import API, KEY, RAW_COLUMNS, SERIES
+from quotemill.schemas import API, KEY, RAW_VALUES, SERIES
 from quotemill.session import side_by_side
 from quotemill.sources.folders import materialize
 from quotemill.sources.keyed_table import DELETED
@@ -32,7 +32,7 @@ REFRESH_ORIGIN = "hourly_refresh"
 
 def load_staging(lake: Lake, objects: DataFrame, every: str | None = None) -> StreamingQuery:
     """Add each payload's valid quotes to Staging. A stored row wins, then the earliest arrival."""
-    return runner.start(lake, "load_staging", _checked(objects), lambda batch, _: _stage(lake, batch), every)
+    return runner.start(lake, "load_staging", objects, lambda batch, _: _stage(lake, batch), every)
 
 
 def refresh_hourly(lake: Lake, objects: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -44,19 +44,17 @@ def refresh_hourly(lake: Lake, objects: DataFrame, every: str | None = None) ->
     model = lake.models.current()
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        _stage(lake, batch)
-        (first_hour,) = batch.where("reason IS NULL").selectExpr(hour_start("min(modified_at)")).first()
+        checked = _stage(lake, batch)
+        (first_hour,) = checked.where("reason IS NULL").selectExpr(hour_start("min(modified_at)")).first()
         if first_hour:
             _refresh_from(lake, first_hour, model)
 
-    return runner.start(lake, "refresh_hourly", _checked(objects), apply_batch, every)
+    return runner.start(lake, "refresh_hourly", objects, apply_batch, every)
 
 
-def _checked(objects: DataFrame) -> DataFrame:
-    return cleaning.check(raw_rows(read_json_payloads(objects), with_skipped=True)).drop(*RAW_COLUMNS.values())
-
-
-def _stage(lake: Lake, checked: DataFrame) -> None:
+def _stage(lake: Lake, objects: DataFrame) -> DataFrame:
+    """Insert the absent quotes of some payloads, and return all their checked rows."""
+    checked = materialize(cleaning.check(raw_rows(read_json_payloads(objects), with_skipped=True)).drop(*RAW_VALUES))
     quotes = derive(cleaning.first_valid(checked, cleaning.ARRIVAL_ORDER), landed_at="modified_at")
     skipped = checked.where("status = 'malformed'").select("object_key")
     side_by_side(
@@ -64,6 +62,7 @@ def _stage(lake: Lake, checked: DataFrame) -> None:
         lambda: lake.staging.insert_absent(as_staged(quotes)),
         lambda: warn_with_examples(log, "Unreadable payloads", skipped.count(), skipped),
     )
+    return checked
 
 
 def _refresh_from(lake: Lake, first_hour: datetime, model: Model) -> None:

@@ -16,6 +16,7 @@ from quotemill.operators.ranking import first_per_key
 from quotemill.operators.recent_points import POINT, histories
 from quotemill.plans.hot import ingest_requests
 from quotemill.schemas import INGEST, KEY
+from quotemill.sources.folders import materialize
 from quotemill.sources.keyed_table import KeyedTable
 from quotemill.sources.posted_batches import accepted_quotes, validate_requests
 from quotemill.streaming import runner
@@ -57,7 +58,8 @@ def keep_histories(lake: Lake, requests: DataFrame, every: str | None = None) ->
         together = counted.unionByName(quoted.selectExpr("ticker", "inline(history)"))
         return histories(first_per_key(together, KEY, "posted DESC"), "posted")
 
-    def apply_batch(points: DataFrame, _: int) -> None:
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        points = materialize(batch)
         table.update(lambda stored: merged(stored, points))
 
     quotes = derive(accepted_quotes(validate_requests(requests)), source=f"'{INGEST}'")

@@ -23,10 +23,8 @@ def start(
     """Call `apply_batch` with each micro-batch and its number from 1. After a stop the last may come again."""
 
     def in_scope(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(lake.spark) as folder:
-            # Reading the batch back from a table runs the stream's operators once, whatever the job does with it.
-            batch.write.parquet(f"{folder}/batch")
-            apply_batch(lake.spark.read.schema(batch.schema).parquet(f"{folder}/batch"), batch_id + 1)
+        with scratch_scope(lake.spark):
+            apply_batch(batch, batch_id + 1)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(in_scope)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -3,29 +3,20 @@
 from collections import Counter
 from datetime import UTC, datetime
 from functools import cache, cached_property
-from importlib import import_module
-from inspect import getmembers, isfunction
 from operator import itemgetter
 
 import duckdb
 
+from quotemill.queries.catalog import QUERIES
 from quotemill.queries.curated import NEW_SINCE
 from quotemill.queries.snapshot import TABLES
 from quotemill.queries.statements import has_statement, statement
 from tests import brute_force as plain
 from tests.support import table
 
-_MODULES = ("raw", "staging", "indicators", "curated", "training", "anomalies", "hot", "serving", "refresh", "streams")
 _REASONS = ("missing", "type", "price", "ohlc", "range", "duplicate")
 _UNSCORED = {"score": None, "is_anomaly": None}
 
-QUERIES = {
-    name: query
-    for module in _MODULES
-    for name, query in getmembers(import_module(f"quotemill.queries.{module}"), isfunction)
-    if query.__module__ == f"quotemill.queries.{module}" and not name.startswith("_")
-}
-
 
 class BruteForce:
     """One method per query, named like it."""
