@@ -21,12 +21,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Inner join with a table of one row per key, never gathering a hot key's rows in one task.
+    """Inner join with a stored table of one row per key, never gathering a hot key's rows in one task.
 
     A lookup that proves small is broadcast, and `rows` is not shuffled at all. Otherwise the rows of heavy keys are
     salted by the columns `spread_by`, and only those keys' lookup rows are copied.
     """
-    lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys))
 
@@ -39,6 +38,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"]).drop("_salt")
 
 
+def among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The rows whose `keys` occur in `wanted`, found like `join_lookup`."""
+    return join_lookup(rows, materialize(wanted.select(*keys).distinct()), keys, spread_by)
+
+
 def stored_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys of `stored` that include all those it shares with `rows`, a stored table with distinct keys.
 
@@ -60,7 +64,7 @@ def rows_since(rows: DataFrame, marks: DataFrame, keys: Sequence[str], lead_in:
 
     This is all that a trailing window needs to bring the marked dates up to date.
     """
-    starts = marks.groupBy(*keys).agg(F.min("quote_date").alias("_since"))
+    starts = materialize(marks.groupBy(*keys).agg(F.min("quote_date").alias("_since")))
     marked = join_lookup(rows, starts, keys, spread_by=["quote_date"])
     before = top_per_key(marked.where("quote_date < _since"), keys, "quote_date DESC, source DESC", lead_in)
     return marked.where("quote_date >= _since").unionByName(before.drop("place")).drop("_since")

@@ -11,7 +11,7 @@ from quotemill.errors import RequestError
 from quotemill.functions.columns import derive
 from quotemill.functions.times import epoch_micros, iso_text
 from quotemill.operators.anomaly_reports import WORST_FIRST
-from quotemill.operators.joins import join_lookup
+from quotemill.operators.joins import among, join_lookup
 from quotemill.operators.ranking import number_rows, top_per_key
 from quotemill.schemas import API, DATASET, INDICATORS, KEY, OHLCV, PRICES
 from quotemill.sources.folders import materialize
@@ -66,7 +66,7 @@ def raw_pages(requests: DataFrame, listing: DataFrame) -> DataFrame:
     (lengths,) = asked.selectExpr("array_join(collect_set(length(prefix)), ', ')").first()
     fitting = f"filter(CAST(array({lengths}) AS ARRAY<INT>), n -> n <= length(object_key))"
     cut = listing.selectExpr(*_OBJECT_SHOWN, f"explode(transform({fitting}, n -> left(object_key, n))) AS prefix")
-    matches = join_lookup(cut, asked.select("prefix").distinct(), ["prefix"], spread_by=["object_key"])
+    matches = among(cut, asked, ["prefix"], spread_by=["object_key"])
     ranked = top_per_key(matches, ["prefix"], "object_key", MAX_LIMITS["raw"])
     return _places(asked).join(ranked, ["prefix", "place"]).selectExpr("read_id", "place", *_OBJECT_SHOWN)
 
@@ -86,7 +86,7 @@ def staging_pages(requests: DataFrame, quotes: DataFrame) -> DataFrame:
         )
     )
     depths = asked.groupBy(*filters).agg(F.expr("max(page_offset + page_limit) AS depth"))
-    horizons = _horizons(quotes, depths, filters)
+    horizons = materialize(_horizons(quotes, depths, filters))
     filed = join_lookup(_filed_quotes(quotes.select(*KEY, *OHLCV)), horizons, filters, ["ticker", "quote_date"])
     matches = materialize(filed.where("quote_date >= horizon"))
     ranked = number_rows(matches, filters, (f"-{epoch_micros('quote_date')}", "ticker", "source"), up_to="depth")
@@ -116,7 +116,7 @@ def curated_pages(requests: DataFrame, documents: DataFrame) -> DataFrame:
     )
     filed = derive(documents, for_ticker=_filters_of("ticker"))
     filed = derive(filed, for_anomalies="explode(IF(is_anomaly, array(false, true), array(false)))")
-    matches = join_lookup(filed, asked.select(*filters).distinct(), filters, spread_by=["ticker", "quote_date"])
+    matches = among(filed, asked, filters, spread_by=["ticker", "quote_date"])
     keyed = derive(
         matches, badness=f"IF(for_anomalies, {WORST_FIRST[0]}, NULL)", recency="IF(for_anomalies, NULL, quote_date)"
     )

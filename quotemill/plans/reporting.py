@@ -1,13 +1,34 @@
-"""Logging what a job passed over, without gathering a list of unknown length."""
+"""The few numbers and examples that jobs bring back for their logs."""
 
+from collections import Counter
+from functools import reduce
 from logging import Logger
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _EXAMPLES = 10
 
 
-def warn_with_examples(log: Logger, what: str, count: int, examples: DataFrame) -> None:
-    """Warn of `count` things, naming a few of them from a one-column DataFrame."""
-    if count:
-        log.warning("%s: %d, such as %s", what, count, ", ".join(str(row[0]) for row in examples.take(_EXAMPLES)))
+def tally(rows: DataFrame, *labels: str) -> Counter:
+    """Row counts by a tuple of expressions that take few values."""
+    counted = rows.groupBy(*map(F.expr, labels)).count()
+    return Counter({tuple(values): count for *values, count in counted.collect()})
+
+
+def rows_by_source(**tables: DataFrame) -> Counter:
+    """Row counts of several tables by (source, name of the table), from one job."""
+    labeled = (table.selectExpr("source", f"'{name}' AS label") for name, table in tables.items())
+    return tally(reduce(DataFrame.union, labeled), "source", "label")
+
+
+def warn_of(log: Logger, what: str, rows: DataFrame, name: str, cause: str) -> None:
+    """If there are such rows, log their number and the `name` and `cause` of a few."""
+    if count := rows.count():
+        examples = (f"{row[0]} ({row[1]})" for row in rows.select(name, cause).orderBy(name).take(_EXAMPLES))
+        log.warning("%s: %d, such as %s", what, count, ", ".join(examples))
+
+
+def warn_of_skipped_objects(log: Logger, raw_rows: DataFrame) -> None:
+    """Log the objects that gave no rows. Archives of posted batches are expected to give none."""
+    warn_of(log, "Skipped objects", raw_rows.where("pos IS NULL AND status != 'archive'"), "object_key", "status")

@@ -1,6 +1,5 @@
 """Building, refreshing and inspecting Curated."""
 
-from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from quotemill.operators.load_history import first_computable_documents
 from quotemill.operators.ranking import first_per_key
 from quotemill.operators.recent_points import NEWEST_FIRST, histories, numbered_points
 from quotemill.plans import curated
+from quotemill.plans.reporting import rows_by_source, tally
 from quotemill.queries.snapshot import Snapshot, stored_documents
 from quotemill.schemas import INDICATORS, KEY, OHLCV
 from quotemill.session import small_frame
@@ -37,14 +37,14 @@ def curated_load_replay(spark: SparkSession, folder: str, new_since: datetime =
     """The counts per source of a build before the new quotes arrive, one after, and a needless repeat."""
     lake = Snapshot(spark, folder).lake("staged_quotes")
     quotes = lake.staging.read()
-    sources = [source for (source,) in quotes.select("source").distinct().collect()]
+    sources = [source for (source,) in tally(quotes, "source")]
     rows = []
     for run_no, seen in enumerate((quotes.where(f"loaded_at < {timestamp(new_since)}"), quotes, quotes), start=1):
         with scratch_scope(spark):
             insertion = curated.insert_documents(lake, seen)
-            counts = _count_by_source(insertion.offered, insertion.inserted, lake.curated.read())
+            counts = rows_by_source(offered=insertion.offered, inserted=insertion.inserted, stored=lake.curated.read())
         for source in sources:
-            offered, inserted, stored = (counts[number, source] for number in range(3))
+            offered, inserted, stored = (counts[source, name] for name in ("offered", "inserted", "stored"))
             rows.append((run_no, source, offered, inserted, offered - inserted, stored))
     schema = "run_no INT, source STRING, offered BIGINT, inserted BIGINT, duplicates BIGINT, documents_after BIGINT"
     return small_frame(spark, rows, schema)
@@ -76,11 +76,3 @@ def latest_document_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
 def recent_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every ticker's last 20 Curated points, which hot scoring starts from."""
     return numbered_points(histories(Snapshot(spark, folder).documents()))
-
-
-def _count_by_source(*tables: DataFrame) -> Counter:
-    """Row counts by (number of the table, source), in one job."""
-    first, *others = (table.selectExpr(f"{number} AS number", "source") for number, table in enumerate(tables))
-    for other in others:
-        first = first.union(other)
-    return Counter({(number, source): count for number, source, count in first.groupBy("number", "source").count().collect()})

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill.functions.columns import derive
 from quotemill.operators import hot
@@ -74,18 +73,7 @@ def hot_request_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_mode_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     """Both modes' scores of the documents where they can differ: after a quote of the same ticker and request."""
-    sequential, batched = _scored_in_modes(spark, folder, "sequential", "batched")
-    firsts = batched.groupBy("request_id", "ticker").agg(F.min("pos").alias("pos"))
-    followers = hot.last_written(sequential).join(firsts, ["request_id", "pos"], "left_anti")
-    other = batched.selectExpr("request_id", "pos", "score AS batched_score", "is_anomaly AS batched_flag")
-    return followers.join(other, ["request_id", "pos"]).selectExpr(
-        "ticker",
-        "quote_date",
-        "request_id",
-        "score AS sequential_score",
-        "batched_score",
-        "is_anomaly != batched_flag AS flag_differs",
-    )
+    return hot.mode_disagreement(*_scored_in_modes(spark, folder, "sequential", "batched"))
 
 
 def replay_hot_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +93,7 @@ def _quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _start(spark: SparkSession, folder: str) -> DataFrame:
-    return histories(Snapshot(spark, folder).documents()).where(hot.HAS_HISTORY)
+    return materialize(histories(Snapshot(spark, folder).documents()).where(hot.HAS_HISTORY))
 
 
 def _scored_in_modes(spark: SparkSession, folder: str, *modes: str) -> list[DataFrame]:
@@ -113,7 +101,7 @@ def _scored_in_modes(spark: SparkSession, folder: str, *modes: str) -> list[Data
     quotes, start, model = side_by_side(
         spark,
         lambda: materialize(_quotes(spark, folder)),
-        lambda: materialize(_start(spark, folder)),
+        lambda: _start(spark, folder),
         Snapshot(spark, folder).model,
     )
 

@@ -8,7 +8,7 @@ from quotemill.functions.columns import derive
 from quotemill.functions.numbers import is_finite, parse_number
 from quotemill.operators import cleaning, feed, inventory
 from quotemill.plans import landing
-from quotemill.plans.reporting import warn_with_examples
+from quotemill.plans.reporting import warn_of_skipped_objects
 from quotemill.plans.staging import quarantine_rejects
 from quotemill.queries.snapshot import Snapshot
 from quotemill.schemas import API, DATASET, KEY, OHLCV, PREFIXES
@@ -101,6 +101,5 @@ def _checked(spark: SparkSession, folder: str) -> DataFrame:
 def _rows_of_readable(parsed: DataFrame) -> DataFrame:
     """Parse once, and log the objects that give no rows."""
     rows = materialize(quote_files.raw_rows(parsed, with_skipped=True))
-    skipped = rows.where("pos IS NULL").selectExpr("concat(object_key, ' (', status, ')')")
-    warn_with_examples(log, "Skipped objects", skipped.count(), skipped)
+    warn_of_skipped_objects(log, rows)
     return rows.where("pos IS NOT NULL")

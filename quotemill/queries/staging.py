@@ -24,7 +24,7 @@ def staging_load_replay(spark: SparkSession, folder: str) -> DataFrame:
     rows = [
         (run_no, source, load.offered, load.inserted, load.ignored, load.rows_after)
         for run_no, sources in enumerate((API, "both", "both"), start=1)
-        for source, load in staging.load_staging(lake, sources).items()
+        for source, load in staging.load_staging(lake, sources, allow_empty=True).items()
     ]
     schema = "run_no INT, source STRING, offered BIGINT, inserted BIGINT, ignored BIGINT, rows_after BIGINT"
     return small_frame(spark, rows, schema)

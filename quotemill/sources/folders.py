@@ -7,6 +7,7 @@ from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, StructType
 
 from quotemill.errors import LakeError
 
@@ -105,5 +106,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows that are needed more than once into a scratch table, which outlives the loss of any executor."""
     spark = rows.sparkSession
     path = f"{_scratch_folder.get() or session_folder(spark)}/{uuid4().hex}"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write a new folder. Computed doubles hardly repeat, and trying a dictionary on them nearly doubles the cost."""
+    plain = {f"parquet.enable.dictionary#{column}": False for column in _double_columns(rows.schema)}
+    rows.write.options(**plain).parquet(path)
+
+
+def _double_columns(schema: StructType) -> Iterator[str]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from (f"{field.name}.{inner}" for inner in _double_columns(field.dataType))
+        elif isinstance(field.dataType, DoubleType):
+            yield field.name

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotemill.errors import LakeError, WriteConflictError
 from quotemill.operators.joins import without_keys
 from quotemill.operators.ranking import first_per_key
-from quotemill.sources.folders import Folder, materialize
+from quotemill.sources.folders import Folder, materialize, write_parquet
 
 DELETED = "_deleted"
 _PART = "_part"
@@ -189,7 +189,7 @@ class KeyedTable:
         part = Part(name, f"parts/{name}", kind)
         deletes = DELETED in rows.columns
         rows = rows.selectExpr(*self._typed_columns, f"'{name}' AS {_PART}", DELETED if deletes else f"false {DELETED}")
-        rows.sortWithinPartitions(*self._order).write.parquet(f"{self.path}/{part.path}")
+        write_parquet(rows.sortWithinPartitions(*self._order), f"{self.path}/{part.path}")
         written = self._scan([part]).drop(_PART) if deletes else self._scan([part]).drop(_PART, DELETED)
         return None if written.isEmpty() else part, written
 

@@ -13,6 +13,8 @@ from quotemill.model import Model
 from quotemill.schemas import MODELS
 from quotemill.sources.keyed_table import KeyedTable
 
+_NO_MODEL = "No model is stored. Train one first."
+
 
 class ModelStore:
     def __init__(self, spark: SparkSession, path: str):
@@ -46,10 +48,13 @@ def current_model(models: DataFrame) -> Model:
     """The most recently trained of the stored models."""
     latest = models.orderBy(F.desc("trained_at"), F.desc("model_id")).first()
     if latest is None:
-        raise ModelError("No model is stored. Train one first.")
+        raise ModelError(_NO_MODEL)
     return Model(**latest.asDict())
 
 
 def model_history(models: DataFrame) -> list[Model]:
     """All stored models, oldest first. There is one per training run, each of some 170 numbers."""
-    return sorted((Model(**row.asDict()) for row in models.collect()), key=lambda m: (m.trained_at, m.model_id))
+    stored = [Model(**row.asDict()) for row in models.collect()]
+    if not stored:
+        raise ModelError(_NO_MODEL)
+    return sorted(stored, key=lambda model: (model.trained_at, model.model_id))

@@ -13,6 +13,9 @@ from quotemill.sources.object_files import file_name, write_objects
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+# Spark budgets 4 MB for opening a file, which leaves a split of small objects with almost nothing to do.
+_SPLITS_PER_TASK = 32
+
 
 class RawZone:
     """New objects are ordinary files under `objects/`. Older ones may lie packed in Parquet, one row each.
@@ -61,7 +64,9 @@ class RawZone:
         folder = self._subfolder(prefix)
         if not folder.exists():
             return packed
-        files = self._as_objects(self.spark.read.format("binaryFile").load(folder.uri, recursiveFileLookup=True))
+        found = self.spark.read.format("binaryFile").load(folder.uri, recursiveFileLookup=True)
+        tasks = max(self.spark.sparkContext.defaultParallelism, found.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+        files = self._as_objects(found.coalesce(tasks))
         return packed.join(files.select("object_key"), "object_key", "left_anti").unionByName(files)
 
     def _as_objects(self, files: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from quotemill.operators.indicators import STANDARD
 from quotemill.operators.joins import rows_since, without_keys
 from quotemill.operators.load_history import first_computable_documents
 from quotemill.operators.scoring import score_documents
-from quotemill.plans.reporting import warn_with_examples
+from quotemill.plans.reporting import warn_of_skipped_objects
 from quotemill.plans.staging import as_staged
 from quotemill.schemas import API, KEY, RAW_VALUES, SERIES
 from quotemill.session import side_by_side
@@ -56,11 +56,10 @@ def _stage(lake: Lake, objects: DataFrame) -> DataFrame:
     """Insert the absent quotes of some payloads, and return all their checked rows."""
     checked = materialize(cleaning.check(raw_rows(read_json_payloads(objects), with_skipped=True)).drop(*RAW_VALUES))
     quotes = derive(cleaning.first_valid(checked, cleaning.ARRIVAL_ORDER), landed_at="modified_at")
-    skipped = checked.where("status = 'malformed'").select("object_key")
     side_by_side(
         lake.spark,
         lambda: lake.staging.insert_absent(as_staged(quotes)),
-        lambda: warn_with_examples(log, "Unreadable payloads", skipped.count(), skipped),
+        lambda: warn_of_skipped_objects(log, checked),
     )
     return checked
 

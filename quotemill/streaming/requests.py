@@ -53,7 +53,7 @@ def keep_histories(lake: Lake, requests: DataFrame, every: str | None = None) ->
         seed_histories(lake, flatten(lake.curated.read()))
 
     def merged(stored: DataFrame, points: DataFrame) -> DataFrame:
-        quoted = join_lookup(stored.where(HAS_HISTORY), points.select("ticker").distinct(), ["ticker"], ["ticker"])
+        quoted = materialize(stored.where(HAS_HISTORY).join(points.select("ticker").distinct(), "ticker", "left_semi"))
         counted = join_lookup(points, quoted.select("ticker"), ["ticker"], spread_by=["posted"])
         together = counted.unionByName(quoted.selectExpr("ticker", "inline(history)"))
         return histories(first_per_key(together, KEY, "posted DESC"), "posted")

@@ -28,20 +28,22 @@ def start(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(in_scope)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(lake.spark):
+    with _stream_defaults(lake.spark):
         return writer.option("checkpointLocation", lake.stream_checkpoint(name)).start()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, keep state on disk, as it never expires, and in one partition per core.
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Defaults for settings that the session leaves open. A stream copies them as it starts, so they are set only then.
 
-    A stream copies the settings when it starts, so they are only set for that moment.
+    State never expires and is therefore kept on disk. Its partitions and the file listing are sized to the cluster.
     """
+    cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
