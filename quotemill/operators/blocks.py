@@ -39,9 +39,10 @@ class Blocks:
     def partition(self) -> tuple[str, ...]:
         return (*self.keys, BLOCK)
 
-    def shuffled(self) -> DataFrame:
-        """The rows distributed by block. Left to itself, Spark would reuse an earlier distribution by group."""
-        return self.rows.repartition(*self.partition)
+    def shuffled(self, rows: DataFrame | None = None) -> DataFrame:
+        """The rows, or rows derived from them, distributed by block. Spark would reuse a distribution by group."""
+        rows = self.rows if rows is None else rows
+        return rows.repartition(*self.partition) if self.any_cut else rows
 
     def over_earlier_blocks(self, aggregate: str) -> str:
         """A running aggregate for a table with one row per block."""

@@ -36,7 +36,7 @@ def first_computable_documents(quotes: DataFrame) -> DataFrame:
     if blocks.any_cut:
         rows = rows.unionByName(_lead_ins(blocks))
     schema = derive(rows, _stretch="0L", computed_at="loaded_at").schema.toNullable()
-    stretches = rows.repartition(*blocks.partition).groupBy(*blocks.partition).applyInArrow(_lay_out_stretches, schema)
+    stretches = blocks.shuffled(rows).groupBy(*blocks.partition).applyInArrow(_lay_out_stretches, schema)
     laid_out = derive(stretches, **{BLOCK: f"shiftleft(CAST({BLOCK} AS BIGINT), 32) + _stretch"})
     return complete_documents(own_rows(indicators_in_blocks(laid_out)), "computed_at")
 
@@ -56,7 +56,7 @@ def _lead_ins(blocks: Blocks) -> DataFrame:
     )
     leading = cut.where(f"{BLOCK} < {LAST_BLOCK}").join(F.broadcast(horizons), list(blocks.partition))
     schema = leading.schema.toNullable()
-    tails = leading.repartition(*blocks.partition).groupBy(*blocks.partition).applyInArrow(_block_tail, schema)
+    tails = blocks.shuffled(leading).groupBy(*blocks.partition).applyInArrow(_block_tail, schema)
     handed_on = tails.groupBy(*SERIES).applyInArrow(_hand_on, schema)
     return derive(handed_on, **{OWN: "false"}).drop(LAST_BLOCK, "next_load", "later_load")
 

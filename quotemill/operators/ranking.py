@@ -45,7 +45,5 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], up_t
         placed = blocks.rows.join(F.broadcast(offsets), list(blocks.partition), "left")
         placed = derive(placed, _offset="coalesce(_offset, 0L)").where(f"_offset < {up_to}" if up_to else "true")
     window = f"OVER (PARTITION BY {', '.join(blocks.partition)} ORDER BY {', '.join(order)})"
-    numbered = placed.repartition(*blocks.partition).selectExpr(
-        *rows.columns, f"_offset + row_number() {window} AS row_no"
-    )
+    numbered = blocks.shuffled(placed).selectExpr(*rows.columns, f"_offset + row_number() {window} AS row_no")
     return numbered.where(f"row_no <= {up_to}") if up_to else numbered

@@ -21,7 +21,7 @@ def backfill_rows(lake: Lake, rows: DataFrame, time: str, start: StartStream, pe
     stream = lake.spark.readStream.schema(rows.schema).parquet(inbox)
     for period in _periods(rows, time, periods):
         period.write.mode("append").parquet(inbox)
-        start(lake, stream).awaitTermination()
+        _catch_up(lake, stream, start)
 
 
 def backfill_objects(lake: Lake, objects: DataFrame, prefix: str, start: StartStream, periods: int = PERIODS) -> None:
@@ -32,7 +32,11 @@ def backfill_objects(lake: Lake, objects: DataFrame, prefix: str, start: StartSt
     stream = lake.raw.stream(prefix).drop("modified_at").join(objects.select("object_key", "modified_at"), "object_key")
     for period in _periods(objects, "modified_at", periods):
         lake.raw.put(period)
-        start(lake, stream).awaitTermination()
+        _catch_up(lake, stream, start)
+
+
+def _catch_up(lake: Lake, stream: DataFrame, start: StartStream) -> None:
+    start(lake, stream).awaitTermination()
 
 
 def _periods(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
