@@ -38,6 +38,11 @@ def struct(*fields: str) -> str:
     return f"struct({', '.join(fields)})"
 
 
+def string(value: str) -> str:
+    """A literal for any text. All but letters and digits are escaped, so that nothing in it can be taken for SQL."""
+    return "'" + "".join(sign if sign.isalnum() else f"\\U{ord(sign):08X}" for sign in value) + "'"
+
+
 def double(value: float | None) -> str:
     """A literal that Spark reads back as exactly this double."""
     if value is None:

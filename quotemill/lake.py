@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from quotemill.schemas import CURATED, HOT_JOURNAL, KEY, SERIES, STAGING
+from quotemill.schemas import CURATED, HOT_JOURNAL, KEY, RECEIPTS, SERIES, STAGING
 from quotemill.sources.keyed_table import KeyedTable
 from quotemill.sources.model_store import ModelStore
 from quotemill.sources.raw_zone import RawZone
@@ -11,7 +11,8 @@ from quotemill.sources.raw_zone import RawZone
 class Lake:
     """Zones come into being with their first write, and read as empty before it.
 
-    `hot_journal` holds every accepted posted quote with its score, written before it reaches Curated.
+    `hot_journal` holds every accepted posted quote with its score, written before it reaches Curated, and
+    `receipts` the answer to each accepted batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, model_path: str | None = None):
@@ -21,6 +22,7 @@ class Lake:
         self.staging = KeyedTable(spark, f"{root}/staging/quotes", STAGING, KEY, series_order)
         self.curated = KeyedTable(spark, f"{root}/curated/documents", CURATED, KEY, series_order)
         self.hot_journal = KeyedTable(spark, f"{root}/curated/hot_journal", HOT_JOURNAL, ("object_key", "pos"))
+        self.receipts = KeyedTable(spark, f"{root}/curated/receipts", RECEIPTS, ("object_key",))
         self.models = ModelStore(spark, model_path or f"{root}/models")
 
     def side_table(self, name: str, schema: str, key: tuple[str, ...]) -> KeyedTable:

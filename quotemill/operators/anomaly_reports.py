@@ -171,7 +171,7 @@ def feature_shares(features: DataFrame, model: Model) -> DataFrame:
 def feature_drift(features: DataFrame, model: Model) -> DataFrame:
     """Per source, month and feature: the mean and spread of its values under the model's scaler."""
     moments = ", ".join(
-        struct(f"'{name}' AS feature", "count(*) AS row_count", f"avg({name}) AS mean_z", f"stddev_pop({name}) AS std_z")
+        f"struct('{name}' AS feature, count(*) AS row_count, avg({name}) AS mean_z, stddev_pop({name}) AS std_z)"
         for name in FEATURES
     )
     rows = derive(features, quote_month="trunc(CAST(quote_date AS DATE), 'MONTH')", **standardized(model.scaler))
@@ -197,7 +197,8 @@ def _compare(features: DataFrame, predecessor: Model | None, models: Sequence[Mo
     chain = [predecessor, *models]
     for number, model in enumerate(chain):
         if model:
-            features = derive(with_score(features, model), **{f"score_{number}": "score", f"flag_{number}": "is_anomaly"})
+            kept = {f"score_{number}": "score", f"flag_{number}": "is_anomaly"}
+            features = derive(with_score(features, model), **kept)
     entries = []
     for number, (before, model) in enumerate(zip(chain, models, strict=False), start=1):
         old, new, nothing = f"flag_{number - 1}", f"flag_{number}", "CAST(NULL AS BIGINT)"

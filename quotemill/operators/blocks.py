@@ -57,7 +57,8 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: str, lead_in: i
     comes first. This measures the groups at once; if none is long, the rows pass through as one block each.
     """
     keys = tuple(keys)
-    total, longest = rows.groupBy(*keys).count().selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    groups = rows.groupBy(*keys).count()
+    total, longest = groups.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
     block_rows = max(setting(rows.sparkSession, BLOCK_ROWS), total // MAX_CUTS + 1, lead_in)
     if longest <= block_rows:
         return Blocks(derive(rows, **{BLOCK: "0", LAST_BLOCK: "0", OWN: "true"}), keys, any_cut=False)

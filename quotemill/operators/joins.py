@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.columns import derive
+from quotemill.functions.columns import derive, string
 from quotemill.operators.ranking import top_per_key
 from quotemill.session import BLOCK_ROWS, BROADCAST_ROWS, setting
 from quotemill.sources.folders import materialize
@@ -14,10 +14,7 @@ from quotemill.sources.folders import materialize
 _SALTED_KEYS = 10_000
 _MOST_SALTS = 10_000
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a stored table of narrow rows is small enough to send to every executor."""
-    return rows.count() <= setting(rows.sparkSession, BROADCAST_ROWS)
+_MOST_LISTED_VALUES = 500
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
@@ -26,7 +23,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     A lookup that proves small is broadcast, and `rows` is not shuffled at all. Otherwise the rows of heavy keys are
     salted by the columns `spread_by`, and only those keys' lookup rows are copied.
     """
-    if fits_broadcast(lookup):
+    is_small, may_match = _size_up(lookup, keys[0])
+    rows = rows.where(may_match)
+    if is_small:
         return rows.join(F.broadcast(lookup), list(keys))
 
     salts = f"CAST(least(ceil(count / {setting(rows.sparkSession, BLOCK_ROWS)}), {_MOST_SALTS}) AS INT) AS _salts"
@@ -48,8 +47,9 @@ def stored_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
 
     For a small batch this is just the shared ones, so that a join with them scans `stored` but doesn't shuffle it.
     """
-    present = stored.select(*keys)
-    if fits_broadcast(rows):
+    is_small, may_match = _size_up(rows, keys[0])
+    present = stored.where(may_match).select(*keys)
+    if is_small:
         return F.broadcast(present.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi"))
     return present
 
@@ -68,3 +68,16 @@ def rows_since(rows: DataFrame, marks: DataFrame, keys: Sequence[str], lead_in:
     marked = join_lookup(rows, starts, keys, spread_by=["quote_date"])
     before = top_per_key(marked.where("quote_date < _since"), keys, "quote_date DESC, source DESC", lead_in)
     return marked.where("quote_date >= _since").unionByName(before.drop("place")).drop("_since")
+
+
+def _size_up(side: DataFrame, column: str) -> tuple[bool, str]:
+    """Whether a stored table of narrow rows may be broadcast, and a filter that every row matching it passes.
+
+    If a text column has few values the filter lists them, and the other side's scan skips row groups without any.
+    """
+    limit = setting(side.sparkSession, BROADCAST_ROWS)
+    groups = side.groupBy(column).count().take(_MOST_LISTED_VALUES + 1)
+    if len(groups) > _MOST_LISTED_VALUES or not all(isinstance(value, str) for value, _ in groups):
+        return side.count() <= limit, "true"
+    listed = ", ".join(string(value) for value, _ in groups)
+    return sum(count for _, count in groups) <= limit, f"{column} IN ({listed})" if groups else "false"

@@ -62,7 +62,8 @@ def _opening_points(blocks: Blocks) -> DataFrame:
     events = later.selectExpr("ticker", "2 * n AS turn", "n AS lookup").unionByName(
         summaries.selectExpr("ticker", f"2 * {BLOCK} + 1 AS turn", "point"), allowMissingColumns=True
     )
-    return _replay(derive(events, **{BLOCK: "0"})).selectExpr("ticker", f"lookup AS {BLOCK}", "explode(history) AS point")
+    openings = _replay(derive(events, **{BLOCK: "0"}))
+    return openings.selectExpr("ticker", f"lookup AS {BLOCK}", "explode(history) AS point")
 
 
 def _replay(events: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def _answer_lookups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         keys = zip(dates, points.field("source").to_numpy(False), strict=True)
         is_lookup = points.is_null()
         current, held_keys, held_rows, seen, offsets = None, [], [], [], [0]
-        for row, (block, key, looks_up) in enumerate(zip(blocks, keys, is_lookup.to_numpy(False).tolist(), strict=True)):
+        for row, (block, key, looks_up) in enumerate(zip(blocks, keys, is_lookup.to_numpy(False), strict=True)):
             if block != current:
                 current, held_keys, held_rows = block, [], []
             if looks_up:

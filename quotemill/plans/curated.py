@@ -51,13 +51,15 @@ def build_curated(lake: Lake, tickers: str | None = None, model: Model | None =
     sizes = series.selectExpr("coalesce(sum(count), 0)", f"coalesce(sum(least(count, {STANDARD.warm_up})), 0)")
     with scratch_scope(lake.spark):
         (staged, short), insertion = side_by_side(lake.spark, sizes.first, lambda: fill_curated(lake, tickers, model))
-        if not staged:
-            raise EmptyInputError("Staging has no rows to build from. Load it first.")
         offered, inserted, _ = side_by_side(
             lake.spark, insertion.offered.count, insertion.inserted.count, lambda: validate_curated(lake)
         )
     if not offered:
-        raise EmptyInputError("No staged row has enough history for a document.")
+        if lake.staging.read().isEmpty():
+            raise EmptyInputError("Staging has no rows to build from. Load it first.")
+        if not parse_ticker_option(tickers):
+            raise EmptyInputError("No staged row has enough history for a document.")
+        log.warning("None of the listed tickers has enough history for a document.")
     build = CuratedBuild(staged, short, staged - short - offered, offered - inserted, inserted)
     log.info("Built Curated: %s", build)
     return build
@@ -82,7 +84,7 @@ def extend_curated(lake: Lake, model: Model | None = None) -> DataFrame:
     """Insert the documents that Staging's changes since the last build make possible, and return them."""
     staging, done = lake.staging.manifest(), lake.curated.progress(EXTENDED_TO)
     if done == staging.version:
-        return lake.curated.read().limit(0)
+        return lake.curated.no_rows()
     with scratch_scope(lake.spark):
         if not done:
             return fill_curated(lake, model=model).inserted
@@ -122,7 +124,8 @@ def recompute_touched(
 
         written = lake.curated.update(changes, progress)
     outcome = f"CASE WHEN {DELETED} THEN 'deleted' WHEN existed THEN 'replaced' ELSE 'inserted' END"
-    described = derive(written.join(before, list(KEY), "left"), outcome=outcome, features=f"IF({DELETED}, NULL, features)")
+    compared = written.join(before, list(KEY), "left")
+    described = derive(compared, outcome=outcome, features=f"IF({DELETED}, NULL, features)")
     return flatten(described, "outcome")
 
 

@@ -44,7 +44,7 @@ def zone_stats(spark: SparkSession, raw: Reader, staging: Reader, curated: Reade
 
 
 def health(lake: Lake) -> dict[str, str]:
-    """`ok`, `empty` or the cause of failure for each zone and the model, and `ok` or `degraded` for the zones overall."""
+    """`ok`, `empty` or the cause of failure for each zone and the model; `overall` is `degraded` if a zone fails."""
 
     def probe(is_empty: Callable[[], bool]) -> str:
         try:

@@ -29,6 +29,6 @@ def warn_of(log: Logger, what: str, rows: DataFrame, name: str, cause: str) -> N
         log.warning("%s: %d, such as %s", what, count, ", ".join(examples))
 
 
-def warn_of_skipped_objects(log: Logger, raw_rows: DataFrame) -> None:
-    """Log the objects that gave no rows. Archives of posted batches are expected to give none."""
-    warn_of(log, "Skipped objects", raw_rows.where("pos IS NULL AND status != 'archive'"), "object_key", "status")
+def warn_of_skipped_objects(log: Logger, objects: DataFrame) -> None:
+    """Log the objects whose `status` says that they gave no rows. Archives of posted batches are expected to."""
+    warn_of(log, "Skipped objects", objects.where("status NOT IN ('read', 'archive')"), "object_key", "status")

@@ -9,6 +9,7 @@ from quotemill.operators import anomaly_reports
 from quotemill.operators.load_history import first_computable_documents
 from quotemill.operators.ranking import first_per_key
 from quotemill.operators.recent_points import NEWEST_FIRST, histories, numbered_points
+from quotemill.operators.repair import staleness
 from quotemill.plans import curated
 from quotemill.plans.reporting import rows_by_source, tally
 from quotemill.queries.snapshot import Snapshot, stored_documents
@@ -55,6 +56,12 @@ def curated_load_history(spark: SparkSession, folder: str) -> DataFrame:
     return first_computable_documents(Snapshot(spark, folder).quotes()).selectExpr(*KEY, "computed_at", *INDICATORS)
 
 
+def stale_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The series whose insert-only documents differ from a full rebuild, to judge whether a repair is due."""
+    snapshot = Snapshot(spark, folder)
+    return staleness(first_computable_documents(snapshot.quotes()), snapshot.documents())
+
+
 def curated_late_repair(spark: SparkSession, folder: str, new_since: datetime = NEW_SINCE) -> DataFrame:
     """Bring a Curated zone built before the new quotes up to date; the documents inserted, replaced and deleted."""
     lake = Snapshot(spark, folder).lake("staged_quotes")

@@ -52,7 +52,8 @@ def hot_scores_as_of(spark: SparkSession, folder: str) -> DataFrame:
             snapshot.model,
         )
     )
-    return scored.select("request_id", "pos", "ticker", "quote_date", "history_points", "history_end", "score", "is_anomaly")
+    quote = ("request_id", "pos", "ticker", "quote_date")
+    return scored.select(*quote, "history_points", "history_end", "score", "is_anomaly")
 
 
 def hot_ingest_sequential(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,7 +99,5 @@ def _checked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rows_of_readable(parsed: DataFrame) -> DataFrame:
-    """Parse once, and log the objects that give no rows."""
-    rows = materialize(quote_files.raw_rows(parsed, with_skipped=True))
-    warn_of_skipped_objects(log, rows)
-    return rows.where("pos IS NOT NULL")
+    warn_of_skipped_objects(log, materialize(parsed.select("object_key", "status")))
+    return quote_files.raw_rows(parsed)

@@ -5,19 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.operators import paging
 from quotemill.plans.monitoring import zone_stats
 from quotemill.queries.snapshot import Snapshot
-from quotemill.sources.raw_zone import packed_objects
 
 
 def lake_stats(spark: SparkSession, folder: str) -> DataFrame:
     """How full the three zones are: objects and bytes, rows and tickers, documents and anomaly rate."""
     snapshot = Snapshot(spark, folder)
-    return zone_stats(spark, lambda: packed_objects(snapshot.table("raw_objects")), snapshot.quotes, snapshot.scored_documents)
+    return zone_stats(spark, snapshot.listing, snapshot.quotes, snapshot.scored_documents)
 
 
 def serve_raw_listings(spark: SparkSession, folder: str) -> DataFrame:
     """For every inventory request, the first Raw objects under its prefix."""
     snapshot = Snapshot(spark, folder)
-    return paging.raw_pages(snapshot.table("read_requests"), packed_objects(snapshot.table("raw_objects")))
+    return paging.raw_pages(snapshot.table("read_requests"), snapshot.listing())
 
 
 def serve_staging_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,6 +39,9 @@ class Snapshot:
         """The Raw objects of one source, ready to be parsed."""
         return spread(packed_objects(self.table("raw_objects"), schemas.PREFIXES[source]))
 
+    def listing(self) -> DataFrame:
+        return packed_objects(self.table("raw_objects")).drop("body")
+
     def quotes(self) -> DataFrame:
         return self.table("staged_quotes")
 

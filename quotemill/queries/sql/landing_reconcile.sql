@@ -1,5 +1,6 @@
 WITH downloaded AS (
-    SELECT file_path AS file_name, body FROM inbox_files WHERE ends_with(file_path, '.csv') AND NOT contains(file_path, '/')
+    SELECT file_path AS file_name, body FROM inbox_files
+    WHERE ends_with(file_path, '.csv') AND NOT contains(file_path, '/')
 ), stored AS (
     SELECT substr(object_key, 16) AS file_name, body FROM raw_objects WHERE starts_with(object_key, 'source_dataset/')
 )

@@ -9,13 +9,16 @@ WITH models AS (
 ), layer_0 AS (
     SELECT *, [(x[i] - means[i]) / scales[i] FOR i IN range(1, 9)] AS z FROM inputs
 ), layer_1 AS (
-    SELECT *, [greatest(biases[1][j] + list_sum([z[i] * weights[1][i][j] FOR i IN range(1, 9)]), 0) FOR j IN range(1, 7)] AS a
+    SELECT *, [greatest(biases[1][j] + list_sum([z[i] * weights[1][i][j] FOR i IN range(1, 9)]), 0)
+        FOR j IN range(1, 7)] AS a
     FROM layer_0
 ), layer_2 AS (
-    SELECT *, [greatest(biases[2][j] + list_sum([a[i] * weights[2][i][j] FOR i IN range(1, 7)]), 0) FOR j IN range(1, 4)] AS b
+    SELECT *, [greatest(biases[2][j] + list_sum([a[i] * weights[2][i][j] FOR i IN range(1, 7)]), 0)
+        FOR j IN range(1, 4)] AS b
     FROM layer_1
 ), layer_3 AS (
-    SELECT *, [greatest(biases[3][j] + list_sum([b[i] * weights[3][i][j] FOR i IN range(1, 4)]), 0) FOR j IN range(1, 7)] AS c
+    SELECT *, [greatest(biases[3][j] + list_sum([b[i] * weights[3][i][j] FOR i IN range(1, 4)]), 0)
+        FOR j IN range(1, 7)] AS c
     FROM layer_2
 ), layer_4 AS (
     SELECT *, [biases[4][j] + list_sum([c[i] * weights[4][i][j] FOR i IN range(1, 7)]) FOR j IN range(1, 9)] AS y

@@ -1,6 +1,6 @@
 WITH blocks AS (
     SELECT * FROM {{reconstructions}}
-    WHERE CASE WHEN ticker IN ('XQZ-IDX', 'MWXWKH', 'NWNKWW', 'UNLISTED') THEN is_current ELSE previous_model_id IS NULL END
+    WHERE IF(ticker IN ('XQZ-IDX', 'MWXWKH', 'NWNKWW', 'UNLISTED'), is_current, previous_model_id IS NULL)
 )
 SELECT ticker, quote_date, source, model_id, score, threshold, score > threshold AS is_anomaly
 FROM {{build_curated}} LEFT JOIN blocks USING (ticker, quote_date, source)

@@ -61,6 +61,9 @@ HOT_JOURNAL = f"""
     {_KEY}, {_BAR}, {typed(INDICATORS, "DOUBLE")},
     score DOUBLE, is_anomaly BOOLEAN, threshold DOUBLE, scored_at TIMESTAMP_NTZ, model_id BIGINT"""
 
+RECEIPTS = """
+    object_key STRING, request_id BIGINT, received INT, processed INT, ignored INT, anomalies INT, new_documents INT"""
+
 MODELS = """
     model_id BIGINT, trained_at TIMESTAMP_NTZ, features ARRAY<STRING>, means ARRAY<DOUBLE>, scales ARRAY<DOUBLE>,
     weights ARRAY<ARRAY<ARRAY<DOUBLE>>>, biases ARRAY<ARRAY<DOUBLE>>,

@@ -105,6 +105,9 @@ class KeyedTable:
             rows = kept.unionByName(latest.where(f"NOT {DELETED}"))
         return rows.drop(_PART, DELETED)
 
+    def no_rows(self) -> DataFrame:
+        return self.read(Manifest())
+
     def written_since(self, version: int, manifest: Manifest) -> DataFrame:
         """The rows written after `version`, up to `manifest`. After a rewrite that is all of them."""
         return self._scan([part for part in manifest.parts if part.version > version]).drop(_PART, DELETED)
@@ -208,7 +211,7 @@ class KeyedTable:
 
     @cached_property
     def _typed_columns(self) -> list[str]:
-        fields = self._scan([]).drop(_PART, DELETED).schema
+        fields = self.no_rows().schema
         return [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields]
 
     @cached_property

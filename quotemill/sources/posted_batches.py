@@ -81,7 +81,8 @@ def field_errors(batches: DataFrame) -> DataFrame:
         f"WHEN pair.quotes.{name} IS NULL THEN 'invalid' END"
         for name in FIELDS
     )
-    fields = quotes.selectExpr("request_id", "place + 1 AS pos", f"stack({len(FIELDS)}, {verdicts}) AS (field, problem)")
+    per_field = f"stack({len(FIELDS)}, {verdicts}) AS (field, problem)"
+    fields = quotes.selectExpr("request_id", "place + 1 AS pos", per_field)
     return fields.where("problem IS NOT NULL")
 
 

@@ -1,5 +1,8 @@
 """Running counts for operators' dashboards."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,6 +61,12 @@ def request_count_table(lake: Lake) -> KeyedTable:
 
 def count_requests(lake: Lake, requests: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep hourly counts of accepted and refused requests per endpoint in `request_count_table`, each request once."""
+
+    def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A stream's dropDuplicates has no step before its shuffle, so a storm of retries would meet in one task."""
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
     verdicts = validate_requests(requests).selectExpr(
         "request_id",
         f"{hour_start('received_at')} AS hour_start",
@@ -65,7 +74,8 @@ def count_requests(lake: Lake, requests: DataFrame, every: str | None = None) ->
         "IF(status = 'accepted', quote_count, 0) AS quotes",
     )
     counts = (
-        verdicts.dropDuplicates(["request_id"])
+        verdicts.mapInArrow(without_copies, verdicts.schema)
+        .dropDuplicates(["request_id"])
         .groupBy("hour_start", "endpoint")
         .agg(
             F.expr("count_if(quotes > 0) AS accepted"),

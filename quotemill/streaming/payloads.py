@@ -65,7 +65,7 @@ def _stage(lake: Lake, objects: DataFrame) -> DataFrame:
 
 
 def _refresh_from(lake: Lake, first_hour: datetime, model: Model) -> None:
-    """Compute all refreshes from `first_hour` on in one pass, from Staging alone, so that doing it again is harmless."""
+    """Compute all refreshes from `first_hour` on in one pass. They follow from Staging alone, so a repeat is safe."""
     start = timestamp(first_hour)
     load = f"IF(landed_at >= {start}, {hour_start('landed_at')}, {start} - INTERVAL 1 HOUR)"
     quotes = derive(lake.staging.read().where(f"source = '{API}'"), loaded_at=load)

@@ -36,7 +36,8 @@ def first_seen_table(lake: Lake) -> KeyedTable:
 
 def keep_first_seen(lake: Lake, bars: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the first fetched sound version of every bar in `first_seen_table`, even if it arrives after others."""
-    firsts = sound_bars(bars).groupBy("ticker", "quote_date").agg(F.expr(f"min({struct(*DELIVERY_ORDER, *OHLCV)}) AS bar"))
+    first = F.expr(f"min({struct(*DELIVERY_ORDER, *OHLCV)}) AS bar")
+    firsts = sound_bars(bars).groupBy("ticker", "quote_date").agg(first)
     table = first_seen_table(lake)
     updates = firsts.select("ticker", "quote_date", "bar.*")
     return runner.start(lake, "keep_first_seen", updates, lambda batch, _: table.upsert(batch), every, "update")

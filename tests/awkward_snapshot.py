@@ -59,11 +59,11 @@ def csv_objects() -> list[dict]:
         fields = {"date": f"{day(number):%Y-%m-%d}", "open": "2", "high": "3", "low": "1", "close": "2", "volume": "5"}
         return ",".join([*{**fields, **changes}.values(), ticker])
 
-    numbers = ["5D", "inf", "0x1A", "1_0", '"1,204"', "-", ".", "1e", "NaN", "nan", "#N/A", "None", " ", "+2", " 2.5 ", "2."]
-    numbers += [".25e1", "2.00005", "2.000049999999999999999", "１", "1e999"]
+    numbers = ["5D", "inf", "0x1A", "1_0", '"1,204"', "-", ".", "1e", "NaN", "nan", "#N/A", "None", " "]
+    numbers += ["+2", " 2.5 ", "2.", ".25e1", "2.00005", "2.000049999999999999999", "１", "1e999"]
     volumes = ["12.7", "-12.7", "1e3", "9223372036854775807", "9223372036854775808", "-9223372036854775808.5", "1e30"]
-    dates = ["2026-02-30", "2026-1-1", "2026-01-01T00:00:00", "2026-01-01 24:00:00", "2026-01-01 10:00:60", "0000-01-01"]
-    dates += [" 2026-01-01", "2026-01-01 10:00", "1582-10-10", "2026-03-08 02:30:00", "2024-02-29"]
+    dates = ["2026-02-30", "2026-1-1", "2026-01-01T00:00:00", "2026-01-01 24:00:00", "2026-01-01 10:00:60"]
+    dates += ["0000-01-01", " 2026-01-01", "2026-01-01 10:00", "1582-10-10", "2026-03-08 02:30:00", "2024-02-29"]
     tickers = [" odd\t", "\xa0ODD ", "NA", " ", "ELEVENCHARS", "tencharsok", "ninecharsß", "ø", '"A""B"', "x" * 5000]
     odd = [line(n, close=value) for n, value in enumerate(numbers)]
     odd += [line(30 + n, volume=value) for n, value in enumerate(volumes)]
@@ -76,8 +76,10 @@ def csv_objects() -> list[dict]:
         "plain.csv": plain,
         "Plain (1).csv": plain.replace(",FILE", "0,file"),
         "deeper/é+%20.txt": csv_text(series("BOTH", 70, first_day=0)),
-        "windows.csv": "﻿\r\n" + csv_text(series("CRLF", 3)).replace("\n", "\r\n\r\n"),
-        "reordered.csv": 'Name,note,volume,close,low,high,"open",date\nMIX,"a, ""b""",5,2,1,3,2,2026-01-01\nMIX,5" nail\n',
+        "windows.csv": "\ufeff\r\n" + csv_text(series("CRLF", 3)).replace("\n", "\r\n\r\n"),
+        "reordered.csv": (
+            'Name,note,volume,close,low,high,"open",date\nMIX,"a, ""b""",5,2,1,3,2,2026-01-01\nMIX,5" nail\n'
+        ),
         "twice.csv": f"{HEADER},close\n{line(0, 'TWICE')},9\n",
         "cased.csv": plain.replace("Name", "name").replace("date", " date"),
         "semicolons.csv": plain.replace(",", ";"),
@@ -119,7 +121,7 @@ def json_objects() -> list[dict]:
     envelope = '"params": {"tickers": ["A", "A"], "period": "5d", "interval": "1d"}, "record_count": "0"'
     bodies = {
         "objects": f'{{"ingested_at": "2026-03-08T04:30:00.5+02:00", "record_count": 13, "records": [{listed}]}}',
-        "mixed": f'{{"ingested_at": "soon", "params": 5, "record_count": 1.5, "records": [5, null, "x", [], {listed}]}}',
+        "mixed": f'{{"ingested_at": "?", "params": 5, "record_count": 1.5, "records": [5, null, "x", [], {listed}]}}',
         "none": f'{{"ingested_at": "2026-03-08T02:30:00", {envelope}, "records": []}}',
         "null": '{"records": null}',
         "object": f'{{"records": {records[4]}}}',
@@ -135,7 +137,8 @@ def json_objects() -> list[dict]:
     objects = [raw_object(f"source_api/feed_{name}.json", body, day(1)) for name, body in bodies.items()]
 
     chance = random.Random(2)
-    late = series("POLLED", 70) + series("LEN19", 8, 19) + [staged(BUSY, day(n / 5 + 0.01), 110) for n in range(300, 420)]
+    late = series("POLLED", 70) + series("LEN19", 8, 19)
+    late += [staged(BUSY, day(n / 5 + 0.01), 110) for n in range(300, 420)]
     late += [staged("POLLED", day(50.5), 0.00004) | {"close": 0.00004, "low": 0.00004}]
     for number in range(40):
         quotes = [{**quote, "volume": number + 1} for quote in chance.sample(late, 25)]
@@ -167,14 +170,16 @@ def feed() -> tuple[list[dict], list[dict]]:
         {"run_id": number, "started_at": SKIPPED_BY_CLOCKS, "tickers": tickers, "lookback": "5d", "bar_size": "1d"}
         for number, tickers in zip((9, 10, 11, 12, 13, 14), lists, strict=True)
     ]
-    flaws = [{"close": None}, {"open": float("nan")}, {"high": float("inf")}, {"high": 1e10}, {"low": 0.0}, {"volume": None}]
+    flaws = [{"close": None}, {"open": float("nan")}, {"high": float("inf")}, {"high": 1e10}, {"low": 0.0}]
+    flaws += [{"volume": None}]
     flaws += [{"low": 500.0}, {"low": 0.00005}, {"low": 1.00015}, {"ticker": " feed"}, {"ticker": "ELEVENCHARS"}]
     bars = []
     for run_id in (9, 10, 11, 12, 14, 99):
         quotes = series("FEED", 40, first_day=run_id % 4) + series("LEN20", 22)
         for seq, quote in enumerate(quotes, start=1):
-            delivery = {"run_id": run_id, "seq": seq * 150, "fetched_at": day(run_id % 2), "bar_time": quote["quote_date"]}
-            bars.append({**delivery, **posted(quote), **(flaws[seq] if run_id in (10, 99) and seq < len(flaws) else {})})
+            times = {"fetched_at": day(run_id % 2), "bar_time": quote["quote_date"]}
+            flaw = flaws[seq - 1] if run_id in (10, 99) and seq <= len(flaws) else {}
+            bars.append({"run_id": run_id, "seq": seq * 150, **times, **posted(quote), **flaw})
     return runs, bars + bars[::7]
 
 
@@ -188,7 +193,7 @@ def hot_requests() -> list[dict]:
     requests = [
         request(
             number,
-            [quote(chance.choice(tickers), day(chance.randrange(55, 100))) for _ in range(chance.choice([1, 3, 12, 70]))],
+            [quote(chance.choice(tickers), day(chance.randrange(55, 100))) for _ in range((1, 3, 12, 70)[number % 4])],
             chance.choice(["ingest", "ingest_fast", "other"]),
             SKIPPED_BY_CLOCKS + timedelta(minutes=20 * chance.randrange(12)),
         )
@@ -197,7 +202,7 @@ def hot_requests() -> list[dict]:
     good = quote("BOTH", day(70))
     variants = {
         "ticker": [7203, "7203", "", " ", "ELEVENCHARS", "\U0001d538" * 10, None, ["A"]],
-        "date": ["2026-03-12", "2026-03-08T02:30:00", "2026-02-30", "2026-03-12T10:00", "2026-03-12T10:00:00Z", 20260312],
+        "date": ["2026-03-12", "2026-03-08T02:30:00", "2026-02-30", "2026-03-12T10:00", "2026-03-12T10:00:00Z", 2026],
         "close": ["101.5", " 1e2 ", 0, -1, "NaN", "1e999", True, {}, ""],
         "volume": [12.0, "12", 12.5, -1, 2**63 - 1, 2**63, "1e3", False],
     }
@@ -205,7 +210,8 @@ def hot_requests() -> list[dict]:
     odd += [[], [None], [good, 5, [good], json.dumps(good)], [{**good, "Close": 0}], [{"Ticker": "A"}]]
     requests += [request(100 + number, quotes, "ingest_fast", day(67)) for number, quotes in enumerate(odd)]
     body = request(0, [good])["body"]
-    broken = [None, "", "null", "{}", body[:-1], body + "x", f"[{body}]", body.replace('"', "'"), body.replace("data", "Data")]
+    broken = [None, "", "null", "{}", body[:-1], body + "x", f"[{body}]"]
+    broken += [body.replace('"', "'"), body.replace("data", "Data")]
     broken += ['{"data": {"quotes": "none"}}', '{"data": {"quotes": {}}}', f'{{"data": [{body[9:-1]}]}}']
     requests += [{**request(200 + number, [], received_at=day(68)), "body": text} for number, text in enumerate(broken)]
     return requests + requests[::5]
@@ -213,7 +219,8 @@ def hot_requests() -> list[dict]:
 
 def read_requests() -> list[dict]:
     limits = [None, 0, 1, 500, 501, 1000, 1001]
-    prefixes = [None, "", "source_dataset", "source_dataset/", "source%", "per%cent/a_", "SOURCE", "source_api/_poll: 1é"]
+    prefixes = [None, "", "source_dataset", "source_dataset/", "source%", "per%cent/a_", "SOURCE"]
+    prefixes += ["source_api/_poll: 1é"]
     tickers = [None, "", "xqz-idx", " BOTH", "both", "øre", "lower"]
     asked = [{"endpoint": "raw", "prefix": prefix, "page_limit": limit} for prefix in prefixes for limit in limits[:5]]
     asked += [{"endpoint": "staging", "page_limit": limit} for limit in limits]

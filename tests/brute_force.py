@@ -65,7 +65,8 @@ def read_object(item: dict) -> dict | None:
         document = json_object(item["body"])
         found = (document or {}).get("records")
         records = [record if isinstance(record, dict) else {} for record in found] if isinstance(found, list) else []
-        unread = "malformed" if document is None else "archive" if isinstance(document.get("quotes"), list) else "no_rows"
+        is_archive = isinstance((document or {}).get("quotes"), list)
+        unread = "malformed" if document is None else "archive" if is_archive else "no_rows"
         return {**item, "source": "api", "status": "read" if records else unread, "records": records}
     return None
 
@@ -76,7 +77,8 @@ def number(value) -> Decimal | None:
 
 
 def moment(text, separators: str = " ") -> datetime | None:
-    if isinstance(text, str) and re.fullmatch(rf"\d{{4}}-\d\d-\d\d([{separators}]([01]\d|2[0-3]):\d\d:\d\d)?", text, re.ASCII):
+    form = rf"\d{{4}}-\d\d-\d\d([{separators}]([01]\d|2[0-3]):\d\d:\d\d)?"
+    if isinstance(text, str) and re.fullmatch(form, text, re.ASCII):
         try:
             return datetime.fromisoformat(text)
         except ValueError:
@@ -98,7 +100,7 @@ def judge(record: dict) -> dict:
     ticker = str(record["Name"]).strip().upper()
     if len(ticker) > 10 or max(prices) >= Decimal("9999999999.99995") or not -(2**63) <= int(volume) < 2**63:
         return {"reason": "range"}
-    rounded = {name: price.quantize(Decimal("0.0001"), ROUND_HALF_UP) for name, price in zip(PRICES, prices, strict=True)}
+    rounded = {name: number(record[name]).quantize(Decimal("0.0001"), ROUND_HALF_UP) for name in PRICES}
     return {"reason": None, "ticker": ticker, "quote_date": date, **rounded, "volume": int(volume)}
 
 
@@ -200,14 +202,15 @@ def current(models: list[dict]) -> dict:
 
 def with_features(rows: list[dict]) -> list[dict]:
     return [
-        {**r, "rsi_norm": r["rsi_14"] / 100, "ma_ratio": r["ma_5"] / r["ma_20"], "price_to_ma20": r["close"] / r["ma_20"]}
+        dict(r, rsi_norm=r["rsi_14"] / 100, ma_ratio=r["ma_5"] / r["ma_20"], price_to_ma20=r["close"] / r["ma_20"])
         for r in rows
         if r["ma_5"] and r["ma_20"]
     ]
 
 
 def standardized(rows: list[dict], model: dict) -> np.ndarray:
-    return (np.array([[row[name] for name in FEATURES] for row in rows]).reshape(-1, 8) - model["means"]) / model["scales"]
+    matrix = np.array([[row[name] for name in FEATURES] for row in rows]).reshape(-1, 8)
+    return (matrix - model["means"]) / model["scales"]
 
 
 def errors(inputs: np.ndarray, weights: list, biases: list) -> np.ndarray:
@@ -255,7 +258,7 @@ def batch(header: dict, elements) -> dict:
     quotes = list(map(posted_quote, elements))
     bad = sum(None in quote.values() for quote in quotes)
     status = "invalid" if bad else "accepted" if quotes else "empty"
-    return {**header, "status": status, "quote_count": len(quotes), "bad_quotes": bad, "sent": elements, "quotes": quotes}
+    return dict(header, status=status, quote_count=len(quotes), bad_quotes=bad, sent=elements, quotes=quotes)
 
 
 def posted_batches(requests: list[dict]) -> list[dict]:

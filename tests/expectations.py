@@ -131,7 +131,8 @@ class BruteForce:
             added = plain.absent(offered, stored)
             stored += added
             counts = {"offered": len(offered), "inserted": len(added), "ignored": len(offered) - len(added)}
-            yield {"run_no": run_no, "source": source, **counts, "rows_after": sum(r["source"] == source for r in stored)}
+            rows_after = sum(row["source"] == source for row in stored)
+            yield {"run_no": run_no, "source": source, **counts, "rows_after": rows_after}
 
     def zone_reconciliation(self):
         values = itemgetter(*plain.VALUES)
@@ -146,7 +147,7 @@ class BruteForce:
         }
         counts = {name: Counter(map(plain.series_of, rows)) for name, rows in subsets.items()}
         for ticker, source in counts["raw_rows"] | counts["staged_rows"]:
-            yield {"ticker": ticker, "source": source, **{name: count[ticker, source] for name, count in counts.items()}}
+            yield {"ticker": ticker, "source": source} | {name: count[ticker, source] for name, count in counts.items()}
 
     def curated_load_replay(self):
         for source in {row["source"] for row in self.staged}:
@@ -161,6 +162,21 @@ class BruteForce:
     def curated_load_history(self):
         return plain.refreshed_after_each_load(self.staged)
 
+    def stale_documents(self):
+        rebuilt = {plain.key_of(row): row for row in self.documents}
+
+        def is_stale(row):
+            fresh = rebuilt.get(plain.key_of(row), row)
+            return any(abs(row[name] - fresh[name]) > 1e-9 for name in plain.INDICATORS)
+
+        for (ticker, source), rows in plain.grouped(self.curated_load_history(), plain.series_of).items():
+            stale = list(filter(is_stale, rows))
+            obsolete = [row for row in rows if plain.key_of(row) not in rebuilt]
+            if stale or obsolete:
+                counts = {"documents": len(rows), "stale": len(stale), "obsolete": len(obsolete)}
+                first = min(row["quote_date"] for row in stale + obsolete)
+                yield {"ticker": ticker, "source": source, **counts, "first_affected_date": first}
+
     def curated_late_repair(self):
         before, after = set(map(plain.key_of, self.early_documents)), {plain.key_of(d): d for d in self.documents}
         for rows in plain.grouped(sorted(self.staged, key=itemgetter("quote_date")), plain.series_of).values():
@@ -181,7 +197,7 @@ class BruteForce:
                     returns = [rows[n]["close"] / rows[n - 1]["close"] - 1 for n in range(place - 13, place + 1)]
                     volume = sum(earlier["volume"] for earlier in rows[place - 20 : place]) / 20
                     ratio = row["volume"] / volume if volume > 0 else 0.0
-                    swapped.append({**scored, "batch": scored, "rsi_norm": plain.strength(returns), "volume_ratio": ratio})
+                    swapped.append(dict(scored, batch=scored, rsi_norm=plain.strength(returns), volume_ratio=ratio))
         for row in plain.flagged(swapped, self.model):
             sides = {"batch": row["batch"], "hot": row}
             pairs = {f"{s}_{n}": side[n] for s, side in sides.items() for n in ("rsi_norm", "volume_ratio", "score")}
@@ -192,7 +208,8 @@ class BruteForce:
 
     def hot_field_errors(self):
         for item in self.batches:
-            for pos, (sent, quote) in enumerate(zip(item.get("sent", ()), item.get("quotes", ()), strict=True), start=1):
+            pairs = zip(item.get("sent", ()), item.get("quotes", ()), strict=True)
+            for pos, (sent, quote) in enumerate(pairs, start=1):
                 for field in plain.POSTED_FIELDS:
                     if quote[field] is None:
                         given = isinstance(sent, dict) and sent.get(field) is not None
@@ -213,7 +230,8 @@ class BruteForce:
 
     def hot_scores_as_of(self):
         for quote in self.hot_parse_quotes():
-            history = [point for point in self.points[quote["ticker"]] if point["quote_date"] < quote["quote_date"]][-20:]
+            earlier = [point for point in self.points[quote["ticker"]] if point["quote_date"] < quote["quote_date"]]
+            history = earlier[-20:]
             features = plain.hot_features(quote, history)
             block = plain.flagged([features], self.model)[0] if features else _UNSCORED
             end = history[-1]["quote_date"] if history else None
@@ -272,7 +290,8 @@ class BruteForce:
         return plain.ingest(self.batches, self.documents, self.model)[0]
 
     def stream_ticker_history(self):
-        counted = {plain.key_of(q): q for q in self.hot_parse_quotes() if plain.is_usable(self.points[q["ticker"]][-20:])}
+        usable = {ticker for ticker, points in self.points.items() if plain.is_usable(points[-20:])}
+        counted = {plain.key_of(quote): quote for quote in self.hot_parse_quotes() if quote["ticker"] in usable}
         for points in plain.points_by_ticker([*self.documents, *counted.values()]).values():
             yield from ({**point, "point_no": point_no} for point_no, point in enumerate(points[-20:], start=1))
 

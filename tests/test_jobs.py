@@ -114,14 +114,16 @@ def test_a_build_accounts_for_every_row_and_leaves_stored_documents(lake):
     first = rows_of(lake.curated.read())
     assert curated.build_curated(lake, " , ") == curated.CuratedBuild(59, 43, 1, already_present=5, inserted=10)
     assert rows_of(lake.curated.read().where("ticker = 'A'")) == first
-    assert (first[0]["metadata"]["origin"], first[0]["anomaly"], tuple(first[0]["features"])) == ("staging", None, INDICATORS)
+    assert (first[0]["metadata"]["origin"], first[0]["anomaly"]) == ("staging", None)
+    assert tuple(first[0]["features"]) == INDICATORS
 
 
 @pytest.mark.usefixtures("at_both_sizes")
 def test_extending_and_repairing_follow_late_and_revised_quotes(lake):
     chance = random.Random(5)
     quotes = series("A", 150) + series("B", 30)
-    loads = [quotes[::2], quotes[1::2] + [staged("A", day(99.5), 0)], [{**q, "volume": 1} for q in chance.sample(quotes, 3)]]
+    revised = [{**quote, "volume": 1} for quote in chance.sample(quotes, 3)]
+    loads = [quotes[::2], quotes[1::2] + [staged("A", day(99.5), 0)], revised]
     present, frozen = {}, []
     for load in loads:
         stage(lake, load)
@@ -171,7 +173,8 @@ def test_scoring_writes_only_the_blocks_that_are_due(built):
 
     unscored = zone("A", "anomaly")
     report = scoring.score_curated(built)
-    flagged = [row for row in plain.scored(plain.documents(rows_of(built.staging.read())), artifact()) if row["is_anomaly"]]
+    expected = plain.scored(plain.documents(rows_of(built.staging.read())), artifact())
+    flagged = [row for row in expected if row["is_anomaly"]]
     assert (report.written, report.scored, report.flagged) == (65, 65, len(flagged))
     assert report.worst_documents[0].score == pytest.approx(max(row["score"] for row in flagged))
     assert sum(row.anomalies for row in report.most_flagged_tickers) == len(flagged)
@@ -250,7 +253,8 @@ def test_a_page_out_of_range_is_refused(lake, options):
 
 
 def test_a_broken_zone_does_not_hide_the_others(built):
-    assert monitoring.health(built) == {"raw": "empty", "staging": "ok", "curated": "ok", "model": "ok", "overall": "ok"}
+    healthy = {"raw": "empty", "staging": "ok", "curated": "ok", "model": "ok", "overall": "ok"}
+    assert monitoring.health(built) == healthy
     for file in Path(built.staging.path).rglob("*.parquet"):
         file.write_text("made-up damage: this is no Parquet file")
     states = monitoring.health(built)

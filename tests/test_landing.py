@@ -35,7 +35,8 @@ def test_a_real_folder_is_landed_byte_for_byte(spark, lake, tmp_path, caplog):
 
     for status in ("new", "replaced"):
         report = land_csv_files(lake, read_download_folder(spark, str(tmp_path / "in")), "files")
-        assert dict(report.select("file_path", "status").collect()) == dict.fromkeys(landed, status) | {"empty.csv": "empty"}
+        statuses = dict(report.select("file_path", "status").collect())
+        assert statuses == dict.fromkeys(landed, status) | {"empty.csv": "empty"}
         assert stored_bytes(lake) == {f"files/{name}": body for name, body in landed.items()}
     assert Path(lake.raw.folder, "files/latin.csv").read_bytes() == landed["latin.csv"]
     assert "were landed" not in caplog.text

@@ -64,7 +64,9 @@ def test_limits_per_key_apply_before_the_shuffle(spark, snapshot, plan, name):
 
 def test_a_small_insert_does_not_shuffle_the_table_and_a_large_one_is_not_broadcast(spark, snapshot, plan):
     batch = materialize(snapshot.quotes().limit(5))
-    assert "hashpartitioning" not in plan(without_keys(batch, snapshot.quotes(), KEY))
+    text = plan(without_keys(batch, snapshot.quotes(), KEY))
+    assert "hashpartitioning" not in text
+    assert re.search(r"staged_quotes.*PushedFilters: .*(In|EqualTo)\(ticker", text)
     with settings(spark, {BROADCAST_ROWS: 4}):
         assert "Broadcast" not in plan(without_keys(batch, snapshot.quotes(), KEY))
 

@@ -82,6 +82,13 @@ def test_absent_keys(spark):
     assert_same(without_keys(spark.range(5), spark.range(2, 100), ["id"]), [{"id": 0}, {"id": 1}])
 
 
+def test_keys_listed_in_a_filter_may_hold_any_text(spark):
+    texts = ("", "it's", "a\\", "\\u0041", "${env:HOME}", "%_", "\n", "é\U0001f4c8", "') OR ('1")
+    keys = [{"k": text} for text in texts]
+    stored = frame_of(spark, keys, "k STRING")
+    assert_same(without_keys(frame_of(spark, [*keys, {"k": "new"}], "k STRING"), stored, ["k"]), [{"k": "new"}])
+
+
 @pytest.mark.usefixtures("at_both_sizes")
 def test_rows_since_a_mark_come_with_their_lead_in(spark):
     quotes = frame_of(spark, series("A", 50) + series("B", 50), STAGED_QUOTES)
