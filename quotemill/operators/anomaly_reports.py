@@ -140,7 +140,7 @@ def market_wide_days(scored: DataFrame, min_tickers: int = 2) -> DataFrame:
         F.expr("count(*) AS tickers"),
         F.expr("count_if(flagged) AS flagged_tickers"),
         F.expr("count_if(flagged) / count(*) AS flagged_share"),
-        F.expr(f"min(IF(flagged, {struct(*WORST_FIRST[:2])}, NULL)).ticker AS worst_ticker"),
+        F.expr(f"min({struct(*WORST_FIRST[:2])}).ticker AS worst_ticker"),
         F.expr("max(score) AS worst_score"),
     )
     return days.where(f"flagged_tickers >= {min_tickers}")

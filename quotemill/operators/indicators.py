@@ -9,13 +9,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.columns import all_present, derive
+from quotemill.functions.columns import derive
 from quotemill.operators.blocks import BLOCK, LAST_BLOCK, OWN, Blocks, cut_into_blocks
 from quotemill.schemas import INDICATORS, KEY, PRICES, SERIES
 
 IN_SERIES = f"PARTITION BY ticker, source, {BLOCK} ORDER BY quote_date"
 
-# Prices have four decimals. Counted in ticks they are whole numbers, which doubles add and subtract exactly.
+# Prices have four decimals. Counted in ticks they are whole numbers.
 _TICKS_PER_UNIT = 10_000
 
 
@@ -40,7 +40,6 @@ class Windows:
 
 STANDARD = Windows()
 GENERAL_NAMES = ("daily_return", "ma_short", "ma_long", "volatility", "rsi", "volume_ratio", "hl_range", "gap")
-IS_COMPLETE = all_present(GENERAL_NAMES)
 
 
 def previous(value: str) -> str:
@@ -71,43 +70,67 @@ def with_indicators(quotes: DataFrame, windows: Windows = STANDARD) -> DataFrame
     return own_rows(indicators_in_blocks(series_blocks(quotes, windows.warm_up).shuffled(), windows))
 
 
+def with_window_sums(rows: DataFrame, /, **sums: tuple[str, int]) -> DataFrame:
+    """Add sums of whole numbers, each given as (value, length), over the rows that end with the current one.
+
+    A running total of what enters the window minus what leaves it is exact, and costs the same for any length.
+    """
+    steps = {name: f"({value}) - lag({value}, {n}, 0) OVER ({IN_SERIES})" for name, (value, n) in sums.items()}
+    totals = {name: f"sum({name}) OVER ({IN_SERIES} ROWS UNBOUNDED PRECEDING)" for name in sums}
+    return derive(derive(rows, **steps), **totals)
+
+
 def indicators_in_blocks(rows: DataFrame, windows: Windows = STANDARD) -> DataFrame:
-    """Add the indicators under their general names, with `previous_close`, `mean_volume` and `is_warm`."""
+    """Add the indicators under their general names, `previous_close` and `mean_volume`.
+
+    `is_warm` tells if a row has enough history, and `is_complete` if all eight indicators are defined.
+    """
+    given = rows.columns
+    rows = derive(rows, previous_close=previous("close"), _seen=f"row_number() OVER ({IN_SERIES})")
+    rows = derive(rows, _close="double(close)", _before="double(previous_close)")
     rows = derive(
         rows,
-        previous_close=previous("close"),
-        _seen=f"row_number() OVER ({IN_SERIES})",
-        _close="double(close)",
+        daily_return="try_divide(_close, _before) - 1",
+        _ticks=_ticks("_close"),
+        _change=f"{_ticks('_close')} - {_ticks('_before')}",
     )
-    rows = derive(rows, _before="double(previous_close)", _ticks=f"rint(_close * {_TICKS_PER_UNIT})")
-    rows = derive(
+    # Volumes are summed in two halves, since a few large ones would overflow.
+    rows = with_window_sums(
         rows,
-        daily_return="try_divide(_close, _before) - 1",
-        gap="try_divide(double(open) - _before, _before)",
-        hl_range="try_divide(double(high) - double(low), _close)",
-        _change=f"_ticks - rint(_before * {_TICKS_PER_UNIT})",
+        _short=("_ticks", windows.ma_short),
+        _long=("_ticks", windows.ma_long),
+        _gains=("greatest(_change, 0)", windows.rsi),
+        _losses=("greatest(-_change, 0)", windows.rsi),
+        _returns=("int(daily_return IS NOT NULL)", windows.volatility),
+        _volume_high=("shiftright(volume, 32)", windows.volatility),
+        _volume_low=(f"volume & {2**32 - 1}", windows.volatility),
     )
-
-    def mean(value: str, length: int, unit: int = 1) -> str:
-        return f"IF(_seen >= {length}, {trailing(f'sum({value})', length)} / {length * unit}, NULL)"
-
+    volume_sum = f"(_volume_high * {2**32}D + _volume_low)"
     rows = derive(
         rows,
-        ma_short=mean("_ticks", windows.ma_short, _TICKS_PER_UNIT),
-        ma_long=mean("_ticks", windows.ma_long, _TICKS_PER_UNIT),
-        mean_volume=mean("double(volume)", windows.volatility),
-        _returns=trailing("count(daily_return)", windows.volatility),
         _deviation=trailing("stddev_samp(daily_return)", windows.volatility),
-        _gains=trailing("sum(greatest(_change, 0))", windows.rsi),
-        _losses=trailing("sum(greatest(-_change, 0))", windows.rsi),
-    )
-    return derive(
-        rows,
-        volatility=f"IF(_returns = {windows.volatility}, _deviation, NULL)",
-        rsi=f"IF(_seen > {windows.rsi}, 100 * {strength('_gains', '_losses')}, NULL)",
-        volume_ratio="try_divide(volume, mean_volume)",
+        mean_volume=f"IF(_seen >= {windows.volatility}, {volume_sum} / {windows.volatility}, NULL)",
         is_warm=f"_seen > {windows.warm_up}",
-    ).drop("_seen", "_close", "_before", "_ticks", "_change", "_returns", "_deviation", "_gains", "_losses")
+    )
+    return rows.selectExpr(
+        *given,
+        "previous_close",
+        "daily_return",
+        f"IF(_seen >= {windows.ma_short}, _short / {windows.ma_short * _TICKS_PER_UNIT}, NULL) AS ma_short",
+        f"IF(_seen >= {windows.ma_long}, _long / {windows.ma_long * _TICKS_PER_UNIT}, NULL) AS ma_long",
+        f"IF(_returns = {windows.volatility}, _deviation, NULL) AS volatility",
+        f"IF(_seen > {windows.rsi}, 100 * {strength('_gains', '_losses')}, NULL) AS rsi",
+        "mean_volume",
+        "try_divide(volume, mean_volume) AS volume_ratio",
+        "try_divide(double(high) - double(low), _close) AS hl_range",
+        "try_divide(double(open) - _before, _before) AS gap",
+        "is_warm",
+        f"is_warm AND _returns = {windows.volatility} AND _close != 0 AND {volume_sum} != 0 AS is_complete",
+    )
+
+
+def _ticks(price: str) -> str:
+    return f"bigint(rint({price} * {_TICKS_PER_UNIT}))"
 
 
 def document_columns(*extra: str) -> list[str]:
@@ -119,7 +142,7 @@ def document_columns(*extra: str) -> list[str]:
 
 def complete_documents(rows: DataFrame, *extra: str) -> DataFrame:
     """The documents among quotes with standard indicators: those with all eight defined."""
-    return rows.where(IS_COMPLETE).selectExpr(*document_columns(*extra))
+    return rows.where("is_complete").selectExpr(*document_columns(*extra))
 
 
 def build_documents(quotes: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import series_reports
-from quotemill.operators.indicators import GENERAL_NAMES, IS_COMPLETE, Windows, with_indicators
+from quotemill.operators.indicators import GENERAL_NAMES, Windows, with_indicators
 from quotemill.queries.snapshot import Snapshot
 from quotemill.schemas import KEY
 
@@ -37,7 +37,7 @@ def relative_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def indicators_custom_windows(spark: SparkSession, folder: str, windows: Windows = SLOW_WINDOWS) -> DataFrame:
     """All eight indicators with other window lengths, for the quotes on which all are defined."""
-    return with_indicators(Snapshot(spark, folder).quotes(), windows).where(IS_COMPLETE).select(*KEY, *GENERAL_NAMES)
+    return with_indicators(Snapshot(spark, folder).quotes(), windows).where("is_complete").select(*KEY, *GENERAL_NAMES)
 
 
 def indicator_drop_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.columns import derive
 from quotemill.operators.anomaly_reports import feature_quantiles
+from quotemill.operators.sampling import sample
 from quotemill.operators.scoring import fit_scaler, scaler_statistics, standardized
-from quotemill.operators.training import SAMPLE_SIZE, draw
+from quotemill.operators.training import SAMPLE_SIZE
 from quotemill.plans import scoring, training
 from quotemill.queries.snapshot import Snapshot, stored_documents
 from quotemill.schemas import KEY
@@ -33,7 +34,7 @@ def model_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_sample(spark: SparkSession, folder: str, size: int = SAMPLE_SIZE) -> DataFrame:
     """A repeatable uniform sample of the documents' features."""
-    return draw(materialize(Snapshot(spark, folder).features()), size).drop("row_no")
+    return sample(materialize(Snapshot(spark, folder).features()), size)
 
 
 def scaler_fit(spark: SparkSession, folder: str) -> DataFrame:

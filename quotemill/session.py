@@ -14,12 +14,15 @@ from pyspark.sql.types import StructType
 BLOCK_ROWS = "spark.quotemill.blockRows"
 BROADCAST_ROWS = "spark.quotemill.broadcastRows"
 
+# A job or micro-batch generates more classes than Spark's default cache holds, and would compile them again each time.
+SESSION_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.codegen.cache.maxEntries": 2000}
+
 _DEFAULTS = {BLOCK_ROWS: 32_768, BROADCAST_ROWS: 200_000}
 
 
 def open_session(app_name: str = "quotemill") -> SparkSession:
     """A session for the command line. Master, memory and the shared folder come from the cluster's settings."""
-    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def setting(spark: SparkSession, name: str) -> int:

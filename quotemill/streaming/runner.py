@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,8 @@ from quotemill.sources.folders import scratch_scope
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = Lock()
+
 
 def start(
     lake: Lake,
@@ -28,7 +31,7 @@ def start(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(in_scope)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _stream_defaults(lake.spark):
+    with _starting, _stream_defaults(lake.spark):
         return writer.option("checkpointLocation", lake.stream_checkpoint(name)).start()
 
 

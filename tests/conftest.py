@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quotemill.lake import Lake
-from quotemill.session import BLOCK_ROWS, BROADCAST_ROWS
-from tests.support import settings
+from quotemill.session import SESSION_SETTINGS
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +15,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("quotemill-tests")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config(map=SESSION_SETTINGS)
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -43,8 +43,7 @@ def lake(spark, tmp_path) -> Lake:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Limits so low that a few rows take the paths meant for large data: blocks, salting and shuffled joins."""
-    with settings(spark, {BLOCK_ROWS: 30, BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

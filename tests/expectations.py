@@ -290,7 +290,8 @@ class BruteForce:
         return plain.ingest(self.batches, self.documents, self.model)[0]
 
     def stream_ticker_history(self):
-        usable = {ticker for ticker, points in self.points.items() if plain.is_usable(points[-20:])}
+        start = plain.points_by_ticker(self.documents)
+        usable = {ticker for ticker, points in start.items() if plain.is_usable(points[-20:])}
         counted = {plain.key_of(quote): quote for quote in self.hot_parse_quotes() if quote["ticker"] in usable}
         for points in plain.points_by_ticker([*self.documents, *counted.values()]).values():
             yield from ({**point, "point_no": point_no} for point_no, point in enumerate(points[-20:], start=1))

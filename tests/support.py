@@ -2,6 +2,7 @@
 
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -16,6 +17,10 @@ from pyspark.sql.types import StructType
 
 from quotemill.queries.snapshot import TABLES
 from quotemill.schemas import FEATURES
+from quotemill.session import BLOCK_ROWS, BROADCAST_ROWS
+
+# Limits so low that a few rows take the paths meant for large data: blocks, salting and shuffled joins.
+AS_IF_LARGE = {BLOCK_ROWS: 30, BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 START = datetime(2026, 1, 1)
 HEADER = "date,open,high,low,close,volume,Name"
@@ -61,6 +66,17 @@ def settings(spark, values: dict):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def checked_in_parallel(request, check):
+    """Start `check(name)` for each selected test of a module, a few at a time, since small queries leave cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(check, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def frame_of(spark, rows: list[dict], schema: str) -> DataFrame:
     return spark.createDataFrame(_arrow(rows, schema), StructType.fromDDL(schema))
 

@@ -33,13 +33,14 @@ def test_a_real_folder_is_landed_byte_for_byte(spark, lake, tmp_path, caplog):
     for name, body in (landed | others).items():
         (tmp_path / "in" / name).write_bytes(body)
 
+    caplog.set_level("INFO", "quotemill")
     for status in ("new", "replaced"):
         report = land_csv_files(lake, read_download_folder(spark, str(tmp_path / "in")), "files")
         statuses = dict(report.select("file_path", "status").collect())
         assert statuses == dict.fromkeys(landed, status) | {"empty.csv": "empty"}
         assert stored_bytes(lake) == {f"files/{name}": body for name, body in landed.items()}
     assert Path(lake.raw.folder, "files/latin.csv").read_bytes() == landed["latin.csv"]
-    assert "were landed" not in caplog.text
+    assert "Landed 3 CSV files and skipped 1 empty" in caplog.text and "were landed" not in caplog.text
 
     land_csv_files(lake, frame_of(spark, [{"file_path": "one.csv", "body": "1"}], schemas.INBOX_FILES), "files")
     assert "files/ holds 4 objects, but 1 were landed" in caplog.text

@@ -15,6 +15,7 @@ from quotemill.operators.joins import join_lookup, rows_since, without_keys
 from quotemill.operators.quantiles import exact_quantiles
 from quotemill.operators.ranking import number_rows, top_rows
 from quotemill.operators.recent_points import with_history_at_turn
+from quotemill.operators.sampling import is_among_lowest
 from quotemill.schemas import SERIES, STAGED_QUOTES
 from quotemill.session import BLOCK_ROWS
 from tests.support import assert_same, day, frame_of, rows_of, series, settings
@@ -138,5 +139,12 @@ def test_quantiles_of_many_values_with_a_third_tied(spark):
     assert found == pytest.approx(np.quantile(rows.toArrow()["x"], [float(share) for share in shares]), rel=1e-12)
 
 
+@pytest.mark.usefixtures("at_both_sizes")
+def test_a_selection_has_its_exact_size_even_where_values_tie(spark):
+    quotes = frame_of(spark, series("A'", 70) + series("B", 70), STAGED_QUOTES)
+    lowest = quotes.where(is_among_lowest(quotes, "double(month(quote_date))", 2 * 31 + 28 + 3, 140))
+    assert_same(lowest, series("A'", 70)[:59] + series("B", 70)[:34])
+
+
 def test_quantiles_of_nothing(spark):
     assert exact_quantiles(spark.range(0), "id", [Fraction(1, 2)]) == [None]
