@@ -23,6 +23,8 @@ MAX_CUTS = 250_000
 _SAMPLES_PER_BLOCK = 64
 _BLOCK_TO_LEAD_IN = 8
 
+_MIN_TASK_ROWS, _FULL_TASK_ROWS = 5_000, 2_000_000
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -34,6 +36,7 @@ class Blocks:
     rows: DataFrame
     keys: tuple[str, ...]
     any_cut: bool
+    tasks: int
 
     @property
     def partition(self) -> tuple[str, ...]:
@@ -42,7 +45,7 @@ class Blocks:
     def shuffled(self, rows: DataFrame | None = None) -> DataFrame:
         """The rows, or rows derived from them, distributed by block. Spark would reuse a distribution by group."""
         rows = self.rows if rows is None else rows
-        return rows.repartition(*self.partition) if self.any_cut else rows
+        return rows.repartition(self.tasks, *(self.partition if self.any_cut else self.keys))
 
     def over_earlier_blocks(self, aggregate: str) -> str:
         """A running aggregate for a table with one row per block."""
@@ -60,8 +63,9 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: str, lead_in: i
     groups = rows.groupBy(*keys).count()
     total, longest = groups.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
     block_rows = max(setting(rows.sparkSession, BLOCK_ROWS), total // MAX_CUTS + 1, lead_in)
+    tasks = _task_count(total, rows.sparkSession.sparkContext.defaultParallelism)
     if longest <= block_rows:
-        return Blocks(derive(rows, **{BLOCK: "0", LAST_BLOCK: "0", OWN: "true"}), keys, any_cut=False)
+        return Blocks(derive(rows, **{BLOCK: "0", LAST_BLOCK: "0", OWN: "true"}), keys, any_cut=False, tasks=tasks)
 
     stride = max(1, block_rows // max(_SAMPLES_PER_BLOCK, _BLOCK_TO_LEAD_IN * lead_in))
     samples_per_block = -(-block_rows // stride)
@@ -76,7 +80,12 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: str, lead_in: i
         f"coalesce(array_size(_cuts), 0) AS {LAST_BLOCK}",
         f"explode(IF({leads_in}, array({BLOCK}, {BLOCK} + 1), array({BLOCK}))) AS {BLOCK}",
     )
-    return Blocks(derive(copied, **{OWN: f"{BLOCK} = _home"}).drop("_home"), keys, any_cut=True)
+    return Blocks(derive(copied, **{OWN: f"{BLOCK} = _home"}).drop("_home"), keys, any_cut=True, tasks=tasks)
+
+
+def _task_count(rows: int, cores: int) -> int:
+    """Enough tasks to use all cores and to sort in memory. Windows cost by the row, while Spark would go by bytes."""
+    return min(MAX_CUTS, max(min(cores, rows // _MIN_TASK_ROWS), rows // _FULL_TASK_ROWS, 1))
 
 
 def _cut_points(

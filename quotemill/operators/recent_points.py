@@ -49,7 +49,7 @@ def with_history_at_turn(lookups: DataFrame, points: DataFrame) -> DataFrame:
     events = blocks.rows
     if blocks.any_cut:
         events = events.unionByName(_opening_points(blocks), allowMissingColumns=True)
-    return _replay(events).selectExpr("lookup.*", "history")
+    return _replay(blocks.shuffled(events)).selectExpr("lookup.*", "history")
 
 
 def _opening_points(blocks: Blocks) -> DataFrame:
@@ -62,13 +62,13 @@ def _opening_points(blocks: Blocks) -> DataFrame:
     events = later.selectExpr("ticker", "2 * n AS turn", "n AS lookup").unionByName(
         summaries.selectExpr("ticker", f"2 * {BLOCK} + 1 AS turn", "point"), allowMissingColumns=True
     )
-    openings = _replay(derive(events, **{BLOCK: "0"}))
+    openings = _replay(derive(events, **{BLOCK: "0"}).repartition("ticker"))
     return openings.selectExpr("ticker", f"lookup AS {BLOCK}", "explode(history) AS point")
 
 
 def _replay(events: DataFrame) -> DataFrame:
-    """Answer the lookups among (ticker, _block, turn, lookup, point) events, block by block."""
-    ordered = events.repartition("ticker", BLOCK).sortWithinPartitions("ticker", BLOCK, "turn")
+    """Answer the lookups among (ticker, _block, turn, lookup, point) events that are distributed by block."""
+    ordered = events.sortWithinPartitions("ticker", BLOCK, "turn")
     answers = events.selectExpr("ticker", "lookup", "array(point) AS history").schema
     return ordered.select("ticker", BLOCK, "lookup", "point").mapInArrow(_answer_lookups, answers)
 

@@ -23,6 +23,7 @@ from quotemill.operators.indicators import STANDARD, build_documents
 from quotemill.operators.joins import stored_keys
 from quotemill.operators.repair import touched_rows
 from quotemill.operators.scoring import score_documents
+from quotemill.plans.reporting import describe
 from quotemill.schemas import KEY, SERIES
 from quotemill.session import side_by_side
 from quotemill.sources.folders import materialize, scratch_scope
@@ -132,7 +133,7 @@ def recompute_touched(
 def validate_curated(lake: Lake) -> Row:
     """Check what is really stored."""
     summary = curated_validation(flatten(lake.curated.read())).first()
-    log.info("Curated holds %s", summary.asDict())
+    log.info("Curated holds %s", describe(summary))
     return summary
 
 

@@ -4,12 +4,16 @@ from collections import Counter
 from functools import reduce
 from logging import Logger
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 _EXAMPLES = 10
 
 
+def describe(row: Row) -> str:
+    return ", ".join(f"{name}={value}" for name, value in row.asDict().items())
+
+
 def tally(rows: DataFrame, *labels: str) -> Counter:
     """Row counts by a tuple of expressions that take few values."""
     counted = rows.groupBy(*map(F.expr, labels)).count()

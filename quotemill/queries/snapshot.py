@@ -9,10 +9,10 @@ from quotemill.operators.documents import flatten
 from quotemill.operators.indicators import build_documents
 from quotemill.operators.scoring import feature_rows, score_documents
 from quotemill.plans.curated import fill_curated
-from quotemill.session import side_by_side
+from quotemill.session import side_by_side, spread
 from quotemill.sources.folders import session_folder
 from quotemill.sources.model_store import current_model
-from quotemill.sources.raw_zone import packed_objects, spread
+from quotemill.sources.raw_zone import packed_objects
 
 TABLES = {
     "raw_objects": schemas.RAW_OBJECTS,
@@ -37,7 +37,7 @@ class Snapshot:
 
     def objects(self, source: str) -> DataFrame:
         """The Raw objects of one source, ready to be parsed."""
-        return spread(packed_objects(self.table("raw_objects"), schemas.PREFIXES[source]))
+        return spread(packed_objects(self.table("raw_objects"), schemas.PREFIXES[source]), "object_key")
 
     def listing(self) -> DataFrame:
         return packed_objects(self.table("raw_objects")).drop("body")

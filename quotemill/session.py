@@ -1,4 +1,4 @@
-"""The Spark session, the library's settings in it, and running independent jobs side by side."""
+"""The Spark session, the library's settings in it, and keeping its cores busy."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -37,6 +37,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def spread(scanned: DataFrame, key: str) -> DataFrame:
+    """Deal a table that is too small to keep all cores parsing out to them. A large one is not shuffled."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, key) if 0 < scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps to Spark at once and return their results. A failure is raised once all have ended."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -27,9 +27,16 @@ class Folder:
     def uri(self) -> str:
         return self._location.toString()
 
+    def resolved_uri(self) -> str:
+        """Where an existing folder really lies, behind any mount table that only Hadoop knows."""
+        return self._files.resolvePath(self._location).toString()
+
     def exists(self, name: str = ".") -> bool:
         return self._files.exists(self._child(name))
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._location).isDirectory()
+
     def names(self) -> list[str]:
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)] if self.exists() else []
 

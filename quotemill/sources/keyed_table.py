@@ -24,15 +24,17 @@ _PART = "_part"
 _MANIFEST = "manifest.json"
 _MAX_ATTEMPTS = 20
 
-# Parts of the first kind hold keys that the table lacked. The others replace rows: an upsert whatever they were,
-# an update with values computed from them.
-_NEW_KEYS, _UPSERT, _UPDATE = "new_keys", "upsert", "update"
+# The kinds of part. An upsert replaces rows whatever they were, and an update with values computed from them. A
+# rewrite replaces all rows, as does a compaction, which changes none.
+_INSERT, _UPSERT, _UPDATE, _REWRITE, _COMPACTION = "insert", "upsert", "update", "rewrite", "compaction"
 
 Progress = Mapping[str, int]
 
 
 @dataclass(frozen=True)
 class Part:
+    """A folder of rows, and the version of the table that last changed any of them."""
+
     name: str
     path: str
     kind: str
@@ -93,8 +95,8 @@ class KeyedTable:
     def read(self, manifest: Manifest | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes don't affect the result."""
         parts = (manifest or self.manifest()).parts
-        rows = self._scan([part for part in parts if part.kind == _NEW_KEYS])
-        changed = [part for part in parts if part.kind != _NEW_KEYS]
+        changed = [part for part in parts if part.kind in (_UPSERT, _UPDATE)]
+        rows = self._scan([part for part in parts if part.kind not in (_UPSERT, _UPDATE)])
         if changed:
             names = F.split(F.lit(",".join(part.name for part in parts)), ",")
             place = F.coalesce(F.array_position(names, F.col(_PART)), F.lit(0))
@@ -109,12 +111,12 @@ class KeyedTable:
         return self.read(Manifest())
 
     def written_since(self, version: int, manifest: Manifest) -> DataFrame:
-        """The rows written after `version`, up to `manifest`. After a rewrite that is all of them."""
+        """The rows written after `version`, up to `manifest`. If they were compacted since, that is all rows."""
         return self._scan([part for part in manifest.parts if part.version > version]).drop(_PART, DELETED)
 
     def adopt(self, path: str) -> None:
         """Start the table from existing Parquet data, which is read where it lies and never written to."""
-        if not self._publish(Manifest(1, (Part(uuid4().hex, Folder(self.spark, path).uri, _NEW_KEYS, 1),))):
+        if not self._publish(Manifest(1, (Part(uuid4().hex, Folder(self.spark, path).uri, _INSERT, 1),))):
             raise LakeError(f"Only a new table can adopt data, and {self.path} has been written to.")
 
     def insert_absent(self, rows: DataFrame, progress: Progress | None = None) -> Insertion:
@@ -129,7 +131,7 @@ class KeyedTable:
                 offered = materialize(rows)
             return without_keys(offered, self.read(manifest), self.key)
 
-        inserted = self._write(_NEW_KEYS, absent, progress)
+        inserted = self._write(_INSERT, absent, progress)
         return Insertion(inserted if offered is None else offered, inserted)
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
@@ -142,12 +144,12 @@ class KeyedTable:
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame], progress: Progress | None = None) -> DataFrame:
         """Replace all rows by rows computed from them."""
-        return self._write(_NEW_KEYS, lambda manifest: transform(self.read(manifest)), progress, replaces_all=True)
+        return self._write(_REWRITE, lambda manifest: transform(self.read(manifest)), progress)
 
     def compact(self) -> None:
         """Fold all parts into one, so that reads have no changes to merge."""
         if len(self.manifest().parts) > 1:
-            self.rewrite(lambda rows: rows.repartitionByRange(*self._order))
+            self._write(_COMPACTION, lambda manifest: self.read(manifest).repartitionByRange(*self._order), None)
 
     def unlisted_parts(self) -> list[str]:
         """The folders that the current version doesn't use. They can be expired while no job runs on the table."""
@@ -155,13 +157,7 @@ class KeyedTable:
         folder = Folder(self.spark, f"{self.path}/parts")
         return [f"{folder.uri}/{name}" for name in sorted(folder.names()) if name not in listed]
 
-    def _write(
-        self,
-        kind: str,
-        rows_for: Callable[[Manifest], DataFrame],
-        progress: Progress | None,
-        replaces_all: bool = False,
-    ) -> DataFrame:
+    def _write(self, kind: str, rows_for: Callable[[Manifest], DataFrame], progress: Progress | None) -> DataFrame:
         """Write a part and list it, whatever other writers do meanwhile.
 
         An upsert doesn't depend on stored rows, so it always goes last. Any other write takes its place before the
@@ -174,12 +170,12 @@ class KeyedTable:
             if kind == _UPSERT:
                 basis = head
             overtaking = tuple(other for other in head.parts if other.version > basis.version)
-            if len(head.parts) - len(overtaking) != len(basis.parts) or any(o.kind != _UPSERT for o in overtaking):
+            if head.parts != basis.parts + overtaking or any(other.kind != _UPSERT for other in overtaking):
                 basis = head
                 part, written = self._write_part(kind, rows_for(basis))
                 continue
-            own = (replace(part, version=head.version + 1),) if part else ()
-            parts = (() if replaces_all else basis.parts) + own + overtaking
+            own = (replace(part, version=basis.version if kind == _COMPACTION else head.version + 1),) if part else ()
+            parts = (() if kind in (_REWRITE, _COMPACTION) else basis.parts) + own + overtaking
             positions = {**head.progress, **(progress or {})}
             unchanged = (parts, positions) == (head.parts, head.progress)
             if unchanged or self._publish(Manifest(head.version + 1, parts, positions)):

@@ -15,6 +15,7 @@ from quotemill.functions.json_text import is_json_object, object_array
 from quotemill.functions.numbers import is_finite, is_whole, parse_number, truncate_to_bigint
 from quotemill.functions.times import key_stamp, parse_time
 from quotemill.schemas import API, MAX_TICKER_LENGTH, OHLCV, PREFIXES, PRICES, typed
+from quotemill.session import spread
 
 QUOTE_BY_QUOTE, WHOLE_BATCH = "ingest", "ingest_fast"
 FIELDS = ("ticker", "date", *OHLCV)
@@ -28,7 +29,7 @@ REQUEST = f"data STRUCT<{ARCHIVE}>"
 
 def read_requests(requests: DataFrame) -> DataFrame:
     """Validate each posted request once, however often it was delivered."""
-    return validate_requests(requests.dropDuplicates(["request_id"]))
+    return validate_requests(spread(requests, "request_id").dropDuplicates(["request_id"]))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import as_utc
 from quotemill.schemas import RAW_OBJECTS
+from quotemill.session import spread
 from quotemill.sources.folders import Folder
 from quotemill.sources.keyed_table import KeyedTable
 from quotemill.sources.object_files import file_name, write_objects
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Spark budgets 4 MB for opening a file, which leaves a split of small objects with almost nothing to do.
 _SPLITS_PER_TASK = 32
@@ -32,14 +34,19 @@ class RawZone:
 
     def objects(self, prefix: str = "") -> DataFrame:
         """The objects in the folder `prefix`, or all of them."""
-        return self._with_files(spread(packed_objects(self.packs.read(), prefix)), prefix)
+        return self._with_files(spread(packed_objects(self.packs.read(), prefix), "object_key"), prefix)
 
     def listing(self, prefix: str = "") -> DataFrame:
         """Like `objects`, without the bodies."""
         return self._with_files(packed_objects(self.packs.read(), prefix), prefix).drop("body")
 
     def stream(self, prefix: str) -> DataFrame:
-        """The files in the folder `prefix` as a stream, each once."""
+        """The files in the folder `prefix` as a stream, each once.
+
+        Spark would look up every new file in a task of its own, so unless the session limits those tasks, this does.
+        """
+        if self.spark.conf.get(_LISTING_TASKS, None) is None:
+            self.spark.conf.set(_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
         folder = self._subfolder(prefix)
         folder.create()
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
@@ -52,7 +59,9 @@ class RawZone:
         """
         if "piece" in objects.columns:
             objects = objects.repartition("object_key").sortWithinPartitions("object_key", "piece")
-        write = partial(write_objects, self._subfolder("").uri)
+        folder = self._subfolder("")
+        folder.create()
+        write = partial(write_objects, folder.resolved_uri())
         counts = objects.selectExpr("object_key", "CAST(body AS BINARY) AS body").mapInArrow(write, "objects BIGINT")
         return counts.selectExpr("coalesce(sum(objects), 0)").first()[0]
 
@@ -87,9 +96,3 @@ def packed_objects(pack: DataFrame, prefix: str = "") -> DataFrame:
     if prefix:
         pack = pack.where(F.col("object_key").startswith(f"{prefix}/"))
     return pack.selectExpr("object_key", "modified_at", "CAST(octet_length(body) AS BIGINT) AS size_bytes", "body")
-
-
-def spread(objects: DataFrame) -> DataFrame:
-    """Deal a pack that is too small to keep all cores parsing out to them. A large one is not shuffled."""
-    cores = objects.sparkSession.sparkContext.defaultParallelism
-    return objects.repartition(cores, "object_key") if 0 < objects.rdd.getNumPartitions() < cores else objects

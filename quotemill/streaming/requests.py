@@ -18,7 +18,7 @@ from quotemill.plans.hot import ingest_requests
 from quotemill.schemas import INGEST, KEY
 from quotemill.sources.folders import materialize
 from quotemill.sources.keyed_table import KeyedTable
-from quotemill.sources.posted_batches import accepted_quotes, validate_requests
+from quotemill.sources.posted_batches import accepted_quotes, read_requests
 from quotemill.streaming import runner
 
 _POSTED = "STRUCT<received_at TIMESTAMP_NTZ, request_id BIGINT, pos INT>"
@@ -59,9 +59,8 @@ def keep_histories(lake: Lake, requests: DataFrame, every: str | None = None) ->
         return histories(first_per_key(together, KEY, "posted DESC"), "posted")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        points = materialize(batch)
+        quotes = derive(accepted_quotes(read_requests(batch)), source=f"'{INGEST}'")
+        points = materialize(quotes.selectExpr("ticker", *POINT, "struct(received_at, request_id, pos) AS posted"))
         table.update(lambda stored: merged(stored, points))
 
-    quotes = derive(accepted_quotes(validate_requests(requests)), source=f"'{INGEST}'")
-    points = quotes.selectExpr("ticker", *POINT, "struct(received_at, request_id, pos) AS posted")
-    return runner.start(lake, "keep_histories", points, apply_batch, every)
+    return runner.start(lake, "keep_histories", requests, apply_batch, every)

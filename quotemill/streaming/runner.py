@@ -39,14 +39,12 @@ def start(
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Defaults for settings that the session leaves open. A stream copies them as it starts, so they are set only then.
 
-    State never expires and is therefore kept on disk. Its partitions and the file listing are sized to the cluster.
+    State never expires and is therefore kept on disk, in one partition per core.
     """
-    cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": cores,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():

@@ -66,6 +66,9 @@ def test_progress_and_changes_follow_the_versions(open_table, rows):
     table.upsert(rows({}), {"other": 7})
     assert open_table().manifest().progress == {"feed": 5, "other": 7}
     assert content(table.written_since(3, table.manifest())) == {4: "a", 5: "a"}
+    table.compact()
+    assert content(table.written_since(6, table.manifest())) == {}
+    assert content(table.written_since(3, table.manifest())).keys() >= {4, 5}
 
 
 def test_adopted_data_is_read_in_place_and_never_changed(open_table, rows, tmp_path):
