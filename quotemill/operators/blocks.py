@@ -84,8 +84,11 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: str, lead_in: i
 
 
 def _task_count(rows: int, cores: int) -> int:
-    """Enough tasks to use all cores and to sort in memory. Windows cost by the row, while Spark would go by bytes."""
-    return min(MAX_CUTS, max(min(cores, rows // _MIN_TASK_ROWS), rows // _FULL_TASK_ROWS, 1))
+    """Enough tasks to use all cores and to sort in memory. Windows cost by the row, while Spark would go by bytes.
+
+    Never just one, because a single partition suits every later step, which would all stay in that task.
+    """
+    return min(MAX_CUTS, max(min(cores, rows // _MIN_TASK_ROWS), rows // _FULL_TASK_ROWS, 2))
 
 
 def _cut_points(

@@ -1,5 +1,7 @@
 import json
+from io import BytesIO
 from pathlib import Path
+from urllib.error import HTTPError
 
 import pytest
 
@@ -136,3 +138,16 @@ def test_a_file_drop_can_be_polled(spark, lake, tmp_path):
     vendor = Vendor(AddressFetch(f"file:{tmp_path}/{{ticker}}-{{lookback}}.json"))
     outcomes = poll_vendor(lake, one_run(spark, "A/B,C"), vendor)
     assert dict(outcomes.select("ticker", "outcome").collect()) == {"A/B": "answered", "C": "no_data"}
+
+
+def test_a_web_address_is_quoted_and_only_a_404_means_no_data(monkeypatch):
+    def respond(address, timeout):
+        if status := {"GONE": 404, "BUSY": 429}.get(address.rpartition("/")[2]):
+            raise HTTPError(address, status, "refused", None, None)
+        return BytesIO(address.encode())
+
+    monkeypatch.setattr("quotemill.sources.vendor.urlopen", respond)
+    fetch = AddressFetch("https://vendor.example/{ticker}")
+    assert (fetch(ticker="A&B"), fetch(ticker="GONE")) == (b"https://vendor.example/A%26B", None)
+    with pytest.raises(HTTPError):
+        fetch(ticker="BUSY")
