@@ -22,7 +22,7 @@ def parse_time(text: str, separators: str = " ") -> str:
 def parse_offset_time(text: str) -> str:
     """An ISO time with an offset, as UTC; anything else is null."""
     form = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
-    return as_utc(f"try_cast(IF({text} RLIKE r'{form}', {text}, NULL) AS TIMESTAMP)")
+    return as_utc(f"try_cast(IF({text} RLIKE r'{form}', {text}, NULL) AS TIMESTAMP_LTZ)")
 
 
 def as_utc(instant: str) -> str:

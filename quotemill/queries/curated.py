@@ -57,7 +57,7 @@ def curated_load_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The series whose insert-only documents differ from a full rebuild, to judge whether a repair is due."""
+    """The series whose insert-only documents differ from a full rebuild, to tell whether a repair is due."""
     snapshot = Snapshot(spark, folder)
     return staleness(first_computable_documents(snapshot.quotes()), snapshot.documents())
 

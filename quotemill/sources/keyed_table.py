@@ -23,6 +23,7 @@ DELETED = "_deleted"
 _PART = "_part"
 _MANIFEST = "manifest.json"
 _MAX_ATTEMPTS = 20
+_MAX_LISTED_SOURCES = 16
 
 # The kinds of part. An upsert replaces rows whatever they were, and an update with values computed from them. A
 # rewrite replaces all rows, as does a compaction, which changes none.
@@ -33,12 +34,16 @@ Progress = Mapping[str, int]
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of rows, and the version of the table that last changed any of them."""
+    """A folder of rows, the version of the table that last changed any of them, and their sources if known."""
 
     name: str
     path: str
     kind: str
     version: int = 0
+    sources: list[str] | None = None
+
+    def may_share_keys(self, other: "Part") -> bool:
+        return self.sources is None or other.sources is None or not set(self.sources).isdisjoint(other.sources)
 
 
 @dataclass(frozen=True)
@@ -93,19 +98,25 @@ class KeyedTable:
         return self.manifest().progress.get(name, 0)
 
     def read(self, manifest: Manifest | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes don't affect the result."""
+        """The rows of a version, by default the current one. Later writes don't affect the result.
+
+        Parts of sources that no change touches are read without a join, so hot upserts cost the batch rows nothing.
+        """
         parts = (manifest or self.manifest()).parts
         changed = [part for part in parts if part.kind in (_UPSERT, _UPDATE)]
-        rows = self._scan([part for part in parts if part.kind not in (_UPSERT, _UPDATE)])
-        if changed:
-            names = F.split(F.lit(",".join(part.name for part in parts)), ",")
-            place = F.coalesce(F.array_position(names, F.col(_PART)), F.lit(0))
-            rows, changes = rows.withColumn(_PART, place), self._scan(changed).withColumn(_PART, place)
-            overridden = " AND ".join([*(f"old.{k} = new.{k}" for k in self.key), f"old.{_PART} < new.{_PART}"])
-            kept = rows.alias("old").join(changes.alias("new"), F.expr(overridden), "left_anti")
-            latest = first_per_key(changes, self.key, f"{_PART} DESC") if len(changed) > 1 else changes
-            rows = kept.unionByName(latest.where(f"NOT {DELETED}"))
-        return rows.drop(_PART, DELETED)
+        added = [part for part in parts if part.kind not in (_UPSERT, _UPDATE)]
+        exposed = [part for part in added if any(map(part.may_share_keys, changed))]
+        rows = self._scan([part for part in added if part not in exposed]).drop(_PART, DELETED)
+        if not changed:
+            return rows
+
+        names = F.split(F.lit(",".join(part.name for part in parts)), ",")
+        place = F.coalesce(F.array_position(names, F.col(_PART)), F.lit(0))
+        old, new = (self._scan(group).withColumn(_PART, place) for group in (exposed, changed))
+        overridden = " AND ".join([*(f"old.{k} = new.{k}" for k in self.key), f"old.{_PART} < new.{_PART}"])
+        kept = old.alias("old").join(new.alias("new"), F.expr(overridden), "left_anti")
+        latest = first_per_key(new, self.key, f"{_PART} DESC") if len(changed) > 1 else new
+        return rows.unionByName(kept.unionByName(latest.where(f"NOT {DELETED}")).drop(_PART, DELETED))
 
     def no_rows(self) -> DataFrame:
         return self.read(Manifest())
@@ -190,7 +201,11 @@ class KeyedTable:
         rows = rows.selectExpr(*self._typed_columns, f"'{name}' AS {_PART}", DELETED if deletes else f"false {DELETED}")
         write_parquet(rows.sortWithinPartitions(*self._order), f"{self.path}/{part.path}")
         written = self._scan([part]).drop(_PART) if deletes else self._scan([part]).drop(_PART, DELETED)
-        return None if written.isEmpty() else part, written
+        if "source" not in self.key:
+            return None if written.isEmpty() else part, written
+        sources = [row.source for row in written.select("source").distinct().take(_MAX_LISTED_SOURCES + 1)]
+        described = replace(part, sources=sources) if len(sources) <= _MAX_LISTED_SOURCES else part
+        return described if sources else None, written
 
     def _publish(self, manifest: Manifest) -> bool:
         """Claim a version by renaming a folder to its number. If it is taken, the rename leaves its manifest alone."""

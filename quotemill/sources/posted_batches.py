@@ -1,6 +1,6 @@
 """Reading and validating the batches of quotes that clients post, and their archives.
 
-A batch is judged within its own row, so refusing it for one bad quote takes no shuffle. The readers give one row per
+A batch is checked within its own row, so refusing it for one bad quote takes no shuffle. The readers give one row per
 batch with `request_id`, `received_at`, `endpoint`, the `object_key` of its archive, and:
 
 * `status`: `accepted`, `malformed`, `empty` or `invalid`; `quote_count` and `bad_quotes`;

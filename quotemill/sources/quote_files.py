@@ -1,6 +1,6 @@
 """Reading the Raw zone's CSV files and JSON payloads into raw quote rows.
 
-Each object is parsed within its own row, so judging a whole file by its worst line takes no shuffle. Both readers
+Each object is parsed within its own row, so rejecting a whole file for its worst line takes no shuffle. Both readers
 replace each object's `body` by:
 
 * `source` and `status`: `read`, `malformed`, `archive` or `no_rows`;

@@ -12,7 +12,7 @@ from quotemill.sources.folders import Folder
 from quotemill.sources.keyed_table import KeyedTable
 from quotemill.sources.object_files import file_name, write_objects
 
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Spark budgets 4 MB for opening a file, which leaves a split of small objects with almost nothing to do.
@@ -69,14 +69,26 @@ class RawZone:
         """Like `put` for objects in the folder `prefix`, leaving those that exist as they are."""
         return self.put(objects.join(self.listing(prefix), "object_key", "left_anti"))
 
+    def pack(self) -> int:
+        """Copy the files that no pack holds as they are into a new one, and count them. They can then be expired."""
+        files = self._files("")
+        if files is None:
+            return 0
+        return self.packs.update(lambda packed: files.join(packed, ["object_key", "modified_at"], "left_anti")).count()
+
     def _with_files(self, packed: DataFrame, prefix: str) -> DataFrame:
+        files = self._files(prefix)
+        if files is None:
+            return packed
+        return packed.join(files.select("object_key"), "object_key", "left_anti").unionByName(files)
+
+    def _files(self, prefix: str) -> DataFrame | None:
         folder = self._subfolder(prefix)
         if not folder.exists():
-            return packed
+            return None
         found = self.spark.read.format("binaryFile").load(folder.uri, recursiveFileLookup=True)
         tasks = max(self.spark.sparkContext.defaultParallelism, found.rdd.getNumPartitions() // _SPLITS_PER_TASK)
-        files = self._as_objects(found.coalesce(tasks))
-        return packed.join(files.select("object_key"), "object_key", "left_anti").unionByName(files)
+        return self._as_objects(found.coalesce(tasks))
 
     def _as_objects(self, files: DataFrame) -> DataFrame:
         name = f"substr(path, {len(self._subfolder('').uri) + 2})"

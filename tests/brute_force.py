@@ -86,7 +86,7 @@ def moment(text, separators: str = " ") -> datetime | None:
     return None
 
 
-def judge(record: dict) -> dict:
+def verdict(record: dict) -> dict:
     """The reason for rejecting a raw record, or its typed values."""
     if any(record.get(name) is None for name in FILE_FIELDS):
         return {"reason": "missing"}
@@ -110,7 +110,7 @@ def raw_rows(objects: list[dict], order=itemgetter("object_key")) -> list[dict]:
     for item in filter(None, map(read_object, sorted(objects, key=order))):
         origin = {name: item[name] for name in ("object_key", "modified_at", "source")}
         for pos, record in enumerate(item["records"], start=1):
-            row = {**origin, "pos": pos, "record": record, **judge(record)}
+            row = {**origin, "pos": pos, "record": record, **verdict(record)}
             if row["reason"] is None:
                 row["reason"] = "duplicate" if key_of(row) in seen else None
                 seen.add(key_of(row))

@@ -35,7 +35,7 @@ def table(folder: str, name: str) -> list[dict]:
 
 
 def assert_same(frame: DataFrame, expected: list[dict], tolerance: float = 1e-9) -> None:
-    """The frame has exactly the expected rows, in any order, judged on its own columns."""
+    """The frame has exactly the expected rows, in any order, compared on its own columns."""
     columns = sorted(frame.columns, key=lambda name: dict(frame.dtypes)[name] == "double")
 
     def ordered(rows):

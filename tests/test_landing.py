@@ -15,7 +15,18 @@ from quotemill.sources.posted_batches import read_requests
 from quotemill.sources.vendor import AddressFetch, Vendor
 from tests import brute_force as plain
 from tests.awkward_snapshot import csv_objects, feed, json_objects
-from tests.support import START, assert_same, frame_of, payload_text, posted, request, rows_of, series, staged
+from tests.support import (
+    START,
+    assert_same,
+    frame_of,
+    payload_text,
+    posted,
+    raw_object,
+    request,
+    rows_of,
+    series,
+    staged,
+)
 
 
 def stored_bytes(lake) -> dict[str, bytes]:
@@ -69,6 +80,18 @@ def test_files_load_like_packed_objects(spark, lake):
     assert_same(lake.staging.read().drop("loaded_at", "landed_at"), plain.clean(objects))
 
 
+def test_packed_files_can_be_expired(spark, lake):
+    assert lake.raw.pack() == 0
+    for bodies, packed in (({"a/1": "old", "a/2": "kept"}, 2), ({"a/1": "new"}, 1), ({}, 0)):
+        lake.raw.put(frame_of(spark, [raw_object(*item) for item in bodies.items()], schemas.RAW_OBJECTS))
+        assert lake.raw.pack() == packed
+    before = rows_of(lake.raw.objects())
+    for file in file_times(lake):
+        file.unlink()
+    assert_same(lake.raw.objects(), before)
+    assert stored_bytes(lake) == {"a/1": b"new", "a/2": b"kept"}
+
+
 def test_payloads_are_standard_json_without_loss_and_are_written_once(spark, lake, caplog):
     caplog.set_level("INFO", "quotemill")
     runs, bars = feed()

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from quotemill.functions.columns import derive
 from quotemill.functions.tickers import only_tickers
 from quotemill.operators.indicators import build_documents
 from quotemill.operators.joins import without_keys
@@ -57,6 +58,12 @@ def test_reports_read_only_the_nested_fields_they_use(snapshot, plan):
     assert "EqualTo(anomaly.is_anomaly,true)" in text
 
 
+def test_hot_upserts_add_no_join_to_reading_curated(snapshot, plan):
+    curated = snapshot.curated_lake().curated
+    curated.upsert(derive(curated.read().limit(1), source="'ingest'"))
+    assert "Join" not in plan(curated.read())
+
+
 @pytest.mark.parametrize("name", ["clean_quotes", "recent_history", "serve_curated_pages", "serve_raw_listings"])
 def test_limits_per_key_apply_before_the_shuffle(spark, snapshot, plan, name):
     assert re.search("WindowGroupLimit .* Partial", plan(QUERIES[name](spark, snapshot.folder)))
