@@ -30,6 +30,10 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS row) WHERE false")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A job's few report rows as a DataFrame. They go through Arrow, which needs no Python worker."""
     fields = StructType.fromDDL(schema)

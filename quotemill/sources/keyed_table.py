@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quotemill.errors import LakeError, WriteConflictError
 from quotemill.operators.joins import without_keys
 from quotemill.operators.ranking import first_per_key
+from quotemill.session import empty_frame
 from quotemill.sources.folders import Folder, materialize, write_parquet
 
 DELETED = "_deleted"
@@ -158,9 +159,13 @@ class KeyedTable:
         return self._write(_REWRITE, lambda manifest: transform(self.read(manifest)), progress)
 
     def compact(self) -> None:
-        """Fold all parts into one, so that reads have no changes to merge."""
+        """Fold all parts into one in the table's order, so that reads have no changes to merge and can skip files."""
+
+        def in_order(manifest: Manifest) -> DataFrame:
+            return self.read(manifest).repartitionByRange(*self._order).sortWithinPartitions(*self._order)
+
         if len(self.manifest().parts) > 1:
-            self._write(_COMPACTION, lambda manifest: self.read(manifest).repartitionByRange(*self._order), None)
+            self._write(_COMPACTION, in_order, None)
 
     def unlisted_parts(self) -> list[str]:
         """The folders that the current version doesn't use. They can be expired while no job runs on the table."""
@@ -194,12 +199,15 @@ class KeyedTable:
         raise WriteConflictError(f"Gave up writing to {self.path} after {_MAX_ATTEMPTS} attempts.")
 
     def _write_part(self, kind: str, rows: DataFrame) -> tuple[Part | None, DataFrame]:
-        """Write rows in the table's order, which lets filters skip row groups. Without rows there is no part."""
+        """Write rows as they come; without any there is no part.
+
+        Windows and deduplication leave them sorted by ticker, which is all that filters need to skip row groups.
+        """
         name = uuid4().hex
         part = Part(name, f"parts/{name}", kind)
         deletes = DELETED in rows.columns
         rows = rows.selectExpr(*self._typed_columns, f"'{name}' AS {_PART}", DELETED if deletes else f"false {DELETED}")
-        write_parquet(rows.sortWithinPartitions(*self._order), f"{self.path}/{part.path}")
+        write_parquet(rows, f"{self.path}/{part.path}")
         written = self._scan([part]).drop(_PART) if deletes else self._scan([part]).drop(_PART, DELETED)
         if "source" not in self.key:
             return None if written.isEmpty() else part, written
@@ -217,8 +225,8 @@ class KeyedTable:
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         paths = [part.path if ":" in part.path else f"{self.path}/{part.path}" for part in parts]
-        rows = self.spark.read.schema(f"{self.schema}, {_PART} STRING, {DELETED} BOOLEAN").parquet(*paths)
-        return rows if paths else rows.limit(0)
+        schema = f"{self.schema}, {_PART} STRING, {DELETED} BOOLEAN"
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
     @cached_property
     def _typed_columns(self) -> list[str]:
