@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.folders import materialize
 from quotemill.functions.columns import derive, double, struct
 from quotemill.model import Model
 from quotemill.operators.hot import RSI_RETURNS, relative_volume
@@ -33,7 +34,6 @@ from quotemill.operators.scoring import (
     with_score,
 )
 from quotemill.schemas import FEATURES, KEY
-from quotemill.sources.folders import materialize
 
 # Scores are ranked at six decimals, so that the order doesn't hang on the last bits of a sum.
 WORST_FIRST = ("-round(score, 6)", "ticker", "source", "quote_date")

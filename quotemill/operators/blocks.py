@@ -23,7 +23,9 @@ MAX_CUTS = 250_000
 _SAMPLES_PER_BLOCK = 64
 _BLOCK_TO_LEAD_IN = 8
 
-_MIN_TASK_ROWS, _FULL_TASK_ROWS = 5_000, 2_000_000
+# The rows per task from which another core pays, from which another task per core pays, and that fill a task.
+_FEW_ROWS, _MANY_ROWS, _FULL_ROWS = 5_000, 100_000, 2_000_000
+_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,9 @@ def _task_count(rows: int, cores: int) -> int:
 
     Never just one, because a single partition suits every later step, which would all stay in that task.
     """
-    return min(MAX_CUTS, max(min(cores, rows // _MIN_TASK_ROWS), rows // _FULL_TASK_ROWS, 2))
+    for_all_cores = min(cores, rows // _FEW_ROWS)
+    for_balance = cores * min(_TASKS_PER_CORE, rows // (cores * _MANY_ROWS))
+    return min(MAX_CUTS, max(2, for_all_cores, for_balance, rows // _FULL_ROWS))
 
 
 def _cut_points(

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.folders import materialize
 from quotemill.functions.columns import derive, string
 from quotemill.operators.ranking import top_per_key
 from quotemill.session import BLOCK_ROWS, BROADCAST_ROWS, setting
-from quotemill.sources.folders import materialize
 
 # No key outside the heaviest so many can hold more than the inverse share of all rows.
 _SALTED_KEYS = 10_000

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.errors import RequestError
+from quotemill.folders import materialize
 from quotemill.functions.columns import derive
 from quotemill.functions.times import epoch_micros, iso_text
 from quotemill.operators.anomaly_reports import WORST_FIRST
 from quotemill.operators.joins import among, join_lookup
 from quotemill.operators.ranking import number_rows, top_per_key
 from quotemill.schemas import API, DATASET, INDICATORS, KEY, OHLCV, PRICES
-from quotemill.sources.folders import materialize
 
 DEFAULT_LIMIT = 50
 MAX_LIMITS = {"raw": 500, "staging": 1000, "curated": 500}

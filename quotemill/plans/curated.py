@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from quotemill.errors import EmptyInputError
+from quotemill.folders import materialize, scratch_scope
 from quotemill.functions.columns import derive
 from quotemill.functions.tickers import only_tickers, parse_ticker_option
 from quotemill.functions.times import timestamp, utc_now
@@ -26,7 +27,6 @@ from quotemill.operators.scoring import score_documents
 from quotemill.plans.reporting import describe
 from quotemill.schemas import KEY, SERIES
 from quotemill.session import side_by_side
-from quotemill.sources.folders import materialize, scratch_scope
 from quotemill.sources.keyed_table import DELETED, Insertion, Progress
 
 log = logging.getLogger(__name__)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.errors import LakeError
+from quotemill.folders import materialize
 from quotemill.lake import Lake
 from quotemill.operators.documents import flatten
 from quotemill.operators.inventory import AMOUNT_TYPE, curated_metrics, raw_metrics, staging_metrics
 from quotemill.session import side_by_side, small_frame
-from quotemill.sources.folders import materialize
 
 log = logging.getLogger(__name__)
 

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.folders import scratch_scope
 from quotemill.functions.times import timestamp
 from quotemill.operators import anomaly_reports
 from quotemill.operators.load_history import first_computable_documents
@@ -15,7 +16,6 @@ from quotemill.plans.reporting import rows_by_source, tally
 from quotemill.queries.snapshot import Snapshot, stored_documents
 from quotemill.schemas import INDICATORS, KEY, OHLCV
 from quotemill.session import small_frame
-from quotemill.sources.folders import scratch_scope
 
 # Defaults of the queries that take a ticker list, as it might be typed, or a time that parts earlier loads from new.
 WATCH_LIST = " xqz-idx, ,MWXWKH,nwnkww ,MWXWKH,UNLISTED"

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.folders import materialize
 from quotemill.functions.columns import derive
 from quotemill.operators import hot
 from quotemill.operators.recent_points import POINT, histories
@@ -12,7 +13,6 @@ from quotemill.queries.snapshot import Snapshot, stored_documents
 from quotemill.schemas import FEATURES, INDICATORS, INGEST, KEY, OHLCV
 from quotemill.session import side_by_side
 from quotemill.sources import posted_batches
-from quotemill.sources.folders import materialize
 
 
 def hot_validate_requests(spark: SparkSession, folder: str) -> DataFrame:

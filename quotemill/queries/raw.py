@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.folders import materialize
 from quotemill.functions.columns import derive
 from quotemill.functions.numbers import is_finite, parse_number
 from quotemill.operators import cleaning, feed, inventory
@@ -13,7 +14,6 @@ from quotemill.plans.staging import quarantine_rejects
 from quotemill.queries.snapshot import Snapshot
 from quotemill.schemas import API, DATASET, KEY, OHLCV, PREFIXES
 from quotemill.sources import quote_files
-from quotemill.sources.folders import materialize
 from quotemill.sources.raw_zone import packed_objects
 
 log = logging.getLogger(__name__)

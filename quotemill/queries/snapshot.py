@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
+from quotemill.folders import session_folder
 from quotemill.lake import Lake
 from quotemill.model import Model
 from quotemill.operators.documents import flatten
@@ -10,7 +11,6 @@ from quotemill.operators.indicators import build_documents
 from quotemill.operators.scoring import feature_rows, score_documents
 from quotemill.plans.curated import fill_curated
 from quotemill.session import side_by_side, spread
-from quotemill.sources.folders import session_folder
 from quotemill.sources.model_store import current_model
 from quotemill.sources.raw_zone import packed_objects
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.folders import session_folder
 from quotemill.operators import feed, series_reports
 from quotemill.plans import staging
 from quotemill.queries.raw import clean_quotes
 from quotemill.queries.snapshot import Snapshot
 from quotemill.schemas import API, KEY, OHLCV
 from quotemill.session import small_frame
-from quotemill.sources.folders import session_folder
 
 
 def load_staging(spark: SparkSession, folder: str) -> DataFrame:

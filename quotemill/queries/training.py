@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.folders import materialize
 from quotemill.functions.columns import derive
 from quotemill.operators.anomaly_reports import feature_quantiles
 from quotemill.operators.sampling import sample
@@ -14,7 +15,6 @@ from quotemill.plans import scoring, training
 from quotemill.queries.snapshot import Snapshot, stored_documents
 from quotemill.schemas import KEY
 from quotemill.session import small_frame
-from quotemill.sources.folders import materialize
 
 PROBABILITIES = tuple(map(Decimal, ("0.01", "0.25", "0.50", "0.75", "0.99")))
 

@@ -22,6 +22,9 @@ RAW_VALUES = tuple(RAW_COLUMNS.values())
 DATASET, API, INGEST = "dataset", "api", "ingest"
 PREFIXES = {DATASET: "source_dataset", API: "source_api"}
 
+# The endpoints that clients post to.
+QUOTE_BY_QUOTE, WHOLE_BATCH = "ingest", "ingest_fast"
+
 PRICE_TYPE = "DECIMAL(14,4)"
 MAX_TICKER_LENGTH = 10
 

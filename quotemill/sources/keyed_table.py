@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.errors import LakeError, WriteConflictError
+from quotemill.folders import Folder, materialize, write_parquet
 from quotemill.operators.joins import without_keys
 from quotemill.operators.ranking import first_per_key
 from quotemill.session import empty_frame
-from quotemill.sources.folders import Folder, materialize, write_parquet
 
 DELETED = "_deleted"
 _PART = "_part"

@@ -14,10 +14,9 @@ from quotemill.functions.columns import all_present, derive, derive_once, struct
 from quotemill.functions.json_text import is_json_object, object_array
 from quotemill.functions.numbers import is_finite, is_whole, parse_number, truncate_to_bigint
 from quotemill.functions.times import key_stamp, parse_time
-from quotemill.schemas import API, MAX_TICKER_LENGTH, OHLCV, PREFIXES, PRICES, typed
+from quotemill.schemas import API, MAX_TICKER_LENGTH, OHLCV, PREFIXES, PRICES, WHOLE_BATCH, typed
 from quotemill.session import spread
 
-QUOTE_BY_QUOTE, WHOLE_BATCH = "ingest", "ingest_fast"
 FIELDS = ("ticker", "date", *OHLCV)
 ARCHIVE_PREFIX = f"{PREFIXES[API]}/ingest_"
 

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.folders import Folder
 from quotemill.functions.times import as_utc
 from quotemill.schemas import RAW_OBJECTS
 from quotemill.session import spread
-from quotemill.sources.folders import Folder
 from quotemill.sources.keyed_table import KeyedTable
 from quotemill.sources.object_files import file_name, write_objects
 

@@ -6,9 +6,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.folders import session_folder
 from quotemill.functions.times import timestamp
 from quotemill.lake import Lake
-from quotemill.sources.folders import session_folder
 
 StartStream = Callable[[Lake, DataFrame], StreamingQuery]
 

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.folders import materialize
 from quotemill.functions.columns import derive
 from quotemill.functions.times import hour_start, timestamp
 from quotemill.lake import Lake
@@ -20,7 +21,6 @@ from quotemill.plans.reporting import warn_of_skipped_objects
 from quotemill.plans.staging import as_staged
 from quotemill.schemas import API, KEY, RAW_VALUES, SERIES
 from quotemill.session import side_by_side
-from quotemill.sources.folders import materialize
 from quotemill.sources.keyed_table import DELETED
 from quotemill.sources.quote_files import raw_rows, read_json_payloads
 from quotemill.streaming import runner

@@ -7,6 +7,7 @@ ticker through one task.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.folders import materialize
 from quotemill.functions.columns import derive
 from quotemill.lake import Lake
 from quotemill.operators.documents import flatten
@@ -16,7 +17,6 @@ from quotemill.operators.ranking import first_per_key
 from quotemill.operators.recent_points import POINT, histories
 from quotemill.plans.hot import ingest_requests
 from quotemill.schemas import INGEST, KEY
-from quotemill.sources.folders import materialize
 from quotemill.sources.keyed_table import KeyedTable
 from quotemill.sources.posted_batches import accepted_quotes, read_requests
 from quotemill.streaming import runner

@@ -7,8 +7,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.folders import scratch_scope
 from quotemill.lake import Lake
-from quotemill.sources.folders import scratch_scope
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

@@ -4,9 +4,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from quotemill.errors import LakeError, WriteConflictError
+from quotemill.folders import materialize, scratch_scope, shared_folder
 from quotemill.session import side_by_side, small_frame
 from quotemill.sources import keyed_table
-from quotemill.sources.folders import materialize, scratch_scope, shared_folder
 from quotemill.sources.keyed_table import KeyedTable
 
 

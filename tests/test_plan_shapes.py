@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from quotemill.folders import materialize
 from quotemill.functions.columns import derive
 from quotemill.functions.tickers import only_tickers
 from quotemill.operators.indicators import build_documents
@@ -12,7 +13,6 @@ from quotemill.queries.catalog import QUERIES
 from quotemill.queries.snapshot import Snapshot, stored_documents
 from quotemill.schemas import KEY
 from quotemill.session import BLOCK_ROWS, BROADCAST_ROWS
-from quotemill.sources.folders import materialize
 from tests.support import settings
 
 
