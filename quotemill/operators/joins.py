@@ -42,13 +42,13 @@ def among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Se
     return join_lookup(rows, materialize(wanted.select(*keys).distinct()), keys, spread_by)
 
 
-def stored_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys of `stored` that include all those it shares with `rows`, a stored table with distinct keys.
+def stored_matches(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of `stored` that a join with `rows`, itself a stored table, needs. `keys` are unique in `stored`.
 
-    For a small batch this is just the shared ones, so that a join with them scans `stored` but doesn't shuffle it.
+    For a small batch that is just the rows with its keys, so the join scans `stored` but doesn't shuffle it.
     """
     is_small, may_match = _size_up(rows, keys[0])
-    present = stored.where(may_match).select(*keys)
+    present = stored.where(may_match)
     if is_small:
         return F.broadcast(present.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi"))
     return present
@@ -56,7 +56,7 @@ def stored_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
 
 def without_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key `stored` lacks."""
-    return rows.join(stored_keys(rows, stored, keys), list(keys), "left_anti")
+    return rows.join(stored_matches(rows, stored, keys), list(keys), "left_anti")
 
 
 def rows_since(rows: DataFrame, marks: DataFrame, keys: Sequence[str], lead_in: int) -> DataFrame:

@@ -21,7 +21,7 @@ from quotemill.model import Model
 from quotemill.operators.anomaly_reports import curated_validation
 from quotemill.operators.documents import flatten, nest
 from quotemill.operators.indicators import STANDARD, build_documents
-from quotemill.operators.joins import stored_keys
+from quotemill.operators.joins import stored_matches
 from quotemill.operators.repair import touched_rows
 from quotemill.operators.scoring import score_documents
 from quotemill.plans.reporting import describe
@@ -120,7 +120,7 @@ def recompute_touched(
         incomplete = touched.where(DELETED)
 
         def changes(stored: DataFrame) -> DataFrame:
-            obsolete = incomplete.join(stored_keys(incomplete, stored, KEY), list(KEY), "left_semi")
+            obsolete = incomplete.join(stored_matches(incomplete, stored, KEY), list(KEY), "left_semi")
             return _stored_form(touched.where("is_complete").unionByName(obsolete), model, DELETED)
 
         written = lake.curated.update(changes, progress)

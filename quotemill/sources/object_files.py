@@ -29,13 +29,15 @@ def file_name(object_key: str) -> str:
     return re.sub(r"(?<![^/])[._]", lambda sign: f"%{ord(sign[0]):X}", escaped)
 
 
-def write_objects(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def write_objects(uri: str, replace: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write runs of (object_key, body) pieces to one file per key. A file appears complete or not at all."""
     files, root = open_folder(uri)
     pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values(), strict=True))
     folders, written = set(), 0
     for object_key, run in groupby(pieces, key=itemgetter(0)):
         path = f"{root}/{file_name(object_key)}"
+        if not replace and files.get_file_info(path).is_file:
+            continue
         folder = posixpath.dirname(path)
         if folder not in folders:
             files.create_dir(folder)

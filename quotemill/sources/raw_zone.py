@@ -52,23 +52,21 @@ class RawZone:
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
         return self._as_objects(reader.load(folder.uri, recursiveFileLookup=True))
 
-    def put(self, objects: DataFrame) -> int:
-        """Store (object_key, body) rows, replacing objects of the same key, and count them.
+    def put(self, objects: DataFrame, replace: bool = True) -> int:
+        """Store (object_key, body) rows and count them. Without `replace`, objects that exist stay as they are.
 
         A large object may come as several rows, which are joined in the order of a column `piece`.
         """
+        if not replace:
+            objects = objects.join(self.packs.read(), "object_key", "left_anti")
         if "piece" in objects.columns:
             objects = objects.repartition("object_key").sortWithinPartitions("object_key", "piece")
         folder = self._subfolder("")
         folder.create()
-        write = partial(write_objects, folder.resolved_uri())
+        write = partial(write_objects, folder.resolved_uri(), replace)
         counts = objects.selectExpr("object_key", "CAST(body AS BINARY) AS body").mapInArrow(write, "objects BIGINT")
         return counts.selectExpr("coalesce(sum(objects), 0)").first()[0]
 
-    def put_absent(self, objects: DataFrame, prefix: str) -> int:
-        """Like `put` for objects in the folder `prefix`, leaving those that exist as they are."""
-        return self.put(objects.join(self.listing(prefix), "object_key", "left_anti"))
-
     def pack(self) -> int:
         """Copy the files that no pack holds as they are into a new one, and count them. They can then be expired."""
         files = self._files("")

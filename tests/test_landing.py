@@ -88,6 +88,7 @@ def test_packed_files_can_be_expired(spark, lake):
     before = rows_of(lake.raw.objects())
     for file in file_times(lake):
         file.unlink()
+    assert lake.raw.put(frame_of(spark, [raw_object("a/2", "again")], schemas.RAW_OBJECTS), replace=False) == 0
     assert_same(lake.raw.objects(), before)
     assert stored_bytes(lake) == {"a/1": b"new", "a/2": b"kept"}
 
