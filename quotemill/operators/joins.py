@@ -10,7 +10,7 @@ from quotemill.functions.columns import derive, string
 from quotemill.operators.ranking import top_per_key
 from quotemill.session import BLOCK_ROWS, BROADCAST_ROWS, setting
 
-# No key outside the heaviest so many can hold more than the inverse share of all rows.
+# Salting only the heaviest keys bounds their broadcast; any other key holds less than a ten-thousandth of the rows.
 _SALTED_KEYS = 10_000
 _MOST_SALTS = 10_000
 
@@ -28,8 +28,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     if is_small:
         return rows.join(F.broadcast(lookup), list(keys))
 
-    salts = f"CAST(least(ceil(count / {setting(rows.sparkSession, BLOCK_ROWS)}), {_MOST_SALTS}) AS INT) AS _salts"
-    heaviest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(_SALTED_KEYS)
+    block_rows = setting(rows.sparkSession, BLOCK_ROWS)
+    salts = f"CAST(least(ceil(count / {block_rows}), {_MOST_SALTS}) AS INT) AS _salts"
+    heaviest = rows.groupBy(*keys).count().where(f"count > {block_rows}").orderBy(F.desc("count")).limit(_SALTED_KEYS)
     heavy = F.broadcast(materialize(heaviest.selectExpr(*keys, salts)))
     salt = f"CAST(pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1)) AS INT)"
     salted = derive(rows.join(heavy, list(keys), "left"), _salt=salt)
