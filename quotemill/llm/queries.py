@@ -1,13 +1,17 @@
 """The corpus operators as named queries: functions of (spark, folder) over the folder's whole Parquet tables."""
 
 import os
+from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.folders import session_folder
-from quotemill.llm import packing, page_archive, quality, repeats, sharding, warc
+from quotemill.functions.columns import derive_once
+from quotemill.llm import near_duplicates, packing, page_archive, quality, repeats, search, sharding, toxicity, warc
 from quotemill.llm.frames import store, text_bytes
+from quotemill.llm.sentence_pieces import SentencePieces
+from quotemill.llm.similar_pairs import Similarity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +23,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def statement(name: str) -> str:
+    """Plain DuckDB SQL from `sql/` that states a result over views named like the tables."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when every 50-byte string that an earlier document holds is removed from it."""
     cut = repeats.remove_repeats(table(spark, folder, "documents"), window=50)
@@ -39,6 +48,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by a similarity of at least 0.85 over shingles of three words."""
+    similarity = Similarity(shingle_words=3, threshold=0.85)
+    return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"), similarity).drop("document_key")
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    pieces = SentencePieces(tokenizer_file("piece_bpe_32k.model"))
+    texts = table(spark, folder, "documents").select("doc_id", "text")
+    encoded = derive_once(texts.withColumn("found", pieces.encode("text")), "ids", "found")
+    restored = pieces.decode("ids").eqNullSafe(F.col("text"))
+    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_pieces"), restored.alias("round_trips"))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in one of 24 shards of near equal bytes. `slot` is its position in the shard."""
     documents = table(spark, folder, "documents")
@@ -55,3 +79,23 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, by a model that never saw the held-out fifth of the labels."""
+    documents = table(spark, folder, "documents")
+    model = toxicity.train_toxicity(documents, table(spark, folder, "labels").where(~is_held_out()))
+    predicted = F.col("is_toxic").cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "offending")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products with all other vectors, for each vector whose id is divisible by 50."""
+    vectors = search.quantize(table(spark, folder, "embeddings"))
+    return search.top_matches(search.build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels are kept for measuring. A null id is not among them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
