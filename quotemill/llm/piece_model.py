@@ -5,11 +5,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from quotemill.llm.arrays import offsets_of
+from quotemill.llm.arrays import find_sorted, offsets_of
 
 WORD_MARK = "▁"
 HASH_BASE = 0x9E3779B97F4A7C15
+NO_PIECE = -1
+
+_SIEVE_BITS = 19
 
 # Piece types, model types and field numbers of the model file's protocol buffer.
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
@@ -34,10 +38,14 @@ class MergeHistories:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """`keys` are the sorted hashes of the pieces that text can match, and `key_ids` their ids. The rest goes by id."""
+    """`keys` are the sorted hashes of the pieces that text can match, and `key_ids` their ids. The rest goes by id.
+
+    `surfaces` holds the bytes of all pieces twice: as they are, and then as they are at the start of a text.
+    """
 
     keys: np.ndarray
     key_ids: np.ndarray
+    sieve: np.ndarray
     hashes: np.ndarray
     shifts: np.ndarray
     scores: np.ndarray
@@ -45,11 +53,17 @@ class PieceModel:
     unknown_id: int
     byte_ids: np.ndarray | None
     merges: MergeHistories | None
-    surfaces: list[bytes]
-    drops_first_space: np.ndarray
+    surfaces: pa.Array
     marks_start_words: bool
     line_breaks_end_words: bool
 
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The piece with each hash, or NO_PIECE. The sieve spares most other substrings the binary search."""
+        ids, likely = np.full(hashes.shape, NO_PIECE), self.sieve[_sieve_places(hashes)]
+        found = find_sorted(self.keys, hashes[likely])
+        ids[likely] = np.where(found < 0, NO_PIECE, self.key_ids[found])
+        return ids
+
 
 def read_model(serialized: bytes) -> PieceModel:
     """Read a unigram or BPE model. User-defined and unused pieces are not supported."""
@@ -70,9 +84,11 @@ def read_model(serialized: bytes) -> PieceModel:
     hashes = np.array([_hash(text) for text in texts], np.uint64)
     key_ids = np.array(sorted(ids.values(), key=hashes.__getitem__))
     adds_prefix = bool(settings[_NORMALIZER].get(_ADDS_PREFIX, True))
+    openings = [text.removeprefix(WORD_MARK) if adds_prefix else text for text in texts]
     return PieceModel(
         keys=hashes[key_ids],
         key_ids=key_ids,
+        sieve=np.bincount(_sieve_places(hashes[key_ids]), minlength=2**_SIEVE_BITS) > 0,
         hashes=hashes,
         shifts=np.array([pow(HASH_BASE, len(text), 2**64) for text in texts], np.uint64),
         scores=np.array(scores),
@@ -80,8 +96,7 @@ def read_model(serialized: bytes) -> PieceModel:
         unknown_id=types.index(_UNKNOWN),
         byte_ids=np.array([byte_ids[byte] for byte in range(256)]) if byte_ids else None,
         merges=_merge_histories(texts, ids, scores, types.index(_UNKNOWN)) if model_type == _BPE else None,
-        surfaces=[_surface(text, kind) for text, kind in zip(texts, types, strict=True)],
-        drops_first_space=np.array([adds_prefix and text.startswith(WORD_MARK) for text in texts]),
+        surfaces=pa.array(map(_surface, texts + openings, types * 2), pa.binary()),
         marks_start_words=not any(WORD_MARK in text.lstrip(WORD_MARK) for text in ids),
         line_breaks_end_words=bool(byte_ids) and not any("\n" in text for text in ids),
     )
@@ -94,6 +109,10 @@ def _hash(text: str) -> int:
     return value
 
 
+def _sieve_places(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * HASH_BASE >> 64 - _SIEVE_BITS).view(np.int64)
+
+
 def _surface(text: str, kind: int) -> bytes:
     if kind == _BYTE:
         return bytes.fromhex(text[3:5])

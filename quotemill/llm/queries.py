@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.folders import session_folder
-from quotemill.functions.columns import derive_once
 from quotemill.llm import near_duplicates, packing, page_archive, quality, repeats, search, sharding, toxicity, warc
 from quotemill.llm.frames import store, text_bytes
-from quotemill.llm.sentence_pieces import SentencePieces
+from quotemill.llm.sentence_pieces import encode_pieces
 from quotemill.llm.similar_pairs import Similarity
 
 
@@ -56,11 +55,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    pieces = SentencePieces(tokenizer_file("piece_bpe_32k.model"))
-    texts = table(spark, folder, "documents").select("doc_id", "text")
-    encoded = derive_once(texts.withColumn("found", pieces.encode("text")), "ids", "found")
-    restored = pieces.decode("ids").eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_pieces"), restored.alias("round_trips"))
+    encoded = encode_pieces(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), verify=True)
+    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_pieces"), "round_trips")
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:

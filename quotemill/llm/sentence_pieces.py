@@ -1,67 +1,62 @@
-"""SentencePiece encoding and decoding as column functions, without a shuffle.
+"""SentencePiece encoding and decoding of whole texts, without a shuffle.
 
 The ids are those of the SentencePiece library, for unigram and BPE models. The library only normalises the text here:
 it is cut into words, and each task finds the pieces of its distinct words by batched Viterbi search (see `viterbi`).
 
-Null stays null, and an empty text has no ids. As in the library, decoding turns the word mark ▁ into a space, so a
-text that holds that sign does not come back as it was.
+Null stays null, an empty text has no ids, repeated rows each give a row, and other columns are ignored. As in the
+library, decoding turns the word mark ▁ into a space, so a text that holds that sign does not come back as it was.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from quotemill.llm.arrays import binary_column, flat_bytes, offsets_of, portions
+from quotemill.llm.arrays import binary_column, flat_bytes, in_portions, offsets_of, portions
 from quotemill.llm.piece_model import WORD_MARK, PieceModel, read_model
 from quotemill.llm.viterbi import encode_words
 from quotemill.llm.word_cache import WordCache
 
-_BYTES_AT_ONCE, _IDS_AT_ONCE = 4 << 20, 1 << 20
+_IDS_AT_ONCE = 1 << 19
 
 
-class SentencePieces:
-    """One model. Its file is read where the job is submitted, and its tables travel with the tasks."""
+def encode_pieces(documents: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
+    """For each row: doc_id and `ids`, without control pieces. The model file is read where the job is submitted.
 
-    def __init__(self, model_file: str):
-        self._serialized = Path(model_file).read_bytes()
-        self._model = read_model(self._serialized)
+    With `verify` the ids are decoded again at once, and `round_trips` tells whether that gave the text back.
+    """
+    serialized = Path(model_file).read_bytes()
+    model = read_model(serialized)
 
-    def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text, without control pieces."""
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        normalizer, cache = SentencePieceProcessor(model_proto=serialized), WordCache(partial(encode_words, model))
+        for batch in in_portions(batches, "text"):
+            texts = batch["text"]
+            data, offsets = flat_bytes(pa.array([normalizer.normalize(text or "") for text in texts.to_pylist()]))
+            ids = _with_nulls_of(texts, cache.encode(data, offsets, _word_starts(model, data)))
+            verdicts = {"round_trips": pc.equal(_spell(model, ids), texts).fill_null(True)} if verify else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids} | verdicts)
 
-        def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            normalizer = SentencePieceProcessor(model_proto=self._serialized)
-            cache = WordCache(partial(encode_words, self._model))
-            for texts in columns:
-                parts = [pa.array([], pa.list_(pa.int32()))]
-                for rows in portions(np.asarray(pc.binary_length(texts).fill_null(0)), _BYTES_AT_ONCE):
-                    normalized = pa.array([normalizer.normalize(one or "") for one in texts[rows].to_pylist()])
-                    data, offsets = flat_bytes(normalized)
-                    parts.append(cache.encode(data, offsets, _word_starts(self._model, data)))
-                yield _with_nulls_of(texts, pa.concat_arrays(parts))
+    schema = "doc_id long, ids array<int>" + (", round_trips boolean" if verify else "")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
-        return F.arrow_udf(encode, "array<int>")(text)
 
-    def decode(self, ids: Column | str) -> Column:
-        """The text of some ids. A null id or one outside the vocabulary is unknown, and stray bytes become U+FFFD."""
+def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
+    """(doc_id, text) from (doc_id, ids). A null id or one beyond the vocabulary is unknown; stray bytes become U+FFFD."""
+    model = read_model(Path(model_file).read_bytes())
 
-        def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model = self._model
-            opening = [surface[int(drop) :] for surface, drop in zip(model.surfaces, model.drops_first_space)]
-            surfaces = pa.array(model.surfaces + opening, pa.binary())
-            for lists in columns:
-                lengths = np.asarray(pc.list_value_length(lists).fill_null(0))
-                parts = [_spell(model, surfaces, lists[rows], lengths[rows]) for rows in portions(lengths, _IDS_AT_ONCE)]
-                yield _with_nulls_of(lists, pa.chunked_array(parts, pa.string()).combine_chunks())
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in portions(_lengths(batch["ids"]), _IDS_AT_ONCE):
+                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "text": _spell(model, batch["ids"][rows])})
 
-        return F.arrow_udf(decode, "string")(ids)
+    return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(decode, "doc_id long, text string")
 
 
 def _word_starts(model: PieceModel, data: np.ndarray) -> np.ndarray:
@@ -76,17 +71,20 @@ def _word_starts(model: PieceModel, data: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _spell(model: PieceModel, surfaces: pa.Array, lists: pa.Array, lengths: np.ndarray) -> pa.Array:
-    """`surfaces` holds each piece's bytes twice: as they are, and as they are when the piece opens a text."""
-    size, offsets = len(model.surfaces), offsets_of(lengths)
+def _spell(model: PieceModel, lists: pa.Array) -> pa.Array:
+    size, offsets = len(model.scores), offsets_of(_lengths(lists))
     ids = np.asarray(lists.flatten().fill_null(model.unknown_id))
     ids = np.where((ids >= 0) & (ids < size), ids, model.unknown_id)
-    visible = np.append(np.flatnonzero(np.asarray(pc.binary_length(surfaces))[ids]), len(ids))
+    visible = np.append(np.flatnonzero(np.asarray(pc.binary_length(model.surfaces))[ids]), len(ids))
     opening = visible[np.searchsorted(visible, offsets[:-1])]
     ids[opening[opening < offsets[1:]]] += size
-    data, piece_offsets = flat_bytes(surfaces.take(ids))
+    data, piece_offsets = flat_bytes(model.surfaces.take(ids))
     texts = binary_column(data, piece_offsets[offsets]).to_pylist()
-    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+    return _with_nulls_of(lists, pa.array([text.decode(errors="replace") for text in texts], pa.string()))
+
+
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return np.asarray(pc.list_value_length(lists).fill_null(0))
 
 
 def _with_nulls_of(given: pa.Array, result: pa.Array) -> pa.Array:

@@ -12,12 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quotemill.llm.arrays import find_sorted, flat_bytes, list_column, offsets_of, ranges, run_offsets
-from quotemill.llm.piece_model import HASH_BASE, PieceModel
+from quotemill.llm.arrays import flat_bytes, list_column, offsets_of, ranges, run_offsets
+from quotemill.llm.piece_model import HASH_BASE, NO_PIECE, PieceModel
 
-_WORDS_AT_ONCE = 1 << 15
+_WORDS_AT_ONCE = 1 << 13
 _UNKNOWN_PENALTY = 10.0
-_NO_PIECE = -1
 
 
 def encode_words(model: PieceModel, words: pa.Array) -> pa.ListArray:
@@ -26,7 +25,7 @@ def encode_words(model: PieceModel, words: pa.Array) -> pa.ListArray:
     characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.uint64) + 1
     lengths = np.asarray(pc.utf8_length(words))
     offsets, by_length = offsets_of(lengths), np.argsort(lengths)
-    ending_at = np.full(len(characters), _NO_PIECE)
+    ending_at = np.full(len(characters), NO_PIECE)
     for start, stop in pairwise(run_offsets(lengths[by_length], np.arange(len(words)) // _WORDS_AT_ONCE)):
         places = offsets[by_length[start:stop], None] + np.arange(lengths[by_length[start]])
         ending_at[places] = _best_paths(model, characters[places])
@@ -45,10 +44,9 @@ def _best_paths(model: PieceModel, characters: np.ndarray) -> np.ndarray:
     for end in range(1, length + 1):
         reach = min(end, model.longest)
         hashes[:, 1 : reach + 1] = hashes[:, :reach] * HASH_BASE + characters[:, end - 1, None]
-        found = find_sorted(model.keys, hashes[:, 1 : reach + 1])
-        ids = np.where(found < 0, _NO_PIECE, model.key_ids[found])
-        ids[found[:, 0] < 0, 0] = model.unknown_id
-        word, back = np.nonzero(ids != _NO_PIECE)
+        ids = model.find(hashes[:, 1 : reach + 1])
+        ids[ids[:, 0] == NO_PIECE, 0] = model.unknown_id
+        word, back = np.nonzero(ids != NO_PIECE)
         totals = np.full(ids.shape, -np.inf)
         if model.merges is None:
             totals[word, back] = best[word, end - 1 - back] + scores[ids[word, back]]
@@ -58,7 +56,7 @@ def _best_paths(model: PieceModel, characters: np.ndarray) -> np.ndarray:
         choice = reach - 1 - totals[:, ::-1].argmax(axis=1)
         best[:, end], pieces[:, end], steps[:, end] = totals[words, choice], ids[words, choice], choice + 1
 
-    ending_at, ends = np.full((count, length), _NO_PIECE), np.full(count, length)
+    ending_at, ends = np.full((count, length), NO_PIECE), np.full(count, length)
     while len(words):
         ending_at[words, ends - 1] = pieces[words, ends]
         ends = ends - steps[words, ends]
@@ -76,8 +74,8 @@ def _stay_apart(model: PieceModel, left: np.ndarray, right: np.ndarray) -> np.nd
     left, right = merges.offsets[left[undecided]], merges.offsets[right[undecided]]
     while len(undecided):
         before, after = merges.last[left], merges.first[right]
-        found = find_sorted(model.keys, model.hashes[before] * model.shifts[after] + model.hashes[after])
-        across = np.where(found < 0, -np.inf, model.scores[model.key_ids[found]])
+        joined = model.find(model.hashes[before] * model.shifts[after] + model.hashes[after])
+        across = np.where(joined == NO_PIECE, -np.inf, model.scores[joined])
         in_left, in_right = merges.next_score[left], merges.next_score[right]
         crosses = (across > in_left) & (across >= in_right)
         apart[undecided[crosses]] = False
@@ -90,7 +88,7 @@ def _stay_apart(model: PieceModel, left: np.ndarray, right: np.ndarray) -> np.nd
 def _spell_unknown(model: PieceModel, ending_at: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """Lay the paths out. Unknown characters become their bytes, or else one unknown id for each run of them."""
     is_unknown = ending_at == model.unknown_id
-    counts = (ending_at != _NO_PIECE).astype(np.int64)
+    counts = (ending_at != NO_PIECE).astype(np.int64)
     if model.byte_ids is None:
         follows_unknown = np.append(False, is_unknown)
         follows_unknown[offsets] = False
