@@ -43,6 +43,11 @@ def string(value: str) -> str:
     return "'" + "".join(sign if sign.isalnum() else f"\\U{ord(sign):08X}" for sign in value) + "'"
 
 
+def is_one_of(column: str, texts: Iterable[str]) -> str:
+    listed = ", ".join(map(string, texts))
+    return f"{column} IN ({listed})" if listed else "false"
+
+
 def double(value: float | None) -> str:
     """A literal that Spark reads back as exactly this double."""
     if value is None:

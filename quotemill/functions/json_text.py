@@ -1,9 +1,12 @@
 """JSON text, read by declared schemas."""
 
+from collections.abc import Iterable
+
 # Everything up to the next NaN that stands outside a string.
 _BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
 _BRACED = r"(?s)^\s*+\{.*\}\s*+\z"
+_JSON_NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 
 
 def parse_json(text: str, schema: str, non_finite: bool = False) -> str:
@@ -39,3 +42,15 @@ def is_json_object(text: str, non_finite: bool = False) -> str:
 def nan_as_null(text: str) -> str:
     """Rewrite each bare NaN to null. After parsing it couldn't be told from the text `NaN`."""
     return f"IF(contains({text}, 'NaN'), regexp_replace({text}, r'{_BARE_NAN}', '$1null'), {text})"
+
+
+def exact_numbers(text: str, fields: Iterable[str]) -> str:
+    """Put quotes around the fields' numbers that have more digits than a double, through which `from_json` passes them."""
+    long_number = rf'("(?:{"|".join(fields)})"\s*+:\s*+)(-?+[\d.]{{16,}}+(?:[eE][+-]?\d++)?)'
+    return f"regexp_replace({text}, r'{long_number}', '$1\"$2\"')"
+
+
+def json_value(text: str) -> str:
+    """A value that was read as text, written again: a number bare and with all its digits, other text in quotes."""
+    quoted = f"regexp_extract(to_json(array({text})), r'(?s).(.*).')"
+    return f"IF({text} RLIKE r'{_JSON_NUMBER}', {text}, {quoted})"

@@ -3,8 +3,6 @@
 # Spark's own cast also takes `5D`, `0x1p3`, `inf` and `NaN`, none of which is a price.
 _DECIMAL_NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
-_WIDE_DECIMAL = "DECIMAL(38,18)"
-
 
 def parse_number(text: str) -> str:
     """A decimal number with optional sign, exponent and padding, as a double; anything else is null."""
@@ -16,12 +14,24 @@ def is_finite(number: str) -> str:
 
 
 def truncate_to_bigint(text: str, number: str) -> str:
-    """The whole part of a parsed number, null if it overflows. Beyond a double's precision its text decides."""
-    return (
-        f"CASE WHEN abs({number}) < 1e12 THEN CAST({number} AS BIGINT) "
-        f"WHEN abs({number}) < 1e19 THEN try_cast(try_cast({text} AS {_WIDE_DECIMAL}) AS BIGINT) END"
-    )
+    """The whole part of a parsed number, null if it overflows. It is cut from the text, so no digit is rounded."""
+    whole = f"concat(IF({number} < 0, '-0', '0'), rpad({_digits(text)}, {_point(text)}, '0'))"
+    return f"""try_cast(CASE
+        WHEN abs({number}) < 0.5 THEN '0'
+        WHEN abs({number}) < 1e19 THEN IF({text} RLIKE '[.eE]', {whole}, {text}) END AS BIGINT)"""
 
 
 def is_whole(text: str, number: str) -> str:
-    return f"({number} = rint({number}) AND (abs({number}) < 1e12 OR try_cast({text} AS {_WIDE_DECIMAL}) % 1 = 0))"
+    """Whether a parsed number's text has only zeros after its decimal point."""
+    fraction = f"substr({_digits(text)}, 1 + IF(abs({number}) BETWEEN 0.5 AND 1e19, {_point(text)}, 0))"
+    return f"({number} IS NOT NULL AND (NOT {text} RLIKE '[.eE]' OR {fraction} RLIKE r'^0*\\z'))"
+
+
+def _digits(text: str) -> str:
+    return rf"regexp_replace({text}, r'[eE].*|\D', '')"
+
+
+def _point(text: str) -> str:
+    """How many of the digits stand before the decimal point once the exponent has moved it."""
+    exponent = rf"coalesce(try_cast(nullif(regexp_extract({text}, r'[eE]([+-]?\d+)'), '') AS INT), 0)"
+    return rf"length(regexp_extract({text}, r'^[\s+-]*(\d*)')) + {exponent}"

@@ -20,9 +20,15 @@ def parse_time(text: str, separators: str = " ") -> str:
 
 
 def parse_offset_time(text: str) -> str:
-    """An ISO time with an offset, as UTC; anything else is null."""
-    form = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
-    return as_utc(f"try_cast(IF({text} RLIKE r'{form}', {text}, NULL) AS TIMESTAMP_LTZ)")
+    """An ISO time with an offset, with or without seconds, as UTC; anything else is null."""
+    form = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+    with_seconds = f"regexp_replace({text}, '^(.{{16}})(?!:)', '$1:00')"
+    return as_utc(f"try_cast(IF({text} RLIKE r'{form}', {with_seconds}, NULL) AS TIMESTAMP_LTZ)")
+
+
+def parse_clock_time(text: str) -> str:
+    """A real `yyyy-MM-ddTHH:mm:ss`. A `Z` or an offset may follow and is dropped, not applied; anything else is null."""
+    return parse_time(rf"regexp_extract({text}, r'^(.{{19}})(?:Z|[+-]\d\d:\d\d)?\z')", separators="T")
 
 
 def as_utc(instant: str) -> str:
@@ -53,3 +59,9 @@ def key_stamp(time: str, micros: bool = False) -> str:
     """For object keys, in the form 20260131T235959Z, or 20260131T235959000123Z with microseconds."""
     fraction = f"rpad(split_part(CAST({time} AS STRING), '.', 2), 6, '0')" if micros else "''"
     return f"concat(translate({second_text(time)}, ' -:', 'T'), {fraction}, 'Z')"
+
+
+def parse_key_stamp(text: str) -> str:
+    """The time of a stamp with microseconds, given without its `Z`."""
+    spelled = f"regexp_replace(nullif({text}, ''), '(....)(..)(..)T(..)(..)(..)', '$1-$2-$3 $4:$5:$6.')"
+    return f"try_cast({spelled} AS TIMESTAMP_NTZ)"
