@@ -86,7 +86,7 @@ def _sums(inputs: tuple[str, ...], weights: list[list[float]], biases: list[floa
 
 
 def with_score(features: DataFrame, model: Model, scored_at: datetime | None = None) -> DataFrame:
-    """Add or replace the columns of the anomaly block. All are null where a feature is."""
+    """Add or replace the columns of the anomaly block. All are null where a feature is. NaN is never flagged."""
     block = {
         "threshold": double(model.threshold),
         "scored_at": timestamp(scored_at or utc_now()),
@@ -94,7 +94,7 @@ def with_score(features: DataFrame, model: Model, scored_at: datetime | None = N
     }
     return derive(
         with_reconstruction(features, model).drop(*STANDARDIZED, *RECONSTRUCTED),
-        is_anomaly=f"score > {double(model.threshold)}",
+        is_anomaly=f"score > {double(model.threshold)} AND score != double('nan')",
         **{name: f"IF(score IS NULL, NULL, {value})" for name, value in block.items()},
     )
 
