@@ -67,7 +67,7 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: str, lead_in: i
     block_rows = max(setting(rows.sparkSession, BLOCK_ROWS), total // MAX_CUTS + 1, lead_in)
     tasks = _task_count(total, rows.sparkSession.sparkContext.defaultParallelism)
     if longest <= block_rows:
-        return Blocks(derive(rows, **{BLOCK: "0", LAST_BLOCK: "0", OWN: "true"}), keys, any_cut=False, tasks=tasks)
+        return whole_groups(rows, keys, tasks)
 
     stride = max(1, block_rows // max(_SAMPLES_PER_BLOCK, _BLOCK_TO_LEAD_IN * lead_in))
     samples_per_block = -(-block_rows // stride)
@@ -85,6 +85,11 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: str, lead_in: i
     return Blocks(derive(copied, **{OWN: f"{BLOCK} = _home"}).drop("_home"), keys, any_cut=True, tasks=tasks)
 
 
+def whole_groups(rows: DataFrame, keys: Sequence[str], tasks: int) -> Blocks:
+    """Each group as one block, for rows that are known to have no long group."""
+    return Blocks(derive(rows, **{BLOCK: "0", LAST_BLOCK: "0", OWN: "true"}), tuple(keys), any_cut=False, tasks=tasks)
+
+
 def _task_count(rows: int, cores: int) -> int:
     """Enough tasks to use all cores and to sort in memory. Windows cost by the row, while Spark would go by bytes.
 

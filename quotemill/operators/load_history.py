@@ -1,11 +1,11 @@
 """The documents that a sequence of insert-only refreshes leaves, computed in one pass instead of one per load.
 
 A document is frozen at the first load after which it can be computed. For most rows that is their own load, with the
-window they have for good. Only rows behind a late quote need their series as it stood at some load. Those stretches
-are laid out as blocks of their own, and the ordinary indicator windows run over all blocks alike.
+window they have for good, and the ordinary indicator windows settle them. Only a row behind a late quote *waits*: it
+needs its series as it stood at some load. The rows that can ever be in such a window are picked out by windows and
+joins, and Python lays out just those as stretches, over which the indicator windows run again.
 """
 
-import heapq
 import sys
 from collections import defaultdict
 
@@ -15,15 +15,25 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.folders import materialize
 from quotemill.functions.columns import derive
-from quotemill.operators.blocks import BLOCK, LAST_BLOCK, OWN, Blocks
-from quotemill.operators.indicators import STANDARD, complete_documents, indicators_in_blocks, own_rows, series_blocks
+from quotemill.operators.blocks import BLOCK, LAST_BLOCK, OWN, Blocks, cut_into_blocks
+from quotemill.operators.indicators import (
+    STANDARD,
+    complete_documents,
+    indicators_in_blocks,
+    own_rows,
+    series_blocks,
+    trailing,
+)
+from quotemill.operators.ranking import first_per_key, top_per_key
 from quotemill.schemas import KEY, OHLCV, SERIES
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _WARM_UP = STANDARD.warm_up
 _NEVER = np.iinfo(np.int64).max
+_QUOTE = (*KEY, *OHLCV, "loaded_at")
 
 
 def first_computable_documents(quotes: DataFrame) -> DataFrame:
@@ -31,113 +41,115 @@ def first_computable_documents(quotes: DataFrame) -> DataFrame:
 
     `quotes` is read several times, so it should come from a stored table.
     """
-    blocks = series_blocks(quotes.selectExpr(*KEY, *OHLCV, "loaded_at"), lead_in=0)
-    rows = blocks.rows.drop(LAST_BLOCK)
-    if blocks.any_cut:
-        rows = rows.unionByName(_lead_ins(blocks))
-    schema = derive(rows, _stretch="0L", computed_at="loaded_at").schema.toNullable()
-    stretches = blocks.shuffled(rows).groupBy(*blocks.partition).applyInArrow(_lay_out_stretches, schema)
-    laid_out = derive(stretches, **{BLOCK: f"shiftleft(CAST({BLOCK} AS BIGINT), 32) + _stretch"})
-    return complete_documents(own_rows(indicators_in_blocks(laid_out)), "computed_at")
+    blocks = series_blocks(quotes.selectExpr(*_QUOTE), _WARM_UP)
+    is_late = f"{trailing('max(loaded_at)', _WARM_UP + 1)} > loaded_at"
+    rows = derive(blocks.shuffled(), _waits=f"{is_late} AND {trailing('count(*)', _WARM_UP + 1)} > {_WARM_UP}")
+    in_order = derive(own_rows(indicators_in_blocks(rows)).where("NOT _waits"), computed_at="loaded_at")
+
+    cells = waiting_cells(rows, blocks)
+    schema = derive(cells.rows, computed_at="loaded_at").schema.toNullable()
+    stretches = cells.shuffled().groupBy(*cells.partition).applyInArrow(_lay_out_stretches, schema)
+    tried = own_rows(indicators_in_blocks(derive(stretches, **{BLOCK: "struct(_target, computed_at)"})))
+    waited = first_per_key(complete_documents(tried, "computed_at"), KEY, "computed_at")
+    return complete_documents(in_order, "computed_at").unionByName(waited)
 
 
-def _lead_ins(blocks: Blocks) -> DataFrame:
-    """For each later block of a cut series, the earlier rows that can be in a window of its rows at any load.
+def waiting_cells(rows: DataFrame, blocks: Blocks) -> Blocks:
+    """The waiting rows of each `_target` block with all rows that they can see, in cells of about a block's size.
 
-    Every block first reduces itself to what later blocks can see of it; only those rows meet per series.
+    A row that was loaded far too early can see a whole series pass by. So a target's rows are cut again, by load, and
+    each cell also gets what is still in sight from earlier ones.
     """
-    cut = blocks.rows.where(f"{LAST_BLOCK} > 0")
-    firsts = cut.groupBy(*blocks.partition).agg(F.min("loaded_at").alias("first_load"))
-    backwards = f"PARTITION BY ticker, source ORDER BY {BLOCK} DESC"
-    horizons = firsts.selectExpr(
-        *blocks.partition,
-        f"lag(first_load) OVER ({backwards}) AS next_load",
-        f"min(first_load) OVER ({backwards} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS later_load",
+    before = f"PARTITION BY {', '.join(blocks.partition)} ORDER BY quote_date DESC ROWS"
+    next_rows = f"OVER ({before} BETWEEN {_WARM_UP} PRECEDING AND 1 PRECEDING)"
+    rows = derive(
+        rows.where(OWN),
+        _hidden_at=f"IF(count(*) {next_rows} = {_WARM_UP}, max(loaded_at) {next_rows}, NULL)",
+        _leads_in=f"max(_waits) OVER ({before} {_WARM_UP} PRECEDING)",
+        _since=f"min(IF(_waits, loaded_at, NULL)) OVER ({before} UNBOUNDED PRECEDING)",
     )
-    leading = cut.where(f"{BLOCK} < {LAST_BLOCK}").join(F.broadcast(horizons), list(blocks.partition))
-    schema = leading.schema.toNullable()
-    tails = blocks.shuffled(leading).groupBy(*blocks.partition).applyInArrow(_block_tail, schema)
-    handed_on = tails.groupBy(*SERIES).applyInArrow(_hand_on, schema)
-    return derive(handed_on, **{OWN: "false"}).drop(LAST_BLOCK, "next_load", "later_load")
-
+    in_sight = rows.where("_leads_in OR (_since < _hidden_at AND loaded_at < _hidden_at)")
+    in_sight = in_sight.selectExpr(*_QUOTE, f"{BLOCK} AS _target", "_waits", "true AS _is_near")
+    if blocks.any_cut:
+        in_sight = in_sight.unionByName(_seen_from_later_blocks(rows.where(f"{LAST_BLOCK} > 0")))
 
-def _micros(rows: pa.Table, column: str) -> np.ndarray:
-    return rows[column].cast(pa.int64()).to_numpy()
+    cells = cut_into_blocks(materialize(in_sight), (*SERIES, "_target"), "loaded_at")
+    if not cells.any_cut:
+        return cells
+    earlier = cells.rows.where(f"{BLOCK} < {LAST_BLOCK}")
+    lasting = earlier.where("_is_near").unionByName(_latest(earlier.where("NOT _is_near"), cells.partition))
+    carried = derive(derive(lasting, **{BLOCK: f"explode(sequence({BLOCK} + 1, {LAST_BLOCK}))"}), **{OWN: "false"})
+    return Blocks(cells.rows.unionByName(carried), cells.keys, any_cut=True, tasks=cells.tasks)
 
 
-def _visible(rows: pa.Table, since: int) -> pa.Table:
-    """Of rows in date order, those that are among the last loaded ones at `since` or at any later load."""
-    loads = np.maximum(_micros(rows, "loaded_at"), since)
-    earliest_behind, kept = [-_NEVER] * _WARM_UP, []
-    for row in range(len(loads) - 1, -1, -1):
-        if loads[row] < -earliest_behind[0]:
-            heapq.heapreplace(earliest_behind, -loads[row])
-            kept.append(row)
-            if -earliest_behind[0] == since:
-                break
-    return rows.take(kept[::-1])
+def _seen_from_later_blocks(rows: DataFrame) -> DataFrame:
+    """Copies of rows for the later blocks whose waiting rows can see them. Only one summary per block meets per series."""
+    summaries = rows.groupBy(*SERIES, BLOCK).agg(F.min("_since").alias("opens"), F.min("_hidden_at").alias("closes"))
+    schema = derive(summaries, _target=BLOCK).schema.toNullable()
+    sights = materialize(summaries.groupBy(*SERIES).applyInArrow(_lines_of_sight, schema))
+    copies = derive(rows.join(sights, [*SERIES, BLOCK]), loaded_at="greatest(loaded_at, opens)")
+    seen = copies.where("coalesce(loaded_at < least(_hidden_at, closes), true)")
+    seen = seen.selectExpr(*_QUOTE, "_target", "false AS _waits", "false AS _is_near")
+    return _latest(seen, (*SERIES, "_target", "loaded_at"))
 
 
-def _block_tail(block: pa.Table) -> pa.Table:
-    return _visible(block.sort_by("quote_date"), _micros(block, "later_load")[0])
+def _latest(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return top_per_key(rows, keys, "quote_date DESC", _WARM_UP).drop("place")
 
 
-def _hand_on(tails: pa.Table) -> pa.Table:
-    """Walk through a series' block tails, giving each following block the rows that it can see."""
-    tails = tails.sort_by("quote_date")
-    numbers, starts, sizes = np.unique(tails[BLOCK].to_numpy(), return_index=True, return_counts=True)
-    held, lead_ins = tails.slice(0, 0), []
-    for number, start, size in zip(numbers, starts, sizes, strict=True):
-        tail = tails.slice(start, size)
-        held = _visible(pa.concat_tables([held, tail]), _micros(tail, "later_load")[0])
-        seen = _visible(held, _micros(tail, "next_load")[0])
-        following = pa.array(np.full(len(seen), number + 1, np.int32))
-        lead_ins.append(seen.set_column(seen.column_names.index(BLOCK), BLOCK, following))
-    return pa.concat_tables(lead_ins)
+def _micros(rows: pa.Table, column: str) -> np.ndarray:
+    return rows[column].cast(pa.int64()).fill_null(_NEVER).to_numpy()
 
 
-def _lay_out_stretches(block: pa.Table) -> pa.Table:
-    """Stretch 0 is the whole block and owns the rows whose final window was loaded no later than they were.
+def _lines_of_sight(summaries: pa.Table) -> pa.Table:
+    """A block is in sight of a target from when that `opens` until a block between them `closes` with a full window."""
+    summaries = summaries.sort_by(BLOCK)
+    opens, closes, lines = _micros(summaries, "opens"), _micros(summaries, "closes"), []
+    for target in range(len(summaries)):
+        source, until = target - 1, _NEVER
+        while source >= 0 and opens[target] < until:
+            lines.append((source, target, until))
+            source, until = source - 1, min(until, closes[source])
+    sources, targets, ends = np.array(lines, np.int64).reshape(-1, 3).T
+    sights = summaries.select([*SERIES, BLOCK]).take(sources).append_column("opens", summaries["opens"].take(targets))
+    sights = sights.append_column("closes", pa.array(ends, pa.timestamp("us"), mask=ends == _NEVER))
+    return sights.append_column("_target", summaries[BLOCK].take(targets))
 
-    Each further stretch holds, as of one load, the windows of the other rows that become computable then.
-    """
-    block = block.sort_by("quote_date")
-    loads = _micros(block, "loaded_at")
-    candidates = np.flatnonzero(block[OWN].to_numpy() & (np.arange(len(block)) >= _WARM_UP))
-    behind_late_quote = np.zeros(len(candidates), bool)
-    for back in range(1, _WARM_UP + 1):
-        behind_late_quote |= loads[candidates - back] > loads[candidates]
-
-    everything = np.arange(len(block))
-    stretches = [(everything, np.isin(everything, candidates[~behind_late_quote]), loads)]
-    stretches += _early_stretches(block, loads, candidates[behind_late_quote])
-    rows, owned, times = (np.concatenate(column) for column in zip(*stretches, strict=True))
-    numbers = np.repeat(np.arange(len(stretches)), [len(members) for members, _, _ in stretches])
-    laid_out = block.take(rows).set_column(block.column_names.index(OWN), OWN, pa.array(owned))
-    laid_out = laid_out.append_column("_stretch", pa.array(numbers, pa.int64()))
-    return laid_out.append_column("computed_at", pa.array(times, pa.timestamp("us")))
 
+def _lay_out_stretches(cell: pa.Table) -> pa.Table:
+    """For each load, a stretch with the windows of the waiting rows that become computable then, which it owns.
 
-def _early_stretches(block: pa.Table, loads: np.ndarray, waiting: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """Try each waiting row at its own load, and again at every load that changes its window, until it is computable."""
-    zero_closes = block["close"].cast(pa.float64()).to_numpy() == 0
-    volumes = block["volume"].to_numpy().astype(np.float64)
-    due = defaultdict(list)
-    for row in waiting:
+    A row is tried at its own load, and again at every load that changes its window.
+    """
+    cell = cell.sort_by("quote_date")
+    loads = _micros(cell, "loaded_at")
+    loads = np.maximum(loads, loads.min(where=cell[OWN].to_numpy(), initial=_NEVER))
+    zero_closes, volumes = cell["close"].cast(pa.float64()).to_numpy() == 0, cell["volume"].to_numpy().astype(np.float64)
+    due, stretches = defaultdict(list), [np.empty((3, 0), np.int64)]
+    for row in np.flatnonzero(cell["_waits"].to_numpy() & ~zero_closes):
         due[loads[row]].append(row)
-    stretches = []
-    for load in np.unique(loads):
+    for load in np.unique(loads[loads < _NEVER]):
         if load not in due:
             continue
-        rows = np.array(due.pop(load))
-        present = np.flatnonzero(loads <= load)
-        places = np.searchsorted(present, rows)
-        windows = present[np.maximum(places[:, None] + np.arange(-_WARM_UP, 1), 0)]
-        is_full = places >= _WARM_UP
+        rows = np.sort(due.pop(load))
+        windows = _windows_at(loads, load, rows)
+        is_full = windows[:, 0] >= 0
         computable = is_full & ~zero_closes[windows].any(axis=1) & (volumes[windows[:, 1:]].sum(axis=1) != 0)
         members = np.unique(windows[computable])
-        stretches.append((members, np.isin(members, rows[computable]), np.full(len(members), load)))
-        for start, row in zip(np.where(is_full, windows[:, 0], 0)[~computable], rows[~computable], strict=True):
+        stretches.append(np.stack([members, np.isin(members, rows[computable]), np.full(len(members), load)]))
+        for start, row in zip(windows[~computable, 0].clip(0), rows[~computable], strict=True):
             between = loads[start:row]
             due[between.min(where=between > load, initial=_NEVER)].append(row)
-    return stretches
+    members, owned, times = np.concatenate(stretches, axis=1)
+    laid_out = cell.take(members).set_column(cell.column_names.index(OWN), OWN, pa.array(owned > 0))
+    return laid_out.append_column("computed_at", pa.array(times, pa.timestamp("us")))
+
+
+def _windows_at(loads: np.ndarray, load: int, rows: np.ndarray) -> np.ndarray:
+    """The window of each of some sorted rows at a load, filled up with -1. It looks back only as far as it must."""
+    reach = 2 * _WARM_UP
+    while reach < rows[0] and np.count_nonzero(loads[rows[0] - reach : rows[0]] <= load) < _WARM_UP:
+        reach *= 4
+    start = max(0, rows[0] - reach)
+    present = np.append(np.full(_WARM_UP, -1), start + np.flatnonzero(loads[start : rows[-1] + 1] <= load))
+    return present[np.searchsorted(present, rows)[:, None] + np.arange(-_WARM_UP, 1)]

@@ -47,3 +47,20 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], up_t
     window = f"OVER (PARTITION BY {', '.join(blocks.partition)} ORDER BY {', '.join(order)})"
     numbered = blocks.shuffled(placed).selectExpr(*rows.columns, f"_offset + row_number() {window} AS row_no")
     return numbered.where(f"row_no <= {up_to}") if up_to else numbered
+
+
+def with_running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: str) -> DataFrame:
+    """Add `name`: the greatest `value` in a row's group up to that row, by the ascending expressions `order`.
+
+    Over a union of two kinds of rows this is an as-of join. Long groups run block by block, each from the greatest
+    value of the blocks before it. `rows` is read several times, so it should come from stored tables.
+    """
+    blocks = cut_into_blocks(rows, keys, struct(*order))
+    window = f"OVER (PARTITION BY {', '.join(blocks.partition)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
+    running = derive(blocks.shuffled(), **{name: f"max({value}) {window}"})
+    if blocks.any_cut:
+        peaks = blocks.rows.where(f"{LAST_BLOCK} > 0").groupBy(*blocks.partition).agg(F.expr(f"max({value}) AS _peak"))
+        carried = peaks.selectExpr(*blocks.partition, f"{blocks.over_earlier_blocks('max(_peak)')} AS _carried")
+        running = running.join(F.broadcast(carried), list(blocks.partition), "left")
+        running = derive(running, **{name: f"greatest({name}, _carried)"})
+    return running.select(*rows.columns, name)

@@ -4,10 +4,12 @@ import random
 
 import pytest
 
+from quotemill.operators import load_history
 from quotemill.operators.load_history import first_computable_documents
 from quotemill.schemas import STAGED_QUOTES
+from quotemill.session import BLOCK_ROWS
 from tests import brute_force as plain
-from tests.support import assert_same, day, frame_of, series, staged
+from tests.support import assert_same, day, frame_of, series, settings, staged
 
 
 def test_a_late_quote_completes_a_history_but_changes_no_document(spark):
@@ -35,3 +37,25 @@ def test_random_load_orders_with_zero_closes_and_halts(spark):
             quotes.append(staged(f"T{number}", day(n), close, volume, loaded_at=load))
     documents = first_computable_documents(frame_of(spark, quotes, STAGED_QUOTES))
     assert_same(documents, plain.refreshed_after_each_load(quotes))
+
+
+@pytest.mark.parametrize("has_outrider", [False, True])
+def test_python_sees_no_row_that_is_in_order_and_never_a_whole_series(spark, monkeypatch, has_outrider):
+    quotes = [{**quote, "loaded_at": day(n // 10)} for n, quote in enumerate(series("A", 6000))]
+    if has_outrider:
+        quotes[-1]["loaded_at"] = day(0)
+    cell_sizes, find_cells = [], load_history.waiting_cells
+
+    def measured(*given):
+        cells = find_cells(*given)
+        cell_sizes.extend(row["count"] for row in cells.rows.groupBy(*cells.partition).count().collect())
+        return cells
+
+    monkeypatch.setattr(load_history, "waiting_cells", measured)
+    with settings(spark, {BLOCK_ROWS: 400}):
+        documents = first_computable_documents(frame_of(spark, quotes, STAGED_QUOTES))
+    expected = plain.documents(quotes)
+    if has_outrider:
+        expected[-1] = plain.document(quotes[:20] + quotes[-1:]) | {"loaded_at": day(1)}
+    assert_same(documents.withColumnRenamed("computed_at", "loaded_at"), expected)
+    assert bool(cell_sizes) == has_outrider and max(cell_sizes, default=0) < 4 * 400
