@@ -37,8 +37,19 @@ class Folder:
     def is_folder(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._location).isDirectory()
 
-    def names(self) -> list[str]:
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._location)] if self.exists() else []
+    def names(self, name: str = ".") -> list[str]:
+        entries = self._files.listStatus(self._child(name)) if self.exists(name) else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def file_names(self) -> Iterator[str]:
+        """The files directly in the folder, as the file system pages through them."""
+        entries = self._files.listStatusIterator(self._location)
+        while entries.hasNext():
+            if (entry := entries.next()).isFile():
+                yield entry.getPath().getName()
+
+    def size_bytes(self, name: str = ".") -> int:
+        return self._files.getContentSummary(self._child(name)).getLength()
 
     def create(self) -> None:
         self._files.mkdirs(self._location)
@@ -109,18 +120,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path that lasts for the current scratch scope, or else until the application ends."""
+    return f"{_scratch_folder.get() or session_folder(spark)}/{uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows that are needed more than once into a scratch table, which outlives the loss of any executor."""
     spark = rows.sparkSession
-    path = f"{_scratch_folder.get() or session_folder(spark)}/{uuid4().hex}"
+    path = scratch_path(spark)
     write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a new folder. Computed doubles hardly repeat, and trying a dictionary on them nearly doubles the cost."""
     plain = {f"parquet.enable.dictionary#{column}": False for column in _double_columns(rows.schema)}
-    rows.write.options(**plain).parquet(path)
+    rows.write.options(**plain).parquet(path, partitionBy=list(partition_by) or None)
 
 
 def _double_columns(schema: StructType) -> Iterator[str]:

@@ -2,7 +2,9 @@
 
 from pyspark.sql import SparkSession
 
-from quotemill.schemas import CURATED, HOT_JOURNAL, KEY, RECEIPTS, SERIES, STAGING
+from quotemill import schemas
+from quotemill.folders import Folder
+from quotemill.schemas import KEY, SERIES
 from quotemill.sources.keyed_table import KeyedTable
 from quotemill.sources.model_store import ModelStore
 from quotemill.sources.raw_zone import RawZone
@@ -11,23 +13,33 @@ from quotemill.sources.raw_zone import RawZone
 class Lake:
     """Zones come into being with their first write, and read as empty before it.
 
-    `hot_journal` holds every accepted posted quote with its score, written before it reaches Curated, and
-    `receipts` the answer to each accepted batch.
+    `hot_journal` holds every accepted posted quote with its score, written before it reaches Curated, `receipts` the
+    answer to each accepted batch, and `histories` each ticker's latest points. `loaded_objects` lists the payloads that
+    refreshes have read, and `skipped_objects` every object or batch that was unreadable or refused, and why.
     """
 
     def __init__(self, spark: SparkSession, root: str, model_path: str | None = None):
         series_order = (*SERIES, "quote_date")
         self.spark, self.root = spark, root
         self.raw = RawZone(spark, f"{root}/raw")
-        self.staging = KeyedTable(spark, f"{root}/staging/quotes", STAGING, KEY, series_order)
-        self.curated = KeyedTable(spark, f"{root}/curated/documents", CURATED, KEY, series_order)
-        self.hot_journal = KeyedTable(spark, f"{root}/curated/hot_journal", HOT_JOURNAL, ("object_key", "pos"))
-        self.receipts = KeyedTable(spark, f"{root}/curated/receipts", RECEIPTS, ("object_key",))
+        self.staging = KeyedTable(spark, f"{root}/staging/quotes", schemas.STAGING, KEY, series_order)
+        self.curated = KeyedTable(spark, f"{root}/curated/documents", schemas.CURATED, KEY, series_order)
+        self.hot_journal = self.side_table("hot_journal", schemas.HOT_JOURNAL, ("object_key", "pos"), ("received_at",))
+        self.receipts = self.side_table("receipts", schemas.RECEIPTS, ("object_key",))
+        self.histories = self.side_table("histories", schemas.HISTORIES, ("ticker",))
+        self.loaded_objects = self.side_table("loaded_objects", schemas.LOADED_OBJECTS, ("object_key",))
+        self.skipped_objects = self.side_table("skipped_objects", schemas.SKIPPED_OBJECTS, ("object_key",))
         self.models = ModelStore(spark, model_path or f"{root}/models")
 
-    def side_table(self, name: str, schema: str, key: tuple[str, ...]) -> KeyedTable:
-        """A table that one job keeps beside the zones, such as the quarantine or a stream's counters."""
-        return KeyedTable(self.spark, f"{self.root}/tables/{name}", schema, key)
+    def side_table(self, name: str, schema: str, key: tuple[str, ...], order: tuple[str, ...] = ()) -> KeyedTable:
+        """A table that a job keeps beside the zones, such as the quarantine or a stream's counters."""
+        return KeyedTable(self.spark, f"{self.root}/tables/{name}", schema, key, order)
+
+    def tables(self) -> list[KeyedTable]:
+        """The tables of the zones and the models, and every side table that has been written to."""
+        names = sorted(Folder(self.spark, self.root).names("tables"))
+        side_tables = (KeyedTable.reopen(self.spark, f"{self.root}/tables/{name}") for name in names)
+        return [self.raw.packs, self.staging, self.curated, self.models.table, *filter(None, side_tables)]
 
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.root}/streams/{name}"

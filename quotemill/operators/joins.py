@@ -1,12 +1,14 @@
 """Joins between a large table and a side that is usually, but not always, small."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.folders import materialize
-from quotemill.functions.columns import derive, string
+from quotemill.functions.columns import derive, is_one_of
+from quotemill.functions.times import timestamp
 from quotemill.operators.ranking import top_per_key
 from quotemill.session import BLOCK_ROWS, BROADCAST_ROWS, setting
 
@@ -15,6 +17,34 @@ _SALTED_KEYS = 10_000
 _MOST_SALTS = 10_000
 
 _MOST_LISTED_VALUES = 500
+_SMALL_BATCH_ROWS = 2_000
+
+
+@dataclass(frozen=True)
+class Footprint:
+    """What a batch of quotes touches, if it is small: its tickers, and a condition that holds for its dates."""
+
+    tickers: frozenset[str] | None = None
+    dates: str = "true"
+
+    @property
+    def is_small(self) -> bool:
+        return self.tickers is not None
+
+    def fit(self, rows: DataFrame) -> DataFrame:
+        """Rows in proportion to the batch. Few go to one task, where the steps that follow need no shuffle."""
+        return rows.coalesce(1) if self.is_small else rows
+
+
+def footprint(quotes: DataFrame) -> Footprint:
+    """Look at a stored batch, but no further than it takes to see that it is not small."""
+    limit = min(_SMALL_BATCH_ROWS, setting(quotes.sparkSession, BLOCK_ROWS))
+    seen = quotes.select("ticker", "quote_date").coalesce(1).take(limit + 1)
+    if len(seen) > limit:
+        return Footprint()
+    dates = sorted(row.quote_date for row in seen)
+    within = f"quote_date BETWEEN {timestamp(dates[0])} AND {timestamp(dates[-1])}" if dates else "false"
+    return Footprint(frozenset(row.ticker for row in seen), within)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
@@ -80,5 +110,4 @@ def _size_up(side: DataFrame, column: str) -> tuple[bool, str]:
     groups = side.groupBy(column).count().take(_MOST_LISTED_VALUES + 1)
     if len(groups) > _MOST_LISTED_VALUES or not all(isinstance(value, str) for value, _ in groups):
         return side.count() <= limit, "true"
-    listed = ", ".join(string(value) for value, _ in groups)
-    return sum(count for _, count in groups) <= limit, f"{column} IN ({listed})" if groups else "false"
+    return sum(count for _, count in groups) <= limit, is_one_of(column, (value for value, _ in groups))

@@ -12,20 +12,25 @@ from quotemill.folders import materialize
 from quotemill.functions.columns import derive
 from quotemill.functions.times import epoch_micros, iso_text
 from quotemill.operators.anomaly_reports import WORST_FIRST
-from quotemill.operators.joins import among, join_lookup
+from quotemill.operators.documents import nest
+from quotemill.operators.joins import join_lookup
 from quotemill.operators.ranking import number_rows, top_per_key
 from quotemill.schemas import API, DATASET, INDICATORS, KEY, OHLCV, PRICES
+from quotemill.session import BLOCK_ROWS, setting
 
 DEFAULT_LIMIT = 50
 MAX_LIMITS = {"raw": 500, "staging": 1000, "curated": 500}
+CURATED_FILTERS = ["for_ticker", "for_anomalies"]
+CURATED_ORDER = f"badness, recency DESC, {', '.join(WORST_FIRST[1:])}"
 
+_NEWEST_FIRST = (f"-{epoch_micros('quote_date')}", "ticker", "source")
 _KEY_SHOWN = ("ticker", f"{iso_text('quote_date')} AS quote_date", "source")
 _OBJECT_SHOWN = ("object_key", "size_bytes", "modified_at")
 _QUOTE_SHOWN = (*_KEY_SHOWN, *(f"double({name}) AS {name}" for name in PRICES), "volume")
 _DOCUMENT_SHOWN = (*_KEY_SHOWN, *OHLCV, *INDICATORS, "score", "is_anomaly")
 
 # In a filter, empty text stands for "any". A row falls under that and under its own value.
-_TICKER_FILTER = "coalesce(upper(ticker), '') AS for_ticker"
+_TICKER_FILTER = "coalesce(upper(ticker), '')"
 
 
 def raw_page(listing: DataFrame, prefix: str | None = None, limit: int = DEFAULT_LIMIT) -> DataFrame:
@@ -38,11 +43,14 @@ def raw_page(listing: DataFrame, prefix: str | None = None, limit: int = DEFAULT
 def staging_page(
     quotes: DataFrame, ticker: str | None = None, source: str | None = None, limit: int = DEFAULT_LIMIT, offset: int = 0
 ) -> DataFrame:
-    """Quotes of one ticker and source or of any, newest first."""
+    """Quotes of one ticker and source or of any, newest first. The rows before a deep page are never gathered."""
     _check_limit("staging", limit)
     if offset < 0 or source not in (None, DATASET, API):
         raise RequestError(f"The offset can't be negative, and the source is {DATASET} or {API}.")
     matches = _of_ticker(quotes, ticker).where(F.col("source") == source if source else F.lit(True))
+    if offset > MAX_LIMITS["staging"]:
+        numbered = number_rows(derive(matches, page="0"), ["page"], _NEWEST_FIRST, up_to=f"{offset + limit}L")
+        matches, offset = numbered.where(f"row_no > {offset}L"), 0
     page = matches.orderBy(F.desc("quote_date"), "ticker", "source").offset(offset).limit(limit)
     return page.selectExpr(*_QUOTE_SHOWN)
 
@@ -50,48 +58,47 @@ def staging_page(
 def curated_page(
     documents: DataFrame, ticker: str | None = None, anomalies_only: bool = False, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
-    """The newest flat documents, or the worst anomalies, of one ticker or of all."""
+    """Of flat documents, the newest or the worst anomalies of one ticker or of all, whole and nested."""
     _check_limit("curated", limit)
     matches = _of_ticker(documents, ticker)
     if anomalies_only:
         ordered = matches.where("is_anomaly").orderBy(*map(F.expr, WORST_FIRST))
     else:
         ordered = matches.orderBy(F.desc("quote_date"), "ticker", "source")
-    return ordered.limit(limit).selectExpr(*_DOCUMENT_SHOWN)
+    return derive(nest(ordered.limit(limit)), quote_date=iso_text("quote_date"))
 
 
 def raw_pages(requests: DataFrame, listing: DataFrame) -> DataFrame:
     """Answer all requests for `raw_page`. Keys are cut to the lengths asked for, which makes matching an equi-join."""
-    asked = _admitted(requests, "raw").selectExpr("read_id", "page_limit", "coalesce(prefix, '') AS prefix")
-    (lengths,) = asked.selectExpr("array_join(collect_set(length(prefix)), ', ')").first()
+    asked = derive(_admitted(requests, "raw"), prefix="coalesce(prefix, '')", page_offset="0L")
+    demand = _demand(asked, ["prefix"])
+    (lengths,) = demand.selectExpr("array_join(collect_set(length(prefix)), ', ')").first()
     fitting = f"filter(CAST(array({lengths}) AS ARRAY<INT>), n -> n <= length(object_key))"
     cut = listing.selectExpr(*_OBJECT_SHOWN, f"explode(transform({fitting}, n -> left(object_key, n))) AS prefix")
-    matches = among(cut, asked, ["prefix"], spread_by=["object_key"])
-    ranked = top_per_key(matches, ["prefix"], "object_key", MAX_LIMITS["raw"])
-    return _places(asked).join(ranked, ["prefix", "place"]).selectExpr("read_id", "place", *_OBJECT_SHOWN)
+    matches = join_lookup(cut, demand, ["prefix"], spread_by=["object_key"])
+    ranked = _first_rows(matches, ["prefix"], "object_key", "raw")
+    return _answers(asked, demand, ranked, ["prefix"]).selectExpr("read_id", "place", *_OBJECT_SHOWN)
 
 
 def staging_pages(requests: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Answer all requests for `staging_page`, at any offset."""
+    """Answer all requests for `staging_page`, at any offset. Only filters with a deep page are numbered in blocks."""
     filters = ["for_ticker", "for_source"]
-    asked = (
-        _admitted(requests, "staging")
-        .where(f"coalesce(page_offset, 0) >= 0 AND (source IS NULL OR source IN ('{DATASET}', '{API}'))")
-        .selectExpr(
-            "read_id",
-            "page_limit",
-            "CAST(coalesce(page_offset, 0) AS BIGINT) AS page_offset",
-            _TICKER_FILTER,
-            "coalesce(source, '') AS for_source",
-        )
+    is_valid = f"coalesce(page_offset, 0) >= 0 AND (source IS NULL OR source IN ('{DATASET}', '{API}'))"
+    asked = derive(
+        _admitted(requests, "staging").where(is_valid),
+        page_offset="coalesce(page_offset, 0L)",
+        for_ticker=_TICKER_FILTER,
+        for_source="coalesce(source, '')",
     )
-    depths = asked.groupBy(*filters).agg(F.expr("max(page_offset + page_limit) AS depth"))
-    horizons = materialize(_horizons(quotes, depths, filters))
-    filed = join_lookup(_filed_quotes(quotes.select(*KEY, *OHLCV)), horizons, filters, ["ticker", "quote_date"])
-    matches = materialize(filed.where("quote_date >= horizon"))
-    ranked = number_rows(matches, filters, (f"-{epoch_micros('quote_date')}", "ticker", "source"), up_to="depth")
-    wanted = derive(_places(asked), row_no="page_offset + place")
-    return wanted.join(ranked, [*filters, "row_no"]).selectExpr("read_id", "place", *_QUOTE_SHOWN)
+    demand, filed = _demand(asked, filters), _filed_quotes(quotes.select(*KEY, *OHLCV))
+    shallow, deep = (demand.where(f"depth {sign} {MAX_LIMITS['staging']}") for sign in ("<=", ">"))
+    matches = join_lookup(filed, shallow, filters, ["ticker", "quote_date"])
+    ranked = _first_rows(matches, filters, "quote_date DESC, ticker, source", "staging")
+    if not deep.isEmpty():
+        reached = join_lookup(filed, materialize(_horizons(quotes, deep, filters)), filters, ["ticker", "quote_date"])
+        matches = materialize(reached.where("quote_date >= horizon").drop("horizon"))
+        ranked = ranked.unionByName(number_rows(matches, filters, _NEWEST_FIRST, up_to="depth"))
+    return _answers(asked, demand, ranked, filters).selectExpr("read_id", "place", *_QUOTE_SHOWN)
 
 
 def _filed_quotes(quotes: DataFrame) -> DataFrame:
@@ -105,23 +112,52 @@ def _horizons(quotes: DataFrame, depths: DataFrame, filters: list[str]) -> DataF
     months = counts.groupBy(*filters, "month").agg(F.expr("sum(count) AS count")).join(depths, filters)
     newer = f"sum(count) OVER (PARTITION BY {', '.join(filters)} ORDER BY month DESC) - count"
     reached = derive(months, newer=newer).where("newer < depth")
-    return reached.groupBy(*filters, "depth").agg(F.expr("min(month) AS horizon"))
+    return reached.groupBy(*filters, "depth", "copies").agg(F.expr("min(month) AS horizon"))
 
 
 def curated_pages(requests: DataFrame, documents: DataFrame) -> DataFrame:
-    """Answer all requests for `curated_page`."""
-    filters = ["for_ticker", "for_anomalies"]
-    asked = _admitted(requests, "curated").selectExpr(
-        "read_id", "page_limit", _TICKER_FILTER, "coalesce(anomalies_only, false) AS for_anomalies"
-    )
+    """Answer all requests for `curated_page`, with flat documents."""
+    asked = curated_requests(requests)
+    demand = _demand(asked, CURATED_FILTERS)
+    matches = join_lookup(filed_documents(documents), demand, CURATED_FILTERS, spread_by=["ticker", "quote_date"])
+    ranked = _first_rows(matches, CURATED_FILTERS, CURATED_ORDER, "curated")
+    return _answers(asked, demand, ranked, CURATED_FILTERS).selectExpr("read_id", "place", *_DOCUMENT_SHOWN)
+
+
+def curated_requests(requests: DataFrame) -> DataFrame:
+    """The admitted requests for documents, with their `CURATED_FILTERS`."""
+    admitted = _admitted(requests, "curated")
+    filtered = derive(admitted, for_ticker=_TICKER_FILTER, for_anomalies="coalesce(anomalies_only, false)")
+    return filtered.selectExpr("read_id", "received_at", "page_limit", "0L AS page_offset", *CURATED_FILTERS)
+
+
+def filed_documents(documents: DataFrame) -> DataFrame:
+    """Each flat document under all the `CURATED_FILTERS` that it matches, ready for `CURATED_ORDER`."""
     filed = derive(documents, for_ticker=_filters_of("ticker"))
     filed = derive(filed, for_anomalies="explode(IF(is_anomaly, array(false, true), array(false)))")
-    matches = among(filed, asked, filters, spread_by=["ticker", "quote_date"])
-    keyed = derive(
-        matches, badness=f"IF(for_anomalies, {WORST_FIRST[0]}, NULL)", recency="IF(for_anomalies, NULL, quote_date)"
+    return derive(
+        filed, badness=f"IF(for_anomalies, {WORST_FIRST[0]}, NULL)", recency="IF(for_anomalies, NULL, quote_date)"
     )
-    ranked = top_per_key(keyed, filters, f"badness, recency DESC, {', '.join(WORST_FIRST[1:])}", MAX_LIMITS["curated"])
-    return _places(asked).join(ranked, [*filters, "place"]).selectExpr("read_id", "place", *_DOCUMENT_SHOWN)
+
+
+def _demand(asked: DataFrame, filters: list[str]) -> DataFrame:
+    """Per filter, the `depth` of its deepest page, and in how many `copies` its rows meet its requests."""
+    copies = f"ceil(count(*) / {setting(asked.sparkSession, BLOCK_ROWS)}) AS copies"
+    return materialize(asked.groupBy(*filters).agg(F.expr("max(page_offset + page_limit) AS depth"), F.expr(copies)))
+
+
+def _first_rows(matches: DataFrame, filters: list[str], order: str, endpoint: str) -> DataFrame:
+    ranked = top_per_key(matches, filters, order, MAX_LIMITS[endpoint])
+    return derive(ranked, row_no="bigint(place)").drop("place").where("row_no <= depth")
+
+
+def _answers(asked: DataFrame, demand: DataFrame, ranked: DataFrame, filters: list[str]) -> DataFrame:
+    """Join each request to the rows at its places. Many equal requests are dealt over the copies of their rows."""
+    pages = join_lookup(asked.select("read_id", "page_limit", "page_offset", *filters), demand, filters, ["read_id"])
+    places = derive(pages, place="explode(sequence(1, page_limit))")
+    wanted = derive(places, row_no="page_offset + place", copy_no="pmod(xxhash64(read_id), copies)")
+    copied = derive(ranked, copy_no="explode(sequence(0, copies - 1))")
+    return wanted.drop("depth", "copies").join(copied, [*filters, "row_no", "copy_no"])
 
 
 def _check_limit(endpoint: str, limit: int) -> None:
@@ -140,7 +176,3 @@ def _admitted(requests: DataFrame, endpoint: str) -> DataFrame:
 
 def _filters_of(value: str) -> str:
     return f"explode(IF({value} = '', array(''), array('', {value})))"
-
-
-def _places(asked: DataFrame) -> DataFrame:
-    return derive(asked, place="explode(sequence(1, page_limit))")

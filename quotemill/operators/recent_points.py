@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.columns import derive, struct
-from quotemill.operators.blocks import BLOCK, LAST_BLOCK, Blocks, cut_into_blocks
+from quotemill.operators.blocks import BLOCK, LAST_BLOCK, Blocks, cut_into_blocks, whole_groups
 from quotemill.operators.ranking import first_per_key, top_per_key
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,7 +32,7 @@ def numbered_points(ticker_histories: DataFrame) -> DataFrame:
     return points.selectExpr("ticker", "place + 1 AS point_no", *(f"point.{name}" for name in POINT))
 
 
-def with_history_at_turn(lookups: DataFrame, points: DataFrame) -> DataFrame:
+def with_history_at_turn(lookups: DataFrame, points: DataFrame, is_small: bool = False) -> DataFrame:
     """Give each lookup its ticker's `history` as it stood at the lookup's turn.
 
     Both inputs have a column `turn`; no lookup may share its turn with a point, and a null turn comes first. At its
@@ -40,12 +40,13 @@ def with_history_at_turn(lookups: DataFrame, points: DataFrame) -> DataFrame:
 
     The history after a stretch of turns depends only on the one before it and on the stretch's own latest points. So a
     busy ticker's turns are cut into blocks that are replayed in parallel, each from the history that it opens with.
+    A caller that has counted only a few lookups says so with `is_small`, and one task replays them.
     """
     columns = [name for name in lookups.columns if name != "turn"]
     events = lookups.selectExpr("ticker", "turn", f"{struct(*columns)} AS lookup").unionByName(
         points.selectExpr("ticker", "turn", f"{struct(*POINT)} AS point"), allowMissingColumns=True
     )
-    blocks = cut_into_blocks(events, ["ticker"], "turn")
+    blocks = whole_groups(events, ["ticker"], tasks=1) if is_small else cut_into_blocks(events, ["ticker"], "turn")
     events = blocks.rows
     if blocks.any_cut:
         events = events.unionByName(_opening_points(blocks), allowMissingColumns=True)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from quotemill.errors import EmptyInputError
 from quotemill.folders import materialize, scratch_scope
 from quotemill.functions.columns import derive
-from quotemill.functions.tickers import only_tickers, parse_ticker_option
+from quotemill.functions.tickers import parse_ticker_option
 from quotemill.functions.times import timestamp, utc_now
 from quotemill.lake import Lake
 from quotemill.model import Model
@@ -24,6 +24,7 @@ from quotemill.operators.indicators import STANDARD, build_documents
 from quotemill.operators.joins import stored_matches
 from quotemill.operators.repair import touched_rows
 from quotemill.operators.scoring import score_documents
+from quotemill.plans.histories import follow_curated
 from quotemill.plans.reporting import describe
 from quotemill.schemas import KEY, SERIES
 from quotemill.session import side_by_side
@@ -34,6 +35,8 @@ log = logging.getLogger(__name__)
 BATCH_ORIGIN = "staging"
 EXTENDED_TO, REPAIRED_TO = "extended_to_staging_version", "repaired_to_staging_version"
 
+_DOCUMENT_TO_QUOTE_BYTES = 4
+
 
 @dataclass(frozen=True)
 class CuratedBuild:
@@ -48,7 +51,7 @@ class CuratedBuild:
 
 def build_curated(lake: Lake, tickers: str | None = None, model: Model | None = None) -> CuratedBuild:
     """Insert the absent documents of all tickers, or of a comma-separated list; scored if a model is given."""
-    series = only_tickers(lake.staging.read(), tickers).groupBy(*SERIES).count()
+    series = lake.staging.read(tickers=parse_ticker_option(tickers) or None).groupBy(*SERIES).count()
     sizes = series.selectExpr("coalesce(sum(count), 0)", f"coalesce(sum(least(count, {STANDARD.warm_up})), 0)")
     with scratch_scope(lake.spark):
         (staged, short), insertion = side_by_side(lake.spark, sizes.first, lambda: fill_curated(lake, tickers, model))
@@ -70,15 +73,19 @@ def fill_curated(lake: Lake, tickers: str | None = None, model: Model | None = N
     """The write of `build_curated`, without its checks and reports."""
     staging = lake.staging.manifest()
     marks = (EXTENDED_TO, REPAIRED_TO) if lake.curated.is_empty() else (EXTENDED_TO,)
-    progress = None if parse_ticker_option(tickers) else dict.fromkeys(marks, staging.version)
-    return insert_documents(lake, only_tickers(lake.staging.read(staging), tickers), model, progress)
+    if listed := parse_ticker_option(tickers):
+        return insert_documents(lake, lake.staging.read(staging, tickers=listed), model)
+    missing_bytes = _DOCUMENT_TO_QUOTE_BYTES * staging.size_bytes - lake.curated.manifest().size_bytes
+    return insert_documents(lake, lake.staging.read(staging), model, dict.fromkeys(marks, staging.version), missing_bytes)
 
 
 def insert_documents(
-    lake: Lake, quotes: DataFrame, model: Model | None = None, progress: Progress | None = None
+    lake: Lake, quotes: DataFrame, model: Model | None = None, progress: Progress | None = None, size_bytes: int = 0
 ) -> Insertion:
     """Compute the documents of the given staged quotes and insert those whose key Curated lacks."""
-    return lake.curated.insert_absent(_stored_form(build_documents(quotes), model), progress)
+    insertion = lake.curated.insert_absent(_stored_form(build_documents(quotes), model), progress, size_bytes)
+    follow_curated(lake)
+    return insertion
 
 
 def extend_curated(lake: Lake, model: Model | None = None) -> DataFrame:
@@ -91,7 +98,9 @@ def extend_curated(lake: Lake, model: Model | None = None) -> DataFrame:
             return fill_curated(lake, model=model).inserted
         touched = touched_rows(lake.staging.read(staging), lake.staging.written_since(done, staging))
         documents = _stored_form(touched.where("is_complete"), model)
-        return lake.curated.insert_absent(documents, {EXTENDED_TO: staging.version}).inserted
+        inserted = lake.curated.insert_absent(documents, {EXTENDED_TO: staging.version}).inserted
+    follow_curated(lake)
+    return inserted
 
 
 def repair_curated(lake: Lake, model: Model | None = None) -> None:
@@ -124,6 +133,7 @@ def recompute_touched(
             return _stored_form(touched.where("is_complete").unionByName(obsolete), model, DELETED)
 
         written = lake.curated.update(changes, progress)
+    follow_curated(lake)
     outcome = f"CASE WHEN {DELETED} THEN 'deleted' WHEN existed THEN 'replaced' ELSE 'inserted' END"
     compared = written.join(before, list(KEY), "left")
     described = derive(compared, outcome=outcome, features=f"IF({DELETED}, NULL, features)")

@@ -7,6 +7,8 @@ from logging import Logger
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from quotemill.lake import Lake
+
 _EXAMPLES = 10
 
 
@@ -33,6 +35,16 @@ def warn_of(log: Logger, what: str, rows: DataFrame, name: str, cause: str) -> N
         log.warning("%s: %d, such as %s", what, count, ", ".join(examples))
 
 
-def warn_of_skipped_objects(log: Logger, objects: DataFrame) -> None:
-    """Log the objects whose `status` says that they gave no rows. Archives of posted batches are expected to."""
-    warn_of(log, "Skipped objects", objects.where("status NOT IN ('read', 'archive')"), "object_key", "status")
+def record_skipped(lake: Lake, log: Logger, what: str, objects: DataFrame) -> None:
+    """List (object_key, status) rows in full in the lake's table of skipped objects, and log a few."""
+    if not objects.isEmpty():
+        warn_of(log, what, lake.skipped_objects.upsert(objects.hint("rebalance")), "object_key", "status")
+
+
+def record_unread_objects(lake: Lake, log: Logger, objects: DataFrame) -> None:
+    record_skipped(lake, log, "Skipped objects", unread(objects))
+
+
+def unread(objects: DataFrame) -> DataFrame:
+    """The objects whose `status` says that they gave no rows, but for archives of posted batches, which never do."""
+    return objects.where("status NOT IN ('read', 'archive')")

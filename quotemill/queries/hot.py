@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.folders import materialize
 from quotemill.functions.columns import derive
 from quotemill.operators import hot
+from quotemill.operators.indicators import build_documents
+from quotemill.operators.joins import among
 from quotemill.operators.recent_points import POINT, histories
 from quotemill.plans.hot import MODES, archive_batches, ingest_requests, replay_archives
 from quotemill.queries.snapshot import Snapshot, stored_documents
@@ -37,7 +39,7 @@ def hot_archive_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_features(spark: SparkSession, folder: str) -> DataFrame:
     """The model features of each posted quote against its ticker's last 20 Curated points."""
-    features = hot.features_against(_quotes(spark, folder), _start(spark, folder))
+    features = hot.features_against(*_quotes_and_histories(spark, folder))
     return features.select("request_id", "pos", "ticker", "quote_date", *FEATURES)
 
 
@@ -80,8 +82,8 @@ def hot_mode_disagreement(spark: SparkSession, folder: str) -> DataFrame:
 def replay_hot_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the hot documents from the batches archived in Raw; the documents written."""
     lake = Snapshot(spark, folder).curated_lake("raw_objects", "model_artifacts")
-    replay_archives(lake)
-    written = stored_documents(lake).where(f"source = '{INGEST}'")
+    replay_archives(lake, ties_by_key=True)
+    written = stored_documents(lake, INGEST)
     return written.selectExpr(*KEY, "object_key", "close", "volume", "score", "is_anomaly")
 
 
@@ -93,18 +95,17 @@ def _quotes(spark: SparkSession, folder: str) -> DataFrame:
     return posted_batches.accepted_quotes(_batches(spark, folder))
 
 
-def _start(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(histories(Snapshot(spark, folder).documents()).where(hot.HAS_HISTORY))
+def _quotes_and_histories(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted quotes and their usable histories. Indicators are computed for the quoted tickers only."""
+    quotes = materialize(_quotes(spark, folder))
+    quoted = among(Snapshot(spark, folder).quotes(), quotes, ["ticker"], spread_by=["quote_date"])
+    return quotes, materialize(histories(build_documents(quoted)).where(hot.HAS_HISTORY))
 
 
 def _scored_in_modes(spark: SparkSession, folder: str, *modes: str) -> list[DataFrame]:
     """All accepted quotes scored in turn under each mode, without a lake."""
-    quotes, start, model = side_by_side(
-        spark,
-        lambda: materialize(_quotes(spark, folder)),
-        lambda: _start(spark, folder),
-        Snapshot(spark, folder).model,
-    )
+    snapshot = Snapshot(spark, folder)
+    (quotes, start), model = side_by_side(spark, lambda: _quotes_and_histories(spark, folder), snapshot.model)
 
     def scored(mode: str) -> DataFrame:
         return materialize(hot.score_in_turn(derive(quotes, origin=MODES[mode]), start, model))
@@ -116,5 +117,5 @@ def _ingested(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     lake = snapshot.curated_lake("model_artifacts")
     ingest_requests(lake, snapshot.table("hot_requests"), mode)
-    written = stored_documents(lake).where(f"source = '{INGEST}'")
+    written = stored_documents(lake, INGEST)
     return written.selectExpr(*KEY, "request_id", *OHLCV, *INDICATORS, "score", "is_anomaly")

@@ -9,7 +9,7 @@ from quotemill.functions.columns import derive
 from quotemill.functions.numbers import is_finite, parse_number
 from quotemill.operators import cleaning, feed, inventory
 from quotemill.plans import landing
-from quotemill.plans.reporting import warn_of_skipped_objects
+from quotemill.plans.reporting import unread, warn_of
 from quotemill.plans.staging import quarantine_rejects
 from quotemill.queries.snapshot import Snapshot
 from quotemill.schemas import API, DATASET, KEY, OHLCV, PREFIXES
@@ -31,6 +31,12 @@ def land_api_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return landing.land_polls(snapshot.lake(), snapshot.table("feed_runs"), snapshot.table("feed_bars"))
 
 
+def poll_quote_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """Ask the recorded vendor for each run's tickers and land the answers; the outcome of every listed ticker."""
+    snapshot = Snapshot(spark, folder)
+    return landing.poll_vendor(snapshot.lake(), snapshot.table("feed_runs"), snapshot.vendor()).drop("status", "error")
+
+
 def landing_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Which downloaded files are landed, missing, changed or empty, and which objects have no file."""
     snapshot, prefix = Snapshot(spark, folder), PREFIXES[DATASET]
@@ -99,5 +105,5 @@ def _checked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rows_of_readable(parsed: DataFrame) -> DataFrame:
-    warn_of_skipped_objects(log, materialize(parsed.select("object_key", "status")))
+    warn_of(log, "Skipped objects", unread(materialize(parsed.select("object_key", "status"))), "object_key", "status")
     return quote_files.raw_rows(parsed)

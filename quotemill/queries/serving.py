@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import paging
+from quotemill.operators.past_pages import curated_pages_over_time
+from quotemill.plans.hot import ingest_requests
 from quotemill.plans.monitoring import zone_stats
-from quotemill.queries.snapshot import Snapshot
+from quotemill.queries.snapshot import Snapshot, stored_documents
 
 
 def lake_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +31,12 @@ def serve_curated_pages(spark: SparkSession, folder: str) -> DataFrame:
     """For every Curated request, the newest documents or the worst anomalies."""
     snapshot = Snapshot(spark, folder)
     return paging.curated_pages(snapshot.table("read_requests"), snapshot.scored_documents())
+
+
+def serve_gateway_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest all posted requests; for every Curated request, its page of whole documents as they stood at its time."""
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.curated_lake("model_artifacts", model=snapshot.model())
+    built = stored_documents(lake)
+    ingest_requests(lake, snapshot.table("hot_requests"))
+    return curated_pages_over_time(snapshot.table("read_requests"), built, lake.hot_journal.read())

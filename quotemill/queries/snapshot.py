@@ -13,6 +13,7 @@ from quotemill.plans.curated import fill_curated
 from quotemill.session import side_by_side, spread
 from quotemill.sources.model_store import current_model
 from quotemill.sources.raw_zone import packed_objects
+from quotemill.sources.vendor import RecordedVendor
 
 TABLES = {
     "raw_objects": schemas.RAW_OBJECTS,
@@ -21,6 +22,7 @@ TABLES = {
     "inbox_files": schemas.INBOX_FILES,
     "feed_runs": schemas.FEED_RUNS,
     "feed_bars": schemas.FEED_BARS,
+    "vendor_replies": schemas.VENDOR_REPLIES,
     "hot_requests": schemas.HOT_REQUESTS,
     "read_requests": schemas.READ_REQUESTS,
 }
@@ -45,6 +47,9 @@ class Snapshot:
     def quotes(self) -> DataFrame:
         return self.table("staged_quotes")
 
+    def vendor(self) -> RecordedVendor:
+        return RecordedVendor(self.table("vendor_replies"))
+
     def model(self) -> Model:
         return current_model(self.table("model_artifacts"))
 
@@ -75,5 +80,5 @@ class Snapshot:
         return f"{self.folder}/{name}.parquet"
 
 
-def stored_documents(lake: Lake) -> DataFrame:
-    return flatten(lake.curated.read())
+def stored_documents(lake: Lake, source: str | None = None) -> DataFrame:
+    return flatten(lake.curated.read(source=source))

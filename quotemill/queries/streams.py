@@ -16,7 +16,7 @@ def stream_api_to_staging(spark: SparkSession, folder: str, periods: int = PERIO
     snapshot = Snapshot(spark, folder)
     lake = snapshot.lake("staged_quotes")
     backfill_objects(lake, snapshot.objects(API), PREFIXES[API], payloads.load_staging, periods)
-    return lake.staging.read().where(f"source = '{API}'").selectExpr(*KEY, *OHLCV, "object_key")
+    return lake.staging.read(source=API).selectExpr(*KEY, *OHLCV, "object_key")
 
 
 def stream_hourly_refresh(spark: SparkSession, folder: str, periods: int = PERIODS) -> DataFrame:
@@ -57,7 +57,7 @@ def stream_hot_ingest(spark: SparkSession, folder: str, periods: int = PERIODS)
     snapshot = Snapshot(spark, folder)
     lake = snapshot.curated_lake("model_artifacts")
     backfill_rows(lake, snapshot.table("hot_requests"), "received_at", requests.ingest, periods)
-    written = stored_documents(lake).where(f"source = '{INGEST}'")
+    written = stored_documents(lake, INGEST)
     return written.selectExpr(*KEY, "request_id", "origin", "close", "volume", *_SCORED)
 
 

@@ -19,12 +19,15 @@ RAW_COLUMNS = {
 }
 RAW_VALUES = tuple(RAW_COLUMNS.values())
 
-DATASET, API, INGEST = "dataset", "api", "ingest"
+SOURCES = DATASET, API, INGEST = "dataset", "api", "ingest"
 PREFIXES = {DATASET: "source_dataset", API: "source_api"}
 
 # The endpoints that clients post to.
 QUOTE_BY_QUOTE, WHOLE_BATCH = "ingest", "ingest_fast"
 
+# The key of a posted batch's archive holds the kind of endpoint, the time of arrival and the request's id.
+ARCHIVE_KEY = rf"^{PREFIXES[API]}/ingest_(fast|baseline)_(\d{{8}}T\d{{12}})Z_(-?\d+)\.json\z"
+
 PRICE_TYPE = "DECIMAL(14,4)"
 MAX_TICKER_LENGTH = 10
 
@@ -41,6 +44,7 @@ RAW_OBJECTS = "object_key STRING, modified_at TIMESTAMP_NTZ, body STRING"
 INBOX_FILES = "file_path STRING, modified_at TIMESTAMP_NTZ, body STRING"
 FEED_RUNS = "run_id BIGINT, started_at TIMESTAMP_NTZ, tickers STRING, lookback STRING, bar_size STRING"
 FEED_BARS = f"run_id BIGINT, seq BIGINT, fetched_at TIMESTAMP_NTZ, ticker STRING, bar_time TIMESTAMP_NTZ, {_BAR}"
+VENDOR_REPLIES = "run_id BIGINT, ticker STRING, ended_at TIMESTAMP_NTZ, status INT, body STRING"
 HOT_REQUESTS = "request_id BIGINT, received_at TIMESTAMP_NTZ, endpoint STRING, body STRING"
 READ_REQUESTS = """
     read_id BIGINT, received_at TIMESTAMP_NTZ, endpoint STRING, prefix STRING, ticker STRING, source STRING,
@@ -67,6 +71,12 @@ HOT_JOURNAL = f"""
 RECEIPTS = """
     object_key STRING, request_id BIGINT, received INT, processed INT, ignored INT, anomalies INT, new_documents INT"""
 
+HISTORIES = """
+    ticker STRING, history ARRAY<STRUCT<quote_date TIMESTAMP_NTZ, source STRING, close DOUBLE, volume BIGINT>>"""
+
+LOADED_OBJECTS = "object_key STRING, modified_at TIMESTAMP_NTZ"
+SKIPPED_OBJECTS = "object_key STRING, status STRING"
+
 MODELS = """
     model_id BIGINT, trained_at TIMESTAMP_NTZ, features ARRAY<STRING>, means ARRAY<DOUBLE>, scales ARRAY<DOUBLE>,
     weights ARRAY<ARRAY<ARRAY<DOUBLE>>>, biases ARRAY<ARRAY<DOUBLE>>,

@@ -13,11 +13,18 @@ from pyspark.sql.types import StructType
 
 BLOCK_ROWS = "spark.quotemill.blockRows"
 BROADCAST_ROWS = "spark.quotemill.broadcastRows"
-
-# A job or micro-batch generates more classes than Spark's default cache holds, and would compile them again each time.
-SESSION_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.codegen.cache.maxEntries": 2000}
-
-_DEFAULTS = {BLOCK_ROWS: 32_768, BROADCAST_ROWS: 200_000}
+BUCKET_BYTES = "spark.quotemill.bucketBytes"
+STATE_PARTITIONS = "spark.quotemill.statePartitions"
+
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A job or micro-batch generates more classes than the default cache holds, and would compile them again each time.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    # A task writes the few sources of a zone side by side, instead of sorting its rows by source first.
+    "spark.sql.maxConcurrentOutputFileWriters": 5,
+}
+
+_DEFAULTS = {BLOCK_ROWS: 32_768, BROADCAST_ROWS: 200_000, BUCKET_BYTES: 128 << 20}
 
 
 def open_session(app_name: str = "quotemill") -> SparkSession:

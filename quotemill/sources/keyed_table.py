@@ -1,33 +1,44 @@
 """Parquet tables with a unique key that jobs can safely add to and change.
 
-Plain Parquet has no MERGE, and overwriting a folder destroys it under its readers. So each write goes to a new
-folder, a *part*, and takes effect when a numbered manifest lists it. A job that stops earlier has changed nothing,
-a change to a few rows writes only those rows, and no stored file is ever modified or removed.
+Plain Parquet has no MERGE, and overwriting a folder destroys it under its readers. So each write goes to new folders,
+its *parts*, and takes effect when a numbered manifest lists them. A job that stops earlier has changed nothing, a
+change to a few rows writes only those rows, and no stored file is ever modified or removed.
+
+Writes are partitioned by source, and large ones also by a bucket of the ticker, so a read of one source or of some
+tickers opens only their folders. When parts pile up, the next write first folds the newest ones together.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, reduce
+from math import ceil
 from uuid import uuid4
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotemill.errors import LakeError, WriteConflictError
 from quotemill.folders import Folder, materialize, write_parquet
+from quotemill.functions.columns import derive, is_one_of
 from quotemill.operators.joins import without_keys
 from quotemill.operators.ranking import first_per_key
-from quotemill.session import empty_frame
+from quotemill.schemas import SOURCES
+from quotemill.session import BUCKET_BYTES, empty_frame, setting
 
 DELETED = "_deleted"
-_PART = "_part"
+MAX_PARTS = 12
+
+_PART, _VERSION = "_part", "_version"
 _MANIFEST = "manifest.json"
 _MAX_ATTEMPTS = 20
-_MAX_LISTED_SOURCES = 16
+_COMPACTED_BUCKETS = 8
+_OTHER_SOURCE = "other"
 
-# The kinds of part. An upsert replaces rows whatever they were, and an update with values computed from them. A
-# rewrite replaces all rows, as does a compaction, which changes none.
+# The kinds of write. An upsert replaces rows whatever they were, and an update with values computed from them. A
+# rewrite replaces all rows. A compaction replaces parts and changes no row.
 _INSERT, _UPSERT, _UPDATE, _REWRITE, _COMPACTION = "insert", "upsert", "update", "rewrite", "compaction"
 
 Progress = Mapping[str, int]
@@ -35,25 +46,36 @@ Progress = Mapping[str, int]
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of rows, the version of the table that last changed any of them, and their sources if known."""
+    """A folder of rows and the version that last changed any of them. Only adopted data is of no single `source`."""
 
     name: str
     path: str
-    kind: str
+    overrides: bool
+    size_bytes: int
+    source: str | None = None
+    buckets: int = 1
     version: int = 0
-    sources: list[str] | None = None
 
     def may_share_keys(self, other: "Part") -> bool:
-        return self.sources is None or other.sources is None or not set(self.sources).isdisjoint(other.sources)
+        return None in (self.source, other.source) or self.source == other.source
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table: its parts, later ones overriding earlier ones, and how far each input is applied."""
+    """One version of a table: its parts, later ones overriding earlier ones, and how far each input is applied.
+
+    `kind` is that of the write that made it. Deletions up to the version `settled` may have left no trace.
+    """
 
     version: int = 0
     parts: tuple[Part, ...] = ()
     progress: Progress = field(default_factory=dict)
+    kind: str = _INSERT
+    settled: int = 0
+
+    @property
+    def size_bytes(self) -> int:
+        return sum(part.size_bytes for part in self.parts)
 
 
 @dataclass(frozen=True)
@@ -76,6 +98,12 @@ class KeyedTable:
         self._order = list(order or key)
         self._newest_seen = Manifest()
 
+    @classmethod
+    def reopen(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
+        """The table at `path` as its first writer defined it, if there was one."""
+        log, first = Folder(spark, f"{path}/log"), f"1/{_MANIFEST}"
+        return cls(spark, path, **json.loads(log.read_text(first))["table"]) if log.exists(first) else None
+
     def manifest(self) -> Manifest:
         """The current version. Versions have no holes, so it is found by probing and the log is never listed."""
         known = self._newest_seen
@@ -86,9 +114,7 @@ class KeyedTable:
             else:
                 step //= 2
         if version > known.version:
-            stored = json.loads(self._log.read_text(f"{version}/{_MANIFEST}"))
-            known = Manifest(version, tuple(Part(**part) for part in stored["parts"]), stored["progress"])
-            self._newest_seen = known
+            self._newest_seen = known = self._manifest_of(version)
         return known
 
     def is_empty(self) -> bool:
@@ -98,141 +124,256 @@ class KeyedTable:
     def progress(self, name: str) -> int:
         return self.manifest().progress.get(name, 0)
 
-    def read(self, manifest: Manifest | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes don't affect the result.
+    def read(
+        self, manifest: Manifest | None = None, source: str | None = None, tickers: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of a version, by default the current one, or those of one source or some tickers in it.
 
-        Parts of sources that no change touches are read without a join, so hot upserts cost the batch rows nothing.
+        Later writes don't affect the result. A source that no change touches is read without a join.
         """
         parts = (manifest or self.manifest()).parts
-        changed = [part for part in parts if part.kind in (_UPSERT, _UPDATE)]
-        added = [part for part in parts if part.kind not in (_UPSERT, _UPDATE)]
-        exposed = [part for part in added if any(map(part.may_share_keys, changed))]
-        rows = self._scan([part for part in added if part not in exposed]).drop(_PART, DELETED)
-        if not changed:
-            return rows
+        if source is not None:
+            parts = [part for part in parts if part.source in (None, source if source in SOURCES else _OTHER_SOURCE)]
+        is_wanted = "true" if source is None else is_one_of("source", [source])
+        return self._live(self._merged(parts, tickers), is_wanted)
 
-        names = F.split(F.lit(",".join(part.name for part in parts)), ",")
-        place = F.coalesce(F.array_position(names, F.col(_PART)), F.lit(0))
-        old, new = (self._scan(group).withColumn(_PART, place) for group in (exposed, changed))
-        overridden = " AND ".join([*(f"old.{k} = new.{k}" for k in self.key), f"old.{_PART} < new.{_PART}"])
-        kept = old.alias("old").join(new.alias("new"), F.expr(overridden), "left_anti")
-        latest = first_per_key(new, self.key, f"{_PART} DESC") if len(changed) > 1 else new
-        return rows.unionByName(kept.unionByName(latest.where(f"NOT {DELETED}")).drop(_PART, DELETED))
+    def all_versions(self) -> DataFrame:
+        """Every stored row, also those that were replaced since. Nothing is merged, so any filter reaches the files."""
+        return self._live(self._scan(self.manifest().parts))
 
     def no_rows(self) -> DataFrame:
-        return self.read(Manifest())
+        return empty_frame(self.spark, self.schema)
+
+    def changes_since(self, version: int, manifest: Manifest) -> DataFrame:
+        """The rows of `manifest` that were written after `version`, and with `_deleted` the keys that were removed."""
+        parts = []
+        for part in manifest.parts:
+            if part.version > version or part.overrides and any(map(part.may_share_keys, parts)):
+                parts.append(part)
+        changes = self._merged(parts).where(f"{_version_of_row(parts)} > {version}")
+        return changes.selectExpr(*self._fields.names, f"{DELETED} IS TRUE AS {DELETED}")
 
     def written_since(self, version: int, manifest: Manifest) -> DataFrame:
-        """The rows written after `version`, up to `manifest`. If they were compacted since, that is all rows."""
-        return self._scan([part for part in manifest.parts if part.version > version]).drop(_PART, DELETED)
+        return self._live(self.changes_since(version, manifest))
 
     def adopt(self, path: str) -> None:
         """Start the table from existing Parquet data, which is read where it lies and never written to."""
-        if not self._publish(Manifest(1, (Part(uuid4().hex, Folder(self.spark, path).uri, _INSERT, 1),))):
+        data = Folder(self.spark, path)
+        if not self._publish(Manifest(1, (Part(uuid4().hex, data.uri, False, data.size_bytes(), version=1),))):
             raise LakeError(f"Only a new table can adopt data, and {self.path} has been written to.")
 
-    def insert_absent(self, rows: DataFrame, progress: Progress | None = None) -> Insertion:
-        """Add the rows whose key the table lacks; stored rows always win."""
+    def insert_absent(self, rows: DataFrame, progress: Progress | None = None, expected_bytes: int = 0) -> Insertion:
+        """Add the rows whose key the table lacks; stored rows always win. A rough size lets a bulk load be bucketed."""
         offered = None
 
-        def absent(manifest: Manifest) -> DataFrame:
+        def absent(manifest: Manifest) -> list[Part]:
             nonlocal offered
             if not manifest.parts:
-                return rows
+                return self._write_parts(rows, False, expected_bytes)
             if offered is None:
                 offered = materialize(rows)
-            return without_keys(offered, self.read(manifest), self.key)
+            return self._write_parts(without_keys(offered, self.read(manifest), self.key), False, expected_bytes)
 
-        inserted = self._write(_INSERT, absent, progress)
+        inserted = self._write(_INSERT, absent, progress).drop(DELETED)
         return Insertion(inserted if offered is None else offered, inserted)
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Store the rows, replacing those of equal key. Where a column `_deleted` is true, the key is removed."""
-        return self._write(_UPSERT, lambda manifest: rows, progress)
+        return self._live(self._write(_UPSERT, lambda manifest: self._write_parts(rows, True), progress))
+
+    def update(
+        self,
+        changes: Callable[[DataFrame], DataFrame],
+        progress: Progress | None = None,
+        tickers: Collection[str] | None = None,
+    ) -> DataFrame:
+        """Like `upsert`, for rows computed from the stored ones, or some tickers'. Returns them with `_deleted`."""
+
+        def changed(manifest: Manifest) -> list[Part]:
+            return self._write_parts(changes(self.read(manifest, tickers=tickers)), True)
 
-    def update(self, changes: Callable[[DataFrame], DataFrame], progress: Progress | None = None) -> DataFrame:
-        """Like `upsert`, for rows computed from the stored ones; returns the rows written."""
-        return self._write(_UPDATE, lambda manifest: changes(self.read(manifest)), progress)
+        return self._write(_UPDATE, changed, progress)
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame], progress: Progress | None = None) -> DataFrame:
         """Replace all rows by rows computed from them."""
-        return self._write(_REWRITE, lambda manifest: transform(self.read(manifest)), progress)
+
+        def transformed(manifest: Manifest) -> list[Part]:
+            return self._write_parts(transform(self.read(manifest)), False, manifest.size_bytes)
+
+        return self._write(_REWRITE, transformed, progress).drop(DELETED)
 
     def compact(self) -> None:
-        """Fold all parts into one in the table's order, so that reads have no changes to merge and can skip files."""
+        """Fold each source into one part in buckets of tickers, so that reads have no changes to merge."""
+        least_buckets = _COMPACTED_BUCKETS if "ticker" in self.key else 1
 
-        def in_order(manifest: Manifest) -> DataFrame:
-            return self.read(manifest).repartitionByRange(*self._order).sortWithinPartitions(*self._order)
+        def compacted(manifest: Manifest) -> tuple[list[Part], list[Part]]:
+            untidy = [
+                part
+                for part in manifest.parts
+                if part.buckets < least_buckets or sum(map(part.may_share_keys, manifest.parts)) > 1
+            ]
+            return self._folded(manifest, untidy, least_buckets)
 
-        if len(self.manifest().parts) > 1:
-            self._write(_COMPACTION, in_order, None)
+        self._commit(_COMPACTION, compacted)
 
     def unlisted_parts(self) -> list[str]:
         """The folders that the current version doesn't use. They can be expired while no job runs on the table."""
-        listed = {part.name for part in self.manifest().parts}
-        folder = Folder(self.spark, f"{self.path}/parts")
-        return [f"{folder.uri}/{name}" for name in sorted(folder.names()) if name not in listed]
+        table = Folder(self.spark, self.path)
+        stored = (path for name in table.names("parts") for path in _source_folders(table, name))
+        return [f"{table.uri}/{path}" for path in sorted(set(stored) - {part.path for part in self.manifest().parts})]
+
+    def _write(self, kind: str, parts_for: Callable[[Manifest], list[Part]], progress: Progress | None) -> DataFrame:
+        while kind != _REWRITE and _crowding(self.manifest().parts):
+            self._commit(_COMPACTION, lambda manifest: self._folded(manifest, _crowding(manifest.parts)))
+        written = self._commit(kind, lambda basis: (() if kind == _REWRITE else basis.parts, parts_for(basis)), progress)
+        return self._scan(written).drop(_PART, _VERSION)
 
-    def _write(self, kind: str, rows_for: Callable[[Manifest], DataFrame], progress: Progress | None) -> DataFrame:
-        """Write a part and list it, whatever other writers do meanwhile.
+    def _commit(self, kind: str, plan: Callable[[Manifest], tuple], progress: Progress | None = None) -> list[Part]:
+        """List the parts that `plan` keeps and those that it writes, whatever other writers do meanwhile.
 
         An upsert doesn't depend on stored rows, so it always goes last. Any other write takes its place before the
-        upserts that overtook it, and is computed again if something else did.
+        upserts that overtook it, sets aside the compactions that did, and is computed again if something else did.
         """
         basis = self.manifest()
-        part, written = self._write_part(kind, rows_for(basis))
+        kept, written = plan(basis)
         for _ in range(_MAX_ATTEMPTS):
             head = self.manifest()
             if kind == _UPSERT:
+                basis, kept = head, head.parts
+            meanwhile = list(map(self._manifest_of, range(basis.version + 1, head.version + 1)))
+            if any(other.kind not in (_UPSERT, _COMPACTION) for other in meanwhile):
                 basis = head
-            overtaking = tuple(other for other in head.parts if other.version > basis.version)
-            if head.parts != basis.parts + overtaking or any(other.kind != _UPSERT for other in overtaking):
-                basis = head
-                part, written = self._write_part(kind, rows_for(basis))
+                kept, written = plan(basis)
                 continue
-            own = (replace(part, version=basis.version if kind == _COMPACTION else head.version + 1),) if part else ()
-            parts = (() if kind in (_REWRITE, _COMPACTION) else basis.parts) + own + overtaking
             positions = {**head.progress, **(progress or {})}
-            unchanged = (parts, positions) == (head.parts, head.progress)
-            if unchanged or self._publish(Manifest(head.version + 1, parts, positions)):
+            if not written and tuple(kept) == basis.parts and positions == head.progress:
+                return written
+            version, settled = head.version + 1, head.settled
+            if kind == _REWRITE:
+                settled = version
+            elif kind == _COMPACTION and not any(part.overrides for part in written):
+                settled = max(settled, *(part.version * part.overrides for part in basis.parts if part not in kept))
+            own = [replace(part, version=part.version or version) for part in written]
+            overtaking = [part for other in meanwhile for part in other.parts if part.version == other.version]
+            if self._publish(Manifest(version, (*kept, *own, *overtaking), positions, kind, settled)):
                 return written
         raise WriteConflictError(f"Gave up writing to {self.path} after {_MAX_ATTEMPTS} attempts.")
 
-    def _write_part(self, kind: str, rows: DataFrame) -> tuple[Part | None, DataFrame]:
-        """Write rows as they come; without any there is no part.
-
-        Windows and deduplication leave them sorted by ticker, which is all that filters need to skip row groups.
+    def _folded(self, manifest: Manifest, parts: list[Part], least_buckets: int = 1) -> tuple[list[Part], list[Part]]:
+        """Write the newest parts of some sources as one each. Rows remember their version, for `changes_since`."""
+        kept = [part for part in manifest.parts if part not in parts]
+        if not parts:
+            return kept, []
+        overrides = any(part.overrides and any(map(part.may_share_keys, kept)) for part in parts)
+        rows = derive(self._merged(parts), **{_VERSION: _version_of_row(parts)})
+        rows = rows if overrides else rows.where(f"{DELETED} IS NOT TRUE")
+        written = self._write_parts(rows, overrides, sum(part.size_bytes for part in parts), least_buckets)
+        return kept, [replace(part, version=max(old.version for old in parts)) for part in written]
+
+    def _write_parts(self, rows: DataFrame, overrides: bool, size_bytes: int = 0, least_buckets: int = 0) -> list[Part]:
+        """Write a part for each source that has rows.
+
+        Rows that fit one bucket are written as they come, unless `least_buckets` asks for order. Others are gathered
+        and sorted, and adaptive execution splits the bucket of a busy ticker over several tasks.
         """
-        name = uuid4().hex
-        part = Part(name, f"parts/{name}", kind)
-        deletes = DELETED in rows.columns
-        rows = rows.selectExpr(*self._typed_columns, f"'{name}' AS {_PART}", DELETED if deletes else f"false {DELETED}")
-        write_parquet(rows, f"{self.path}/{part.path}")
-        written = self._scan([part]).drop(_PART) if deletes else self._scan([part]).drop(_PART, DELETED)
-        if "source" not in self.key:
-            return None if written.isEmpty() else part, written
-        sources = [row.source for row in written.select("source").distinct().take(_MAX_LISTED_SOURCES + 1)]
-        described = replace(part, sources=sources) if len(sources) <= _MAX_LISTED_SOURCES else part
-        return described if sources else None, written
+        name, buckets = uuid4().hex, max(1, least_buckets, ceil(size_bytes / setting(self.spark, BUCKET_BYTES)))
+        source = f"IF(source IN {SOURCES}, source, '{_OTHER_SOURCE}')" if "source" in self.key else f"'{_OTHER_SOURCE}'"
+        defaults = {DELETED: "false", _VERSION: "CAST(NULL AS BIGINT)"}
+        hidden = (column if column in rows.columns else f"{value} AS {column}" for column, value in defaults.items())
+        rows = rows.selectExpr(*self._typed_columns, *hidden, f"'{name}' AS {_PART}", f"{source} AS _source")
+        folders = ["_source"]
+        if buckets > 1 and "ticker" in self.key:
+            folders.append("_bucket")
+            rows = derive(rows, _bucket=f"crc32(ticker) % {buckets}").hint("rebalance", *folders)
+            rows = rows.sortWithinPartitions(*folders, *self._order)
+        elif least_buckets:
+            rows = rows.repartitionByRange(buckets, *self._order).sortWithinPartitions(*folders, *self._order)
+        write_parquet(rows, f"{self.path}/parts/{name}", *folders)
+        table, buckets = Folder(self.spark, self.path), buckets if "_bucket" in folders else 1
+        paths = _source_folders(table, name)
+        return [Part(name, path, overrides, table.size_bytes(path), path.partition("=")[2], buckets) for path in paths]
+
+    def _merged(self, parts: Sequence[Part], tickers: Collection[str] | None = None) -> DataFrame:
+        """The last row of each key in some parts, deletions included."""
+        changed = [part for part in parts if part.overrides]
+        exposed = [part for part in parts if not part.overrides and any(map(part.may_share_keys, changed))]
+        untouched = [part for part in parts if part not in changed + exposed]
+        if not changed:
+            return self._scan(parts, tickers)
+        place = f"coalesce(array_position(array({', '.join(repr(part.name) for part in parts)}), {_PART}), 0)"
+        new = self._scan(changed, tickers)
+        groups = [first_per_key(new, self.key, f"{place} DESC") if len({part.name for part in changed}) > 1 else new]
+        if exposed:
+            old, later = (derive(rows, _place=place) for rows in (self._scan(exposed, tickers), new))
+            is_overridden = " AND ".join([*(f"old.{k} = new.{k}" for k in self.key), "old._place < new._place"])
+            groups.append(old.alias("old").join(later.alias("new"), F.expr(is_overridden), "left_anti").drop("_place"))
+        if untouched:
+            groups.append(self._scan(untouched, tickers))
+        return reduce(DataFrame.unionByName, reversed(groups))
+
+    def _live(self, rows: DataFrame, condition: str = "true") -> DataFrame:
+        return rows.where(f"{DELETED} IS NOT TRUE AND {condition}").drop(_PART, _VERSION, DELETED)
+
+    def _scan(self, parts: Sequence[Part], tickers: Collection[str] | None = None) -> DataFrame:
+        paths = [path for part in parts for path in self._folders(part, tickers)]
+        schema = f"{self.schema}, {_PART} STRING, {_VERSION} BIGINT, {DELETED} BOOLEAN"
+        if not paths:
+            return empty_frame(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        rows = rows if any(part.overrides for part in parts) else rows.withColumn(DELETED, F.lit(False))
+        return rows if tickers is None else rows.where(is_one_of("ticker", tickers))
+
+    def _folders(self, part: Part, tickers: Collection[str] | None) -> list[str]:
+        path = part.path if part.source is None else f"{self.path}/{part.path}"
+        if tickers is None or part.buckets == 1:
+            return [path]
+        wanted = {f"_bucket={crc32(ticker.encode()) % part.buckets}" for ticker in tickers}
+        return [f"{path}/{bucket}" for bucket in filter(Folder(self.spark, path).exists, sorted(wanted))]
+
+    def _manifest_of(self, version: int) -> Manifest:
+        stored = json.loads(self._log.read_text(f"{version}/{_MANIFEST}"))["manifest"]
+        return Manifest(**stored | {"parts": tuple(Part(**part) for part in stored["parts"])})
 
     def _publish(self, manifest: Manifest) -> bool:
         """Claim a version by renaming a folder to its number. If it is taken, the rename leaves its manifest alone."""
-        draft = f"_{uuid4().hex}"
-        text = json.dumps({**asdict(manifest), "writer": draft}, indent=1)
+        draft, table = f"_{uuid4().hex}", {"schema": self.schema, "key": self.key, "order": self._order}
+        text = json.dumps({"manifest": asdict(manifest), "table": table, "writer": draft}, indent=1)
         self._log.write_text(f"{draft}/{_MANIFEST}", text)
         renamed = self._log.rename(draft, str(manifest.version))
         return renamed and self._log.read_text(f"{manifest.version}/{_MANIFEST}") == text
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        paths = [part.path if ":" in part.path else f"{self.path}/{part.path}" for part in parts]
-        schema = f"{self.schema}, {_PART} STRING, {DELETED} BOOLEAN"
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
 
     @cached_property
     def _typed_columns(self) -> list[str]:
-        fields = self.no_rows().schema
-        return [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields]
+        return [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self._fields]
 
     @cached_property
     def _log(self) -> Folder:
         return Folder(self.spark, f"{self.path}/log")
+
+
+def _source_folders(table: Folder, name: str) -> list[str]:
+    return [f"parts/{name}/{inner}" for inner in sorted(table.names(f"parts/{name}")) if inner.startswith("_source=")]
+
+
+def _version_of_row(parts: Sequence[Part]) -> str:
+    """A row has its part's version unless it was folded into it. Adopted rows name no part and are of version 1."""
+    cases = "".join(f"IF({_PART} = '{part.name}', {part.version}L, NULL), " for part in parts)
+    return f"coalesce({_VERSION}, {cases}1L)"
+
+
+def _crowding(parts: Sequence[Part]) -> list[Part]:
+    """The newest parts of a source that has too many, back to one that outweighs them.
+
+    A row is thus only written again with about as many others, which keeps the cost of folding near that of writing.
+    """
+    own = max(([other for other in parts if other.source == part.source] for part in parts), key=len, default=[])
+    if len(own) < MAX_PARTS:
+        return []
+    start = MAX_PARTS // 2
+    while start and own[start - 1].size_bytes <= sum(part.size_bytes for part in own[start:]):
+        start -= 1
+    return own[start:]

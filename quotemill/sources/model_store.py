@@ -11,7 +11,7 @@ from quotemill.functions.columns import derive
 from quotemill.functions.times import timestamp, utc_now
 from quotemill.model import Model
 from quotemill.schemas import MODELS
-from quotemill.sources.keyed_table import KeyedTable
+from quotemill.sources.keyed_table import DELETED, KeyedTable
 
 _NO_MODEL = "No model is stored. Train one first."
 
@@ -19,12 +19,16 @@ _NO_MODEL = "No model is stored. Train one first."
 class ModelStore:
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, MODELS, ["model_id"])
+        self._last_read: tuple[int, Model] | None = None
 
     def is_empty(self) -> bool:
         return self.table.is_empty()
 
     def current(self) -> Model:
-        return current_model(self.table.read())
+        manifest = self.table.manifest()
+        if self._last_read is None or self._last_read[0] != manifest.version:
+            self._last_read = manifest.version, current_model(self.table.read(manifest))
+        return self._last_read[1]
 
     def current_if_any(self) -> Model | None:
         return None if self.is_empty() else self.current()
@@ -41,7 +45,7 @@ class ModelStore:
             row = stamp.withColumn("artifact", artifact).select("next_id", "next_time", "artifact.*")
             return derive(row, model_id="next_id", trained_at="next_time")
 
-        return current_model(self.table.update(next_row))
+        return current_model(self.table.update(next_row).drop(DELETED))
 
 
 def current_model(models: DataFrame) -> Model:

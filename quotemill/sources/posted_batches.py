@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.columns import all_present, derive, derive_once, struct
-from quotemill.functions.json_text import is_json_object, object_array
+from quotemill.functions.json_text import exact_numbers, is_json_object, object_array
 from quotemill.functions.numbers import is_finite, is_whole, parse_number, truncate_to_bigint
 from quotemill.functions.times import key_stamp, parse_time
-from quotemill.schemas import API, MAX_TICKER_LENGTH, OHLCV, PREFIXES, PRICES, WHOLE_BATCH, typed
+from quotemill.schemas import API, ARCHIVE_KEY, MAX_TICKER_LENGTH, OHLCV, PREFIXES, PRICES, QUOTE_BY_QUOTE, WHOLE_BATCH, typed
 from quotemill.session import spread
 
 FIELDS = ("ticker", "date", *OHLCV)
@@ -39,12 +39,16 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return _validate(keyed, REQUEST, "data.quotes")
 
 
-def read_archives(objects: DataFrame) -> DataFrame:
-    """Validate the archives among Raw objects as if they were posted again at the time they were stored."""
+def read_archives(objects: DataFrame, anonymous: bool = False) -> DataFrame:
+    """Validate the archives among Raw objects as if they were posted again at their time.
+
+    Endpoint and request id are those in the key. An `anonymous` archive, like one with another form of key, has no id.
+    """
+    request_id = "NULL" if anonymous else f"regexp_extract(object_key, r'{ARCHIVE_KEY}', 3)"
     archives = objects.where(F.col("object_key").startswith(ARCHIVE_PREFIX)).selectExpr(
-        "CAST(NULL AS BIGINT) AS request_id",
+        f"try_cast({request_id} AS BIGINT) AS request_id",
         "modified_at AS received_at",
-        f"'{WHOLE_BATCH}' AS endpoint",
+        f"IF(startswith(object_key, '{ARCHIVE_PREFIX}baseline_'), '{QUOTE_BY_QUOTE}', '{WHOLE_BATCH}') AS endpoint",
         "body",
         "object_key",
     )
@@ -87,7 +91,7 @@ def field_errors(batches: DataFrame) -> DataFrame:
 
 
 def _validate(batches: DataFrame, schema: str, path: str) -> DataFrame:
-    elements = object_array("body", schema, path, QUOTE)
+    elements = object_array(exact_numbers("body", OHLCV), schema, path, QUOTE)
     as_text = struct(
         "CAST(element.ticker AS STRING) AS ticker",
         "schema_of_variant(element.ticker) = 'STRING' AS ticker_is_text",

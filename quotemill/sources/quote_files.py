@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions import csv_text
 from quotemill.functions.columns import derive, derive_once, struct
-from quotemill.functions.json_text import is_json_object, nan_as_null, object_array, parse_json
+from quotemill.functions.json_text import exact_numbers, is_json_object, nan_as_null, object_array, parse_json
 from quotemill.functions.numbers import is_whole, parse_number, truncate_to_bigint
 from quotemill.functions.times import parse_offset_time
-from quotemill.schemas import API, DATASET, RAW_COLUMNS, typed
+from quotemill.schemas import API, DATASET, OHLCV, RAW_COLUMNS, typed
 
 # The words that stand for a missing value in any column of a CSV file.
 MISSING_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "None")
@@ -113,5 +113,5 @@ def provenance(objects: DataFrame) -> DataFrame:
 
 def _with_document(objects: DataFrame) -> DataFrame:
     """Add `document`: the body with null for bare NaN, or null unless it is a complete JSON object."""
-    document = f"IF({is_json_object('body', non_finite=True)}, {nan_as_null('body')}, NULL)"
+    document = f"IF({is_json_object('body', non_finite=True)}, {exact_numbers(nan_as_null('body'), OHLCV)}, NULL)"
     return derive_once(objects, "document", document)

@@ -1,14 +1,16 @@
 """The Raw zone: everything that entered the lake, byte for byte, under an object key."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.folders import Folder
-from quotemill.functions.times import as_utc
-from quotemill.schemas import RAW_OBJECTS
+from quotemill.functions.times import as_utc, parse_key_stamp, timestamp
+from quotemill.schemas import ARCHIVE_KEY, RAW_OBJECTS
 from quotemill.session import spread
+from quotemill.sources.file_streams import stream_files
 from quotemill.sources.keyed_table import KeyedTable
 from quotemill.sources.object_files import file_name, write_objects
 
@@ -24,7 +26,8 @@ class RawZone:
 
     Packs keep a long history of small files cheap to scan. A file hides a packed object of the same key, and readers
     see both as rows of (object_key, modified_at, size_bytes, body). Spark doesn't list files without content, so an
-    empty object is visible only in a pack.
+    empty object is visible only in a pack. The file of a posted batch has the time of arrival that its key holds,
+    whenever it was written or copied, since replays depend on that order.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -32,13 +35,20 @@ class RawZone:
         self.folder = f"{path}/objects"
         self.packs = KeyedTable(spark, f"{path}/packs", RAW_OBJECTS, ["object_key"])
 
-    def objects(self, prefix: str = "") -> DataFrame:
-        """The objects in the folder `prefix`, or all of them."""
-        return self._with_files(spread(packed_objects(self.packs.read(), prefix), "object_key"), prefix)
+    def objects(self, prefix: str = "", since: datetime | None = None) -> DataFrame:
+        """The objects in the folder `prefix`, or all of them. Those stored before `since` are not read."""
+        packed, files = packed_objects(self.packs.read(), prefix), self._files(prefix, since)
+        if since:
+            packed = packed.where(f"modified_at >= {timestamp(since)}")
+        return _overlaid(spread(packed, "object_key"), files)
 
     def listing(self, prefix: str = "") -> DataFrame:
         """Like `objects`, without the bodies."""
-        return self._with_files(packed_objects(self.packs.read(), prefix), prefix).drop("body")
+        return _overlaid(packed_objects(self.packs.read(), prefix), self._files(prefix)).drop("body")
+
+    def listing_from(self, key_start: str) -> DataFrame:
+        """The listing of the objects whose key starts with any text. Only the folder that the text names is listed."""
+        return self.listing(key_start.rpartition("/")[0]).where(F.col("object_key").startswith(key_start))
 
     def stream(self, prefix: str) -> DataFrame:
         """The files in the folder `prefix` as a stream, each once.
@@ -49,8 +59,8 @@ class RawZone:
             self.spark.conf.set(_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
         folder = self._subfolder(prefix)
         folder.create()
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        return self._as_objects(reader.load(folder.uri, recursiveFileLookup=True))
+        files = stream_files(self.spark, folder.uri, _BINARY_FILE, "binaryFile", recursiveFileLookup=True)
+        return self._as_objects(files)
 
     def put(self, objects: DataFrame, replace: bool = True) -> int:
         """Store (object_key, body) rows and count them. Without `replace`, objects that exist stay as they are.
@@ -74,25 +84,22 @@ class RawZone:
             return 0
         return self.packs.update(lambda packed: files.join(packed, ["object_key", "modified_at"], "left_anti")).count()
 
-    def _with_files(self, packed: DataFrame, prefix: str) -> DataFrame:
-        files = self._files(prefix)
-        if files is None:
-            return packed
-        return packed.join(files.select("object_key"), "object_key", "left_anti").unionByName(files)
-
-    def _files(self, prefix: str) -> DataFrame | None:
+    def _files(self, prefix: str, since: datetime | None = None) -> DataFrame | None:
         folder = self._subfolder(prefix)
         if not folder.exists():
             return None
         found = self.spark.read.format("binaryFile").load(folder.uri, recursiveFileLookup=True)
         tasks = max(self.spark.sparkContext.defaultParallelism, found.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+        if since:
+            found = found.where(f"modificationTime >= TIMESTAMP_LTZ'{since.isoformat(sep=' ')}Z'")
         return self._as_objects(found.coalesce(tasks))
 
     def _as_objects(self, files: DataFrame) -> DataFrame:
         name = f"substr(path, {len(self._subfolder('').uri) + 2})"
+        arrival = parse_key_stamp(f"regexp_extract({name}, r'{ARCHIVE_KEY}', 2)")
         return files.selectExpr(
             f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name}) AS object_key",
-            f"{as_utc('modificationTime')} AS modified_at",
+            f"coalesce({arrival}, {as_utc('modificationTime')}) AS modified_at",
             "length AS size_bytes",
             "CAST(content AS STRING) AS body",
         )
@@ -101,6 +108,12 @@ class RawZone:
         return Folder(self.spark, f"{self.folder}/{file_name(prefix)}")
 
 
+def _overlaid(packed: DataFrame, files: DataFrame | None) -> DataFrame:
+    if files is None:
+        return packed
+    return packed.join(files.select("object_key"), "object_key", "left_anti").unionByName(files)
+
+
 def packed_objects(pack: DataFrame, prefix: str = "") -> DataFrame:
     """The objects of a pack that lie in the folder `prefix`, or all of them."""
     if prefix:

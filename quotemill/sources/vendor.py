@@ -1,10 +1,15 @@
-"""Asking a quote vendor for recent bars, one request per poll and ticker, from many tasks at once."""
+"""Asking a quote vendor for recent bars, one call per poll and ticker, and reading what it replies.
+
+A sound reply has status 200 and the JSON body {bars: [{time, open, high, low, close, volume}]}.
+"""
 
 import sys
 import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from http import HTTPStatus
+from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -13,22 +18,58 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from quotemill.functions.columns import derive
-from quotemill.functions.numbers import parse_number, truncate_to_bigint
+from quotemill.folders import materialize
+from quotemill.functions.columns import derive, derive_once, struct
+from quotemill.functions.json_text import exact_numbers, is_json_object, nan_as_null, object_array
 from quotemill.functions.tickers import ticker_array
-from quotemill.functions.times import parse_time
-from quotemill.schemas import PRICES
+from quotemill.functions.times import parse_clock_time
+from quotemill.schemas import OHLCV, typed
+from quotemill.session import spread
 from quotemill.sources.object_files import open_folder
-from quotemill.sources.quote_files import read_json_payloads
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Called with the keywords run_id, ticker, lookback and bar_size. Returns a JSON document with an array `records` of
-# {date, open, high, low, close, volume}, or None if the vendor has nothing, and raises if it can't be reached.
-Fetch = Callable[..., bytes | None]
+# Called with the keywords run_id, ticker, lookback and bar_size. Returns the HTTP status and the body, and raises if
+# the vendor can't be reached.
+Fetch = Callable[..., tuple[int, bytes | None]]
+
+CALL = ("run_id", "ticker")
+
+_QUESTION = (*CALL, "lookback", "bar_size")
+_BAR = f"STRUCT<{typed(('time', *OHLCV), 'STRING')}>"
+_REPLIES_PER_BATCH = 100
+
+
+class Vendor(Protocol):
+    def replies(self, questions: DataFrame) -> DataFrame:
+        """A row of (run_id, ticker, status, body, error) for each question. A call without a reply has no status."""
+
+
+@dataclass(frozen=True)
+class LiveVendor:
+    """A call that fails or is throttled is repeated after a pause that doubles, and `connections` run at a time."""
+
+    fetch: Fetch
+    attempts: int = 3
+    pause_seconds: float = 1.0
+    connections: int = 16
+
+    def replies(self, questions: DataFrame) -> DataFrame:
+        """The replies are stored as they come, so that each is fetched once and all cores can parse them."""
+        schema = f"{questions.schema.toDDL()}, status INT, body BINARY, error STRING"
+        fetched = materialize(questions.repartition(self.connections).mapInArrow(partial(_call_each, self), schema))
+        return spread(fetched, "ticker").selectExpr(*CALL, "status", "CAST(body AS STRING) AS body", "error")
+
+
+@dataclass(frozen=True)
+class RecordedVendor:
+    """Answers from a table of earlier replies, in which rows of one run and ticker are copies."""
+
+    recording: DataFrame
 
-_QUESTION = ("run_id", "ticker", "lookback", "bar_size")
-_ANSWERS_PER_BATCH = 100
+    def replies(self, questions: DataFrame) -> DataFrame:
+        recorded = spread(self.recording, "run_id").select(*CALL, "status", "body").dropDuplicates(list(CALL))
+        return derive(recorded.join(questions.select(*CALL), list(CALL), "right"), error="CAST(NULL AS STRING)")
 
 
 @dataclass(frozen=True)
@@ -38,77 +79,65 @@ class AddressFetch:
     template: str
     timeout_seconds: float = 30
 
-    def __call__(self, **question) -> bytes | None:
+    def __call__(self, **question) -> tuple[int, bytes | None]:
         address = self.template.format(**{name: quote(str(value), safe="") for name, value in question.items()})
         try:
             if address.startswith(("http://", "https://")):
                 with urlopen(address, timeout=self.timeout_seconds) as response:
-                    return response.read()
+                    return response.status, response.read()
             files, path = open_folder(address)
             with files.open_input_stream(path) as stream:
-                return stream.read()
+                return HTTPStatus.OK, stream.read()
         except FileNotFoundError:
-            return None
+            return HTTPStatus.NOT_FOUND, None
         except HTTPError as refusal:
-            if refusal.code == 404:
-                return None
-            raise
+            return refusal.code, None
 
 
-@dataclass(frozen=True)
-class Vendor:
-    """How to ask: a failed request is repeated after a pause that doubles, and `connections` run at a time."""
-
-    fetch: Fetch
-    attempts: int = 3
-    pause_seconds: float = 1.0
-    connections: int = 16
+def listed_tickers(runs: DataFrame) -> DataFrame:
+    """One row per run and entry of its ticker list, repeats included, with its place `pos` from 1."""
+    listed = f"posexplode({ticker_array('tickers')}) AS (pos, ticker)"
+    return derive(runs.selectExpr("run_id", "lookback", "bar_size", listed), pos="pos + 1")
 
 
 def ask(runs: DataFrame, vendor: Vendor) -> DataFrame:
-    """One row per run and listed ticker, with `records` and the outcome: `answered`, `no_data`, or `failed` and why.
+    """One row per run and distinct ticker: status, error, outcome, and for the outcome `ok` the `records` as sent.
 
-    Every evaluation asks the vendor again, so the result should be stored before it is used.
+    The other outcomes are `timeout`, `refused`, `garbled` and `empty`. A bar's time is that on its market's clock.
     """
-    listed = f"posexplode(array_distinct({ticker_array('tickers')})) AS (place, ticker)"
-    questions = runs.selectExpr("run_id", "lookback", "bar_size", listed).repartition(vendor.connections)
-    replies = questions.mapInArrow(partial(_ask_each, vendor), f"{questions.schema.toDDL()}, body BINARY, error STRING")
-    parsed = read_json_payloads(derive(replies, body="CAST(body AS STRING)", is_given="body IS NOT NULL"))
-    explained = derive(parsed, error="IF(is_given AND status = 'malformed', 'The answer is no JSON object.', error)")
-    outcome = "CASE WHEN error IS NOT NULL THEN 'failed' WHEN status = 'read' THEN 'answered' ELSE 'no_data' END"
-    return explained.selectExpr("run_id", "place", "ticker", f"{outcome} AS outcome", "error", "records")
-
-
-def answered_bars(answers: DataFrame) -> DataFrame:
-    """The bars of the answers; `seq` orders those of a run as its tickers were listed."""
-    records = answers.selectExpr("run_id", "ticker", "place", "posexplode(records) AS (number, record)")
-    return records.selectExpr(
-        "run_id",
-        "shiftleft(CAST(place AS BIGINT), 32) + number AS seq",
-        "ticker",
-        f"{parse_time('record.raw_date', separators='T ')} AS bar_time",
-        *(f"{parse_number(f'record.raw_{name}')} AS {name}" for name in PRICES),
-        f"{truncate_to_bigint('record.raw_volume', parse_number('record.raw_volume'))} AS volume",
-    )
-
-
-def _ask_each(vendor: Vendor, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    replies = vendor.replies(listed_tickers(runs).select(*_QUESTION).distinct())
+    is_readable = f"status = {HTTPStatus.OK} AND {is_json_object('body', non_finite=True)}"
+    document = f"IF({is_readable}, {exact_numbers(nan_as_null('body'), OHLCV)}, NULL)"
+    sent = object_array("document", "bars ARRAY<{element}>", "bars", _BAR, non_finite=True)
+    record = struct(f"{parse_clock_time('bar.time')} AS bar_time", *(f"bar.{name} AS {name}" for name in OHLCV))
+    read = derive_once(derive_once(replies, "document", document), "records", f"transform({sent}, bar -> {record})")
+    outcome = f"""CASE
+        WHEN status IS NULL THEN 'timeout'
+        WHEN status != {HTTPStatus.OK} THEN 'refused'
+        WHEN records IS NULL OR exists(records, record -> record.bar_time IS NULL) THEN 'garbled'
+        WHEN size(records) = 0 THEN 'empty' ELSE 'ok' END"""
+    judged = derive(read, outcome=outcome)
+    return judged.selectExpr(*CALL, "status", "error", "outcome", "IF(outcome = 'ok', records, array()) AS records")
+
+
+def _call_each(vendor: LiveVendor, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), _ANSWERS_PER_BATCH):
-            questions = batch.slice(start, _ANSWERS_PER_BATCH)
-            bodies, errors = zip(*(_ask(vendor, row) for row in questions.select(_QUESTION).to_pylist()), strict=True)
-            answered = questions.append_column("body", pa.array(bodies, pa.binary()))
-            yield answered.append_column("error", pa.array(errors, pa.string()))
+        for start in range(0, len(batch), _REPLIES_PER_BATCH):
+            questions = batch.slice(start, _REPLIES_PER_BATCH)
+            statuses, bodies, errors = zip(*(_call(vendor, row) for row in questions.to_pylist()), strict=True)
+            replies = [pa.array(statuses, pa.int32()), pa.array(bodies, pa.binary()), pa.array(errors, pa.string())]
+            yield pa.record_batch([*questions.columns, *replies], [*questions.column_names, "status", "body", "error"])
 
 
-def _ask(vendor: Vendor, question: dict) -> tuple[bytes | None, str | None]:
-    """The answer or the last failure. Whatever goes wrong with one ticker must not end the poll."""
-    error = None
+def _call(vendor: LiveVendor, question: dict) -> tuple[int | None, bytes | None, str | None]:
+    """The reply or the last failure. Whatever goes wrong with one ticker must not end the poll."""
     for attempt in range(vendor.attempts):
         if attempt:
             time.sleep(vendor.pause_seconds * 2 ** (attempt - 1))
         try:
-            return vendor.fetch(**question), None
+            (status, body), error = vendor.fetch(**question), None
         except Exception as failure:
-            error = f"{type(failure).__name__}: {failure}"
-    return None, error
+            status, body, error = None, None, f"{type(failure).__name__}: {failure}"
+        if status and status != HTTPStatus.TOO_MANY_REQUESTS and status < HTTPStatus.INTERNAL_SERVER_ERROR:
+            break
+    return status, body, error

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill.folders import session_folder
 from quotemill.functions.times import timestamp
 from quotemill.lake import Lake
+from quotemill.sources.file_streams import stream_files
 
 StartStream = Callable[[Lake, DataFrame], StreamingQuery]
 
@@ -18,7 +19,7 @@ PERIODS = 2
 def backfill_rows(lake: Lake, rows: DataFrame, time: str, start: StartStream, periods: int = PERIODS) -> None:
     """Feed a table to a stream as Parquet files, in the order of its column `time`."""
     inbox = session_folder(lake.spark)
-    stream = lake.spark.readStream.schema(rows.schema).parquet(inbox)
+    stream = stream_files(lake.spark, inbox, rows.schema.toDDL())
     for period in _periods(rows, time, periods):
         period.write.mode("append").parquet(inbox)
         _catch_up(lake, stream, start)

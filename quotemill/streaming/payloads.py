@@ -17,7 +17,8 @@ from quotemill.operators.indicators import STANDARD
 from quotemill.operators.joins import rows_since, without_keys
 from quotemill.operators.load_history import first_computable_documents
 from quotemill.operators.scoring import score_documents
-from quotemill.plans.reporting import warn_of_skipped_objects
+from quotemill.plans.histories import follow_curated
+from quotemill.plans.reporting import record_unread_objects
 from quotemill.plans.staging import as_staged
 from quotemill.schemas import API, KEY, RAW_VALUES, SERIES
 from quotemill.session import side_by_side
@@ -59,7 +60,7 @@ def _stage(lake: Lake, objects: DataFrame) -> DataFrame:
     side_by_side(
         lake.spark,
         lambda: lake.staging.insert_absent(as_staged(quotes)),
-        lambda: warn_of_skipped_objects(log, checked),
+        lambda: record_unread_objects(lake, log, checked),
     )
     return checked
 
@@ -68,7 +69,7 @@ def _refresh_from(lake: Lake, first_hour: datetime, model: Model) -> None:
     """Compute all refreshes from `first_hour` on in one pass. They follow from Staging alone, so a repeat is safe."""
     start = timestamp(first_hour)
     load = f"IF(landed_at >= {start}, {hour_start('landed_at')}, {start} - INTERVAL 1 HOUR)"
-    quotes = derive(lake.staging.read().where(f"source = '{API}'"), loaded_at=load)
+    quotes = derive(lake.staging.read(source=API), loaded_at=load)
     region = materialize(rows_since(quotes, quotes.where(f"landed_at >= {start}"), SERIES, STANDARD.warm_up))
     computed = score_documents(first_computable_documents(region).where(f"computed_at >= {start}"), model)
     documents = materialize(nest(derive(computed, origin=f"'{REFRESH_ORIGIN}'")))
@@ -81,3 +82,4 @@ def _refresh_from(lake: Lake, first_hour: datetime, model: Model) -> None:
         return derive(fresh, **{DELETED: "false"}).unionByName(derive(withdrawn, **{DELETED: "true"}))
 
     lake.curated.update(changes)
+    follow_curated(lake)

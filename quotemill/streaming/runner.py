@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.folders import scratch_scope
 from quotemill.lake import Lake
+from quotemill.session import STATE_PARTITIONS
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _starting = Lock()
@@ -39,18 +41,25 @@ def start(
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Defaults for settings that the session leaves open. A stream copies them as it starts, so they are set only then.
 
-    State never expires and is therefore kept on disk, in one partition per core.
+    State never expires and is therefore kept on disk. Its partitions are fixed for good at the first start: as many as
+    the setting `spark.quotemill.statePartitions` names, else the session's shuffle partitions, else one per core.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        _PARTITIONS: str(spark.sparkContext.defaultParallelism),
     }
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
+    before = {name: spark.conf.get(name, None) for name in defaults}
+    changes = {name: value for name, value in defaults.items() if before[name] is None}
+    if partitions := spark.conf.get(STATE_PARTITIONS, None):
+        changes[_PARTITIONS] = partitions
+    for name, value in changes.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name in changes:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])

@@ -4,7 +4,19 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from tests.support import HEADER, artifact, csv_text, day, payload_text, posted, raw_object, request, series, staged
+from tests.support import (
+    HEADER,
+    artifact,
+    csv_text,
+    day,
+    payload_text,
+    posted,
+    raw_object,
+    reply_text,
+    request,
+    series,
+    staged,
+)
 
 BUSY = "XQZ-IDX"
 
@@ -20,6 +32,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "inbox_files": inbox_files(),
         "feed_runs": runs,
         "feed_bars": bars,
+        "vendor_replies": vendor_replies(),
         "hot_requests": hot_requests(),
         "read_requests": read_requests(),
         "model_artifacts": [artifact(number, day(number % 3), threshold=1 + number / 10) for number in range(1, 7)],
@@ -62,6 +75,7 @@ def csv_objects() -> list[dict]:
     numbers = ["5D", "inf", "0x1A", "1_0", '"1,204"', "-", ".", "1e", "NaN", "nan", "#N/A", "None", " "]
     numbers += ["+2", " 2.5 ", "2.", ".25e1", "2.00005", "2.000049999999999999999", "１", "1e999"]
     volumes = ["12.7", "-12.7", "1e3", "9223372036854775807", "9223372036854775808", "-9223372036854775808.5", "1e30"]
+    volumes += ["41.99999999999999999", "0.999999999999999999999999", " +.125e3 ", "1e-400", "900719925474099300e-2"]
     dates = ["2026-02-30", "2026-1-1", "2026-01-01T00:00:00", "2026-01-01 24:00:00", "2026-01-01 10:00:60"]
     dates += ["0000-01-01", " 2026-01-01", "2026-01-01 10:00", "1582-10-10", "2026-03-08 02:30:00", "2024-02-29"]
     tickers = [" odd\t", "\xa0ODD ", "NA", " ", "ELEVENCHARS", "tencharsok", "ninecharsß", "ø", '"A""B"', "x" * 5000]
@@ -112,6 +126,7 @@ def json_objects() -> list[dict]:
                 '"close": {"value": 2}, "Name": "J"',
                 '"close": 1e999, "Name": "J"',
                 '"Close": 2, "Name": "J"',
+                '"close": 1.00004999999999999999, "volume": 9007199254740993.0, "Name": "DIGITS"',
                 '"close": 2e0, "Name": 7203',
                 '"close": 9, "close": 2, "Name": "\\u00f8"',
             ]
@@ -123,6 +138,7 @@ def json_objects() -> list[dict]:
         "objects": f'{{"ingested_at": "2026-03-08T04:30:00.5+02:00", "record_count": 13, "records": [{listed}]}}',
         "mixed": f'{{"ingested_at": "?", "params": 5, "record_count": 1.5, "records": [5, null, "x", [], {listed}]}}',
         "none": f'{{"ingested_at": "2026-03-08T02:30:00", {envelope}, "records": []}}',
+        "minutes": '{"ingested_at": "2026-01-01T10:00+02:00", "records": []}',
         "null": '{"records": null}',
         "object": f'{{"records": {records[4]}}}',
         "cut": f'{{"records": [{listed}',
@@ -170,6 +186,7 @@ def feed() -> tuple[list[dict], list[dict]]:
         {"run_id": number, "started_at": SKIPPED_BY_CLOCKS, "tickers": tickers, "lookback": "5d", "bar_size": "1d"}
         for number, tickers in zip((9, 10, 11, 12, 13, 14), lists, strict=True)
     ]
+    runs.append({**runs[0], "run_id": 15, "started_at": day(200), "tickers": "FEED,CUT,LATE,BUSY,LIST,GAP,NOON,LOST"})
     flaws = [{"close": None}, {"open": float("nan")}, {"high": float("inf")}, {"high": 1e10}, {"low": 0.0}]
     flaws += [{"volume": None}]
     flaws += [{"low": 500.0}, {"low": 0.00005}, {"low": 1.00015}, {"ticker": " feed"}, {"ticker": "ELEVENCHARS"}]
@@ -183,6 +200,28 @@ def feed() -> tuple[list[dict], list[dict]]:
     return runs, bars + bars[::7]
 
 
+def vendor_replies() -> list[dict]:
+    sound = reply_text(series("FEED", 60)[::2])
+    odd = '{"bars": [{"time": "2026-05-01T00:00:00", "open": "2", "high": 3e0, "low": NaN, "close": "a \\"b\\""}]}'
+    replies = [
+        (9, "FEED", 200, sound),
+        (9, "LEN20", 200, reply_text(series("LEN20", 25)[::-1], "Z")),
+        (10, "FEED", 200, odd),
+        (10, "NONE", 200, '{"bars": []}'),
+        (13, "SILENT", 404, sound),
+        (14, 'Q"UOTE', 200, reply_text(series("Q", 22), "")),
+        (15, "FEED", 200, reply_text(series("FEED", 40, first_day=30))),
+        (15, "CUT", 200, sound[:-1]),
+        (15, "LATE", None, sound),
+        (15, "BUSY", 200, None),
+        (15, "LIST", 200, '{"bars": {}}'),
+        (15, "GAP", 200, sound.replace("[", "[null, ")),
+        (15, "NOON", 200, sound.replace("03T00", "03T24")),
+        (99, "FEED", 200, sound),
+    ]
+    return [dict(zip(("run_id", "ticker", "status", "body"), reply), ended_at=day(0)) for reply in replies + replies[:2]]
+
+
 def hot_requests() -> list[dict]:
     chance = random.Random(3)
 
@@ -213,6 +252,8 @@ def hot_requests() -> list[dict]:
     broken = [None, "", "null", "{}", body[:-1], body + "x", f"[{body}]"]
     broken += [body.replace('"', "'"), body.replace("data", "Data")]
     broken += ['{"data": {"quotes": "none"}}', '{"data": {"quotes": {}}}', f'{{"data": [{body[9:-1]}]}}']
+    volume = f'"volume": {good["volume"]}'
+    broken += [body.replace(volume, f'"volume": {text}') for text in ("12.00000000000000000001", f"{2**63 - 1}.0")]
     requests += [{**request(200 + number, [], received_at=day(68)), "body": text} for number, text in enumerate(broken)]
     return requests + requests[::5]
 
@@ -236,4 +277,6 @@ def read_requests() -> list[dict]:
         for only in (None, False, True)
         for limit in limits[:5]
     ]
-    return [{"read_id": number, "received_at": day(0), **row} for number, row in enumerate([*asked, {"endpoint": "x"}])]
+    asked += [{"endpoint": endpoint, "page_limit": 3} for endpoint in ("raw", "staging", "curated", "x")] * 70
+    times = [day(0), day(67), *(SKIPPED_BY_CLOCKS + timedelta(minutes=30 * step) for step in range(9))]
+    return [{"read_id": number, "received_at": times[number % 11], **row} for number, row in enumerate(asked)]

@@ -147,6 +147,37 @@ def land(objects: list[dict], files: list[dict], runs: list[dict], bars: list[di
     return [item for item in objects if item["object_key"] not in bodies] + landed
 
 
+def reply_records(reply: dict | None) -> tuple[str, list[dict]]:
+    """The outcome of one call to the vendor, and the records that it gives."""
+    if reply is None or reply["status"] != 200:
+        return "timeout" if reply is None or reply["status"] is None else "refused", []
+    bars, records = (json_object(reply["body"]) or {}).get("bars"), []
+    for bar in bars if isinstance(bars, list) else [None]:
+        time = re.fullmatch(r"(.{19})(Z|[+-]\d\d:\d\d)?", str(bar.get("time"))) if isinstance(bar, dict) else None
+        if not time or not moment(time[1], "T"):
+            return "garbled", []
+        records.append({**bar, "date": moment(time[1], "T"), "Name": reply["ticker"]})
+    return "ok" if records else "empty", records
+
+
+def poll(runs: list[dict], replies: list[dict]) -> tuple[list[dict], list[dict]]:
+    """The outcome of every listed ticker, and the payloads landed."""
+    recorded, outcomes, payloads = {(reply["run_id"], reply["ticker"]): reply for reply in replies}, [], []
+    for run in runs:
+        tickers = list(filter(None, (piece.strip().upper() for piece in (run["tickers"] or "").split(","))))
+        answers = [reply_records(recorded.get((run["run_id"], ticker))) for ticker in tickers]
+        key = None
+        if everything := [record for _, records in answers for record in records]:
+            key = f"source_api/feed_{run['started_at']:%Y%m%dT%H%M%SZ}_{run['run_id']}.json"
+            body = json.dumps({"records": everything}, default=str)
+            payloads.append({"object_key": key, "modified_at": None, "body": body})
+        for pos, (ticker, (outcome, records)) in enumerate(zip(tickers, answers, strict=True), start=1):
+            dates = sorted(record["date"] for record in records) or [None]
+            extent = {"bars": len(records), "first_date": dates[0], "last_date": dates[-1], "object_key": key}
+            outcomes.append({**run, "pos": pos, "ticker": ticker, "outcome": outcome, **extent})
+    return outcomes, payloads
+
+
 def deviation(values: list[float]) -> float:
     mean = fsum(values) / len(values)
     return sqrt(fsum((value - mean) ** 2 for value in values) / (len(values) - 1))
@@ -330,5 +361,6 @@ def ingest(batches: list[dict], curated: list[dict], model: dict, origin: str |
         if quotes:
             counts = {"received": len(quotes), "processed": len(processed), "ignored": len(quotes) - len(processed)}
             anomalies = sum(result["is_anomaly"] for result in processed)
-            receipts.append({**item, **counts, "anomalies": anomalies, "new_documents": len(written) - known})
+            counts |= {"anomalies": anomalies, "new_documents": len(written) - known}
+            receipts.append({**item, **counts, "documents": processed})
     return list(written.values()), receipts

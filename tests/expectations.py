@@ -1,5 +1,6 @@
 """What each query with a fixed result should return for a snapshot: by its SQL statement, or else by brute force."""
 
+import json
 from collections import Counter
 from datetime import UTC, datetime
 from functools import cache, cached_property
@@ -9,10 +10,11 @@ import duckdb
 
 from quotemill.queries.catalog import QUERIES
 from quotemill.queries.curated import NEW_SINCE
+from quotemill.queries.refresh import SECOND_REFRESH_FROM
 from quotemill.queries.snapshot import TABLES
 from quotemill.queries.statements import has_statement, statement
 from tests import brute_force as plain
-from tests.support import table
+from tests.support import raw_object, table
 
 _REASONS = ("missing", "type", "price", "ohlc", "range", "duplicate")
 _UNSCORED = {"score": None, "is_anomaly": None}
@@ -25,6 +27,7 @@ class BruteForce:
         self.objects, self.staged = table(folder, "raw_objects"), table(folder, "staged_quotes")
         self.files, self.feed = table(folder, "inbox_files"), (table(folder, "feed_runs"), table(folder, "feed_bars"))
         self.batches = plain.posted_batches(table(folder, "hot_requests"))
+        self.replies, self.reads = table(folder, "vendor_replies"), table(folder, "read_requests")
         self.model = plain.current(table(folder, "model_artifacts"))
 
     @cached_property
@@ -267,6 +270,61 @@ class BruteForce:
         final = [{**row, "inserted": False} for row in self.documents] + [{**row, "inserted": True} for row in added]
         return plain.scored(final, self.model)
 
+    def poll_quote_vendor(self):
+        return plain.poll(self.feed[0], self.replies)[0]
+
+    def poll_and_refresh(self):
+        objects, staged, final = self.objects, self.staged, [{**row, "refresh_no": 0} for row in self.documents]
+        for number in (1, 2):
+            runs = [run for run in self.feed[0] if (run["started_at"] < SECOND_REFRESH_FROM) == (number == 1)]
+            landed = {item["object_key"]: item for item in plain.poll(runs, self.replies)[1] + objects}
+            objects = list(landed.values())
+            staged = staged + plain.absent([row for row in plain.clean(objects) if row["source"] == "api"], staged)
+            final += [{**row, "refresh_no": number} for row in plain.absent(plain.documents(staged), final)]
+        return plain.scored(final, self.model)
+
+    def restore_from_raw(self):
+        archives = [
+            raw_object(item["object_key"], json.dumps({"quotes": item["sent"]}, default=str), item["received_at"])
+            for item in self.hot_archive_requests()
+        ]
+        built = plain.documents(self.clean_quotes())
+        posted = plain.ingest(plain.archived_batches(self.objects + archives), built, self.model, "ingest_fast")[0]
+        return plain.scored(built, self.model) + posted
+
+    def compact_zones(self):
+        zones = {"staging": self.staged, "curated": plain.scored(self.documents, self.model) + self.stream_hot_ingest()}
+        for zone, stored in zones.items():
+            for rows in plain.grouped(sorted(stored, key=itemgetter("quote_date")), plain.series_of).values():
+                yield {
+                    **rows[0],
+                    "zone": zone,
+                    "row_count": len(rows),
+                    "first_date": rows[0]["quote_date"],
+                    "last_date": rows[-1]["quote_date"],
+                    "last_close": float(rows[-1]["close"]),
+                    "total_volume": sum(row["volume"] for row in rows),
+                    "anomalies": sum(bool(row["is_anomaly"]) for row in rows) if zone == "curated" else None,
+                }
+
+    def gateway_pages(self):
+        """The answers of `serve_gateway_traffic`, but for the times of computing and scoring."""
+        zone = {plain.key_of(row): {**row, "origin": "staging"} for row in plain.scored(self.documents, self.model)}
+        writes = plain.ingest(self.batches, self.documents, self.model)[1][::-1]
+        for read in sorted(self.reads, key=itemgetter("received_at")):
+            while writes and writes[-1]["received_at"] <= read["received_at"]:
+                zone |= {plain.key_of(row): {**row, "origin": row["endpoint"]} for row in writes.pop()["documents"]}
+            limit = 50 if read["page_limit"] is None else read["page_limit"]
+            if read["endpoint"] != "curated" or not 1 <= limit <= 500:
+                continue
+            rows = [row for row in zone.values() if not read["ticker"] or row["ticker"] == read["ticker"].upper()]
+            rows.sort(key=itemgetter("ticker", "source", "quote_date"))
+            if read["anomalies_only"]:
+                rows = sorted(filter(itemgetter("is_anomaly"), rows), key=lambda row: -round(row["score"], 6))
+            else:
+                rows.sort(key=itemgetter("quote_date"), reverse=True)
+            yield from ({**row, "read_id": read["read_id"], "place": n} for n, row in enumerate(rows[:limit], start=1))
+
     def stream_api_to_staging(self):
         return [{**row, "object_key": None} for row in self.staged if row["source"] == "api"] + self.streamed_quotes
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quotemill.queries.catalog import QUERIES
 from quotemill.queries.snapshot import TABLES
 from quotemill.schemas import FEATURES
 from quotemill.session import BLOCK_ROWS, BROADCAST_ROWS
@@ -22,6 +23,8 @@ from quotemill.session import BLOCK_ROWS, BROADCAST_ROWS
 # Limits so low that a few rows take the paths meant for large data: blocks, salting and shuffled joins.
 AS_IF_LARGE = {BLOCK_ROWS: 30, BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
+RESULT_COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
+
 START = datetime(2026, 1, 1)
 HEADER = "date,open,high,low,close,volume,Name"
 
@@ -34,6 +37,13 @@ def table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def run_query(name: str, spark, folder: str, **options) -> DataFrame:
+    """A named query's result, whose columns must have the names, order and types listed in result_columns.txt."""
+    result = QUERIES[name](spark, folder, **options)
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[name]
+    return result
+
+
 def assert_same(frame: DataFrame, expected: list[dict], tolerance: float = 1e-9) -> None:
     """The frame has exactly the expected rows, in any order, compared on its own columns."""
     columns = sorted(frame.columns, key=lambda name: dict(frame.dtypes)[name] == "double")
@@ -122,6 +132,10 @@ def payload_text(quotes: list[dict]) -> str:
     return json.dumps({"record_count": len(records), "records": records}, indent=2)
 
 
+def reply_text(quotes: list[dict], offset: str = "-04:00") -> str:
+    return json.dumps({"bars": [{**posted(quote), "time": quote["quote_date"].isoformat() + offset} for quote in quotes]})
+
+
 def posted(quote: dict) -> dict:
     prices = {name: float(quote[name]) for name in ("open", "high", "low", "close")}
     return {"ticker": quote["ticker"], "date": str(quote["quote_date"]), **prices, "volume": quote["volume"]}

@@ -20,6 +20,8 @@ SUMMARIES = {
 }
 LISTINGS = [
     "land_api_payloads",
+    "poll_quote_vendor",
+    "compact_zones",
     "quarantine_raw_quotes",
     "staging_sorted_export",
     "staging_upsert_latest",

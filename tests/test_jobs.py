@@ -1,6 +1,5 @@
 """What the batch jobs store, report and refuse."""
 
-import os
 import random
 from dataclasses import asdict, replace
 from pathlib import Path
@@ -14,7 +13,9 @@ from quotemill.errors import EmptyInputError, MissingColumnsError, ModelError, R
 from quotemill.lake import Lake
 from quotemill.model import Model
 from quotemill.operators import paging
-from quotemill.operators.training import Recipe
+from quotemill.operators.documents import flatten
+from quotemill.operators.scoring import feature_rows
+from quotemill.operators.training import Recipe, train
 from quotemill.plans import curated, hot, monitoring, scoring, staging, training
 from quotemill.queries.snapshot import stored_documents
 from quotemill.schemas import INDICATORS, KEY
@@ -167,7 +168,7 @@ def test_a_model_that_does_not_fit_the_features_is_refused(flaw):
         Model(**artifact() | flaw)
 
 
-def test_scoring_writes_only_the_blocks_that_are_due(built):
+def test_scoring_stamps_the_selected_documents_and_changes_nothing_else(built):
     def zone(ticker, *dropped):
         return rows_of(built.curated.read().where(f"ticker = '{ticker}'").drop(*dropped).orderBy(*KEY))
 
@@ -175,15 +176,43 @@ def test_scoring_writes_only_the_blocks_that_are_due(built):
     report = scoring.score_curated(built)
     expected = plain.scored(plain.documents(rows_of(built.staging.read())), artifact())
     flagged = [row for row in expected if row["is_anomaly"]]
-    assert (report.written, report.scored, report.flagged) == (65, 65, len(flagged))
+    assert (report.scored, report.flagged) == (65, len(flagged))
     assert report.worst_documents[0].score == pytest.approx(max(row["score"] for row in flagged))
     assert sum(row.anomalies for row in report.most_flagged_tickers) == len(flagged)
-    assert scoring.score_curated(built).written == 0
 
     listed, other = zone("A"), zone("B")
-    assert scoring.score_curated(built, "a").written == 40
+    assert scoring.score_curated(built, "a").scored == 40
     assert (zone("A", "anomaly"), zone("B")) == (unscored, other)
     assert zone("A")[0]["anomaly"]["scored_at"] > listed[0]["anomaly"]["scored_at"]
+    with pytest.raises(EmptyInputError):
+        scoring.score_curated(built, "unknown")
+
+
+@pytest.mark.parametrize(("current", "due"), [("A", 25), ("B", 40)])
+def test_outstanding_scores_leave_current_blocks_whatever_share_is_due(built, current, due):
+    scoring.score_curated(built, current)
+    before = rows_of(stored_documents(built).where(f"ticker = '{current}'"))
+    assert (scoring.score_outstanding(built), scoring.score_outstanding(built)) == (due, 0)
+    assert_same(stored_documents(built).where(f"ticker = '{current}'"), before)
+    assert stored_documents(built).where("score IS NOT NULL").count() == 65
+
+
+def test_a_model_from_another_store_scores_anew_although_it_has_the_same_id(spark, built, tmp_path):
+    scoring.score_curated(built)
+    elsewhere = Lake(spark, built.root, model_path=str(tmp_path / "other models"))
+    elsewhere.models.add(Model(**artifact(2)))
+    scoring.score_curated(elsewhere)
+    expected = plain.scored(plain.documents(rows_of(built.staging.read())), artifact(2))
+    assert_same(stored_documents(built).select(*KEY, "score"), expected)
+
+
+def test_an_absurd_posted_price_is_not_flagged_and_does_not_break_training(spark, built, caplog):
+    quote = posted(staged("A", day(60), 1)) | {"close": 1e200}
+    hot.ingest_requests(built, frame_of(spark, [request(1, [quote])], schemas.HOT_REQUESTS))
+    (document,) = rows_of(stored_documents(built, "ingest"))
+    assert np.isnan(document["score"]) and document["is_anomaly"] is False
+    assert training.train_model(built, recipe=Recipe(max_epochs=1)).model.training_size == 65
+    assert "Left out 1 posted documents" in caplog.text
 
 
 def test_a_new_model_becomes_current_and_reads_back_unchanged(spark, lake, tmp_path):
@@ -203,6 +232,15 @@ def test_training_honors_its_options_and_is_repeatable(built):
     assert built.models.current() == second.model
 
 
+def test_the_model_does_not_depend_on_the_cores_or_the_layout_of_the_rows(spark, built, monkeypatch):
+    monkeypatch.setattr("quotemill.operators.training._SUMMED_AT_ONCE", 3)
+    features, models = feature_rows(stored_documents(built)), []
+    for cores in (2, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        models.append(train(features.repartition(cores), Recipe(max_epochs=2, shard_rows=15, batch_rows=4)).model)
+    assert models[0] == models[1]
+
+
 def test_a_warm_start_stores_a_model_with_its_own_threshold(built):
     model, losses = training.warm_start(built, steps=3)
     scores = plain.scores(plain.with_features(rows_of(stored_documents(built))), asdict(built.models.current()))
@@ -222,8 +260,6 @@ def test_ingest_answers_each_request_once_and_can_be_replayed_from_its_archives(
     rebuilt = Lake(spark, str(tmp_path / "rebuilt"), model_path=built.models.table.path)
     rebuilt.raw.put(built.raw.objects())
     curated.insert_documents(rebuilt, built.staging.read())
-    for number, path in enumerate(sorted(Path(rebuilt.raw.folder).rglob("*.json"))):
-        os.utime(path, (number, number))
     hot.replay_archives(rebuilt)
     for lake in (built, rebuilt):
         assert_same(stored_documents(lake).where("source = 'ingest'").select(*KEY, "origin", "score"), documents)
@@ -243,7 +279,9 @@ def test_single_pages_equal_those_answered_in_bulk(spark, built):
     for endpoint, single, bulk, zone, options in cases:
         asked = {"read_id": 1, "endpoint": endpoint, "page_limit": 4, "page_offset": options.get("offset"), **options}
         answers = bulk(frame_of(spark, [asked], schemas.READ_REQUESTS), zone).orderBy("place").drop("read_id", "place")
-        assert single(zone, limit=4, **options).collect() == answers.collect() != []
+        page = single(zone, limit=4, **options)
+        assert (flatten(page) if endpoint == "curated" else page).select(answers.columns).collect() == answers.collect()
+        assert not answers.isEmpty()
 
 
 @pytest.mark.parametrize("options", [{"limit": 0}, {"limit": 1001}, {"offset": -1}, {"source": "ingest"}])
