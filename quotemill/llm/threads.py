@@ -8,12 +8,12 @@ Messages are (message_id, sent_at, role, text), ordered by sent_at and then mess
 empty. Rows equal in all four count once, while rows that only share an id stay apart. Other columns are ignored.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm import quote_levels
 from quotemill.llm.frames import let, store
-from quotemill.operators.blocks import LAST_BLOCK, cut_into_blocks
+from quotemill.operators.ranking import with_running_max
 
 
 def link_replies(messages: DataFrame, min_sentence: int = 20) -> DataFrame:
@@ -66,18 +66,9 @@ def format_chats(turns: DataFrame, turns_per_part: int = 64) -> DataFrame:
 
 
 def _originals(passages: DataFrame) -> DataFrame:
-    """The quoted passages with their `original`. A very common passage is cut into blocks of time for the window."""
-    blocks = cut_into_blocks(passages, ["hash"], "message")
-    writer = F.when(F.col("level") == 0, F.col("message"))
-    earlier = Window.partitionBy(*blocks.partition).orderBy("message", F.desc("level"))
-    latest = F.last(writer, ignorenulls=True).over(earlier.rowsBetween(Window.unboundedPreceding, 0))
-    quoted = blocks.shuffled().withColumn("original", latest).where("level > 0")
-    if blocks.any_cut:
-        last_writers = blocks.rows.where(f"{LAST_BLOCK} > 0").groupBy(*blocks.partition).agg(F.max(writer).alias("writer"))
-        carried = last_writers.selectExpr(*blocks.partition, f"{blocks.over_earlier_blocks('max(writer)')} AS carried")
-        quoted = quoted.join(F.broadcast(carried), list(blocks.partition), "left")
-        quoted = quoted.withColumn("original", F.coalesce("original", "carried"))
-    return quoted.where("original IS NOT NULL")
+    """The quoted passages with their `original`, the latest earlier message that wrote them."""
+    placed = with_running_max(passages, ["hash"], ["message", "-level"], "original", "IF(level = 0, message, NULL)")
+    return placed.where("level > 0 AND original IS NOT NULL")
 
 
 def _parents(quoted: DataFrame) -> DataFrame:
