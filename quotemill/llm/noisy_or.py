@@ -4,6 +4,7 @@ A sentence is toxic with probability sigmoid(bias + the weights of its words and
 if any of its sentences is. Weights are sparse and never negative, so harmless text can't excuse an insult.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -72,7 +73,8 @@ def split_sentences(texts: pa.Array) -> Sentences:
     words = binary_column(data[is_letter], np.append(0, np.cumsum(stops - starts))).dictionary_encode()
     plain = pc.utf8_lower(pc.utf8_trim(words.dictionary.cast(pa.string()), "«»‹›“”„‘’‚¿¡…–— "))
     features = _word_features(plain)
-    return Sentences(text, first - offsets[text], last - offsets[text], word_offsets, np.asarray(words.indices), features)
+    origins = offsets[text]
+    return Sentences(text, first - origins, last - origins, word_offsets, np.asarray(words.indices), features)
 
 
 def fit(parts: list[tuple[Sentences, np.ndarray]], steps: int) -> SentenceModel:
@@ -93,32 +95,51 @@ def fit(parts: list[tuple[Sentences, np.ndarray]], steps: int) -> SentenceModel:
 
 
 def _weighted(parts: list[tuple[Sentences, np.ndarray]], features: np.ndarray, steps: int) -> SentenceModel:
-    """Maximise the penalised likelihood of the documents' labels, by projected Adam.
+    """Maximise the penalised likelihood of the documents' labels.
 
-    Each step hides half of the suspect sentences. Otherwise one known insult would explain a document's label, and the
-    other insults in it would never be learned.
+    While the weights are learned, each step hides half of the suspect sentences. Otherwise one known insult would
+    explain a document's label, and the other insults in it would never be learned. The bias and a common scale are
+    then fitted with nothing hidden, so that harmless sentences don't stand in for the hidden ones.
     """
     labels = np.concatenate([part_labels for _, part_labels in parts])
     document_of, rows, columns, plain_sentences = _suspect_sentences(parts, features)
     lasso, random = _LASSO * np.sqrt(len(labels)), np.random.default_rng(0)
 
-    values = np.append(np.zeros(len(features)), _FIRST_BIAS)
-    momentum, spread = np.zeros(len(values)), np.zeros(len(values))
-    for step, rate in enumerate(np.linspace(*_LEARNING_RATES, steps), 1):
-        weights, plain_hazard = values[:-1], np.logaddexp(0, values[-1])
-        hazards = np.logaddexp(0, values[-1] + np.bincount(rows, weights[columns], len(document_of)))
-        hazards *= random.random(len(hazards)) < 0.5
+    def slopes(evidence: np.ndarray, bias: float, is_shown: np.ndarray | bool) -> tuple[np.ndarray, float]:
+        """How the loss changes with each suspect sentence's logit, and with the bias."""
+        hazards, plain_hazard = np.logaddexp(0, bias + evidence) * is_shown, np.logaddexp(0, bias)
         totals = np.bincount(document_of, hazards, len(labels)) + plain_sentences * plain_hazard
         clean = (1 - 2 * _LABEL_NOISE) * np.exp(-totals)
         by_hazard = clean * ((1 - labels) / (_LABEL_NOISE + clean) - labels / (1 - _LABEL_NOISE - clean))
         by_logit = by_hazard[document_of] * -np.expm1(-hazards)
-        by_bias = by_logit.sum() - by_hazard @ plain_sentences * np.expm1(-plain_hazard)
-        gradient = np.append(np.bincount(columns, by_logit[rows], len(features)) + lasso + _RIDGE * weights, by_bias)
+        return by_logit, by_logit.sum() - by_hazard @ plain_sentences * np.expm1(-plain_hazard)
+
+    def by_weights(weights: np.ndarray, bias: float) -> np.ndarray:
+        evidence = np.bincount(rows, weights[columns], len(document_of))
+        by_logit, by_bias = slopes(evidence, bias, random.random(len(evidence)) < 0.5)
+        return np.append(np.bincount(columns, by_logit[rows], len(features)) + lasso + _RIDGE * weights, by_bias)
+
+    weights, bias = _descend(by_weights, np.zeros(len(features)), _FIRST_BIAS, steps)
+    learned = np.bincount(rows, weights[columns], len(document_of))
+
+    def by_scale(scale: np.ndarray, bias: float) -> np.ndarray:
+        by_logit, by_bias = slopes(scale * learned, bias, True)
+        return np.array([by_logit @ learned, by_bias])
+
+    scale, bias = _descend(by_scale, np.ones(1), bias, steps)
+    return SentenceModel(features[weights > 0], scale * weights[weights > 0], bias)
+
+
+def _descend(gradient_at: Callable, weights: np.ndarray, bias: float, steps: int) -> tuple[np.ndarray, float]:
+    """Adam steps on some weights, which are kept from going negative, and a bias."""
+    values = np.append(weights, bias)
+    momentum, spread = np.zeros(len(values)), np.zeros(len(values))
+    for step, rate in enumerate(np.linspace(*_LEARNING_RATES, steps), 1):
+        gradient = gradient_at(values[:-1], values[-1])
         momentum, spread = 0.9 * momentum + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         values -= rate * momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         values[:-1] = values[:-1].clip(0)
-    is_used = values[:-1] > 0
-    return SentenceModel(features[is_used], values[:-1][is_used], float(values[-1]))
+    return values[:-1], float(values[-1])
 
 
 def _word_features(words: pa.Array) -> np.ndarray:
