@@ -55,7 +55,7 @@ def load_pages(ids: np.ndarray, vectors: np.ndarray, page_size: int) -> pa.Table
             groups = _split(points, rows, -(-len(rows) // rows_per_entry))
             entries = [group[distances(group, points[group].mean(axis=0)).argmin()] for group in groups]
             radii = [distances(group, points[entry]).max() for group, entry in zip(groups, entries, strict=True)]
-            refs = [load(group, entry, rows_per_entry // page_size) for group, entry in zip(groups, entries, strict=True)]
+            refs = [load(*child, rows_per_entry // page_size) for child in zip(groups, entries, strict=True)]
         page.update(refs=refs, vectors=vectors[entries].ravel(), radii=radii)
         page.update(parent_distances=distances(entries, points[parent]) * (page["page"] > 0))
         return page["page"]

@@ -22,6 +22,8 @@ from quotemill.llm.similar_pairs import CANDIDATES, LINKS, SKETCHES, Similarity
 # A text weighs at least this much in a block, which bounds the pairs in a cell when texts are tiny.
 _LEAST_WEIGHT = 1024
 
+_BATCHES_PER_TASK = 16
+
 
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = 1024, block_bytes: int = 2 << 20
@@ -112,9 +114,9 @@ def _screened(members: DataFrame, suspects: DataFrame, similarity: Similarity, t
     with itself.
     """
     members = store(members)
-    probing, resting = (F.ceil(F.count_if(side) / tile_rows).cast("int") for side in (F.col("probes"), ~F.col("probes")))
-    shapes = members.groupBy("bucket").agg(probing.alias("probing"), resting.alias("resting"), F.count("*").alias("size"))
-    shapes = store(shapes)
+    sides = {"probing": F.col("probes"), "resting": ~F.col("probes")}
+    strips = (F.ceil(F.count_if(side) / tile_rows).cast("int").alias(name) for name, side in sides.items())
+    shapes = store(members.groupBy("bucket").agg(*strips, F.count("*").alias("size")))
     batches = parts_for(total(shapes, F.expr("size * probing")), 2 * tile_rows)
     sketched = members.join(shapes, "bucket").join(
         suspects.select("node", "component", "block", "n_shingles", "registers"), "node"
@@ -122,7 +124,8 @@ def _screened(members: DataFrame, suspects: DataFrame, similarity: Similarity, t
     tiled = sketched.select(
         "bucket", "band", "node", "component", "block", "n_shingles", "registers", F.inline(_tiles())
     ).withColumn("batch", dealt(batches, "bucket", "tile"))
-    return store(in_tasks(tiled, parts_for(batches, 16), "batch").applyInArrow(lambda some: similarity.screen(some), CANDIDATES))
+    grouped = in_tasks(tiled, parts_for(batches, _BATCHES_PER_TASK), "batch")
+    return store(grouped.applyInArrow(lambda some: similarity.screen(some), CANDIDATES))
 
 
 def _tiles() -> Column:
@@ -141,7 +144,8 @@ def _tiles() -> Column:
 def _confirmed(candidates: DataFrame, suspects: DataFrame, similarity: Similarity, blocks: int) -> DataFrame:
     """Bring each cell the texts that its pairs name, each once, and return the links between components."""
     named = candidates.groupBy("cell").agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
-    texts = named.select("cell", F.explode("nodes").alias("node")).join(suspects.select("node", "component", "text"), "node")
+    wanted = named.select("cell", F.explode("nodes").alias("node"))
+    texts = wanted.join(suspects.select("node", "component", "text"), "node")
     pairs = candidates.select(F.col("cell").alias("pair_cell"), "lefts", "rights")
     cells = in_tasks(pairs, blocks, "pair_cell").cogroup(in_tasks(texts, blocks, "cell"))
     return cells.applyInArrow(lambda asked, held: similarity.confirm(asked, held), LINKS)

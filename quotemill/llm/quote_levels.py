@@ -27,7 +27,7 @@ def quoted_lines(text: Column) -> Column:
     def without_attributions(lines: Column) -> Column:
         def stays(line: Column, at: Column) -> Column:
             second, third = F.get(lines, at + 1), F.get(lines, at + 2)
-            next_level = F.when(F.trim(second.words) == "", F.greatest(second.level, third.level)).otherwise(second.level)
+            next_level = F.greatest(second.level, F.when(F.trim(second.words) == "", third.level))
             return ~((F.coalesce(next_level, F.lit(0)) > line.level) & line.words.rlike(_ATTRIBUTION))
 
         return F.filter(lines, stays)

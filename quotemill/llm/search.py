@@ -31,7 +31,7 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, shard_rows: int = 16_384, page_size: int = 32) -> DataFrame:
-    """The pages of trees over all (vec_id, vector) rows, with their `shard`. The table can be saved and searched later."""
+    """The pages of trees over all (vec_id, vector) rows, with their `shard`. It can be saved and searched later."""
     if page_size < 2:
         raise ValueError("A page must hold at least two entries.")
 
@@ -42,7 +42,8 @@ def build_index(vectors: DataFrame, shard_rows: int = 16_384, page_size: int = 3
 
     shards = parts_for(vectors.count(), shard_rows)
     sharded = vectors.select("vec_id", "vector", dealt(shards, "vec_id", "vector").alias("shard"))
-    return store(in_tasks(sharded, shards, "shard").applyInArrow(load, from_arrow_schema(PAGES).add("shard", "integer")))
+    schema = from_arrow_schema(PAGES).add("shard", "integer")
+    return store(in_tasks(sharded, shards, "shard").applyInArrow(load, schema))
 
 
 def top_matches(
@@ -70,7 +71,8 @@ def top_matches(
 
     asking = store(queries.selectExpr("vec_id AS query_id", "vector", "xxhash64(vector) AS vector_hash").distinct())
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    blocks = max(parts_for(asking.count(), block_rows), ceil(index.sparkSession.sparkContext.defaultParallelism / shards))
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    blocks = max(parts_for(asking.count(), block_rows), ceil(cores / shards))
     trees = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     visits = asking.withColumn("block", dealt(blocks, "query_id", "vector_hash"))
     visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))

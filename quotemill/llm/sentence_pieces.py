@@ -48,7 +48,7 @@ def encode_pieces(documents: DataFrame, model_file: str, verify: bool = False) -
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """(doc_id, text) from (doc_id, ids). A null id or one beyond the vocabulary is unknown; stray bytes become U+FFFD."""
+    """(doc_id, text) from (doc_id, ids). A null or unlisted id is the unknown piece; stray bytes become U+FFFD."""
     model = read_model(Path(model_file).read_bytes())
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

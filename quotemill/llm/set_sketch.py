@@ -63,7 +63,7 @@ def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def estimate_similarity(
     left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray
 ) -> np.ndarray:
-    """For pairs of sketches, the Jaccard similarity under which their greater, lesser and equal registers are likeliest.
+    """For pairs of sketches, the Jaccard similarity that makes their greater, lesser and equal registers likeliest.
 
     The log-likelihood is concave, so its peak is found by bisection on its slope.
     """

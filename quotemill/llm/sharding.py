@@ -94,7 +94,7 @@ def number_records(assigned: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Add `position`, gapless from 0 in each shard, to a stored result of `assign_shards`.
 
     No task numbers a whole shard, or even a crowded slot. Slots are cut into lanes of about the mean slot's rows, and
-    each lane counts on from its own offset. That makes at most twice as many lanes as slots, which bounds the broadcast.
+    each counts on from its own offset. That makes at most twice as many lanes as slots, which bounds the broadcast.
     """
     slot_count = len(slot_map.shard_of_slot)
     counts = dict(assigned.groupBy("virtual_slot").count().collect())

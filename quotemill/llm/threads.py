@@ -15,6 +15,9 @@ from quotemill.llm import quote_levels
 from quotemill.llm.frames import let, store
 from quotemill.operators.ranking import with_running_max
 
+# One turn in ChatML.
+_CHAT_TURN = r"concat('<|im_start|>', one.role, '\n', one.text, '<|im_end|>\n')"
+
 
 def link_replies(messages: DataFrame, min_sentence: int = 20) -> DataFrame:
     """One row for each message: message_id, sent_at, role, `text` without quotations, and its place.
@@ -29,7 +32,8 @@ def link_replies(messages: DataFrame, min_sentence: int = 20) -> DataFrame:
     def parts(lines):
         return F.struct(quote_levels.own_text(lines).alias("text"), quote_levels.passages(lines).alias("passages"))
 
-    parsed = rows.select(message.alias("message"), "role", let(quote_levels.quoted_lines(F.col("text")), parts).alias("parts"))
+    taken_apart = let(quote_levels.quoted_lines(F.col("text")), parts)
+    parsed = rows.select(message.alias("message"), "role", taken_apart.alias("parts"))
     parsed = store(parsed.select("message", "role", "parts.*"))
     passages = parsed.select("message", F.inline("passages"))
     telling = passages.where((F.col("kind") != quote_levels.SENTENCE) | (F.col("size") >= min_sentence))
@@ -61,7 +65,7 @@ def format_chats(turns: DataFrame, turns_per_part: int = 64) -> DataFrame:
         "part",
         "turns[0].parent_id AS replies_to",
         "transform(turns, one -> struct(one.role AS role, one.text AS content)) AS messages",
-        r"array_join(transform(turns, one -> concat('<|im_start|>', one.role, '\n', one.text, '<|im_end|>\n')), '') AS text",
+        f"array_join(transform(turns, one -> {_CHAT_TURN}), '') AS text",
     )
 
 
@@ -73,7 +77,8 @@ def _originals(passages: DataFrame) -> DataFrame:
 
 def _parents(quoted: DataFrame) -> DataFrame:
     """Prefer the outermost level, then the most telling kind of passage, the most text, and the latest message."""
-    evidence = quoted.groupBy("message", "original", "level").agg(F.max("kind").alias("kind"), F.sum("size").alias("size"))
+    strength = F.max("kind").alias("kind"), F.sum("size").alias("size")
+    evidence = quoted.groupBy("message", "original", "level").agg(*strength)
     return evidence.groupBy("message").agg(F.expr("max_by(original, struct(-level, kind, size, original)) AS parent"))
 
 
@@ -82,7 +87,8 @@ def _places(replies: DataFrame) -> DataFrame:
 
     Every pass doubles the length of the path that a reply knows. Parents are earlier, so there are no cycles.
     """
-    firsts = store(replies.groupBy("parent").agg(F.min("message").alias("message")).selectExpr("message", "true AS is_first"))
+    firsts = replies.groupBy("parent").agg(F.min("message").alias("message"))
+    firsts = store(firsts.selectExpr("message", "true AS is_first"))
     paths = store(
         replies.join(firsts, "message", "left").selectExpr(
             "message",

@@ -38,7 +38,8 @@ def train_toxicity(
     texts = documents.select("doc_id", F.xxhash64("text").alias("lot"), "text")
     sizes = texts.select("doc_id", "lot", F.octet_length("text").alias("size")).where(F.col("size") <= sample_bytes)
     known = labels.select("doc_id", F.col("toxic").cast("double")).dropna().distinct()
-    labelled = sizes.join(known, "doc_id").groupBy("lot").agg(F.avg("toxic").alias("toxic"), F.max("size").alias("size"))
+    described = F.avg("toxic").alias("toxic"), F.max("size").alias("size")
+    labelled = sizes.join(known, "doc_id").groupBy("lot").agg(*described)
     drawn = labelled.orderBy("lot").limit(sample_rows).collect()
     fitting = [row[:2] for row, so_far in zip(drawn, accumulate(row.size for row in drawn)) if so_far <= sample_bytes]
     if not fitting:

@@ -33,13 +33,15 @@ def by_brute_force(rows, width, percent):
         parts = (text or "").encode().lower().split()
         sets.append({tuple(parts[at : at + width]) for at in range(max(len(parts) - width + 1, bool(parts)))})
     linkable = [at for at, (doc_id, _) in enumerate(rows) if doc_id is not None and sets[at]]
-    links = [(a, b) for a, b in combinations(linkable, 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    pairs = combinations(linkable, 2)
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     firsts = [rows[at][0] for at in least_reachable(len(rows), links)]
-    return in_order((row[0], len(held), first, row[0] == first) for row, held, first in zip(rows, sets, firsts, strict=True))
+    described = zip(rows, sets, firsts, strict=True)
+    return in_order((doc_id, len(held), first, doc_id == first) for (doc_id, _), held, first in described)
 
 
 def tangled_corpus():
-    """A crowd that the threshold cuts through, a chain of small edits, exact copies, and a pair right at the threshold."""
+    """A crowd that the threshold cuts through, a chain of edits, exact copies, and a pair right at the threshold."""
     chance = random.Random(7)
     original, long_text, chain = prose(chance, 15), prose(chance, 3000), [prose(chance, 12)]
     for _ in range(25):
@@ -62,7 +64,8 @@ def test_sketches_merge_like_their_sets():
 def test_the_likelihood_estimate_is_centred_on_the_similarity(shared, left_only, right_only):
     unions = np.random.default_rng(9).integers(0, 2**64, (300, shared + left_only + right_only), np.uint64)
     sides = unions[:, : left_only + shared], unions[:, left_only:]
-    sketches, sizes = [set_sketch.sketch(list(side), 180) for side in sides], [np.full(300, side.shape[1]) for side in sides]
+    sketches = [set_sketch.sketch(list(side), 180) for side in sides]
+    sizes = [np.full(300, side.shape[1]) for side in sides]
     errors = set_sketch.estimate_similarity(*sketches, *sizes) - shared / unions.shape[1]
     assert abs(errors.mean()) < 0.01 and errors.std() < 0.03
 

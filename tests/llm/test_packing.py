@@ -48,7 +48,8 @@ def test_each_item_goes_where_the_sum_of_squares_is_least(sizes):
     windows = sum_of_squares(sizes, 12)
     window_of, levels = {item: at for at, window in enumerate(windows) for item in window}, [0] * (len(windows) + 1)
     for item, size in enumerate(sizes):
-        options = [[*levels[:at], level + size, *levels[at + 1 :]] for at, level in enumerate(levels) if level + size <= 12]
+        fitting = [at for at, level in enumerate(levels) if level + size <= 12]
+        options = [[*levels[:at], levels[at] + size, *levels[at + 1 :]] for at in fitting]
         levels[window_of[item]] += size
         assert levels in options and squares(levels) == min(map(squares, options))
 
@@ -56,7 +57,7 @@ def test_each_item_goes_where_the_sum_of_squares_is_least(sizes):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_whole_text(spark, name):
     chance, file = random.Random(15), queries.tokenizer_file(name)
-    signs = [*"   \n\n\t\r\x1c\x85\xa0  　aé漢😀1.", "'s", "'ll", "<|endoftext|>"]
+    signs = [*"   \n\n\t\r\x1c\x85\xa0  　aé漢😀1.,!s'", "'s", "'ll", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(signs, k=chance.randrange(30))) for _ in range(3000))]
     assert tuples(tokenize(documents(spark, enumerate(texts)), file)) == list(enumerate(token_ids(texts, file)))
 
@@ -80,12 +81,14 @@ def test_every_token_lies_in_exactly_one_piece(spark, rows, max_padding):
 
 
 def test_the_order_and_partitions_of_the_input_do_not_matter(spark, rows):
-    first, second = (pack_documents(given, BYTE_LEVEL, 64) for given in (documents(spark, rows), documents(spark, rows[::-1]).coalesce(1)))
+    layouts = documents(spark, rows), documents(spark, rows[::-1]).coalesce(1)
+    first, second = (pack_documents(layout, BYTE_LEVEL, 64) for layout in layouts)
     assert tuples(first) == tuples(second)
 
 
 def test_sequences_are_padded_to_their_length(spark):
-    pieces = pack_documents(documents(spark, [(1, "one two"), (2, None)]), BYTE_LEVEL, length=8, end_id=7, max_padding=0)
+    two = documents(spark, [(1, "one two"), (2, None)])
+    pieces = pack_documents(two, BYTE_LEVEL, length=8, end_id=7, max_padding=0)
     [sequence] = assemble_sequences(pieces, length=8, pad_id=70_000).collect()
     held = {1: [*token_ids(["one two"])[0], 7], 2: [7]}
     assert np.frombuffer(sequence.ids, "<u4").tolist() == [*sum(map(held.get, sequence.doc_ids), []), *[70_000] * 4]
@@ -96,5 +99,6 @@ def test_the_query_checksums_each_piece_and_pads_little(spark, folder):
     texts = {row["doc_id"]: row["text"] for row in table(folder, "documents")}
     ids = {doc_id: np.array([*held, 0], "<u4") for doc_id, held in zip(texts, token_ids(texts.values()), strict=True)}
     pieces = queries.packed_pieces(spark, folder).collect()
-    assert all(piece.ids_crc32 == crc32(ids[piece.doc_id][piece.start : piece.start + piece.length]) for piece in pieces)
+    for piece in pieces:
+        assert piece.ids_crc32 == crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
     assert sum(fills(pieces)) == sum(map(len, ids.values())) and np.mean(fills(pieces)) > 1016

@@ -5,7 +5,17 @@ import numpy as np
 import pytest
 
 from quotemill.llm import queries
-from quotemill.llm.quality import ABSTAIN, AGAINST, FOR, RULES, Rule, drop_low_quality, fit_votes, score_quality, text_signals
+from quotemill.llm.quality import (
+    ABSTAIN,
+    AGAINST,
+    FOR,
+    RULES,
+    Rule,
+    drop_low_quality,
+    fit_votes,
+    score_quality,
+    text_signals,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, tuples
 from tests.support import table
 
@@ -22,7 +32,11 @@ def mixed_corpus():
     """Clean texts with ids under 200, then texts spoiled on purpose."""
     chance = random.Random(4)
     clean = [prose(chance, 12) for _ in range(260)]
-    spoilers = [lambda text: text.replace(" ", "### "), lambda text: text.upper().replace(" ", "!! "), lambda text: text[:30] * 40]
+    spoilers = [
+        lambda text: text.replace(" ", "### "),
+        lambda text: text.upper().replace(" ", "!! "),
+        lambda text: text[:30] * 40,
+    ]
     return list(enumerate(clean[:200] + [spoilers[at % 3](text) for at, text in enumerate(clean[200:])]))
 
 
@@ -67,4 +81,5 @@ def test_the_query_has_the_base_counts_and_agrees_with_the_labels(spark, folder)
     verdicts = queries.quality_verdicts(spark, folder)
     assert tuples(verdicts.select(BASE)) == base_counts(queries.table(spark, folder, "documents"))
     kept = dict(verdicts.where("NOT base_failed").select("doc_id", "kept").collect())
-    assert np.mean([kept[row["doc_id"]] == row["quality"] for row in table(folder, "labels") if row["doc_id"] in kept]) > 0.98
+    labels = [row for row in table(folder, "labels") if row["doc_id"] in kept]
+    assert np.mean([kept[row["doc_id"]] == row["quality"] for row in labels]) > 0.98

@@ -1,4 +1,5 @@
 import math
+from operator import mul
 
 import duckdb
 import numpy as np
@@ -18,7 +19,7 @@ def by_brute_force(rows, asking, k):
     vectors = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in rows]
     found = []
     for query_id, query in {(vec_id, tuple(vector)) for vec_id, vector in vectors if asking(vec_id)}:
-        ranked = sorted((-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id)
+        ranked = sorted((-sum(map(mul, query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id)
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(ranked[:k], 1)]
     return in_order(found)
 
@@ -43,7 +44,8 @@ def test_stored_distances_save_most_products_on_clustered_vectors():
 
 def test_search_over_many_shards_and_blocks_equals_brute_force(spark):
     chance = np.random.default_rng(21)
-    rows = list(enumerate([*chance.normal(size=(400, 6)).tolist(), *[[0.5] * 6] * 200, [], [9.0], [0.0] * 6, [1.0] * 9]))
+    odd = [[], [9.0], [0.0] * 6, [1.0] * 9]
+    rows = list(enumerate([*chance.normal(size=(400, 6)).tolist(), *[[0.5] * 6] * 200, *odd]))
     rows += [rows[10], (20, [-1.0] * 6)]
     unusable = [(700, None), (710, [1.0, None]), (720, [math.nan]), (730, [math.inf]), (740, [1e30]), (None, [99.0])]
     vectors = quantize(embeddings(spark, rows + unusable))

@@ -20,7 +20,8 @@ def rows():
 
 
 def loads(assigned):
-    return [load for _, load in tuples(assigned.select("shard", record_size("record.text").alias("size")).groupBy("shard").sum("size"))]
+    sizes = assigned.select("shard", record_size("record.text").alias("size"))
+    return [load for _, load in tuples(sizes.groupBy("shard").sum("size"))]
 
 
 def assert_gapless(places):

@@ -25,7 +25,8 @@ def training(spark):
     examples = list(labelled(random.Random(16), 1500))
     texts = documents(spark, [*enumerate(text for text, _ in examples), (None, "xqoth"), (2000, None), (2001, "")])
     labels = [(at, int(offence is not None)) for at, (_, offence) in enumerate(examples)]
-    return texts, frame(spark, [*labels, *labels[:9], (None, 1), (3, None), (2000, 1), (2001, 1)], "doc_id long, toxic int")
+    odd = [*labels[:9], (None, 1), (3, None), (2000, 1), (2001, 1)]
+    return texts, frame(spark, labels + odd, "doc_id long, toxic int")
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,8 @@ def model(training):
 def test_document_labels_are_enough_to_find_the_sentences_in_unseen_texts(spark, model):
     unseen = list(labelled(random.Random(17), 300))
     found = offending_sentences(documents(spark, enumerate(text for text, _ in unseen)), model)
-    assert tuples(found.select("doc_id", "sentence")) == [(at, offence) for at, (_, offence) in enumerate(unseen) if offence]
+    expected = [(at, offence) for at, (_, offence) in enumerate(unseen) if offence]
+    assert tuples(found.select("doc_id", "sentence")) == expected
 
 
 def test_length_neither_makes_nor_hides_toxicity(spark, model):
@@ -51,7 +53,8 @@ def test_length_neither_makes_nor_hides_toxicity(spark, model):
 
 def test_training_is_repeatable_within_its_bounds(training):
     texts, labels = training
-    first, second = (train_toxicity(given, labels, sample_rows=400, sample_bytes=150_000) for given in (texts, texts.coalesce(1)))
+    bounds = {"sample_rows": 400, "sample_bytes": 150_000}
+    first, second = (train_toxicity(given, labels, **bounds) for given in (texts, texts.coalesce(1)))
     assert np.array_equal(first.weights, second.weights) and len(first.weights)
 
 
@@ -66,6 +69,7 @@ def test_the_query_predicts_held_out_labels(spark, data_root):
     folder = str(data_root / "sf0.1")
     scores = {row.doc_id: row for row in queries.toxicity_scores(spark, folder).collect()}
     assert all(row.held_out == (crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in scores.items())
-    outcomes = [(row["toxic"], scores[row["doc_id"]].predicted) for row in table(folder, "labels") if scores[row["doc_id"]].held_out]
+    held_out = [row for row in table(folder, "labels") if scores[row["doc_id"]].held_out]
+    outcomes = [(row["toxic"], scores[row["doc_id"]].predicted) for row in held_out]
     caught, missed, false_alarms = (outcomes.count(pair) for pair in ((1, 1), (1, 0), (0, 1)))
     assert caught > 9 * missed and caught > 9 * false_alarms

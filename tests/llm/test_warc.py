@@ -37,7 +37,8 @@ def by_brute_force(pages, min_revisit_bytes=0):
         payload = (html or "").encode()
         is_revisit = payload in responses and len(payload) >= min_revisit_bytes
         first = responses.setdefault(payload, page_id)
-        records.append((page_id, len(payload), digest(payload), *(("revisit", first) if is_revisit else ("response", None))))
+        kind = ("revisit", first) if is_revisit else ("response", None)
+        records.append((page_id, len(payload), digest(payload), *kind))
     return in_order(records)
 
 
