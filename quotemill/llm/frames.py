@@ -10,6 +10,9 @@ from quotemill.folders import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Beyond this a task takes several groups, one after the other, which costs it time but no memory.
+_MOST_TASKS = 100_000
+
 
 def store(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a table in the shared folder, and free the shuffle files that led to it.
@@ -51,7 +54,8 @@ def dealt(count: int | Column, *keys: str | Column) -> Column:
 
 def in_tasks(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
     """Group rows over a number of tasks that follows the work. Spark would size them by shuffled bytes alone."""
-    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys).groupBy(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(min(tasks, _MOST_TASKS), cores), *keys).groupBy(*keys)
 
 
 def document_key() -> Column:

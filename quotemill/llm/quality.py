@@ -5,7 +5,7 @@ often each rule casts each vote on good and on bad documents (Dawid and Skene, 1
 posterior probability of being good. An unreliable rule can then be outvoted, where all-must-pass would obey it.
 
 The texts are read once. The estimation runs on the counts of distinct vote patterns, at most 3 to the power of the
-number of rules, and only two numbers for each rule and vote reach the Spark driver.
+number of rules, and only two numbers for each rule and vote are collected.
 
 Words are separated by ASCII white space. A null text has no words, and fails like any other short text. Repeated
 rows each count, and columns other than doc_id and text are never read.

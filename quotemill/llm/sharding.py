@@ -5,7 +5,7 @@ Rebalancing edits that map, so only the records of the edited slots move. Equal
 outweigh a whole shard together: the map lists those texts, and their records are spread by doc_id.
 
 A record weighs the UTF-8 bytes of its text, none if it is null, plus 8 for its id. Repeated rows each count, and a null
-id is hashed like any other. Only one total for each slot reaches the Spark driver.
+id is hashed like any other. Only one total for each slot is collected.
 """
 
 import heapq
