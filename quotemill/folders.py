@@ -1,5 +1,7 @@
 """Folders on the cluster's file systems, and scratch tables in its shared folder."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -76,7 +78,7 @@ class Folder:
 
 
 class WorkFolder(Folder):
-    """A new, uniquely named folder inside the shared folder. It is the only kind that the library ever removes."""
+    """A new, uniquely named folder inside the shared folder. The library removes only folders that it made."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_folder(spark)}/quotemill-{uuid4().hex}")
@@ -97,7 +99,9 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.partition("[")[0] != "local":
         raise LakeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quotemill-"))
+    own_folder = tempfile.mkdtemp(prefix="quotemill-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -45,7 +45,7 @@ def nan_as_null(text: str) -> str:
 
 
 def exact_numbers(text: str, fields: Iterable[str]) -> str:
-    """Put quotes around the fields' numbers that have more digits than a double, through which `from_json` passes them."""
+    """Quote the fields' numbers that have more digits than a double, through which `from_json` would pass them."""
     long_number = rf'("(?:{"|".join(fields)})"\s*+:\s*+)(-?+[\d.]{{16,}}+(?:[eE][+-]?\d++)?)'
     return f"regexp_replace({text}, r'{long_number}', '$1\"$2\"')"
 

@@ -27,7 +27,7 @@ def parse_offset_time(text: str) -> str:
 
 
 def parse_clock_time(text: str) -> str:
-    """A real `yyyy-MM-ddTHH:mm:ss`. A `Z` or an offset may follow and is dropped, not applied; anything else is null."""
+    """A real `yyyy-MM-ddTHH:mm:ss`, or else null. A `Z` or an offset may follow and is dropped, not applied."""
     return parse_time(rf"regexp_extract({text}, r'^(.{{19}})(?:Z|[+-]\d\d:\d\d)?\z')", separators="T")
 
 

@@ -83,7 +83,7 @@ def waiting_cells(rows: DataFrame, blocks: Blocks) -> Blocks:
 
 
 def _seen_from_later_blocks(rows: DataFrame) -> DataFrame:
-    """Copies of rows for the later blocks whose waiting rows can see them. Only one summary per block meets per series."""
+    """Copies of rows for the later blocks whose waiting rows can see them. Only block summaries meet per series."""
     summaries = rows.groupBy(*SERIES, BLOCK).agg(F.min("_since").alias("opens"), F.min("_hidden_at").alias("closes"))
     schema = derive(summaries, _target=BLOCK).schema.toNullable()
     sights = materialize(summaries.groupBy(*SERIES).applyInArrow(_lines_of_sight, schema))
@@ -124,7 +124,8 @@ def _lay_out_stretches(cell: pa.Table) -> pa.Table:
     cell = cell.sort_by("quote_date")
     loads = _micros(cell, "loaded_at")
     loads = np.maximum(loads, loads.min(where=cell[OWN].to_numpy(), initial=_NEVER))
-    zero_closes, volumes = cell["close"].cast(pa.float64()).to_numpy() == 0, cell["volume"].to_numpy().astype(np.float64)
+    zero_closes = cell["close"].cast(pa.float64()).to_numpy() == 0
+    volumes = cell["volume"].to_numpy().astype(np.float64)
     due, stretches = defaultdict(list), [np.empty((3, 0), np.int64)]
     for row in np.flatnonzero(cell["_waits"].to_numpy() & ~zero_closes):
         due[loads[row]].append(row)

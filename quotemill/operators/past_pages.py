@@ -51,7 +51,7 @@ def _lives(writes: DataFrame, end: int) -> DataFrame:
 
 
 def _spans_between(start: str, stop: str, levels: int) -> str:
-    """The fewest spans that make up the moments from `start` until `stop`. Span 1 is all time; n halves into 2n, 2n + 1."""
+    """The fewest spans that hold the moments from `start` until `stop`. Span 1 is all time; n has 2n and 2n + 1."""
     first, end = f"shiftright({start} + {2**levels - 1}L, level) + 1", f"shiftright({stop} + {2**levels}L, level)"
     inside = f"transform(sequence(0, {levels}), level -> {struct(f'{first} AS low', f'{end} AS high')})"
     unpaired = "array(IF(run.low % 2 = 1, run.low, NULL), IF(run.high % 2 = 1, run.high - 1, NULL))"

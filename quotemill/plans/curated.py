@@ -76,7 +76,8 @@ def fill_curated(lake: Lake, tickers: str | None = None, model: Model | None = N
     if listed := parse_ticker_option(tickers):
         return insert_documents(lake, lake.staging.read(staging, tickers=listed), model)
     missing_bytes = _DOCUMENT_TO_QUOTE_BYTES * staging.size_bytes - lake.curated.manifest().size_bytes
-    return insert_documents(lake, lake.staging.read(staging), model, dict.fromkeys(marks, staging.version), missing_bytes)
+    progress = dict.fromkeys(marks, staging.version)
+    return insert_documents(lake, lake.staging.read(staging), model, progress, missing_bytes)
 
 
 def insert_documents(

@@ -27,7 +27,8 @@ def current_histories(lake: Lake) -> Manifest:
             if done and done >= curated.settled:
                 _pass_on(lake, curated, done)
             else:
-                lake.histories.rewrite(lambda _: histories(flatten(lake.curated.read(curated))), {FOLLOWS: curated.version})
+                latest = histories(flatten(lake.curated.read(curated)))
+                lake.histories.rewrite(lambda _: latest, {FOLLOWS: curated.version})
     return stored
 
 

@@ -225,7 +225,8 @@ class KeyedTable:
     def _write(self, kind: str, parts_for: Callable[[Manifest], list[Part]], progress: Progress | None) -> DataFrame:
         while kind != _REWRITE and _crowding(self.manifest().parts):
             self._commit(_COMPACTION, lambda manifest: self._folded(manifest, _crowding(manifest.parts)))
-        written = self._commit(kind, lambda basis: (() if kind == _REWRITE else basis.parts, parts_for(basis)), progress)
+        keeps = kind != _REWRITE
+        written = self._commit(kind, lambda basis: (basis.parts if keeps else (), parts_for(basis)), progress)
         return self._scan(written).drop(_PART, _VERSION)
 
     def _commit(self, kind: str, plan: Callable[[Manifest], tuple], progress: Progress | None = None) -> list[Part]:

@@ -14,7 +14,17 @@ from quotemill.functions.columns import all_present, derive, derive_once, struct
 from quotemill.functions.json_text import exact_numbers, is_json_object, object_array
 from quotemill.functions.numbers import is_finite, is_whole, parse_number, truncate_to_bigint
 from quotemill.functions.times import key_stamp, parse_time
-from quotemill.schemas import API, ARCHIVE_KEY, MAX_TICKER_LENGTH, OHLCV, PREFIXES, PRICES, QUOTE_BY_QUOTE, WHOLE_BATCH, typed
+from quotemill.schemas import (
+    API,
+    ARCHIVE_KEY,
+    MAX_TICKER_LENGTH,
+    OHLCV,
+    PREFIXES,
+    PRICES,
+    QUOTE_BY_QUOTE,
+    WHOLE_BATCH,
+    typed,
+)
 from quotemill.session import spread
 
 FIELDS = ("ticker", "date", *OHLCV)

@@ -219,7 +219,8 @@ def vendor_replies() -> list[dict]:
         (15, "NOON", 200, sound.replace("03T00", "03T24")),
         (99, "FEED", 200, sound),
     ]
-    return [dict(zip(("run_id", "ticker", "status", "body"), reply), ended_at=day(0)) for reply in replies + replies[:2]]
+    names = ("run_id", "ticker", "status", "body")
+    return [dict(zip(names, reply, strict=True), ended_at=day(0)) for reply in replies + replies[:2]]
 
 
 def hot_requests() -> list[dict]:

@@ -23,7 +23,8 @@ from quotemill.session import BLOCK_ROWS, BROADCAST_ROWS
 # Limits so low that a few rows take the paths meant for large data: blocks, salting and shuffled joins.
 AS_IF_LARGE = {BLOCK_ROWS: 30, BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
-RESULT_COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
+_COLUMNS_FILE = Path(__file__).with_name("result_columns.txt")
+RESULT_COLUMNS = dict(line.split(": ") for line in _COLUMNS_FILE.read_text().splitlines())
 
 START = datetime(2026, 1, 1)
 HEADER = "date,open,high,low,close,volume,Name"
@@ -133,7 +134,8 @@ def payload_text(quotes: list[dict]) -> str:
 
 
 def reply_text(quotes: list[dict], offset: str = "-04:00") -> str:
-    return json.dumps({"bars": [{**posted(quote), "time": quote["quote_date"].isoformat() + offset} for quote in quotes]})
+    bars = [{**posted(quote), "time": quote["quote_date"].isoformat() + offset} for quote in quotes]
+    return json.dumps({"bars": bars})
 
 
 def posted(quote: dict) -> dict:

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.model import Model
@@ -63,7 +64,8 @@ def test_a_request_reads_no_batch_document_and_takes_few_jobs(spark, built):
 
 def test_stored_histories_follow_every_kind_of_write(spark, built):
     def check():
-        assert_same(numbered_points(built.histories.read()), rows_of(numbered_points(histories(stored_documents(built)))))
+        expected = rows_of(numbered_points(histories(stored_documents(built))))
+        assert_same(numbered_points(built.histories.read()), expected)
 
     current_histories(built)
     built.staging.upsert(frame_of(spark, series("A", 3, first_day=70) + series("C", 22), schemas.STAGING))
@@ -97,8 +99,10 @@ def test_a_replay_on_the_same_lake_uses_the_current_model(built):
 
 def test_a_refresh_reads_only_new_or_replaced_objects_and_lists_all_that_it_skips(spark, built):
     def refreshed(bodies):
-        built.raw.put(frame_of(spark, [raw_object(f"source_api/{k}", v) for k, v in bodies.items()], schemas.RAW_OBJECTS))
-        report = refresh.hourly_refresh(built, frame_of(spark, [], schemas.FEED_RUNS), frame_of(spark, [], schemas.FEED_BARS))
+        objects = [raw_object(f"source_api/{name}", body) for name, body in bodies.items()]
+        built.raw.put(frame_of(spark, objects, schemas.RAW_OBJECTS))
+        no_polls = frame_of(spark, [], schemas.FEED_RUNS), frame_of(spark, [], schemas.FEED_BARS)
+        report = refresh.hourly_refresh(built, *no_polls)
         return report.objects_read, report.staged_rows, report.documents.count()
 
     cut_off = {f"cut{number}": "{" for number in range(12)}
@@ -136,5 +140,5 @@ def test_equal_requests_are_answered_by_many_tasks(spark):
     with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
         quotes = frame_of(spark, series("A", 5), schemas.STAGING)
         pages = paging.staging_pages(frame_of(spark, asked, schemas.READ_REQUESTS), quotes)
-        loads = [count for _, count in pages.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+        loads = [row["count"] for row in pages.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 900 and max(loads) < 300
