@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import binary_column, flat_bytes, flat_values, offsets_of, ranges
 from quotemill.llm.frames import dealt, in_tasks, parts_for, total
-from quotemill.llm.tokens import tokenize
+from quotemill.llm.tokens import map_token_ids
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _ID = np.dtype("<u4")
@@ -43,9 +43,7 @@ def pack_documents(
     if length < 1:
         raise ValueError("Sequences must hold at least one token.")
     lanes = parts_for(total(documents, F.coalesce(F.octet_length("text"), F.lit(0)) + 64), lane_bytes)
-    pieces = tokenize(documents, tokenizer_file).mapInArrow(
-        lambda batches: (_cut_to_length(batch, length, end_id) for batch in batches), _PIECE
-    )
+    pieces = map_token_ids(documents, tokenizer_file, lambda batch: _cut_to_length(batch, length, end_id), _PIECE)
     arriving = pieces.withColumn("arrival", F.xxhash64(*pieces.columns)).withColumn("lane", dealt(lanes, "arrival"))
     return in_tasks(arriving, 2 * lanes, "lane").applyInArrow(
         lambda lane: _pack_lane(lane, lanes, length, max_padding), f"{_PIECE}, sequence_id long, offset long"

@@ -1,19 +1,36 @@
-"""Token ids of whole documents, by a file of the `tokenizers` library."""
+"""Token ids of whole documents, by a file of the `tokenizers` library.
+
+A plain byte-level BPE tokenizer never joins words, so a task encodes only its distinct words, and merges the ordinary
+ones with tiktoken, which does the same several times faster. Any other tokenizer gets the whole texts.
+"""
 
 import json
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from quotemill.llm.arrays import flat_bytes, in_portions
 from quotemill.llm.word_cache import WordCache
 
-_ENCODED_AT_ONCE = 2048
+_ENCODED_AT_ONCE = 512
+_PUNCTUATION = ".,;:!?"
+
+# The split pattern of byte-level tokenizers, and words whose signs all Unicode versions class alike under it.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_ORDINARY_WORD = f"^[ 0-9A-Za-zÀ-ɏА-я{_PUNCTUATION}]+$"
+
+# Such tokenizers spell the bytes that Latin-1 can't print as the code points from 256 on.
+_BYTE_OF_SPELLING = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], 256))
 
 
 def tokenize(documents: DataFrame, tokenizer_file: str, special_as_text: bool = False) -> DataFrame:
@@ -22,58 +39,105 @@ def tokenize(documents: DataFrame, tokenizer_file: str, special_as_text: bool =
     The file is read where the job is submitted. A special token that is spelled out in a text gets its own id, as in
     the library, unless `special_as_text` is set.
     """
+    return map_token_ids(documents, tokenizer_file, lambda batch: batch, "doc_id long, ids array<int>", special_as_text)
+
+
+def map_token_ids(
+    documents: DataFrame,
+    tokenizer_file: str,
+    then: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    special_as_text: bool = False,
+) -> DataFrame:
+    """Like `tokenize`, but each batch is passed through `then` at once, which saves a second Python worker."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _splits_at_spaces(json.loads(definition))
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    shared = documents.sparkSession.sparkContext.broadcast((definition, _merge_ranks(definition)))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in in_portions(batches, "text", 4 << 20):
-            encoder = encoder or _Encoder(shared.value, by_word, special_as_text)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
+        for batch in in_portions(batches, "text"):
+            encoder = encoder or _encoder(*shared.value, special_as_text)
+            yield then(pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder(batch["text"])}))
 
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
+    return texts.mapInArrow(encode, schema)
 
 
-class _Encoder:
-    def __init__(self, definition: str, by_word: bool, special_as_text: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = special_as_text
-        self._cache = WordCache(self._encode_whole) if by_word else None
+def _encoder(definition: str, ranks: dict | None, special_as_text: bool) -> Callable[[pa.Array], pa.ListArray]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = special_as_text
+    if ranks is None:
+        return lambda texts: pa.array([_ids(tokenizer, text) for text in texts.to_pylist()], pa.list_(pa.int32()))
+    merger = Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    cache = WordCache(partial(_word_ids, tokenizer, merger))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._cache is None:
-            return self._encode_whole(texts)
+    def by_words(texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
-        is_ascii_sign = (data > 0x20) & (data < 0x7F)
-        # White space beyond ASCII starts with C2 or E1 to E3, so any other leading byte starts a visible sign.
-        starts_sign = is_ascii_sign | (data > 0xC2) & ((data < 0xE1) | (data > 0xE3))
-        starts_word = np.zeros(len(data), bool)
-        starts_word[:-1] = (data[:-1] == ord(" ")) & starts_sign[1:]
-        starts_word[1:] |= (data[1:] == ord("\n")) & is_ascii_sign[:-1]
-        return self._cache.encode(data, offsets, starts_word)
-
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        ids = []
-        for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = texts[start : start + _ENCODED_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-            ids += [one.ids for one in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether the tokenizer is a plain byte-level one, whose tokens never reach over the start of a word."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None
+        return cache.encode(data, offsets, _word_starts(data))
+
+    return by_words
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _word_ids(tokenizer: Tokenizer, merger: Encoding, words: pa.Array) -> pa.ListArray:
+    is_ordinary, parts = np.asarray(pc.match_substring_regex(words, _ORDINARY_WORD)), []
+    for start in range(0, len(words), _ENCODED_AT_ONCE):
+        some = slice(start, start + _ENCODED_AT_ONCE)
+        marked = zip(words[some].to_numpy(zero_copy_only=False), is_ordinary[some].tolist(), strict=True)
+        ids = [merger.encode_ordinary(word) if ordinary else _ids(tokenizer, word) for word, ordinary in marked]
+        parts.append(pa.array(ids, pa.list_(pa.int32())))
+    return pa.concat_arrays(parts)
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Places where the byte-level split pattern always cuts, whatever comes further before or after them."""
+    is_ascii_sign = (data > 0x20) & (data < 0x7F)
+    # White space beyond ASCII starts with C2 or E1 to E3, so any other leading byte starts a visible sign.
+    starts_sign = is_ascii_sign | (data > 0xC2) & ((data < 0xE1) | (data > 0xE3))
+    ends_line = (data[1:] == ord("\n")) & is_ascii_sign[:-1]
+    is_punctuation = np.logical_or.reduce([data == sign for sign in _PUNCTUATION.encode()])
+    starts = np.zeros(len(data), bool)
+    starts[:-1] = (data[:-1] == ord(" ")) & starts_sign[1:]
+    starts[1:] |= ends_line | is_punctuation[1:] & ((data[:-1] | 0x20) - ord("a") < 26)
+    starts[2:] |= ends_line[:-1] & starts_sign[2:]
+    return starts
+
+
+def _merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if merging words by those ids gives exactly the tokenizer's own result.
+
+    That holds if no token reaches over one of the `_word_starts`, ids rise with the merges, and each token is what its
+    own bytes merge into.
+    """
+    settings = json.loads(definition)
+    model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
+    is_plain = (
+        settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
-            for token in definition["added_tokens"]
-        )
+        and "merges" in model
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        and all(map(_stands_apart, settings["added_tokens"]))
     )
+    if not is_plain:
+        return None
+    vocabulary, merge = model["vocab"], Tokenizer.from_str(definition).model.tokenize
+    singles = [token for token in vocabulary if len(token) == 1]
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    rises = all(vocabulary[earlier] < vocabulary[later] for earlier, later in pairwise(merged))
+    if len(singles) != 256 or not rises or any(len(merge(token)) > 1 for token in merged):
+        return None
+    return {token.translate(_BYTE_OF_SPELLING).encode("latin-1"): vocabulary[token] for token in singles + merged}
+
+
+def _stands_apart(added: dict) -> bool:
+    """Whether an added token always lies within one word, and makes that word no ordinary one."""
+    is_cut = not set(added["content"]).isdisjoint(f" \n{_PUNCTUATION}")
+    looks_around = added["lstrip"] or added["rstrip"] or added["single_word"]
+    return not (is_cut or looks_around or re.match(_ORDINARY_WORD, added["content"]))
