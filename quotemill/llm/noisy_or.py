@@ -159,26 +159,33 @@ def _screen(parts: list[tuple[Sentences, np.ndarray]], counting: list[np.ndarray
 
     By Chernoff's bound, a feature reaches a surprise of s by chance with a probability of at most exp(-s).
     """
-    counted_labels = np.concatenate([labels[counts] for (_, labels), counts in zip(parts, counting, strict=True)])
-    toxic_share = counted_labels.sum() / max(len(counted_labels), 1)
+    marked = [(sentences, counts & (labels >= 0.5), counts) for (sentences, labels), counts in zip(parts, counting)]
+    toxic_share = sum(is_toxic.sum() for _, is_toxic, _ in marked) / max(1, sum(counts.sum() for counts in counting))
     if not 0 < toxic_share < 1:
         return np.empty(0, np.uint64)
-    counted = []
-    for (sentences, labels), counts in zip(parts, counting, strict=True):
-        features, numbers = np.unique(sentences.features, return_inverse=True)
-        texts = np.repeat(sentences.text, np.diff(sentences.word_offsets))
-        pairs = np.sort(numbers[sentences.words] * len(labels) + texts[:, None], axis=None)
-        feature, text = np.divmod(pairs[run_offsets(pairs)[:-1]], len(labels))
-        counted.append((features, np.bincount(feature, counts[text]), np.bincount(feature, (labels * counts)[text])))
-    listed, seen, toxic = map(np.concatenate, zip(*counted, strict=True))
+    listed, holders = map(np.concatenate, zip(*(_holders(sentences, is_toxic) for sentences, is_toxic, _ in marked)))
     features, numbers = np.unique(listed, return_inverse=True)
-    seen, toxic = np.bincount(numbers, seen), np.bincount(numbers, toxic)
-    rate = (toxic / np.maximum(seen, 1)).clip(1e-9, 1 - 1e-9)
+    toxic, seen = np.bincount(numbers, holders), np.zeros(len(features))
+    for sentences, _, counts in marked:
+        listed, holders = _holders(sentences, counts)
+        numbers = find_sorted(features, listed)
+        seen[numbers[numbers >= 0]] += holders[numbers >= 0]
+    rate = (toxic / seen).clip(1e-9, 1 - 1e-9)
     surprise = toxic * np.log(rate / toxic_share) + (seen - toxic) * np.log((1 - rate) / (1 - toxic_share))
     as_common = len(seen) - np.searchsorted(np.sort(seen), seen)
     return features[(rate > toxic_share) & (surprise > np.log(as_common / _CHANCE_FEATURES)) & (features != 0)]
 
 
+def _holders(sentences: Sentences, is_counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the counted texts, and how many of those texts hold each."""
+    features, numbers = np.unique(sentences.features, return_inverse=True)
+    texts = np.repeat(sentences.text, np.diff(sentences.word_offsets))
+    words, texts = sentences.words[is_counted[texts]], texts[is_counted[texts]]
+    pairs = np.sort(numbers[words] * len(is_counted) + texts[:, None], axis=None)
+    holders = np.bincount(pairs[run_offsets(pairs)[:-1]] // len(is_counted), minlength=len(features))
+    return features[holders > 0], holders[holders > 0]
+
+
 def _suspect_sentences(parts: list[tuple[Sentences, np.ndarray]], features: np.ndarray) -> tuple[np.ndarray, ...]:
     """The document of each sentence that holds a feature, each occurrence's sentence and feature, and for each
     document the number of its other sentences."""

@@ -12,23 +12,25 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm import noisy_or
-from quotemill.llm.arrays import in_portions, list_column
+from quotemill.llm.arrays import in_portions, list_column, portions
 from quotemill.llm.frames import document_key, let, text_bytes, without_documents
 from quotemill.llm.noisy_or import SentenceModel
 from quotemill.session import small_frame
 
 _SCORES = "score double, offending array<struct<start: long, stop: long, score: double>>"
+_SPLIT_AT_ONCE = 1 << 20
 
 
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     sample_rows: int = 20_000,
-    sample_bytes: int = 40 << 20,
+    sample_bytes: int = 32 << 20,
     steps: int = 300,
 ) -> SentenceModel:
     """Fit the model to `labels` (doc_id, toxic), on a sample of at most `sample_rows` texts and `sample_bytes` in all.
@@ -46,10 +48,8 @@ def train_toxicity(
         return SentenceModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
 
     chosen = F.broadcast(small_frame(documents.sparkSession, fitting, "lot long, toxic double"))
-    sample = texts.join(chosen, "lot").dropDuplicates(["lot"]).select("lot", "text", "toxic").toArrow().sort_by("lot")
-    batches = in_portions(sample.to_batches(), "text")
-    parts = [(noisy_or.split_sentences(batch["text"]), np.asarray(batch["toxic"])) for batch in batches]
-    return noisy_or.fit(parts, steps)
+    sample = texts.join(chosen, "lot").dropDuplicates(["lot"]).select("lot", "text", "toxic")
+    return noisy_or.fit(_labelled_sentences(sample.toArrow()), steps)
 
 
 def score_toxicity(documents: DataFrame, model: SentenceModel, threshold: float = 0.5) -> DataFrame:
@@ -87,6 +87,13 @@ def drop_toxic(documents: DataFrame, model: SentenceModel, threshold: float = 0.
     return without_documents(documents, score_toxicity(documents, model, threshold).where("is_toxic"))
 
 
+def _labelled_sentences(sample: pa.Table) -> list[tuple[noisy_or.Sentences, np.ndarray]]:
+    in_order = np.argsort(np.asarray(sample["lot"]))
+    sizes = np.asarray(pc.binary_length(sample["text"]))[in_order]
+    parts = (sample.take(in_order[rows]) for rows in portions(sizes, _SPLIT_AT_ONCE))
+    return [(noisy_or.split_sentences(part["text"]), np.array(part["toxic"])) for part in parts]
+
+
 def _scores(texts: pa.Array, model: SentenceModel, threshold: float) -> dict:
     sentences = noisy_or.split_sentences(texts)
     hazards = model.hazards(sentences)
