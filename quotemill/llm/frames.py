@@ -52,10 +52,14 @@ def dealt(count: int | Column, *keys: str | Column) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
 
 
-def in_tasks(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
-    """Group rows over a number of tasks that follows the work. Spark would size them by shuffled bytes alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(min(tasks, _MOST_TASKS), cores), *keys).groupBy(*keys)
+def task_count(rows: DataFrame, wanted: int) -> int:
+    """A number of tasks that follows the work. Spark would size them by shuffled bytes alone."""
+    return max(min(wanted, _MOST_TASKS), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def in_tasks(rows: DataFrame, tasks: int, part: str) -> GroupedData:
+    """Group rows by the number of their part. Tasks take the parts in turn, where a hash would give some several."""
+    return rows.repartitionById(task_count(rows, tasks), part).groupBy(part)
 
 
 def document_key() -> Column:

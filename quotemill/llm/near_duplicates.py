@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.components import connected_components
-from quotemill.llm.frames import dealt, document_key, in_tasks, keyed_rows, parts_for, store, total
+from quotemill.llm.frames import dealt, document_key, in_tasks, keyed_rows, parts_for, store, task_count, total
 from quotemill.llm.similar_pairs import CANDIDATES, LINKS, SKETCHES, Similarity
 
 # A text weighs at least this much in a block, which bounds the pairs in a cell when texts are tiny.
@@ -147,5 +147,7 @@ def _confirmed(candidates: DataFrame, suspects: DataFrame, similarity: Similarit
     wanted = named.select("cell", F.explode("nodes").alias("node"))
     texts = wanted.join(suspects.select("node", "component", "text"), "node")
     pairs = candidates.select(F.col("cell").alias("pair_cell"), "lefts", "rights")
-    cells = in_tasks(pairs, blocks, "pair_cell").cogroup(in_tasks(texts, blocks, "cell"))
+    tasks = task_count(texts, blocks)
+    by_cell = texts.repartition(tasks, "cell").groupBy("cell")
+    cells = pairs.repartition(tasks, "pair_cell").groupBy("pair_cell").cogroup(by_cell)
     return cells.applyInArrow(lambda asked, held: similarity.confirm(asked, held), LINKS)

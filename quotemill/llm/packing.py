@@ -45,7 +45,7 @@ def pack_documents(
     lanes = parts_for(total(documents, F.coalesce(F.octet_length("text"), F.lit(0)) + 64), lane_bytes)
     pieces = map_token_ids(documents, tokenizer_file, lambda batch: _cut_to_length(batch, length, end_id), _PIECE)
     arriving = pieces.withColumn("arrival", F.xxhash64(*pieces.columns)).withColumn("lane", dealt(lanes, "arrival"))
-    return in_tasks(arriving, 2 * lanes, "lane").applyInArrow(
+    return in_tasks(arriving, lanes, "lane").applyInArrow(
         lambda lane: _pack_lane(lane, lanes, length, max_padding), f"{_PIECE}, sequence_id long, offset long"
     )
 

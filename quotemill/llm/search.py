@@ -73,10 +73,11 @@ def top_matches(
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     cores = index.sparkSession.sparkContext.defaultParallelism
     blocks = max(parts_for(asking.count(), block_rows), ceil(cores / shards))
-    trees = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    visits = asking.withColumn("block", dealt(blocks, "query_id", "vector_hash"))
-    visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    cells = [in_tasks(side, 2 * shards * blocks, "shard", "block") for side in (trees, visits)]
-    found = cells[0].cogroup(cells[1]).applyInArrow(search, "query_id long, vector_hash long, vec_id long, score long")
+    cells = shards * blocks
+    trees = index.withColumn("cell", F.explode(F.sequence("shard", F.lit(cells - 1), F.lit(shards))))
+    first_cell = dealt(blocks, "query_id", "vector_hash") * shards
+    visits = asking.withColumn("cell", F.explode(F.sequence(first_cell, first_cell + shards - 1)))
+    meetings = in_tasks(trees, cells, "cell").cogroup(in_tasks(visits, cells, "cell"))
+    found = meetings.applyInArrow(search, "query_id long, vector_hash long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id", "vector_hash").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
