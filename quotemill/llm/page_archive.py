@@ -41,8 +41,11 @@ def archive_pages(
 
     cores = pages.sparkSession.sparkContext.defaultParallelism
     archives = max(cores, parts_for(total(index, F.col("size")), archive_bytes))
-    placed = rows.repartition(archives, "page").join(copies.repartition(archives, "page"), "page", "left")
-    records = placed.withColumn("copy", F.row_number().over(Window.partitionBy("page").orderBy("page")))
+    # A page's original arrives as a row of its own just before it. A join could be planned anew and shuffle twice.
+    placed = rows.drop("content").unionByName(copies, allowMissingColumns=True).repartition(archives, "page")
+    so_far = Window.partitionBy("page").orderBy(F.desc("original")).rowsBetween(Window.unboundedPreceding, 0)
+    marks = {"original": F.first("original").over(so_far), "copy": F.count("url").over(so_far)}
+    records = placed.withColumns(marks).where(F.col("url").isNotNull())
     return write_archives(_chunk_table(records, date, chunk_bytes), path)
 
 
