@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder with the tables `documents` and `labels`. All but
-the last return the documents that remain, with their columns. Run it as
+the last return the documents that remain, with all their columns, whatever their names. Null and empty texts go in the
+first stage and pass through the others. A document without an id is filtered like any other but is nobody's copy. Of
+repeated rows one stays, and no documents give no pieces. Run it as
 
     python corpus_pipeline.py FOLDER OUTPUT
 """
@@ -11,8 +13,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.folders import scratch_path, scratch_scope
 from quotemill.llm import near_duplicates, packing, quality, repeats, toxicity
-from quotemill.llm.frames import store
 from quotemill.llm.queries import is_held_out, table, tokenizer_file
 from quotemill.session import open_session
 
@@ -57,7 +59,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and read again by the next."""
     docs = table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        path = scratch_path(spark)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
