@@ -35,7 +35,8 @@ def train_toxicity(
 ) -> SentenceModel:
     """Fit the model to `labels` (doc_id, toxic), on a sample of at most `sample_rows` texts and `sample_bytes` in all.
 
-    The sample is the texts with the least hashes, so it is repeatable. Without any label the model scores all texts 0.
+    The sample is the texts with the least hashes, so it is repeatable, and one task fits it. Without any label the
+    model scores all texts 0.
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("lot"), "text")
     sizes = texts.select("doc_id", "lot", F.octet_length("text").alias("size")).where(F.col("size") <= sample_bytes)
@@ -47,9 +48,15 @@ def train_toxicity(
     if not fitting:
         return SentenceModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
 
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = noisy_or.fit(_labelled_sentences(pa.Table.from_batches(batches)), steps)
+        arrays = {"features": [model.features.tobytes()], "weights": [model.weights.tobytes()]}
+        yield pa.record_batch(arrays | {"bias": [model.bias]})
+
     chosen = F.broadcast(small_frame(documents.sparkSession, fitting, "lot long, toxic double"))
     sample = texts.join(chosen, "lot").dropDuplicates(["lot"]).select("lot", "text", "toxic")
-    return noisy_or.fit(_labelled_sentences(sample.toArrow()), steps)
+    (fitted,) = sample.repartition(1).mapInArrow(fit, "features binary, weights binary, bias double").collect()
+    return SentenceModel(np.frombuffer(fitted.features, np.uint64), np.frombuffer(fitted.weights), fitted.bias)
 
 
 def score_toxicity(documents: DataFrame, model: SentenceModel, threshold: float = 0.5) -> DataFrame:
