@@ -6,6 +6,8 @@ An inner product is no metric, so each vector x gets the further component sqrt(
 Scores are exact integers. Distances only prune, with a margin far beyond their rounding errors.
 """
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 
@@ -27,6 +29,10 @@ PAGES = pa.schema(
 _MARGIN = 1e-6
 _REFINEMENTS = 3
 _NO_SCORE = np.iinfo(np.int64).min + 1
+_MOST_WAITING = 1 << 17
+
+# Doubles multiply far faster than integers, and as exactly while the product of two lengths stays below this.
+_EXACT_IN_DOUBLES = 2.0**52
 
 
 def as_matrix(lists: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
@@ -74,69 +80,97 @@ class MetricTree:
         self._refs, self._radii = as_matrix(pages["refs"]), as_matrix(pages["radii"])
         self._parent_distances = as_matrix(pages["parent_distances"])
         self._vectors = as_matrix(pages["vectors"]).reshape(*self._refs.shape, -1)
-        self._is_entry = np.arange(self._refs.shape[1]) < np.diff(flat_values(pages["refs"])[1])[:, None]
+        self._sizes = np.diff(flat_values(pages["refs"])[1])
         self.dimensions = self._vectors.shape[2]
         self.products_computed = 0
 
     def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None) -> tuple[np.ndarray, ...]:
         """(query, id, score) of each query's k best vectors, ties to the smaller id, leaving out its own id.
 
-        All queries advance together. In each step each takes the page with the least lower bound from its own queue,
-        and it stops when that bound exceeds the distance of its kth best vector.
+        All queries advance together. In each step each takes the pages with the least lower bounds from its own queue,
+        twice as many as in the step before, but none whose bound exceeds the distance of its kth best vector. A page
+        answers all its visitors of a step with one matrix product.
         """
-        count = len(queries)
-        lifted = np.square(queries.astype(float)).sum(axis=1) + self._reach
-        margins = _MARGIN * np.sqrt(lifted)
-        queue, to_parent = np.full((count, len(self._refs)), np.inf), np.zeros((count, len(self._refs)))
-        queue[:, 0] = 0
-        best_scores, best_ids = np.full((count, k), _NO_SCORE), np.zeros((count, k), np.int64)
-
-        def distance(query: np.ndarray | slice, scores: np.ndarray) -> np.ndarray:
-            return np.sqrt(np.maximum(lifted[query] - 2.0 * scores, 0))
-
-        while True:
-            limits = distance(slice(None), best_scores[:, -1]) + margins
-            pages = queue.argmin(axis=1)
-            asking = np.flatnonzero(queue[np.arange(count), pages] <= limits)
-            if not len(asking):
+        norms = np.square(queries.astype(float)).sum(axis=1)
+        if norms.max(initial=0) * self._reach < _EXACT_IN_DOUBLES**2:
+            queries = queries.astype(float)
+        lifted = norms + self._reach
+        shape = len(self._refs), len(queries)
+        queue, to_parent = np.full(shape, np.inf), np.zeros(shape)
+        queue[0] = 0
+        leaders = _Leaders(len(queries), k, own_ids)
+
+        for step in count():
+            limits = _distance(lifted, leaders.scores[:, -1]) + _MARGIN * np.sqrt(lifted)
+            last = min(2**step, len(queue)) - 1
+            due = queue <= np.minimum(np.partition(queue, last, axis=0)[last], limits)
+            if not due.any():
                 break
-            pages = pages[asking]
-            queue[asking, pages] = np.inf
-            # By the triangle inequality, no vector below an entry is nearer than this. It costs no inner product.
-            bounds = np.abs(to_parent[asking, pages, None] - self._parent_distances[pages]) - self._radii[pages]
-            visitor, entry = np.nonzero(self._is_entry[pages] & (bounds <= limits[asking, None]))
-            query, page = asking[visitor], pages[visitor]
-            scores, refs = np.einsum("ij,ij->i", queries[query], self._vectors[page, entry]), self._refs[page, entry]
-            self.products_computed += len(scores)
-
-            routes = ~self._is_leaf[page]
-            to_parent[query[routes], refs[routes]] = reached = distance(query[routes], scores[routes])
-            queue[query[routes], refs[routes]] = reached - self._radii[page[routes], entry[routes]]
-            rivals = ~routes & (scores >= best_scores[query, -1])
-            if own_ids is not None:
-                rivals &= refs != own_ids[query]
-            _admit(best_scores, best_ids, query[rivals], scores[rivals], refs[rivals])
-        query, place = np.nonzero(best_scores != _NO_SCORE)
-        return query, best_ids[query, place], best_scores[query, place]
-
-
-def _admit(best_scores: np.ndarray, best_ids: np.ndarray, query: np.ndarray, scores: np.ndarray, ids: np.ndarray):
-    """Merge new candidates into the sorted lists of their queries."""
-    changed, k = np.unique(query), best_scores.shape[1]
-    query = np.concatenate([np.repeat(changed, k), query])
-    scores, ids = np.append(best_scores[changed], scores), np.append(best_ids[changed], ids)
-    order = np.lexsort((ids, -scores, query))
-    winners = order[ranges(run_offsets(query[order])[:-1], np.full(len(changed), k))]
-    best_scores[changed], best_ids[changed] = scores[winners].reshape(-1, k), ids[winners].reshape(-1, k)
-
-
-def _split(points: np.ndarray, rows: np.ndarray, count: int) -> list[np.ndarray]:
-    """Halve the rows along the line between two centres until there are `count` groups. Copies split like the rest."""
-    if count == 1:
+            queue[due] = np.inf
+            for page in np.flatnonzero(due.any(axis=1)):
+                asking = np.flatnonzero(due[page])
+                in_reach = self._lower_bounds(page, to_parent[page, asking]) <= limits[asking]
+                entries, asking = np.flatnonzero(in_reach.any(axis=1)), asking[in_reach.any(axis=0)]
+                scores = (self._vectors[page, entries].astype(queries.dtype) @ queries[asking].T).astype(np.int64)
+                self.products_computed += scores.size
+                refs = self._refs[page, entries]
+                if self._is_leaf[page]:
+                    leaders.offer(refs, asking, scores)
+                else:
+                    to_parent[np.ix_(refs, asking)] = reached = _distance(lifted[asking], scores)
+                    queue[np.ix_(refs, asking)] = reached - self._radii[page, entries, None]
+            leaders.settle()
+        query, place = np.nonzero(leaders.scores != _NO_SCORE)
+        return query, leaders.ids[query, place], leaders.scores[query, place]
+
+    def _lower_bounds(self, page: int, to_parent: np.ndarray) -> np.ndarray:
+        """By the triangle inequality, no vector below an entry is nearer to a visitor. This costs no inner product."""
+        entries = page, slice(self._sizes[page]), None
+        return np.abs(to_parent - self._parent_distances[entries]) - self._radii[entries]
+
+
+class _Leaders:
+    """Each query's k best scores so far and their ids, in order. Offers are merged in bulk."""
+
+    def __init__(self, queries: int, k: int, own_ids: np.ndarray | None):
+        self.scores, self.ids = np.full((queries, k), _NO_SCORE), np.zeros((queries, k), np.int64)
+        self._own_ids, self._offers, self._waiting = own_ids, [], 0
+
+    def offer(self, ids: np.ndarray, asking: np.ndarray, scores: np.ndarray) -> None:
+        entry, visitor = np.nonzero(scores >= self.scores[asking, -1])
+        if len(entry):
+            self._offers.append((asking[visitor], scores[entry, visitor], ids[entry]))
+            self._waiting += len(entry)
+        if self._waiting > _MOST_WAITING:
+            self.settle()
+
+    def settle(self) -> None:
+        if not self._offers:
+            return
+        query, scores, ids = map(np.concatenate, zip(*self._offers, strict=True))
+        self._offers, self._waiting = [], 0
+        rivals = (scores > self.scores[query, -1]) | (ids < self.ids[query, -1])
+        if self._own_ids is not None:
+            rivals &= ids != self._own_ids[query]
+        changed, k = np.unique(query[rivals]), self.scores.shape[1]
+        query = np.concatenate([np.repeat(changed, k), query[rivals]])
+        scores, ids = np.append(self.scores[changed], scores[rivals]), np.append(self.ids[changed], ids[rivals])
+        order = np.lexsort((ids, -scores, query))
+        winners = order[ranges(run_offsets(query[order])[:-1], np.full(len(changed), k))]
+        self.scores[changed], self.ids[changed] = scores[winners].reshape(-1, k), ids[winners].reshape(-1, k)
+
+
+def _distance(lifted: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(lifted - 2.0 * scores, 0))
+
+
+def _split(points: np.ndarray, rows: np.ndarray, groups: int) -> list[np.ndarray]:
+    """Halve the rows along the line between two centres until there are that many groups. Copies split like others."""
+    if groups == 1:
         return [rows]
     centred = points[rows] - points[rows].mean(axis=0)
-    direction, cut = centred[np.square(centred).sum(axis=1).argmax()], len(rows) * (count // 2) // count
+    direction, cut = centred[np.square(centred).sum(axis=1).argmax()], len(rows) * (groups // 2) // groups
     for _ in range(_REFINEMENTS):
         near, far = np.split(np.argsort(centred @ direction), [cut])
         direction = centred[far].mean(axis=0) - centred[near].mean(axis=0)
-    return _split(points, rows[near], count // 2) + _split(points, rows[far], count - count // 2)
+    return _split(points, rows[near], groups // 2) + _split(points, rows[far], groups - groups // 2)

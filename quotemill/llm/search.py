@@ -19,7 +19,7 @@ from quotemill.llm.frames import dealt, in_tasks, parts_for, store
 from quotemill.llm.metric_tree import PAGES, MetricTree, as_matrix, load_pages
 
 _MOST_SQUARED_LENGTH = 2.0**62
-_SEARCHING_AT_ONCE = 256
+_SEARCHING_AT_ONCE = 2048
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:

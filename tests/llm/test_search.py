@@ -24,7 +24,7 @@ def by_brute_force(rows, asking, k):
     return in_order(found)
 
 
-@pytest.mark.parametrize(("dimensions", "spread"), [(1, 3), (3, 2), (8, 1000), (40, 10**7)])
+@pytest.mark.parametrize(("dimensions", "spread"), [(1, 3), (3, 2), (8, 1000), (40, 10**7), (4, 10**9)])
 def test_a_tree_finds_exactly_the_best(dimensions, spread):
     chance = np.random.default_rng(19)
     ids, vectors = chance.permutation(700), chance.integers(-spread, spread, (700, dimensions))
@@ -34,6 +34,15 @@ def test_a_tree_finds_exactly_the_best(dimensions, spread):
     assert (found == ids[best].ravel()).all() and (scores == np.take_along_axis(products, best, 1).ravel()).all()
 
 
+def test_the_least_ids_win_among_thousands_of_copies():
+    chance = np.random.default_rng(24)
+    ids, vectors = chance.permutation(9000), chance.integers(0, 50, (9000, 8))
+    vectors[::3] = 60
+    _, found, _ = MetricTree(load_pages(ids, vectors, 32)).search(vectors[:900], 5, ids[:900])
+    least = sorted(ids[::3])[:6]
+    assert found.tolist() == [other for own in ids[:900] for other in [one for one in least if one != own][:5]]
+
+
 def test_stored_distances_save_most_products_on_clustered_vectors():
     chance = np.random.default_rng(20)
     vectors = np.repeat(chance.integers(-200, 200, (40, 32)), 200, axis=0) + chance.integers(-9, 9, (8000, 32))
