@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm import quote_levels
 from quotemill.llm.frames import let, store
+from quotemill.llm.quote_levels import SENTENCE
 from quotemill.operators.ranking import with_running_max
 
 # One turn in ChatML.
@@ -34,11 +35,11 @@ def link_replies(messages: DataFrame, min_sentence: int = 20) -> DataFrame:
 
     taken_apart = let(quote_levels.quoted_lines(F.col("text")), parts)
     parsed = rows.select(message.alias("message"), "role", taken_apart.alias("parts"))
-    parsed = store(parsed.select("message", "role", "parts.*"))
-    passages = parsed.select("message", F.inline("passages"))
-    telling = passages.where((F.col("kind") != quote_levels.SENTENCE) | (F.col("size") >= min_sentence))
-    places = _places(store(_parents(_originals(telling))))
-    return parsed.drop("passages").distinct().join(places, "message", "left").selectExpr(
+    wholes = F.filter("parts.passages", lambda one: one.kind != SENTENCE).alias("wholes")
+    sentences = F.filter("parts.passages", lambda one: (one.kind == SENTENCE) & (one["size"] >= min_sentence))
+    parsed = store(parsed.select("message", "role", "parts.text", wholes, sentences.alias("sentences")))
+    once = parsed.select("message", "role", "text").dropDuplicates(["message"])
+    return once.join(_places(_replies(parsed)), "message", "left").selectExpr(
         "message.message_id",
         "message.sent_at",
         "role",
@@ -69,6 +70,25 @@ def format_chats(turns: DataFrame, turns_per_part: int = 64) -> DataFrame:
     )
 
 
+def _replies(parsed: DataFrame) -> DataFrame:
+    """(message, parent) for each message of which some quotation is found.
+
+    Nothing outranks an outermost quotation that is found whole, so those are looked up first. Sentences and deeper
+    levels, which are most of the passages, are shuffled only for the messages that this leaves open.
+    """
+    parsed = parsed.withColumn("outermost", F.array_min(F.filter("wholes.level", lambda level: level > 0)))
+    wholes = parsed.select("message", "outermost", F.inline("wholes")).where("level IN (0, outermost)")
+    certain = store(_parents(_originals(wholes.drop("outermost"))))
+    still_open = store(parsed.where("outermost IS NOT NULL").select("message").join(certain, "message", "left_anti"))
+    if still_open.isEmpty():
+        return certain
+    passages = "message", F.inline(F.concat("wholes", "sentences"))
+    quoted = store(parsed.join(still_open, "message", "left_semi").select(*passages).where("level > 0"))
+    wanted = store(quoted.select("hash").distinct())
+    written = store(parsed.select(*passages).where("level = 0").join(wanted, "hash", "left_semi"))
+    return certain.unionByName(store(_parents(_originals(quoted.unionByName(written)))))
+
+
 def _originals(passages: DataFrame) -> DataFrame:
     """The quoted passages with their `original`, the latest earlier message that wrote them."""
     placed = with_running_max(passages, ["hash"], ["message", "-level"], "original", "IF(level = 0, message, NULL)")
@@ -85,7 +105,8 @@ def _parents(quoted: DataFrame) -> DataFrame:
 def _places(replies: DataFrame) -> DataFrame:
     """Each reply's `top` and `depth`, and its conversation's `head` (null if that is the top) and `turn`.
 
-    Every pass doubles the length of the path that a reply knows. Parents are earlier, so there are no cycles.
+    Every pass doubles the length of the path that a reply knows, and writes only the replies that still climbed.
+    Parents are earlier, so there are no cycles.
     """
     firsts = replies.groupBy("parent").agg(F.min("message").alias("message"))
     firsts = store(firsts.selectExpr("message", "true AS is_first"))
@@ -100,8 +121,10 @@ def _places(replies: DataFrame) -> DataFrame:
             "true AS climbs",
         )
     )
+    settled = paths.limit(0)
     while not paths.where("climbs").isEmpty():
-        above = paths.selectExpr("message AS top", "struct(top, depth, head, turn, climbs) AS above")
+        known = settled.unionByName(paths)
+        above = known.selectExpr("message AS top", "struct(top, depth, head, turn, climbs) AS above")
         climbed = paths.where("climbs").join(above, "top", "left").selectExpr(
             "message",
             "parent",
@@ -111,5 +134,5 @@ def _places(replies: DataFrame) -> DataFrame:
             "turn + if(head IS NULL, coalesce(above.turn, 0), 0) AS turn",
             "coalesce(above.climbs, false) AS climbs",
         )
-        paths = store(paths.where("NOT climbs").unionByName(climbed))
-    return paths
+        settled, paths = known.where("NOT climbs"), store(climbed)
+    return settled.unionByName(paths)

@@ -45,6 +45,13 @@ def test_quotations_give_each_message_its_place(spark):
     assert chats[5, 0].text == "".join(f"<|im_start|>{turn}<|im_end|>\n" for turn in turns)
 
 
+def test_a_trimmed_outer_quotation_outranks_a_whole_inner_one(spark):
+    answer = f"The blue one boils that much. It is loud, though.\n> {QUESTION}"
+    thanks = f"Thanks.\n> The blue one boils that much.\n>> {QUESTION}"
+    rows = [(1, 1, "user", QUESTION), (2, 2, "assistant", answer), (3, 3, "user", thanks)]
+    assert tuples(link_replies(messages(spark, rows)).select("message_id", "parent_id")) == [(1, None), (2, 1), (3, 2)]
+
+
 def test_a_random_forest_of_replies_is_rebuilt(spark):
     chance, rows, expected, answered = random.Random(22), [], [], set()
     for at in range(120):
