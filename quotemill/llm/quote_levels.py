@@ -10,6 +10,10 @@ SENTENCE, WHOLE, IN_CONTEXT = 1, 2, 3
 
 _MARKS = r"^[ \t]*>[> \t]*"
 
+# White space other than a single blank, and the blank after a sentence. Both look behind only once they stand on white
+# space, so all other characters cost one comparison.
+_ODD_SPACE, _SENTENCE_GAP = r"\s(?:\s+|(?<! ))", r" (?<=[.!?] )"
+
 # How the line that introduces a quotation ends, in English, French, German and Spanish.
 _ATTRIBUTION = r"(?i)(wrote|writes|a écrit|schrieb[^:]{0,200}|escribió) ?:\s*$"
 
@@ -32,7 +36,10 @@ def quoted_lines(text: Column) -> Column:
 
         return F.filter(lines, stays)
 
-    return let(F.transform(F.split(F.coalesce(text, F.lit("")), "\r\n?|\n"), parsed), without_attributions)
+    text = F.coalesce(text, F.lit(""))
+    for line_end in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(line_end), F.lit("\n"))
+    return let(F.transform(F.split(text, "\n"), parsed), without_attributions)
 
 
 def own_text(lines: Column) -> Column:
@@ -47,7 +54,7 @@ def passages(lines: Column) -> Column:
     """
 
     def normalised(level: Column) -> Column:
-        return F.trim(F.regexp_replace(F.lower(_level_text(lines, level)), r"\s+", " "))
+        return F.trim(F.regexp_replace(F.lower(_level_text(lines, level)), _ODD_SPACE, " "))
 
     def of_level(level: Column, words: Column, context: Column) -> Column:
         def passage(kind: int, text: Column, *more: Column) -> Column:
@@ -55,7 +62,7 @@ def passages(lines: Column) -> Column:
             fields["hash"] = F.xxhash64(F.lit(kind), text, *more)
             return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-        sentences = F.array_distinct(F.split(words, r"(?<=[.!?]) "))
+        sentences = F.array_distinct(F.split(words, _SENTENCE_GAP))
         whole = F.array(passage(WHOLE, words), passage(IN_CONTEXT, words, context))
         every = F.concat(whole, F.transform(sentences, lambda sentence: passage(SENTENCE, sentence)))
         return F.filter(every, lambda one: (one["size"] > 0) & ((one.kind != IN_CONTEXT) | (context != "")))

@@ -52,6 +52,13 @@ def test_a_trimmed_outer_quotation_outranks_a_whole_inner_one(spark):
     assert tuples(link_replies(messages(spark, rows)).select("message_id", "parent_id")) == [(1, None), (2, 1), (3, 2)]
 
 
+def test_any_white_space_and_line_end_give_the_same_passage(spark):
+    gaps = ["\t", " \t", "\x0b", "\x0c ", "   ", "\r> ", "\r\n> ", " \n>\n> "]
+    replies = [(at, at, "user", "Yes.\r> " + QUESTION.replace(" ", gap)) for at, gap in enumerate(gaps, 1)]
+    linked = link_replies(messages(spark, [(0, 0, "user", QUESTION), *replies])).where("message_id > 0")
+    assert tuples(linked.select("text", "parent_id")) == [("Yes.", 0)] * len(gaps)
+
+
 def test_a_random_forest_of_replies_is_rebuilt(spark):
     chance, rows, expected, answered = random.Random(22), [], [], set()
     for at in range(120):
