@@ -1,10 +1,11 @@
 """A ticker's history for hot scoring: its latest points by date, then source, from all sources together."""
 
 import sys
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,27 +76,43 @@ def _replay(events: DataFrame) -> DataFrame:
 
 
 def _answer_lookups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk through sorted events, holding the row numbers of the latest points. Those rows lead the next batch."""
+    """Answer sorted events a batch at a time. The points that are held after its last event lead the next batch."""
     carried = []
-    for batch in batches:
+    for batch in filter(len, batches):
         events = pa.concat_batches([*carried, batch])
-        points = events["point"]
-        blocks = zip(events["ticker"].to_numpy(False), events[BLOCK].to_numpy().tolist(), strict=True)
-        dates = points.field("quote_date").cast(pa.int64()).fill_null(0).to_numpy().tolist()
-        keys = zip(dates, points.field("source").to_numpy(False), strict=True)
-        is_lookup = points.is_null()
-        current, held_keys, held_rows, seen, offsets = None, [], [], [], [0]
-        for row, (block, key, looks_up) in enumerate(zip(blocks, keys, is_lookup.to_numpy(False), strict=True)):
-            if block != current:
-                current, held_keys, held_rows = block, [], []
-            if looks_up:
-                seen += held_rows
-                offsets.append(len(seen))
-                continue
-            place = bisect_left(held_keys, key)
-            replaced = slice(place, place + (held_keys[place : place + 1] == [key]))
-            held_keys[replaced], held_rows[replaced] = [key], [row]
-            del held_keys[:-DEPTH], held_rows[:-DEPTH]
-        carried = [events.take(pa.array(held_rows, pa.int32()))]
-        history = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), points.take(pa.array(seen, pa.int32())))
+        is_lookup = events["point"].is_null()
+        held = _held_rows(events, np.append(np.flatnonzero(is_lookup), len(events) - 1))
+        seen, last = held[:-1], held[-1]
+        carried = [events.take(last[last >= 0])]
+        offsets = np.append(0, np.cumsum((seen >= 0).sum(axis=1)))
+        history = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), events["point"].take(seen[seen >= 0]))
         yield events.select(["ticker", "lookup"]).filter(is_lookup).append_column("history", history)
+
+
+def _held_rows(events: pa.RecordBatch, asking: np.ndarray) -> np.ndarray:
+    """For each asking row the rows of its block's latest points up to it, oldest first, and -1 for an empty place.
+
+    Points are ranked by block, date, source and turn. The newest place of a history holds the running maximum of the
+    ranks, and passes the loser of each comparison on to the place before it, unless the winner replaces that point.
+    """
+    points, blocks = events["point"], _run_numbers(events["ticker"], events[BLOCK])
+    keys = pa.record_batch({"block": blocks, "date": points.field("quote_date"), "source": points.field("source")})
+    ranked = keys.append_column("row", pa.array(np.arange(len(events)))).filter(points.is_valid())
+    ranked = ranked.sort_by([(name, "ascending") for name in ranked.column_names])
+    row_of_rank = np.append(ranked["row"], -1)
+    key_of_rank = np.append(_run_numbers(*ranked.select(keys.column_names).columns), -1)
+
+    arriving, held = np.full(len(events), -1), np.empty((len(asking), DEPTH), np.int64)
+    arriving[row_of_rank[:-1]] = np.arange(len(ranked))
+    for place in reversed(range(DEPTH)):
+        winners = np.maximum.accumulate(arriving)
+        held[:, place] = row_of_rank[winners[asking]]
+        losers = np.minimum(arriving, np.append(-1, winners[:-1]))
+        arriving = np.where(key_of_rank[losers] == key_of_rank[winners], -1, losers)
+    return np.where(blocks[held] == blocks[asking, None], held, -1)
+
+
+def _run_numbers(*columns: pa.Array) -> np.ndarray:
+    """Number the runs of neighbouring rows that are equal in all columns."""
+    codes = np.stack([pc.dictionary_encode(column, null_encoding="encode").indices for column in columns])
+    return np.cumsum(np.diff(codes, prepend=-1).any(axis=0))
