@@ -1,7 +1,8 @@
 """The sentence model behind toxicity scores: its features, its scores, and its fit from document labels.
 
 A sentence is toxic with probability sigmoid(bias + the weights of its words and their stems), and a document is toxic
-if any of its sentences is. Weights are sparse and never negative, so harmless text can't excuse an insult.
+if any of its sentences is. Weights are sparse and never negative, so harmless text can't excuse an insult. The faint
+sentences of a document count as one, the worst of them, so length alone doesn't make a text toxic.
 """
 
 from collections.abc import Callable
@@ -24,6 +25,9 @@ _LASSO, _RIDGE = 0.0025, 0.01
 # The share of labels that the fit takes to be wrong, so that a few such labels don't decide a weight.
 _LABEL_NOISE = 0.002
 
+# A sentence is faint if it is toxic with a probability under 0.05.
+_FAINT_HAZARD = -np.log1p(-0.05)
+
 
 class Sentences(NamedTuple):
     """The sentences of some texts. Each has at least one word, and each word points to a row of `features`."""
@@ -50,8 +54,14 @@ class SentenceModel:
         return np.logaddexp(0, self.bias + np.add.reduceat(word_weights[sentences.words], sentences.word_offsets[:-1]))
 
     def scores(self, sentences: Sentences, texts: int) -> np.ndarray:
-        """The noisy-or of each text's sentences."""
-        return 1 - np.exp(-np.bincount(sentences.text, self.hazards(sentences), texts))
+        return combine(self.hazards(sentences), sentences.text, texts)
+
+
+def combine(hazards: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
+    """The noisy-or of each text's sentences, of which only the worst faint one takes part."""
+    is_faint, background = hazards < _FAINT_HAZARD, np.zeros(texts)
+    np.maximum.at(background, text_of[is_faint], hazards[is_faint])
+    return 1 - np.exp(-background - np.bincount(text_of[~is_faint], hazards[~is_faint], texts))
 
 
 def split_sentences(texts: pa.Array) -> Sentences:

@@ -104,7 +104,7 @@ def _labelled_sentences(sample: pa.Table) -> list[tuple[noisy_or.Sentences, np.n
 def _scores(texts: pa.Array, model: SentenceModel, threshold: float) -> dict:
     sentences = noisy_or.split_sentences(texts)
     hazards = model.hazards(sentences)
-    scores, own_scores = 1 - np.exp(-np.bincount(sentences.text, hazards, len(texts))), 1 - np.exp(-hazards)
+    scores, own_scores = noisy_or.combine(hazards, sentences.text, len(texts)), 1 - np.exp(-hazards)
     worst = np.zeros(len(texts))
     np.maximum.at(worst, sentences.text, own_scores)
     offends = (scores >= threshold)[sentences.text] & (own_scores >= np.minimum(worst, threshold)[sentences.text])

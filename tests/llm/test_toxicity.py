@@ -1,10 +1,11 @@
 import random
+from dataclasses import replace
 from zlib import crc32
 
 import numpy as np
 import pytest
 
-from quotemill.llm import queries
+from quotemill.llm import noisy_or, queries
 from quotemill.llm.toxicity import drop_toxic, offending_sentences, score_toxicity, train_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, tuples, words
 from tests.support import table
@@ -51,6 +52,19 @@ def test_length_neither_makes_nor_hides_toxicity(spark, model):
     assert tuples(score_toxicity(given, model).where("doc_id < 3").select("score", "offending")) == [(0.0, [])] * 3
 
 
+def test_harmless_sentences_do_not_add_up_however_unsure_the_model_is(spark, model):
+    sentence = "Kalo minu peso. "
+    given = documents(spark, enumerate([sentence, sentence * 200_000, sentence * 200_000 + INSULTS[0]]))
+    scored = score_toxicity(given, replace(model, bias=-4.0)).select("doc_id", "is_toxic", "score")
+    short, long, insulting = (row[1:] for row in tuples(scored))
+    assert short == long and not long[0] and insulting[0]
+
+
+def test_suspect_sentences_add_up_and_faint_ones_count_once():
+    chances, text_of = np.array([0.4, 0.4, 0.01, 0.02, 0.03]), np.array([0, 0, 0, 0, 2])
+    assert noisy_or.combine(-np.log1p(-chances), text_of, 3) == pytest.approx([1 - 0.6 * 0.6 * 0.98, 0, 0.03])
+
+
 def test_training_is_repeatable_within_its_bounds(training):
     texts, labels = training
     bounds = {"sample_rows": 400, "sample_bytes": 150_000}
