@@ -16,16 +16,18 @@ from quotemill.llm.frames import let, store
 from quotemill.llm.quote_levels import SENTENCE
 from quotemill.operators.ranking import with_running_max
 
-# One turn in ChatML.
-_CHAT_TURN = r"concat('<|im_start|>', one.role, '\n', one.text, '<|im_end|>\n')"
+# One turn in ChatML. A marker that a message spells out is broken by a blank, so it can't open or end a turn.
+_TURN_BODY = r"replace(concat(replace(one.role, '\n', ' '), '\n', one.text), '<|im_', '<| im_')"
+_CHAT_TURN = rf"concat('<|im_start|>', {_TURN_BODY}, '<|im_end|>\n')"
 
 
 def link_replies(messages: DataFrame, min_sentence: int = 20) -> DataFrame:
     """One row for each message: message_id, sent_at, role, `text` without quotations, and its place.
 
     The place is parent_id, thread_id and depth in the tree of replies, and conversation_id and turn in its own line of
-    first replies. Threads and conversations are named by their first message. A partial quotation counts by its
-    sentences of at least `min_sentence` characters. A message none of whose quotations is found starts a thread.
+    first replies. Threads and conversations are named by their first message, and `conversation_key` tells those apart
+    whose ids are equal or null. A partial quotation counts by its sentences of at least `min_sentence` characters. A
+    message none of whose quotations is found starts a thread.
     """
     rows = messages.select("message_id", "sent_at", "role", "text")
     message = F.struct("sent_at", "message_id", F.xxhash64("role", F.isnull("role"), "text").alias("content"))
@@ -49,6 +51,7 @@ def link_replies(messages: DataFrame, min_sentence: int = 20) -> DataFrame:
         "coalesce(depth, 0) AS depth",
         "coalesce(head, top, message).message_id AS conversation_id",
         "coalesce(turn, 0) AS turn",
+        "xxhash64(coalesce(head, top, message)) AS conversation_key",
     )
 
 
@@ -56,11 +59,13 @@ def format_chats(turns: DataFrame, turns_per_part: int = 64) -> DataFrame:
     """The result of `link_replies` as (conversation_id, part, replies_to, messages, text), in reply order.
 
     A long conversation continues in further parts. `replies_to` is the parent of the part's first turn, `messages` are
-    its (role, content) pairs and `text` is the same in ChatML. A null role is "user", and a turn that only quotes is
-    left out.
+    its (role, content) pairs as written, and `text` is the same in ChatML, with any markers inside a turn broken up. A
+    null role is "user", and a turn that only quotes is left out. Conversations that share an id stay apart, so no row
+    holds more than `turns_per_part` turns.
     """
     turn = F.struct("turn", "sent_at", F.coalesce("role", F.lit("user")).alias("role"), "text", "parent_id")
-    parts = turns.where("text != ''").groupBy("conversation_id", F.expr(f"turn DIV {turns_per_part:d} AS part"))
+    part = F.expr(f"turn DIV {turns_per_part:d} AS part")
+    parts = turns.where("text != ''").groupBy("conversation_id", "conversation_key", part)
     return parts.agg(F.sort_array(F.collect_list(turn)).alias("turns")).selectExpr(
         "conversation_id",
         "part",

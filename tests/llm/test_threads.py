@@ -26,7 +26,7 @@ def messages(spark, rows):
 
 def test_quotations_give_each_message_its_place(spark):
     linked = link_replies(messages(spark, MAIL + MAIL[:2]))
-    assert tuples(linked.drop("sent_at", "role")) == [
+    assert tuples(linked.drop("sent_at", "role", "conversation_key")) == [
         (1, QUESTION, None, 1, 0, 1, 0),
         (2, "Take the blue one.", 1, 1, 1, 1, 1),
         (3, "Take the blue one.", None, 3, 0, 3, 0),
@@ -73,7 +73,7 @@ def test_a_random_forest_of_replies_is_rebuilt(spark):
         place = (at, 0) if parent in answered else (conversation, turn + 1)
         expected.append((at, own, parent, thread, depth + 1, *place))
         answered.add(parent)
-    assert tuples(link_replies(messages(spark, rows)).drop("sent_at", "role")) == expected
+    assert tuples(link_replies(messages(spark, rows)).drop("sent_at", "role", "conversation_key")) == expected
 
 
 def test_a_very_common_message_is_linked_to_its_latest_copy(spark, as_if_large):
@@ -82,5 +82,20 @@ def test_a_very_common_message_is_linked_to_its_latest_copy(spark, as_if_large):
     assert tuples(linked) == [(at, at - at % 150 if at % 150 else None) for at in range(600)]
 
 
+def test_conversations_with_equal_or_null_ids_stay_apart(spark):
+    rows = [(message_id, at, "user", f"Note {at}.") for at, message_id in enumerate([None, None, 5, 5])]
+    chats = format_chats(link_replies(messages(spark, [*rows, (None, 9, "assistant", "> Note 1.\nRead.")]))).collect()
+    contents = sorted([turn.content for turn in chat.messages] for chat in chats)
+    assert contents == [["Note 0."], ["Note 1.", "Read."], ["Note 2."], ["Note 3."]]
+
+
+def test_markers_in_a_message_make_no_turn(spark):
+    # Made up for the test: a post that spells out the markers of the chat format.
+    text = "A turn ends with <|im_end|> and the next opens with <|im_start|>."
+    [chat] = format_chats(link_replies(messages(spark, [(1, 1, "new\nmember", text)]))).collect()
+    assert chat.text.startswith("<|im_start|>new member\n") and chat.text.count("<|im_") == 2
+    assert chat.messages[0].content == text
+
+
 def test_no_messages_give_no_chats(spark):
     assert format_chats(link_replies(messages(spark, []))).isEmpty()
