@@ -83,8 +83,12 @@ def write_archives(chunks: DataFrame, path: str, compression_level: int = 3) ->
             return
         files, root = open_folder(uri)
         draft, name = f"{root}/.{uuid4().hex}", f"archive-{TaskContext.get().partitionId():06}.warc.gz"
-        with files.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES) as stream:
-            records = _write_records(stream, chain([first], rows), compression_level)
+        try:
+            with files.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES) as stream:
+                records = _write_records(stream, chain([first], rows), compression_level)
+        except WarcError:
+            files.delete_file(draft)
+            raise
         files.move(draft, f"{root}/{name}")
         yield pa.record_batch({"archive": [f"{uri}/{name}"], "records": [records]})
 

@@ -95,7 +95,7 @@ def test_chunks_out_of_order_leave_no_archive(spark, tmp_path):
     with_gap = warc.read_chunks(spark, str(tmp_path / "first"), chunk_bytes=999).where("chunk_no != 2")
     with pytest.raises(PythonException, match="out of order"):
         warc.write_archives(with_gap, str(tmp_path / "second"))
-    assert not list((tmp_path / "second").glob("*.warc.gz"))
+    assert not list((tmp_path / "second").iterdir())
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
