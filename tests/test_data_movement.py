@@ -1,12 +1,32 @@
 """What the jobs shuffle and write, which decides their cost on a large lake."""
 
+import re
+from contextlib import redirect_stdout
+from io import StringIO
+
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from quotemill import schemas
 from quotemill.operators import past_pages
+from quotemill.plans import scoring
 from quotemill.queries.snapshot import Snapshot, stored_documents
-from tests.support import artifact, day, frame_of, series, write_snapshot
+from quotemill.session import BUCKET_BYTES
+from tests.support import (
+    artifact,
+    assert_same,
+    day,
+    frame_of,
+    reply_text,
+    rows_of,
+    run_query,
+    series,
+    settings,
+    write_snapshot,
+)
+
+DOCUMENT = "features|gap"
+RUN = {"run_id": 1, "started_at": day(80), "tickers": "A", "lookback": "5d", "bar_size": "1d"}
 
 
 @pytest.fixture
@@ -22,6 +42,21 @@ def written(monkeypatch):
     return frames
 
 
+@pytest.fixture
+def in_buckets(spark, as_if_large):
+    with settings(spark, {BUCKET_BYTES: 16_000}):
+        yield
+
+
+def shuffles(frames: list[DataFrame], column: str) -> int:
+    """How many shuffles in the frames' plans carry a column whose name matches."""
+    with redirect_stdout(StringIO()) as plans:
+        for frame in frames:
+            frame.explain("formatted")
+    carried = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans.getvalue())
+    return sum(bool(re.search(rf"\b({column})#", columns)) for columns in carried)
+
+
 def snapshot_of(spark, folder, **tables) -> Snapshot:
     quotes = [*series("A", 70), *series("B", 25), *series("C", 25, source="dataset")]
     return Snapshot(spark, write_snapshot(folder, staged_quotes=quotes, model_artifacts=[artifact()], **tables))
@@ -40,3 +75,33 @@ def test_past_pages_keep_only_the_depth_asked_for_and_are_merged_in_tasks_by_row
     assert pages.rdd.getNumPartitions() == 12
     expected = [(number, place, day(70 - place)) for number in range(40) for place in (1, 2, 3)]
     assert sorted(map(tuple, pages.select("read_id", "place", "quote_date").collect())) == expected
+
+
+def test_documents_are_built_and_scored_in_their_buckets(spark, tmp_path, written, in_buckets):
+    snapshot = snapshot_of(spark, tmp_path)
+    lake = snapshot.curated_lake("model_artifacts")
+    assert scoring.score_outstanding(lake) == 60
+    assert (shuffles(written, "close"), shuffles(written, DOCUMENT)) == (1, 0)
+    assert all(part.buckets > 1 for part in lake.curated.manifest().parts)
+    expected = rows_of(snapshot.scored_documents())
+    for ticker in "ABC":
+        found = lake.curated.read(tickers=[ticker]).select(*schemas.KEY, "features.*", "anomaly.score")
+        assert_same(found, [row for row in expected if row["ticker"] == ticker])
+
+
+def test_a_revision_merges_changes_in_and_leaves_parts_alone_that_are_not_due(spark, tmp_path, in_buckets):
+    table = snapshot_of(spark, tmp_path).curated_lake().curated
+    table.upsert(table.read(tickers=["B"]).selectExpr("*", "true AS _deleted"))
+    (untouched,) = (part for part in table.manifest().parts if part.source == "dataset")
+    table.revise(lambda rows: rows, lambda rows: not rows.where("source = 'api'").isEmpty())
+    assert [part == untouched for part in table.manifest().parts] == [True, False]
+    assert dict(table.read().groupBy("ticker").count().collect()) == {"A": 50, "C": 5}
+
+
+def test_polled_documents_get_their_refresh_without_a_shuffle_of_the_zone(spark, tmp_path):
+    reply = {"run_id": 1, "ticker": "A", "status": 200, "body": reply_text(series("A", 4, first_day=70))}
+    folder = snapshot_of(spark, tmp_path, feed_runs=[RUN], vendor_replies=[reply]).folder
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        final = run_query("poll_and_refresh", spark, folder)
+        assert shuffles([final], DOCUMENT) == 0
+    assert dict(final.groupBy("refresh_no").count().collect()) == {0: 60, 1: 4}
