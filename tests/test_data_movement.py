@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from quotemill import schemas
 from quotemill.operators import past_pages
-from quotemill.plans import scoring
+from quotemill.plans import landing, scoring
 from quotemill.queries.snapshot import Snapshot, stored_documents
 from quotemill.session import BUCKET_BYTES
 from tests.support import (
@@ -105,3 +105,20 @@ def test_polled_documents_get_their_refresh_without_a_shuffle_of_the_zone(spark,
         final = run_query("poll_and_refresh", spark, folder)
         assert shuffles([final], DOCUMENT) == 0
     assert dict(final.groupBy("refresh_no").count().collect()) == {0: 60, 1: 4}
+
+
+def test_an_hourly_refresh_shuffles_the_text_of_its_payloads_once(spark, tmp_path, written, monkeypatch):
+    bar = {"run_id": 1, "ticker": "A", "open": 9.0, "high": 9.5, "low": 8.0, "close": 9.0, "volume": 7}
+    bars = [{**bar, "seq": number, "bar_time": day(70 + number)} for number in range(4)]
+    snapshot = snapshot_of(spark, tmp_path, feed_runs=[RUN], feed_bars=bars)
+    frame_type = type(spark.range(0))
+    in_tasks = frame_type.mapInArrow
+    monkeypatch.setattr(frame_type, "mapInArrow", lambda rows, *args: written.append(rows) or in_tasks(rows, *args))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        lake = snapshot.lake()
+        landing.land_polls(lake, snapshot.table("feed_runs"), snapshot.table("feed_bars"))
+        assert staging.load_new_payloads(lake) == (1, 4)
+        assert shuffles(written, "text|records|body") == 1
+        final = run_query("hourly_api_refresh", spark, snapshot.folder)
+        assert shuffles([final], DOCUMENT) == 0
+    assert dict(final.groupBy("inserted").count().collect()) == {False: 60, True: 4}
