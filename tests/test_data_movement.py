@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from quotemill import schemas
 from quotemill.operators import past_pages
+from quotemill.operators.indicators import build_documents
+from quotemill.operators.load_history import first_computable_documents
 from quotemill.plans import landing, scoring
 from quotemill.queries.snapshot import Snapshot, stored_documents
 from quotemill.session import BUCKET_BYTES
+from quotemill.streaming import runner
 from tests.support import (
     artifact,
     assert_same,
     day,
     frame_of,
+    raw_object,
     reply_text,
     rows_of,
     run_query,
@@ -122,3 +126,32 @@ def test_an_hourly_refresh_shuffles_the_text_of_its_payloads_once(spark, tmp_pat
         final = run_query("hourly_api_refresh", spark, snapshot.folder)
         assert shuffles([final], DOCUMENT) == 0
     assert dict(final.groupBy("inserted").count().collect()) == {False: 60, True: 4}
+
+
+def test_a_stream_reads_many_small_files_in_few_tasks(spark, lake, monkeypatch):
+    lake.raw.put(frame_of(spark, [raw_object(f"in/{number}", "x") for number in range(40)], schemas.RAW_OBJECTS))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    batches = []
+
+    def note(batch: DataFrame, _: int) -> None:
+        batches.append((batch.count(), batch.rdd.getNumPartitions()))
+
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m", listing_tasks: 2}):
+        runner.start(lake, "note", lake.raw.stream("in"), note, None).awaitTermination()
+    assert batches == [(40, 4)]
+
+
+def test_series_with_late_quotes_share_their_calls_into_python(spark, capsys):
+    quotes = [quote for ticker in "ABCDEF" for quote in series(ticker, 21)]
+    for late in quotes[5::21]:
+        late["loaded_at"] = day(40)
+    loaded = frame_of(spark, quotes, schemas.STAGED_QUOTES)
+    rebuilt = rows_of(build_documents(loaded))
+    expected = [{**row, "computed_at": day(40)} for row in rebuilt]
+    documents = first_computable_documents(loaded)
+    documents.explain()
+    assert "FlatMapGroups" not in capsys.readouterr().out
+    for batch_rows in (8, 50):
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            assert_same(documents.select("*"), expected)
