@@ -11,7 +11,7 @@ from quotemill import schemas
 from quotemill.operators import past_pages
 from quotemill.operators.indicators import build_documents
 from quotemill.operators.load_history import first_computable_documents
-from quotemill.plans import landing, scoring
+from quotemill.plans import curated, landing, scoring, staging
 from quotemill.queries.snapshot import Snapshot, stored_documents
 from quotemill.session import BUCKET_BYTES
 from quotemill.streaming import runner
@@ -155,3 +155,16 @@ def test_series_with_late_quotes_share_their_calls_into_python(spark, capsys):
     for batch_rows in (8, 50):
         with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
             assert_same(documents.select("*"), expected)
+
+
+def test_extending_curated_shuffles_the_quotes_once_and_no_document(spark, tmp_path, written, at_both_sizes):
+    lake = snapshot_of(spark, tmp_path).curated_lake()
+    arriving = [*series("A", 45, first_day=70), *series("B", 2, first_day=25)]
+    lake.staging.insert_absent(staging.as_staged(frame_of(spark, arriving, schemas.STAGED_QUOTES)))
+    curated.fill_curated(lake, tickers="B")
+    written.clear()
+    added = curated.extend_curated(lake)
+    assert (shuffles(written[-1:], "close"), shuffles(written, DOCUMENT)) == (1, 0)
+    assert sum("features" in frame.columns for frame in written) == 1
+    expected = [row for row in rows_of(build_documents(lake.staging.read())) if row["quote_date"] >= day(70)]
+    assert_same(added.select(*schemas.KEY, "features.*"), expected)
