@@ -18,6 +18,7 @@ from quotemill.streaming import runner
 from tests.support import (
     artifact,
     assert_same,
+    csv_text,
     day,
     frame_of,
     raw_object,
@@ -168,3 +169,15 @@ def test_extending_curated_shuffles_the_quotes_once_and_no_document(spark, tmp_p
     assert sum("features" in frame.columns for frame in written) == 1
     expected = [row for row in rows_of(build_documents(lake.staging.read())) if row["quote_date"] >= day(70)]
     assert_same(added.select(*schemas.KEY, "features.*"), expected)
+
+
+def test_loading_staging_shuffles_and_writes_the_clean_quotes_once(spark, tmp_path, written, as_if_large):
+    body = csv_text(series("C", 30, source="dataset"))
+    objects = [raw_object(f"source_dataset/{name}.csv", body) for name in ("first", "second")]
+    lake = snapshot_of(spark, tmp_path, raw_objects=objects).lake("raw_objects", "staged_quotes")
+    load = staging.load_staging(lake)["dataset"]
+    assert (load.dropped["duplicate"], load.offered, load.inserted, load.rows_after) == (30, 30, 5, 30)
+    assert (shuffles(written, "close"), sum("loaded_at" in frame.columns for frame in written)) == (1, 1)
+    added = lake.staging.written_since(1, lake.staging.manifest())
+    assert {row.object_key for row in added.collect()} == {"source_dataset/first.csv"}
+    assert {name.split(".")[-2] for name in added.inputFiles()} == {"zstd"}
