@@ -27,6 +27,7 @@ from tests.support import (
     run_query,
     series,
     settings,
+    staged,
     write_snapshot,
 )
 
@@ -149,7 +150,7 @@ def test_series_with_late_quotes_share_their_calls_into_python(spark, capsys):
         late["loaded_at"] = day(40)
     loaded = frame_of(spark, quotes, schemas.STAGED_QUOTES)
     rebuilt = rows_of(build_documents(loaded))
-    expected = [{**row, "computed_at": day(40)} for row in rebuilt]
+    expected = [{**row, "computed_at": day(40 if row["quote_date"] >= day(22) else 0)} for row in rebuilt]
     documents = first_computable_documents(loaded)
     documents.explain()
     assert "FlatMapGroups" not in capsys.readouterr().out
@@ -181,3 +182,15 @@ def test_loading_staging_shuffles_and_writes_the_clean_quotes_once(spark, tmp_pa
     added = lake.staging.written_since(1, lake.staging.manifest())
     assert {row.object_key for row in added.collect()} == {"source_dataset/first.csv"}
     assert {name.split(".")[-2] for name in added.inputFiles()} == {"zstd"}
+
+
+def test_a_repair_shuffles_the_quotes_once_and_writes_its_documents_once(spark, tmp_path, written, as_if_large):
+    lake = snapshot_of(spark, tmp_path).curated_lake()
+    late = [staged("A", day(3.5), 99), staged("A", day(60.5), 0), staged("B", day(30), 101)]
+    lake.staging.insert_absent(staging.as_staged(frame_of(spark, late, schemas.STAGED_QUOTES)))
+    written.clear()
+    curated.repair_curated(lake)
+    assert shuffles(written, "close") == 1
+    assert sum(bool({"features", "gap"} & set(frame.columns)) for frame in written) == 1
+    repaired = lake.curated.read().select(*schemas.KEY, "features.*")
+    assert_same(repaired, rows_of(build_documents(lake.staging.read())))
