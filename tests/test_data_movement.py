@@ -194,3 +194,12 @@ def test_a_repair_shuffles_the_quotes_once_and_writes_its_documents_once(spark,
     assert sum(bool({"features", "gap"} & set(frame.columns)) for frame in written) == 1
     repaired = lake.curated.read().select(*schemas.KEY, "features.*")
     assert_same(repaired, rows_of(build_documents(lake.staging.read())))
+
+
+def test_a_repeated_load_counts_present_documents_without_moving_them(spark, tmp_path, written, as_if_large):
+    lake = snapshot_of(spark, tmp_path).lake("staged_quotes")
+    quotes = lake.staging.read()
+    loads = [curated.insert_documents(lake, seen) for seen in (quotes.where("month(quote_date) = 1"), quotes, quotes)]
+    assert [(load.offered.count(), load.inserted.count()) for load in loads] == [(21, 21), (60, 39), (60, 0)]
+    assert shuffles(written, DOCUMENT) == 0
+    assert_same(lake.curated.read().select(*schemas.KEY, "features.*"), rows_of(build_documents(quotes)))
