@@ -1,17 +1,18 @@
 """What the jobs shuffle and write, which decides their cost on a large lake."""
 
+import json
 import re
 from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
 from quotemill import schemas
 from quotemill.operators import past_pages
 from quotemill.operators.indicators import build_documents
 from quotemill.operators.load_history import first_computable_documents
-from quotemill.plans import curated, landing, scoring, staging
+from quotemill.plans import curated, landing, refresh, scoring, staging
 from quotemill.queries.snapshot import Snapshot, stored_documents
 from quotemill.session import BUCKET_BYTES
 from quotemill.streaming import runner
@@ -21,6 +22,8 @@ from tests.support import (
     csv_text,
     day,
     frame_of,
+    payload_text,
+    posted,
     raw_object,
     reply_text,
     rows_of,
@@ -150,7 +153,7 @@ def test_series_with_late_quotes_share_their_calls_into_python(spark, capsys):
         late["loaded_at"] = day(40)
     loaded = frame_of(spark, quotes, schemas.STAGED_QUOTES)
     rebuilt = rows_of(build_documents(loaded))
-    expected = [{**row, "computed_at": day(40 if row["quote_date"] >= day(22) else 0)} for row in rebuilt]
+    expected = [{**row, "computed_at": day(40)} for row in rebuilt]
     documents = first_computable_documents(loaded)
     documents.explain()
     assert "FlatMapGroups" not in capsys.readouterr().out
@@ -203,3 +206,22 @@ def test_a_repeated_load_counts_present_documents_without_moving_them(spark, tmp
     assert [(load.offered.count(), load.inserted.count()) for load in loads] == [(21, 21), (60, 39), (60, 0)]
     assert shuffles(written, DOCUMENT) == 0
     assert_same(lake.curated.read().select(*schemas.KEY, "features.*"), rows_of(build_documents(quotes)))
+
+
+def test_a_restore_lists_the_vendor_folder_once_and_finds_records_under_an_escaped_name(spark, tmp_path, monkeypatch):
+    lake, quotes = snapshot_of(spark, tmp_path).lake("model_artifacts"), series("A", 46)
+    # The escaped spelling is made up for the test.
+    payload = payload_text(quotes[:45]).replace('"records"', r'"rec\u006frds"')
+    bodies = {"feed.json": payload, "ingest_1.json": json.dumps({"quotes": [posted(quotes[45])]})}
+    objects = [raw_object(f"source_api/{name}", body) for name, body in bodies.items()]
+    lake.raw.put(frame_of(spark, objects, schemas.RAW_OBJECTS))
+    listed, load = [], DataFrameReader.load
+
+    def noted(reader, path, **options):
+        listed.append(path.rpartition("/")[2])
+        return load(reader, path, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", noted)
+    refresh.restore(lake)
+    assert listed == ["source_api"]
+    assert dict(lake.curated.read().groupBy("source").count().collect()) == {"api": 25, "ingest": 1}
